@@ -4,7 +4,7 @@ import math
 
 import duckdb
 
-from threadmill.schema import EXPORT_SCHEMAS
+from threadmill.schema import EXPORT_SCHEMAS, FORUM
 
 
 def rows_of(frame, *columns):
@@ -16,6 +16,11 @@ def values_of(frame, column):
     return [value for (value,) in rows_of(frame, column)]
 
 
+def stored_keys(db):
+    """The sorted keys of each forum table."""
+    return {name: values_of(rows, FORUM[name].key) for name, rows in db.forum().items()}
+
+
 def in_order(rows):
     def rank(row):
         return [(v is not None, round(v, 7) if isinstance(v, float) else v) for v in row]

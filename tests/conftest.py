@@ -2,13 +2,18 @@ import os
 
 import pytest
 
+from tests.builders import write_exports
+from tests.odd_forum import odd_forum
+from threadmill.schema import EXPORT_SCHEMAS
 from threadmill.session import local_session
 from threadmill.sources.database import Database
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = local_session(cores=4)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -19,8 +24,13 @@ def data_dir():
 
 
 @pytest.fixture(scope="session")
-def tiny_data_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def odd_dir(tmp_path_factory):
+    return write_exports(tmp_path_factory.mktemp("odd"), odd_forum())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_exports(tmp_path_factory.mktemp("empty"), dict.fromkeys(EXPORT_SCHEMAS, []))
 
 
 @pytest.fixture

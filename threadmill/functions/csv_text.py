@@ -70,7 +70,7 @@ def _split_record(record: str) -> str:
     unquoted = rf"""replace(regexp_replace(cell, r'\A"({_QUOTED})"?+', '$1'), '""', '"')"""
     cells = (
         f"""if(contains({record}, '"'), """
-        f"regexp_extract_all(concat({record}, ','), r'({_FIELD}),', 1), split({record}, ','))"
+        f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1), split({record}, ','))"
     )
     return (
         f"""transform({cells}, cell -> CASE WHEN cell IN ('', '""') THEN NULL """

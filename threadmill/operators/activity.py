@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.integrity import Tables
-from threadmill.operators.joins import stack
+from threadmill.operators.joins import lookup_join, stack
 from threadmill.schema import USERS
 
 # Only users above the first reputation are studied; those above the second form class 1.
@@ -47,15 +47,12 @@ ALL_FEATURES = features_of(ACTIVITIES)
 
 def count_activity(tables: Tables) -> DataFrame:
     """One row per table and user: `activity, user_id, n_rows`. Anonymous votes form one row."""
-    events = stack(
-        tables[name].selectExpr(f"'{name}' AS activity", f"{activity.user_column} AS user_id")
-        for name, activity in ACTIVITIES.items()
-        if name in tables
-    )
-    return events.groupBy("activity", "user_id").agg(F.count("*").alias("n_rows"))
+    return _events(tables).groupBy("activity", "user_id").agg(F.count("*").alias("n_rows"))
 
 
-def totals_query(relations: Mapping[str, str], weight: str = "1", above: int = STUDIED_ABOVE) -> str:
+def totals_query(
+    relations: Mapping[str, str], weight: str = "1", above: int = STUDIED_ABOVE
+) -> str:
     """SQL for every user id's counts over the relations that stand for the forum tables.
 
     Each row counts as `weight`. Reputation is null unless the user is known and above the limit.
@@ -100,7 +97,9 @@ def activity_deltas(changes: Tables) -> DataFrame:
 
 def matrix_after_removal(tables: Tables, removed: Tables) -> DataFrame:
     """The activity matrix without the removed rows, and in `n_lost` how many each user lost."""
-    lost = count_activity(removed).groupBy("user_id").pivot("activity", list(ACTIVITIES)).sum("n_rows")
+    lost = _events(removed).groupBy("user_id").agg(
+        *(F.expr(f"count_if(activity = '{name}') AS {name}") for name in ACTIVITIES)
+    )
     matrix = activity_matrix(tables)
     if USERS.name in removed:
         matrix = matrix.join(removed[USERS.name], "user_id", "left_anti")
@@ -113,6 +112,11 @@ def matrix_after_removal(tables: Tables, removed: Tables) -> DataFrame:
     )
 
 
+def with_post_owner(rows: DataFrame, posts: DataFrame, key: str) -> DataFrame:
+    """Add the `owner_user_id` of each row's post. `key` tells the rows of one post apart."""
+    return lookup_join(rows, posts.select("post_id", "owner_user_id"), "post_id", "left", [key])
+
+
 def with_label(users: DataFrame, above: int = HIGH_ABOVE) -> DataFrame:
     """Add `label`: 1 for a reputation strictly above the limit, else 0."""
     return users.selectExpr("*", f"int(reputation > {above}) AS label")
@@ -128,5 +132,13 @@ def class_name(label: str, above: int = HIGH_ABOVE) -> str:
     return f"if({label} = 1, 'above {above}', 'at most {above}') AS class_name"
 
 
+def _events(tables: Tables) -> DataFrame:
+    return stack(
+        tables[name].selectExpr(f"'{name}' AS activity", f"{activity.user_column} AS user_id")
+        for name, activity in ACTIVITIES.items()
+        if name in tables
+    )
+
+
 def _placeholders(tables: Iterable[str]) -> dict[str, str]:
     return {name: f"{{{name}}}" for name in tables}

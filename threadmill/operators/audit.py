@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.repairs import repair_conditions
 from threadmill.operators.integrity import Tables, flag_parents, repair
-from threadmill.operators.joins import stack
+from threadmill.operators.joins import is_small, lookup_join, materialize_together, stack
 from threadmill.schema import ARRIVAL, FORUM, POSTS, PROVENANCE, USERS, TableSpec
 
 
@@ -46,19 +46,32 @@ def skipped_records(exports: Tables, tables: Tables) -> DataFrame:
                       WHEN array_contains(missing_parents, '{USERS.name}') THEN 'missing_user'
                       ELSE 'repeated_key' END"""
 
-    def skipped(spec: TableSpec) -> DataFrame:
-        loaded = tables[spec.name].select(*ARRIVAL)
-        records = repair(exports[spec.name], spec, f"{_raw(spec)} AS raw")
-        left_out = records.join(loaded, list(ARRIVAL), "left_anti")
-        return flag_parents(left_out, spec, tables).selectExpr(
-            f"'{spec.name}' AS table_name",
-            *PROVENANCE,
-            f"{spec.key} AS row_id",
-            f"{reason} AS reason",
-            "to_json(raw, map('ignoreNullFields', 'false')) AS raw_values",
+    def left_out(spec: TableSpec) -> DataFrame:
+        ids = repair(exports[spec.name], spec).select(*spec.id_columns, *ARRIVAL)
+        return ids.join(tables[spec.name].select(*ARRIVAL), list(ARRIVAL), "left_anti")
+
+    # The skipped records are found by their ids. If they prove few, no raw text is shuffled.
+    skipped = materialize_together({name: left_out(FORUM[name]) for name in exports})
+
+    def explained(spec: TableSpec) -> DataFrame:
+        verdicts = flag_parents(skipped[spec.name], spec, tables).selectExpr(
+            *ARRIVAL, f"{spec.key} AS row_id", f"{reason} AS reason"
+        )
+        if is_small(skipped[spec.name]):
+            verdicts = F.broadcast(verdicts)
+        return (
+            exports[spec.name]
+            .join(verdicts, list(ARRIVAL))
+            .selectExpr(
+                f"'{spec.name}' AS table_name",
+                *PROVENANCE,
+                "row_id",
+                "reason",
+                f"to_json({_raw(spec)}, map('ignoreNullFields', 'false')) AS raw_values",
+            )
         )
 
-    return stack(skipped(FORUM[name]) for name in exports)
+    return stack(explained(FORUM[name]) for name in exports)
 
 
 def count_repairs(exports: Tables, tables: Tables) -> DataFrame:
@@ -138,9 +151,21 @@ def report_repeated_keys(exports: Tables, tables: Tables) -> DataFrame:
     Versions are compared by a SHA-256 digest of the whole record, so no text is shuffled.
     """
 
-    def records(spec: TableSpec) -> DataFrame:
+    def repeated_keys(spec: TableSpec) -> DataFrame:
+        counts = repair(exports[spec.name], spec).groupBy(spec.key).count()
+        return counts.where("count > 1").select(spec.key)
+
+    keys = materialize_together({name: repeated_keys(FORUM[name]) for name in exports})
+
+    def digested(spec: TableSpec) -> DataFrame:
         digest = f"unhex(sha2(to_json({_raw(spec)}), 256)) AS digest"
-        return flag_parents(repair(exports[spec.name], spec, digest), spec, tables).selectExpr(
+        rows = repair(exports[spec.name], spec, digest).select(*spec.id_columns, *ARRIVAL, "digest")
+        return lookup_join(rows, keys[spec.name], spec.key, "left_semi", ARRIVAL)
+
+    repeats = materialize_together({name: digested(FORUM[name]) for name in exports})
+
+    def records(spec: TableSpec) -> DataFrame:
+        return flag_parents(repeats[spec.name], spec, tables).selectExpr(
             f"'{spec.name}' AS table_name",
             f"{spec.key} AS row_id",
             "digest",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions import tags
-from threadmill.functions.literals import string
+from threadmill.functions.literals import string, string_array
 from threadmill.operators.joins import lookup_join
 
 VOCABULARY_SIZE = 100
@@ -111,13 +111,22 @@ def matrix_flags(matrix: DataFrame) -> DataFrame:
 def matrix_column_totals(matrix: DataFrame) -> DataFrame:
     """Per tag column of a matrix: `tag_name, column_no, n_rows, n_true`."""
     cells, is_set = _cells(matrix)
-    columns = ", ".join(
-        f"({string(tag)}, {number}, count(*), count_if({test}))"
-        for number, (tag, test) in enumerate(is_set.items(), start=1)
+    # Counting only the set cells is far quicker than one aggregate per column. 0 counts the rows.
+    numbers = ["0", *(f"if({test}, {no}, NULL)" for no, test in enumerate(is_set.values(), 1))]
+    return (
+        cells.selectExpr(f"explode(array({', '.join(numbers)})) AS column_no")
+        .dropna()
+        .groupBy("column_no")
+        .count()
+        .selectExpr("map_from_entries(collect_list(struct(column_no, count))) AS counts")
+        .selectExpr(f"posexplode({string_array(is_set)}) AS (place, tag_name)", "counts")
+        .selectExpr(
+            "tag_name",
+            "place + 1 AS column_no",
+            "coalesce(counts[0], 0) AS n_rows",
+            "coalesce(counts[place + 1], 0) AS n_true",
+        )
     )
-    shape = "array<struct<tag_name string, column_no int, n_rows bigint, n_true bigint>>"
-    totals = cells.groupBy().agg(F.count("*"), F.expr(f"CAST(array({columns}) AS {shape}) AS each"))
-    return totals.selectExpr("inline(each)")
 
 
 def _cells(matrix: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -139,7 +148,7 @@ def _numbered(rows: DataFrame, order_by: str) -> DataFrame:
     digits = rows.selectExpr("*", "explode(array(0, 16, 32, 48)) AS shift").selectExpr(
         "*", f"shiftright({order_by}, shift) AS leading"
     )
-    siblings = "PARTITION BY shift, shiftright(leading, 16) ORDER BY leading"
+    siblings = "PARTITION BY shift, if(shift < 48, shiftright(leading, 16), 0) ORDER BY leading"
     lower = (
         digits.groupBy("shift", "leading")
         .count()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.operators.activity import with_post_owner
 from threadmill.operators.integrity import Tables
 from threadmill.operators.joins import is_small, lookup_join, stack
 from threadmill.runtime import materialize
@@ -29,7 +30,7 @@ def request_targets(requests: DataFrame) -> dict[str, DataFrame]:
 
 
 def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
-    """The id columns of the targeted rows and of all rows that depend on them, each row once.
+    """The counted columns of the targeted rows and of all that depend on them, each row once.
 
     Tables that no target can reach are left out.
     """
@@ -46,7 +47,7 @@ def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
             causes[spec.key] = targets[name].select(spec.key)
         if not causes:
             continue
-        ids = tables[name].select(spec.id_columns)
+        ids = tables[name].select(spec.counted_columns)
         hit = stack(
             lookup_join(ids, keys.toDF(column), column, "left_semi", [spec.key])
             for column, keys in causes.items()
@@ -58,7 +59,7 @@ def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
 
 
 def trace_lineage(doomed: Tables, posts: DataFrame) -> DataFrame:
-    """Doomed rows as `table_name, row_id` with their own user, their post and its owner."""
+    """Doomed rows as `table_name, row_id`, with their own user, their post and its owner."""
 
     def traced(spec: TableSpec) -> DataFrame:
         links = spec.parents | {spec.name: spec.key}
@@ -69,9 +70,8 @@ def trace_lineage(doomed: Tables, posts: DataFrame) -> DataFrame:
             f"bigint({links.get(POSTS.name, 'NULL')}) AS post_id",
         )
 
-    rows = materialize(stack(traced(FORUM[name]) for name in doomed))
-    owners = posts.selectExpr("post_id", "owner_user_id AS post_owner_id")
-    return lookup_join(rows, owners, "post_id", "left", ["row_id"])
+    rows = with_post_owner(stack(traced(FORUM[name]) for name in doomed), posts, "row_id")
+    return rows.withColumnRenamed("owner_user_id", "post_owner_id")
 
 
 def first_requests(lineage: DataFrame, targets: Tables) -> DataFrame:

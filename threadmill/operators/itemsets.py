@@ -110,7 +110,7 @@ def frequent_itemsets(
         )
         found.append(level.selectExpr("prefix", "inline(extensions)"))
         # A larger set needs two frequent extensions of the same prefix.
-        fertile = level.where("size(extensions) > 1").selectExpr("prefix", "extensions.item AS next")
+        fertile = level.selectExpr("prefix", "extensions.item AS next").where("size(next) > 1")
         if size == max_size or fertile.isEmpty():
             break
         branches = lookup_join(

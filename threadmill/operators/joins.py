@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadmill.runtime import materialize
+
 # Keys with at least this share of the rows are salted. Adaptive execution splits lesser skew.
 HOT_SHARE = 0.001
 _MIN_SALTS = 64
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "timestamp_ntz"}
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -18,6 +21,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def materialize_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Materialize several tables in one job, so that the stages they share run once."""
+    parts = stack(rows.selectExpr("*", f"'{name}' AS part") for name, rows in tables.items())
+    stored = materialize(parts, partition_by="part")
+    return {name: stored.where(f"part = '{name}'").select(tables[name].columns) for name in tables}
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether the rows fit `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -34,7 +44,7 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """
     if is_small(table) or not is_small(keys):
         return table
-    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def lookup_join(
@@ -47,8 +57,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key: `inner`, `left`, `left_semi` or `left_anti`.
 
-    A small lookup is broadcast. With few rows, the lookup is filtered before it is shuffled.
-    Otherwise both sides are shuffled, and the rows of each hot key are spread over many tasks.
+    A small lookup is broadcast. So is the part of a large one that few rows can match, which is
+    one short row per key. Otherwise both sides are shuffled, and the rows of each hot key are
+    spread over many tasks.
 
     Args:
         spread_by: columns that tell the rows of one key apart. The salt is their hash, so a
@@ -59,8 +70,8 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     keys = (rows if keys_of is None else keys_of).select(on)
-    if is_small(keys):
-        return rows.join(narrowed(lookup, keys), on, how)
+    if all(kind in _FIXED_WIDTH for _, kind in lookup.dtypes) and is_small(keys):
+        return rows.join(F.broadcast(narrowed(lookup, keys)), on, how)
 
     # Casting both sides alike makes equal keys hash alike, also between int and bigint.
     fingerprint = f"xxhash64({', '.join(f'CAST({c} AS {kind})' for c, kind in keys.dtypes)})"

@@ -25,8 +25,8 @@ from threadmill.operators.joins import lookup_join, stack
 from threadmill.operators.trees.subtree import NODES, SCORE_SCALE, grow
 from threadmill.runtime import materialize
 
-# The most distinct vectors that one task is given to finish.
-TASK_VECTORS = 20_000
+# The largest node, in distinct vectors times features, that one task is given to finish.
+TASK_VALUES = 500_000
 
 NODE_COLUMNS = (
     "node_id",
@@ -69,13 +69,18 @@ class TreeSpec:
 
 
 def fit_trees(
-    examples: DataFrame, specs: Sequence[TreeSpec], task_vectors: int = TASK_VECTORS
+    examples: DataFrame,
+    specs: Sequence[TreeSpec],
+    weight: str = "1",
+    task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Fit trees on rows with a 0/1 `label`. Returns `tree, criterion` and the `NODE_COLUMNS`.
 
-    A tree without training rows has no nodes. The result does not depend on `task_vectors`.
+    `weight` is the number of equal rows that a row stands for. A tree without training rows has
+    no nodes. The result does not depend on `task_values`.
     """
-    points = materialize(_distinct_points(examples, specs))
+    task_vectors = task_values // max(1, *(len(spec.features) for spec in specs))
+    points = materialize(_distinct_points(examples, specs, weight))
     nodes, small_nodes = [], []
     while True:
         level = materialize(_best_splits(points, specs))
@@ -99,13 +104,7 @@ def fit_trees(
 
 def score_root_splits(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every possible first split, with the class counts of its sides and both impurities."""
-    points = examples.selectExpr(
-        "0 AS tree_no",
-        "'T' AS node_id",
-        f"{_vector(examples, features)} AS x",
-        "1 - label AS n0",
-        "label AS n1",
-    )
+    points = _distinct_points(examples, [TreeSpec("root", features)], weight="1")
     return (
         _candidate_splits(points)
         .where("threshold IS NOT NULL")
@@ -121,28 +120,29 @@ def score_root_splits(examples: DataFrame, features: Sequence[str]) -> DataFrame
     )
 
 
-def _distinct_points(examples: DataFrame, specs: Sequence[TreeSpec]) -> DataFrame:
+def _distinct_points(examples: DataFrame, specs: Sequence[TreeSpec], weight: str) -> DataFrame:
+    """The root of each tree: its distinct vectors `x`, with their class counts `n0` and `n1`."""
     vectors = ", ".join(f"if({s.trains_on}, {_vector(examples, s.features)}, NULL)" for s in specs)
     label = "if(label IN (0, 1), label, raise_error('A label must be 0 or 1')) AS label"
+    in_range = f"forall(x, value -> value >= -{_LARGEST_VALUE} AND value <= {_LARGEST_VALUE})"
+    checked = f"if({in_range}, x, raise_error('A feature is null or too large')) AS x"
     return (
-        examples.selectExpr(f"posexplode(array({vectors})) AS (tree_no, x)", label)
+        examples.selectExpr(
+            f"posexplode(array({vectors})) AS (tree_no, x)", label, f"{weight} AS n"
+        )
         .where("x IS NOT NULL")
         .groupBy("tree_no", "x")
-        .agg(F.expr("sum(1 - label) AS n0"), F.expr("sum(label) AS n1"))
-        .selectExpr("*", "'T' AS node_id")
+        .agg(F.expr("sum(n * (1 - label)) AS n0"), F.expr("sum(n * label) AS n1"))
+        .selectExpr("tree_no", "'T' AS node_id", checked, "n0", "n1")
     )
 
 
 def _vector(examples: DataFrame, features: Sequence[str]) -> str:
-    values = []
     for feature in features:
         if not isinstance(examples.schema[feature].dataType, IntegralType):
             raise TypeError(f"The feature {feature} must hold whole numbers")
-        in_range = f"{feature} >= -{_LARGEST_VALUE} AND {feature} <= {_LARGEST_VALUE}"
-        fault = f"raise_error('The feature {feature} has a null or oversized value')"
-        values.append(f"if({in_range}, {feature}, {fault})")
     # A constant stands in for an empty feature list, which gives a lone root.
-    return f"CAST(array({', '.join(values) or '0'}) AS array<bigint>)"
+    return f"array({', '.join(f'bigint({feature})' for feature in features) or '0L'})"
 
 
 def _candidate_splits(points: DataFrame) -> DataFrame:

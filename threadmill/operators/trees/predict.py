@@ -1,8 +1,9 @@
 """Sending rows down fitted trees of any size.
 
 An unpruned tree grows with its training data, so it is never collected. It is cut into bands of
-a few levels; the splits below one node of a band are packed into one row, and a row of data
-crosses a band with one join. Upper bands are broadcast, and bands too large for that are shuffled.
+a few levels; the splits below one node of a band are packed into one row, and a feature vector
+crosses a band with one join. Upper bands are broadcast, and larger ones are shuffled. Only
+distinct vectors make the journey, as most users share their counts with many others.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ _BANDS_PER_PLAN = 8
 class Predictor:
     """Fitted trees, prepared once to classify any number of DataFrames.
 
-    `features` names the columns that a row needs; it must cover all that the trees split on.
+    `features` names the whole-number columns that a row needs, among them all that are split on.
     """
 
     def __init__(self, nodes: DataFrame, features: Sequence[str]):
@@ -48,23 +49,18 @@ class Predictor:
         Values up to a threshold go left. All four are null if a feature is null or the tree has
         no nodes.
         """
-        complete = " AND ".join(f"{feature} IS NOT NULL" for feature in self._features) or "true"
-        moving = rows.selectExpr(
-            "struct(*) AS given",
-            "tree",
-            f"if({complete}, 'T', NULL) AS node_id",
-            f"CAST(array({', '.join(self._features)}) AS array<double>) AS x",
-            # Only salts use this number, and only after the rows have been written.
-            "monotonically_increasing_id() AS row_no",
-        )
+        vector = f"CAST(array({', '.join(self._features)}) AS array<bigint>)"
+        located = rows.selectExpr("*", f"{vector} AS x")
+        moving = located.dropna(subset=self._features).select("tree", "x").distinct()
+        moving = moving.selectExpr("*", "'T' AS node_id")
         for band in range(self._n_bands):
             if band and band % _BANDS_PER_PLAN == 0:
                 moving = materialize(moving)
             blocks = self._blocks.where(f"band = {band}").drop("band")
-            moving = _cross_band(_meet(moving, blocks))
-        return _meet(moving, self._leaves).selectExpr(
-            "given.*", "if(prediction IS NULL, NULL, node_id) AS leaf_id", "p0", "p1", "prediction"
-        )
+            moving = _cross_band(_meet(moving, blocks, "left"))
+        scores = _meet(moving, self._leaves, "inner").withColumnRenamed("node_id", "leaf_id")
+        scored = lookup_join(located, materialize(scores), ["tree", "x"], "left", rows.columns)
+        return scored.select(*rows.columns, "leaf_id", "p0", "p1", "prediction")
 
 
 def for_trees(rows: DataFrame, trees: Sequence[str]) -> DataFrame:
@@ -94,10 +90,11 @@ def _blocks(nodes: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def _meet(moving: DataFrame, lookup: DataFrame) -> DataFrame:
+def _meet(moving: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+    # A shuffled join reads its rows twice, first to find the crowded nodes.
     if not is_small(lookup):
         moving = materialize(moving)
-    return lookup_join(moving, lookup, NODE, "left", ["row_no"])
+    return lookup_join(moving, lookup, NODE, how, ["x"])
 
 
 def _cross_band(moving: DataFrame) -> DataFrame:

@@ -93,8 +93,9 @@ def leaf_ranges(nodes: DataFrame, names: Mapping[str, str]) -> DataFrame:
     )
     limits = {}
     for feature, name in names.items():
-        at_turn = f"if(feature = {string(feature)} AND turn = '{{}}', threshold, NULL)".format
-        limits |= {f"{name}_above": f"max({at_turn('R')})", f"{name}_at_most": f"min({at_turn('L')})"}
+        on_feature = f"feature = {string(feature)}"
+        limits[f"{name}_above"] = f"max(threshold) FILTER (WHERE {on_feature} AND turn = 'R')"
+        limits[f"{name}_at_most"] = f"min(threshold) FILTER (WHERE {on_feature} AND turn = 'L')"
     return (
         lookup_join(paths, nodes.select(*NODE, "feature", "threshold"), NODE, "left", ["leaf_id"])
         .groupBy(leaf)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +39,18 @@ def fit_binned_tree(examples: DataFrame, spec: TreeSpec, max_thresholds: int = 3
     Values are replaced by their quantile bins first, so the number of distinct vectors, and with
     it all work after the first pass, no longer grows with the data.
     """
-    cuts = _bin_edges(examples, spec.features, max_thresholds)
-    edges = {f: f"CAST(array({', '.join(map(str, cuts[f]))}) AS array<bigint>)" for f in cuts}
-    binned = examples.withColumns(
-        {f: F.expr(" + ".join(["0", *(f"int({f} > {cut})" for cut in cuts[f])])) for f in cuts}
+    edges = _bin_edges(examples, spec.features, max_thresholds)
+    bucketizer = Bucketizer(
+        splitsArray=[[-math.inf, *limits, math.inf] for limits in edges.values()],
+        inputCols=list(edges),
+        outputCols=[f"{feature}_bin" for feature in edges],
+    )
+    binned = bucketizer.transform(examples).withColumns({f: F.expr(f"int({f}_bin)") for f in edges})
+    # Edge b lies between the bins b and b + 1.
+    cases = " ".join(
+        f"WHEN {string(feature)} THEN array({', '.join(f'{e}D' for e in limits)})[int(threshold)]"
+        for feature, limits in edges.items()
     )
-    # Bin b holds the values up to edge b, so a split between bins is a split just above an edge.
-    cases = " ".join(f"WHEN {string(f)} THEN {edges[f]}[int(threshold)] + 0.5D" for f in cuts)
     return fit_trees(binned, [spec]).withColumn("threshold", F.expr(f"CASE feature {cases} END"))
 
 
@@ -100,8 +107,8 @@ def tune_tree(
 
 def _without_each_fold(specs: Sequence[TreeSpec], folds: int) -> list[TreeSpec]:
     return [
-        replace(spec, name=f"{fold}/{spec.name}", trains_on=f"fold <> {fold} AND ({spec.trains_on})")
-        for spec, fold in product(specs, range(folds))
+        replace(s, name=f"{fold}/{s.name}", trains_on=f"fold <> {fold} AND ({s.trains_on})")
+        for s, fold in product(specs, range(folds))
     ]
 
 
@@ -120,7 +127,7 @@ def _tested_nodes(nodes: DataFrame, examples: DataFrame, specs: Sequence[TreeSpe
     )
 
 
-def _bin_edges(examples: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[int]]:
+def _bin_edges(examples: DataFrame, features: Sequence[str], limit: int) -> dict[str, list[float]]:
     """Per feature, the finest evenly spaced quantiles that have at most `limit` distinct values.
 
     Counts pile up on a few small values, so a fixed number of quantiles would waste most edges.
@@ -133,5 +140,5 @@ def _bin_edges(examples: DataFrame, features: Sequence[str], limit: int) -> dict
         values, stride = sorted(quantiles[feature], reverse=True), 1
         while len(set(values[::stride])) > limit:
             stride += 1
-        edges[feature] = sorted(set(values[::stride]))
+        edges[feature] = [value + 0.5 for value in sorted(set(values[::stride])) or [0]]
     return edges

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 
 from threadmill.operators.activity import CORE_TABLES, EXTRA_TABLES
 from threadmill.operators.joins import stack
+from threadmill.operators.rules import Limits
 from threadmill.plans import reputation, tag_rules
 from threadmill.runtime import scratch_scope
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
-from threadmill.sources.input_folder import read_input, read_inputs
+from threadmill.sources.input_folder import read_inputs
 
 STAGE_DURATIONS = "stage_durations"
 
@@ -30,10 +31,10 @@ PRODUCTS = (
 logger = logging.getLogger(__name__)
 
 
-def mine_tags(db: Database, folder: str) -> DataFrame:
+def mine_tags(db: Database, folder: str, limits: Limits = Limits()) -> DataFrame:
     """Mine tag rules from the questions and tag list in an input folder."""
-    questions, tag_names = (read_input(db.spark, folder, n) for n in ("question_posts", "tag_names"))
-    return tag_rules.mine_and_store(db, questions, tag_names)
+    questions, tag_names = read_inputs(db.spark, folder, ["question_posts", "tag_names"]).values()
+    return tag_rules.mine_and_store(db, questions, tag_names, limits)
 
 
 def classify(db: Database, folder: str) -> DataFrame:

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators import cascade
 from threadmill.operators.integrity import with_stored
-from threadmill.operators.joins import stack
+from threadmill.operators.joins import materialize_together, stack
 from threadmill.runtime import concurrently, scratch_scope
-from threadmill.schema import FORUM, POSTS, tiers
+from threadmill.schema import POSTS, tiers
 from threadmill.sources.database import Database
 from threadmill.sources.keyed_table import KeyedTable
 
@@ -30,16 +28,16 @@ def removal_log(db: Database) -> KeyedTable:
     return db.keyed_table(REMOVED_ROWS, _LOG_TYPES, _LOG_KEY)
 
 
-def delete_requested(db: Database, requests: DataFrame, names: Iterable[str] = FORUM) -> DataFrame:
+def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
     """Carry out requests of `user_id, post_id, requested_at`, and return the whole removal log.
 
     Rows are logged before they go, and children go before their parents. No reader ever sees an
     orphan, and a run that stopped midway is finished by giving the same requests again.
     """
-    tables, log = db.forum(names), removal_log(db)
+    tables, log = db.forum(), removal_log(db)
     targets = cascade.request_targets(requests)
     with scratch_scope(db.spark):
-        doomed = cascade.doomed_rows(tables, targets)
+        doomed = materialize_together(cascade.doomed_rows(tables, targets))
         traced = stack([cascade.trace_lineage(doomed, tables[POSTS.name]), log.read()])
         reached = cascade.first_requests(traced.drop("first_requested_at"), targets)
         log.merge(_new_or_earlier(reached, log.read()))

@@ -13,7 +13,7 @@ from threadmill.operators.activity import (
     activity_deltas,
     matrix_query,
 )
-from threadmill.operators.integrity import with_stored
+from threadmill.operators.integrity import Tables, with_stored
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
 
@@ -21,6 +21,7 @@ STORED_MATRIX = "stored_activity_matrix"
 
 _TOTALS = "activity_totals"
 _TOTALS_TYPES = {"user_id": "bigint", "reputation": "int"} | dict.fromkeys(ALL_FEATURES, "bigint")
+_AMOUNTS = ("reputation", *ALL_FEATURES)
 _IS_STUDIED = f"reputation > {STUDIED_ABOVE}"
 
 
@@ -41,23 +42,30 @@ def refresh_stored_matrix(db: Database) -> DataFrame:
     totals = db.keyed_table(_TOTALS, _TOTALS_TYPES, ["user_id"])
     tables = {name: db.forum_table(name) for name in FORUM}
     label = "-".join(str(table.version.number) for table in tables.values())
-    covered = dict(zip(tables, map(int, totals.version.label.split("-")))) if totals.version.label else {}
+    last_label = totals.version.label
+    covered = dict(zip(tables, map(int, last_label.split("-")))) if last_label else {}
 
-    if not covered or any(table.last_snapshot > covered[name] for name, table in tables.items()):
-        everything = {name: t.read().selectExpr("*", "1 AS sign") for name, t in tables.items()}
-        written = totals.replace(activity_deltas(everything), label)
-    else:
+    if covered and all(table.last_snapshot <= covered[name] for name, table in tables.items()):
         deltas = activity_deltas({name: t.changes(covered[name]) for name, t in tables.items()})
-        written = totals.merge(_added_up(deltas, totals.read()), label)
+    else:
+        deltas = _recounted(db.forum(), totals.read())
+    written = totals.merge(_added_up(deltas, totals.read()), label)
 
     db.define_view(STORED_MATRIX, f"SELECT * FROM {totals.name} WHERE {_IS_STUDIED}")
     return _change_log(written.where(_IS_STUDIED))
 
 
+def _recounted(tables: Tables, totals: DataFrame) -> DataFrame:
+    """The deltas by a full count, for when compaction has taken the changes away."""
+    counted = activity_deltas({name: t.selectExpr("*", "1 AS sign") for name, t in tables.items()})
+    taken_back = totals.selectExpr("user_id", *(f"-{amount} AS {amount}" for amount in _AMOUNTS))
+    sums = [F.sum(amount).alias(amount) for amount in _AMOUNTS]
+    return counted.unionByName(taken_back).groupBy("user_id").agg(*sums)
+
+
 def _added_up(deltas: DataFrame, totals: DataFrame) -> DataFrame:
-    amounts = ["reputation", *ALL_FEATURES]
-    moved = deltas.where(" OR ".join(f"{amount} <> 0" for amount in amounts))
-    sums = ", ".join(f"coalesce(old.{amount}, 0) + {amount} AS {amount}" for amount in amounts)
+    moved = deltas.where(" OR ".join(f"{amount} <> 0" for amount in _AMOUNTS))
+    sums = ", ".join(f"coalesce(old.{amount}, 0) + {amount} AS {amount}" for amount in _AMOUNTS)
     return with_stored(moved, totals, moved.select("user_id")).selectExpr(
         "old", f"struct(user_id, {sums}) AS new"
     )

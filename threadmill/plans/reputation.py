@@ -87,4 +87,5 @@ def _fit_and_store(
 def _standard_probes(spark: SparkSession) -> DataFrame:
     rows = ", ".join(str((probe_id, *counts)) for probe_id, counts in STANDARD_PROBES.items())
     columns = ["probe_id", *CORE_FEATURES]
-    return spark.sql(f"VALUES {rows}").toDF(*columns).selectExpr(*(f"bigint({c}) {c}" for c in columns))
+    probes = spark.sql(f"VALUES {rows}").toDF(*columns)
+    return probes.selectExpr(*(f"bigint({column}) AS {column}" for column in columns))

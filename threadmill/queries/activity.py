@@ -2,30 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import activity, cascade
-from threadmill.operators.integrity import accept_all
 from threadmill.operators.joins import stack
 from threadmill.plans.deletion import delete_requested
 from threadmill.plans.loading import load, load_deliveries
 from threadmill.plans.matrix import define_matrix_view, refresh_stored_matrix
-from threadmill.queries.loading import loaded_database
+from threadmill.queries.inputs import forum_tables, loaded_database
 from threadmill.schema import COMMENTS, FORUM, HISTORY, POSTS, USERS, VOTES
 from threadmill.sources.database import Database
 from threadmill.sources.exports import read_export, read_exports
 
 
-def forum_tables(
-    spark: SparkSession, data_dir: str, names: Iterable[str] = FORUM
-) -> dict[str, DataFrame]:
-    """The tables as a load would leave them. Nothing is stored, so only used columns are read."""
-    return accept_all(read_exports(spark, data_dir, names))
-
-
 def activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's number of loaded posts, comments, badges, revisions and votes, a row for each."""
     return activity.count_activity(forum_tables(spark, data_dir))

@@ -7,7 +7,8 @@ _COUNTS = "num_posts, num_comments, num_badges, num_histories, num_votes"
 
 def _counts(stage: str, condition: str = "true") -> str:
     def count(table: str, user: str = "user_id") -> str:
-        return f"(SELECT count(*) FROM {stage}_{table} a WHERE a.{user} = u.user_id AND {condition})"
+        counted = f"a.{user} = u.user_id AND {condition}"
+        return f"(SELECT count(*) FROM {stage}_{table} a WHERE {counted})"
 
     return f"""
         least(reputation, 2147483647)::INT AS reputation,

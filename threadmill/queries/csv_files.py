@@ -44,7 +44,9 @@ def csv_coerce_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.selectExpr("file_no", "seq_no AS record_no", *USERS.columns)
 
 
-def csv_write_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def csv_write_round_trip(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
     """Export the raw revisions, with their free text, to a CSV folder and read them back."""
     revisions = read_export(spark, data_dir, HISTORY.name).drop("file_no")
     folder = folder or scratch_path(spark)

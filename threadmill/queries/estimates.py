@@ -9,7 +9,8 @@ from threadmill.operators.activity import ACTIVITIES, ALL_FEATURES
 from threadmill.operators.itemsets import SUPPORT
 from threadmill.operators.rules import mine_itemsets
 from threadmill.queries.activity import activity_matrix_extended
-from threadmill.queries.tags import TAG_SET, questions_and_tags
+from threadmill.queries.inputs import questions_and_tags
+from threadmill.queries.tags import TAG_SET
 from threadmill.sources.exports import read_exports
 
 

@@ -10,18 +10,12 @@ from threadmill.operators import audit
 from threadmill.operators.integrity import Tables, accept_all
 from threadmill.operators.joins import stack
 from threadmill.plans import loading
+from threadmill.queries.inputs import loaded_database
 from threadmill.schema import BADGES, COMMENTS, FORUM, HISTORY, POSTS, USERS, VOTES, TableSpec
 from threadmill.sources.database import Database
 from threadmill.sources.exports import read_export, read_exports
 
 
-def loaded_database(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Database:
-    """A scratch database into which the given tables, or else all six, have been loaded."""
-    db = Database.scratch(spark)
-    loading.load(db, read_exports(spark, data_dir, [spec.name for spec in specs] or FORUM))
-    return db
-
-
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user table: one repaired row per user, from their earliest record."""
     return _stored(spark, data_dir, USERS)

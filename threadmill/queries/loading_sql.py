@@ -161,7 +161,11 @@ _REPAIRS = [
            post_history.history_type post_history.post_id post_history.user_id
            votes.vote_id votes.post_id votes.vote_type""",
     ),
-    ("defaulted", "coalesce({0}, '') = ''", "user_info.display_name posts.post_body badges.badge_name"),
+    (
+        "defaulted",
+        "coalesce({0}, '') = ''",
+        "user_info.display_name posts.post_body badges.badge_name",
+    ),
     (
         "cut",
         "length({0}) > 255",

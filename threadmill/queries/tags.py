@@ -10,7 +10,7 @@ from threadmill.operators.activity import studied_users
 from threadmill.operators.itemsets import SUPPORT
 from threadmill.operators.rules import Limits
 from threadmill.plans import tag_rules
-from threadmill.queries.activity import forum_tables
+from threadmill.queries.inputs import forum_tables, questions_and_tags
 from threadmill.runtime import scratch_path
 from threadmill.schema import BADGES, POSTS, USERS
 from threadmill.sources.database import Database
@@ -21,11 +21,6 @@ TAG_SET = (f"{spelled('items')} AS tag_set", "size(items) AS n_tags")
 _RULE = ("antecedent", "consequent", *rules.STATISTICS)
 
 
-def questions_and_tags(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The question export and the tag list."""
-    return read_export(spark, data_dir, "question_posts"), read_export(spark, data_dir, "tag_names")
-
-
 def tag_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many questions carry each listed tag, and whether the vocabulary covers it."""
     return baskets.count_questions(*questions_and_tags(spark, data_dir))

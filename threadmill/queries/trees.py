@@ -11,12 +11,12 @@ from threadmill.functions.impurity import CRITERIA, impurity
 from threadmill.functions.literals import string, string_array
 from threadmill.operators import activity, baskets
 from threadmill.operators.activity import ALL_FEATURES, CORE_FEATURES, class_name, with_label
-from threadmill.operators.trees import report, tune
+from threadmill.operators.trees import diagram, report, tune
 from threadmill.operators.trees.fit import NODE_COLUMNS, TreeSpec, fit_trees, score_root_splits
 from threadmill.operators.trees.predict import Predictor, for_trees
 from threadmill.plans.reputation import CORE_TREES, EXTENDED_TREES, store_trees
-from threadmill.queries.activity import activity_matrix, activity_matrix_extended, forum_tables
-from threadmill.queries.tags import questions_and_tags
+from threadmill.queries.activity import activity_matrix, activity_matrix_extended
+from threadmill.queries.inputs import forum_tables, questions_and_tags
 from threadmill.runtime import materialize
 from threadmill.schema import POSTS, USERS
 from threadmill.sources.database import Database
@@ -97,6 +97,13 @@ def compare_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tree_diagrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of the four reputation trees as a Graphviz statement, ready to be drawn."""
+    nodes = fit_trees(_extended_examples(spark, data_dir), CORE_TREES + EXTENDED_TREES)
+    named = nodes.selectExpr("*", class_name("prediction"))
+    return diagram.dot_statements(named).select("tree", "node_id", "depth", "dot")
+
+
 def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of both three-count trees on unseen users, over five folds by user id."""
     fold = f"int(pmod(user_id, {_FOLDS})) AS fold"
@@ -123,14 +130,16 @@ def tree_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = forum_tables(spark, data_dir, [USERS.name, POSTS.name])
     questions, tag_names = questions_and_tags(spark, data_dir)
     vocabulary = baskets.first_tags(tag_names)
-    asked = baskets.asker_baskets(baskets.question_baskets(questions, vocabulary), tables[POSTS.name])
+    per_question = baskets.question_baskets(questions, vocabulary)
+    asked = baskets.asker_baskets(per_question, tables[POSTS.name])
 
     features = {f"tag_{place}": tag for place, tag in enumerate(vocabulary)}
     flags = [f"if(array_contains(items, {string(t)}), 1, 0) AS {f}" for f, t in features.items()]
     users = activity.studied_users(tables[USERS.name]).join(asked, "user_id", "left")
     spec = TreeSpec("tags", list(features), max_depth=8)
     tag = f"{string_array(vocabulary)}[int(substring_index(feature, '_', -1))]"
-    nodes = fit_trees(users.selectExpr("label", *flags), [spec])
+    examples = users.groupBy("label", "items").count().selectExpr("label", "count", *flags)
+    nodes = fit_trees(examples, [spec], weight="count")
     return nodes.withColumn("feature", F.expr(tag)).select(*NODE_COLUMNS)
 
 
@@ -147,7 +156,8 @@ def tree_tuned_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune and store a tree on four fifths of the users, and score the fifth that was held out."""
     examples = materialize(_extended_examples(spark, data_dir))
     held_out, name = f"pmod(user_id, {_FOLDS}) = 0", "tree_tuned"
-    fitted, trials = tune.tune_tree(examples.where(f"NOT {held_out}"), name, ALL_FEATURES, "user_id")
+    training = examples.where(f"NOT {held_out}")
+    fitted, trials = tune.tune_tree(training, name, ALL_FEATURES, "user_id")
 
     db = Database.scratch(spark)
     db.replace_table(f"{name}_settings", trials)

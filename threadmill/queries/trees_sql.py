@@ -10,7 +10,9 @@ _COUNTS = "[num_posts, num_comments, num_badges, num_histories, num_votes]"
 _NAMES = "['num_posts', 'num_comments', 'num_badges', 'num_histories', 'num_votes']"
 _CLASS_NAME = "if(prediction = 1, 'above 180', 'at most 180') AS class_name"
 
-NODE_COLUMNS = "node_id, depth, feature, threshold, impurity, n_rows, n_class0, n_class1, prediction"
+NODE_COLUMNS = (
+    "node_id, depth, feature, threshold, impurity, n_rows, n_class0, n_class1, prediction"
+)
 
 
 def _impurity(criterion: str, ones: str, rows: str) -> str:
@@ -122,7 +124,8 @@ FROM ({_candidates("root")})
 """
 
 PROBE_SCORES = f"""
-WITH RECURSIVE {reputation_trees(3)}, {walked(f"SELECT 3, {_COUNTS}[:3], probe_id FROM probe_users")}
+WITH RECURSIVE {reputation_trees(3)},
+{walked(f"SELECT 3, {_COUNTS}[:3], probe_id FROM probe_users")}
 SELECT payload AS probe_id, criterion, leaf_id, p0, p1, prediction FROM scores
 """
 
@@ -162,7 +165,8 @@ splits AS (
            round(any_value(s.n_rows * s.impurity) - sum(c.n_rows * c.impurity), 11) AS gain
     FROM nodes s JOIN nodes c ON c.criterion = s.criterion AND left(c.node_id, -1) = s.node_id
     GROUP BY s.criterion, s.node_id, s.feature, s.depth),
-wanted AS (SELECT criterion, unnest({_NAMES}) AS feature FROM unnest(['gini', 'entropy']) t(criterion))
+wanted AS (
+    SELECT criterion, unnest({_NAMES}) AS feature FROM unnest(['gini', 'entropy']) t(criterion))
 SELECT criterion, feature, count(gain) AS n_splits,
        coalesce(sum(gain) / nullif(sum(sum(gain)) OVER (PARTITION BY criterion), 0), 0) importance,
        min(depth) AS first_depth
@@ -211,7 +215,8 @@ FROM leaves GROUP BY ALL
 
 _VOCABULARY = "(SELECT list(tag_name ORDER BY list_position) FROM vocabulary)"
 _TAG_FLAGS = f"""
-    SELECT 0, list((asked.tag_name IS NOT NULL)::INT ORDER BY list_position), (reputation > 180)::INT
+    SELECT 0, list((asked.tag_name IS NOT NULL)::INT ORDER BY list_position),
+           (reputation > 180)::INT
     FROM loaded_user_info LEFT JOIN vocabulary v ON true
     LEFT JOIN ({ASKED_TAGS}) asked ON owner_user_id = user_id AND asked.tag_name = v.tag_name
     WHERE reputation > 110 GROUP BY user_id, reputation"""

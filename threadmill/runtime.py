@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_RUN_NAME = f"threadmill-{uuid.uuid4().hex}"
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,8 +34,11 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
 
 
 def scratch_path(spark: SparkSession) -> str:
-    """A new path under `spark.checkpoint.dir`, which every executor can reach."""
-    return f"{_scope.get() or _shared_folder(spark)}/threadmill-{uuid.uuid4().hex}"
+    """A new path under `spark.checkpoint.dir`, which every executor can reach.
+
+    What is written there lasts until the enclosing `scratch_scope` or the application ends.
+    """
+    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -80,17 +82,16 @@ def concurrently(
     return {item: future.result() for item, future in running.items()}
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not is_local(spark):
+def _application_folder(spark: SparkSession) -> str:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    own_folder = tempfile.mkdtemp(prefix="threadmill-")
-    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    folder = f"{(shared or f'file://{tempfile.gettempdir()}').rstrip('/')}/{_RUN_NAME}"
+    files, path = _file_system(spark, folder)
+    if not files.exists(path):
+        files.mkdirs(path)
+        files.deleteOnExit(path)
+    return folder
 
 
 def _file_system(spark: SparkSession, location: str):

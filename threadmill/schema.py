@@ -62,6 +62,11 @@ class TableSpec:
     def id_columns(self) -> list[str]:
         return [field.name for field in self.fields if field.kind is Kind.ID]
 
+    @property
+    def counted_columns(self) -> list[str]:
+        """All that per-user totals need to know about a row that comes or goes."""
+        return self.id_columns + [column for column in self.columns if column == "reputation"]
+
     @property
     def parents(self) -> dict[str, str]:
         """The foreign key column for each parent table."""

@@ -71,15 +71,16 @@ def read_csv(
 
 
 def in_file_order(rows: DataFrame) -> DataFrame:
-    """Add `file_no` and `seq_no` to a file scan. Ordering by them gives the order in storage.
+    """Add `file_no` and `seq_no` to a CSV scan. Ordering by them gives the order in storage.
 
-    Files count from 1 in name order, with numbers in names compared as numbers.
+    Files count from 1 in name order, with numbers in names compared as numbers. `seq_no` rises
+    within a file and stays below 2**33.
     """
     files = rows.sparkSession.createDataFrame(
         list(enumerate(_ordered_files(rows), start=1)), "file_no bigint, file_path string"
     )
-    located = rows.select(
-        "*", F.input_file_name().alias("file_path"), F.monotonically_increasing_id().alias("seq_no")
+    located = rows.selectExpr(
+        "*", "input_file_name() AS file_path", f"monotonically_increasing_id() % {2**33} AS seq_no"
     )
     # One row per file: no larger than the listing that Spark holds to plan the scan.
     return located.join(F.broadcast(files), "file_path", "left").drop("file_path")

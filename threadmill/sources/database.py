@@ -9,7 +9,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.literals import string
-from threadmill.runtime import scratch_path
+from threadmill.runtime import list_folder, scratch_path
 from threadmill.schema import FORUM
 from threadmill.sources.keyed_table import KeyedTable
 
@@ -72,6 +72,14 @@ class Database:
         self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
+    def product(self, name: str) -> DataFrame:
+        """Scan a product table, also one that an earlier application left in storage."""
+        if not self.spark.catalog.tableExists(self.qualified(name)):
+            if not list_folder(self.spark, self.path(name)):
+                raise FileNotFoundError(f"There is no stored {name} in {self.location}")
+            self.spark.catalog.createTable(self.qualified(name), self.path(name), "parquet")
+        return self.read(name)
+
     def define_view(self, name: str, query: str) -> DataFrame:
         """Define or redefine a named query over the stored tables, and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from threadmill.functions.csv_text import to_integer
 from threadmill.runtime import concurrently, list_folder
 from threadmill.schema import EXPORT_SCHEMAS, FORUM
-from threadmill.sources import csv_folders
+from threadmill.sources.csv_folders import WINDOWS_1252, in_file_order, read_csv, read_records
 from threadmill.sources.exports import read_export
 
 
-def available(spark: SparkSession, folder: str, names: Iterable[str] = FORUM) -> list[str]:
-    """Those of the named exports that the folder holds."""
+def available(spark: SparkSession, folder: str, names: Collection[str] = FORUM) -> list[str]:
+    """Those of the named exports that the folder holds. It must hold at least one."""
     present = set(list_folder(spark, folder))
-    return [name for name in names if present & {f"{name}.parquet", f"{name}.csv"}]
+    if found := [name for name in names if present & {f"{name}.parquet", f"{name}.csv"}]:
+        return found
+    raise FileNotFoundError(f"{folder} has no export named {' or '.join(names)}")
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -24,18 +27,19 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Forum tables in CSV are UTF-8 and bind by position. Questions are Windows-1252 with the
     headers `Id` and `Tags`; the tag list has the header `Tag` and counts in file order.
     """
+    available(spark, folder, [name])
     if f"{name}.parquet" in list_folder(spark, folder):
         return read_export(spark, folder, name)
     path = f"{folder}/{name}.csv"
     if name in FORUM:
-        return csv_folders.read_records(spark, path, FORUM[name])
+        return read_records(spark, path, FORUM[name])
     if name == "question_posts":
-        questions = csv_folders.read_csv(spark, path, encoding=csv_folders.WINDOWS_1252)
-        return questions.selectExpr("try_cast(Id AS bigint) AS post_id", "string(Tags) AS tag_list")
+        questions = read_csv(spark, path, encoding=WINDOWS_1252, infer_types=False)
+        return questions.selectExpr(f"{to_integer('Id')} AS post_id", "Tags AS tag_list")
     if name == "tag_names":
-        tags = csv_folders.in_file_order(csv_folders.read_csv(spark, path, infer_types=False))
-        return tags.selectExpr("shiftleft(file_no, 33) + seq_no % shiftleft(1L, 33) AS seq_no", "Tag AS tag_name")
-    return csv_folders.read_csv(spark, path, EXPORT_SCHEMAS[name])
+        tags = in_file_order(read_csv(spark, path, infer_types=False))
+        return tags.selectExpr("shiftleft(file_no, 33) + seq_no AS seq_no", "Tag AS tag_name")
+    return read_csv(spark, path, EXPORT_SCHEMAS[name])
 
 
 def read_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -62,8 +62,7 @@ class KeyedTable:
             f"CREATE TABLE IF NOT EXISTS {self._log} ({columns}, version int, sign int) "
             f"USING parquet PARTITIONED BY (version, sign) LOCATION {string(location)}"
         )
-        matches = filter(None, map(_FOLDER.fullmatch, list_folder(spark, location)))
-        started = sorted(Version(int(match[1]), match[2], match[3]) for match in matches)
+        started = self._started()
         self._last_started = started[-1].number if started else 0
         self._versions = [v for v in started if "_SUCCESS" in list_folder(spark, self._path(v))]
         self._last_withdrawal = 0
@@ -126,8 +125,7 @@ class KeyedTable:
         owner of the storage.
         """
         self.replace(self.read().hint("rebalance"))
-        folders = filter(_FOLDER.fullmatch, list_folder(self._spark, self._location))
-        return [f"{self._location}/{name}" for name in folders if name != self.version.folder]
+        return [self._path(version) for version in self._started() if version < self.version]
 
     def _write(self, changes: DataFrame, kind: str, label: str | None) -> DataFrame:
         if (earlier := self.written_as(label)) is not None:
@@ -135,6 +133,8 @@ class KeyedTable:
         version = Version(self._last_started + 1, kind, label)
         if not _FOLDER.fullmatch(version.folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
+        if any(other.number >= version.number for other in self._started()):
+            raise RuntimeError(f"{self.name} was changed by another writer; open it again")
         self._last_started = version.number
         (
             changes.selectExpr(*self._typed(changes.columns), "sign")
@@ -183,5 +183,10 @@ class KeyedTable:
         fields = self._typed(pairs.schema[side].dataType.names, prefix=f"{side}.")
         return f"if({side} IS NULL, NULL, struct({', '.join(fields)}))"
 
+    def _started(self) -> list[Version]:
+        """The versions in storage, complete or not."""
+        matches = filter(None, map(_FOLDER.fullmatch, list_folder(self._spark, self._location)))
+        return sorted(Version(int(match[1]), match[2], match[3]) for match in matches)
+
     def _path(self, version: Version) -> str:
         return f"{self._location}/{version.folder}"

@@ -51,7 +51,9 @@ def start_load(
     return start_batches(db, "_".join(["load", *names]), together, apply_batch, every)
 
 
-def start_user_file_ingest(db: Database, files: DataFrame, every: str | None = None) -> StreamingQuery:
+def start_user_file_ingest(
+    db: Database, files: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Merge a stream of raw user CSV files into the user table. Malformed files are reported."""
     db.forum_table(USERS.name)
 
@@ -68,7 +70,7 @@ def _merge_earliest(db: Database, spec: TableSpec, records: DataFrame, label: st
     """Add records with new keys, and let earlier records displace stored ones."""
     table = db.forum_table(spec.name)
     offered = accept(records, spec, db.forum(spec.parents))
-    stored = table.read().select(*spec.id_columns, *ARRIVAL)
+    stored = table.read().select(*spec.counted_columns, *ARRIVAL)
     arrival, stored_arrival = (", ".join(side + c for c in ARRIVAL) for side in ("new.", "old."))
     pairs = with_stored(
         offered.selectExpr(spec.key, "struct(*) AS new"),
@@ -86,9 +88,8 @@ def _merge_or_hold(
     Records leave that table only after they are stored, so a stop in between loses none.
     """
     waiting = db.keyed_table(f"{spec.name}_waiting", dict(records.dtypes), ARRIVAL)
-    candidates = stack(
-        [records.selectExpr("*", "false AS waited"), waiting.read().selectExpr("*", "true AS waited")]
-    )
+    held = waiting.read().selectExpr("*", "true AS waited")
+    candidates = records.selectExpr("*", "false AS waited").unionByName(held)
     _merge_earliest(db, spec, candidates, label)
 
     raw = f"struct({', '.join(records.columns)}) AS raw"

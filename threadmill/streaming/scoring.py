@@ -20,7 +20,7 @@ def start_scoring(
     db: Database, probes: DataFrame, tree: str, features: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Append one row per probe to `stream_scores`, by the stored tree as it is at the start."""
-    predictor = Predictor(db.read(tree), features)
+    predictor = Predictor(db.product(tree), features)
     scores = db.keyed_table(STREAM_SCORES, _SCORE_TYPES, ["probe_id"])
 
     def apply_batch(batch: DataFrame, label: str) -> None:
