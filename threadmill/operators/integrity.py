@@ -74,7 +74,7 @@ def accept(
         winners = winners.where("old IS NULL")
     if ids_only:
         winners = rows.join(winners.select(*ARRIVAL), list(ARRIVAL), "left_semi")
-    return winners.select(rows.columns)
+    return winners.selectExpr(*rows.columns)
 
 
 def accept_all(exports: Tables) -> dict[str, DataFrame]:
