@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from hypothesis import Phase, settings
 
 from tests.builders import write_exports
 from tests.odd_forum import odd_forum
@@ -8,6 +9,10 @@ from threadmill.schema import EXPORT_SCHEMAS
 from threadmill.session import local_session
 from threadmill.sources.database import Database
 
+# Every example is a Spark job, which is too slow for deadlines and for shrinking.
+settings.register_profile("spark", deadline=None, derandomize=True, phases=[Phase.generate])
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -65,7 +65,7 @@ _PIECES = [b",", b'"', b'""', b"\n", b"\r", b"a", b" ", b"\\", b"\xff", b"\xe2\x
 _NOISE = st.lists(st.sampled_from(_PIECES), max_size=25).map(b"".join)
 
 
-@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@settings(max_examples=10)
 @given(st.lists(_NOISE, min_size=50, max_size=50))
 def test_stray_and_unclosed_quotes_follow_the_csv_module(spark, contents):
     files = as_files("user_info", *(b"header\n" + content for content in contents))

@@ -1,28 +1,32 @@
 """CSV in storage. The corrupt bytes here are made up for the tests."""
 
 import csv
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tests import brute_force
 from tests.compare import rows_of, values_of
 from threadmill.operators.baskets import first_tags
 from threadmill.runtime import scratch_path
 from threadmill.schema import ARRIVAL, BADGES
 from threadmill.sources.csv_folders import (
+    SPLIT_ABOVE_BYTES,
     WINDOWS_1252,
     MalformedExportError,
     read_csv,
     read_records,
     write_csv,
 )
+from threadmill.sources.csv_lines import read_split
 from threadmill.sources.input_folder import read_input
 
 _TEXT = st.none() | st.text(alphabet=',"\\\r\n \t#a🙂\x00\ufeff\x85', max_size=8)
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True)
+@settings(max_examples=8)
 @given(st.lists(st.tuples(_TEXT, _TEXT), min_size=100, max_size=100))
 def test_any_text_survives_a_round_trip(spark, pairs):
     def as_read(text):
@@ -58,13 +62,14 @@ def test_types_are_inferred_and_windows_1252_is_decoded(spark, tmp_path):
     assert rows_of(rows) == [(1, 2.0, "“q”€\ufffdé"), (2, 0.5, None)]
 
 
-def test_records_bind_by_position_and_keep_the_order_of_their_files(spark, tmp_path):
+@pytest.mark.parametrize("split_above", [0, SPLIT_ABOVE_BYTES])
+def test_records_bind_by_position_and_keep_their_order(spark, tmp_path, split_above):
     folder = tmp_path / "an export 100%"
     folder.mkdir()
     (folder / "part 10.csv").write_bytes(b'x\r\n 5 ,+1,"x\r\ny ""q""",\r\n\r\n4,,"c:\\",d,e\r\n')
     (folder / "part 9.csv").write_bytes(b'\xef\xbb\xbfa,b,c,d\n9,3000000000,bad\xff!,""\n8,1,NA\n')
-    records = read_records(spark, str(folder), BADGES).sort(*ARRIVAL).select(BADGES.columns)
-    assert list(map(tuple, records.collect())) == [
+    records = read_records(spark, str(folder), BADGES, split_above).sort(*ARRIVAL)
+    assert list(map(tuple, records.select(BADGES.columns).collect())) == [
         (9, 3000000000, "bad\ufffd!", None),
         (8, 1, "NA", None),
         (5, 1, 'x\ny "q"', None),
@@ -72,6 +77,20 @@ def test_records_bind_by_position_and_keep_the_order_of_their_files(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize("block_bytes", [13, 200])
+def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp_path, block_bytes):
+    pieces = [b",", b',"', b'"', b'""', b"\n", b"\r\n", b"\r", b"a", "🙂".encode(), b"\xff"]
+    content = b"header\n" + b"".join(random.Random(block_bytes).choices(pieces, k=1500))
+    (tmp_path / "large.csv").write_bytes(content)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+
+    records = read_split(session, str(tmp_path)).where("record_no > 0")
+    _, expected = brute_force.parse_file({"feed": "user_info", "file_bytes": content})
+    found = [(record_no, (fields + [None] * 9)[:9]) for _, record_no, fields in rows_of(records)]
+    assert found == list(enumerate(expected, 1))
+
+
 def test_a_malformed_integer_stops_the_read_and_names_its_place(spark, tmp_path):
     (tmp_path / "1.csv").write_text("header\n1,1\n")
     (tmp_path / "2.csv").write_text("header\n2,1\n3,12.5\nx,1\n")

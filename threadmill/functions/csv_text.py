@@ -12,6 +12,7 @@ _QUOTED = r'(?:[^"]++|"")*+'
 # A quote opens a quoted section only at the start of a field; elsewhere it is plain text.
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -48,7 +49,29 @@ def split_file(text: str) -> str:
     Empty lines are skipped and empty fields are null. Nothing is trimmed.
     """
     records = f"regexp_extract_all({with_line_feeds(text)}, r'{_RECORD}', 0)"
-    return f"transform({records}, line -> {_split_record('line')})"
+    return f"transform({records}, line -> {split_record('line')})"
+
+
+def split_record(record: str) -> str:
+    """A record's fields, without their quotes."""
+    section = rf"""r'\A"({_QUOTED})"?+'"""
+    inside = f"""replace(regexp_extract(cell, {section}, 1), '""', '"')"""
+    unquoted = f"concat({inside}, regexp_replace(cell, {section}, ''))"
+    cells = (
+        f"""if(contains({record}, '"'), """
+        f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1), split({record}, ','))"
+    )
+    return (
+        f"""transform({cells}, cell -> CASE WHEN cell IN ('', '"', '""') THEN NULL """
+        f"""WHEN startswith(cell, '"') THEN {unquoted} ELSE cell END)"""
+    )
+
+
+def ends_inside_quotes(line: str, starts_inside: bool) -> str:
+    """Whether a quoted field is still open at the end of a line."""
+    whole = f"""concat('"', {line})""" if starts_inside else line
+    is_open = rf"NOT {whole} RLIKE r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z'"
+    return f"""if(contains({line}, '"'), {is_open}, {starts_inside})"""
 
 
 def to_integer(text: str) -> str:
@@ -64,15 +87,3 @@ def is_malformed_integer(text: str) -> str:
 def is_decimal(text: str) -> str:
     """Whether a field spells a number, with optional sign, fraction, exponent and spaces."""
     return f"{text} RLIKE r'{_DECIMAL}'"
-
-
-def _split_record(record: str) -> str:
-    unquoted = rf"""replace(regexp_replace(cell, r'\A"({_QUOTED})"?+', '$1'), '""', '"')"""
-    cells = (
-        f"""if(contains({record}, '"'), """
-        f"regexp_extract_all(concat(',', {record}), r',({_FIELD})', 1), split({record}, ','))"
-    )
-    return (
-        f"""transform({cells}, cell -> CASE WHEN cell IN ('', '""') THEN NULL """
-        f"""WHEN startswith(cell, '"') THEN {unquoted} ELSE cell END)"""
-    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -12,7 +13,7 @@ from threadmill.runtime import materialize
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits lesser skew.
 HOT_SHARE = 0.001
-_MIN_SALTS = 64
+_SALTS_PER_TASK = 64
 _FIXED_WIDTH = {"boolean", "int", "bigint", "double", "timestamp_ntz"}
 
 
@@ -75,18 +76,26 @@ def lookup_join(
 
     # Casting both sides alike makes equal keys hash alike, also between int and bigint.
     fingerprint = f"xxhash64({', '.join(f'CAST({c} AS {kind})' for c, kind in keys.dtypes)})"
-    hot = _hot_values(keys.selectExpr(f"{fingerprint} AS value"))
-    is_hot = f"{fingerprint} IN ({', '.join(f'{value}L' for value in hot) or 'NULL'})"
-    salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.selectExpr(
-        "*", f"if({is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0) AS salt"
-    )
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS salt")
+    n_salts = _salts_per_key(keys, fingerprint)
+    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {n_salts}) AS salt")
+    copied = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
-def _hot_values(values: DataFrame) -> list[int]:
-    """The at most 1 / HOT_SHARE hot values, from a sketch that is merged across tasks."""
-    sketch = f"approx_top_k(value, {int(1 / HOT_SHARE)})"
-    total, top = values.selectExpr("count(*)", sketch).first()
-    return [value for value, count in top if count > 1 and count >= HOT_SHARE * total]
+def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
+    """SQL for a key's number of salts: 1, or for a hot key a number in line with its share.
+
+    The at most 1 / HOT_SHARE hot keys come from a sketch that is merged across tasks.
+    """
+    sketch = f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})"
+    total, top = keys.selectExpr("count(*)", sketch).first()
+    in_all = _SALTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {
+        f"{value}L": math.ceil(in_all * count / total)
+        for value, count in top
+        if count > max(1, HOT_SHARE * total)
+    }
+    if not hot:
+        return "1"
+    by_key = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
+    return f"if({fingerprint} IN ({', '.join(hot)}), map({by_key})[{fingerprint}], 1)"

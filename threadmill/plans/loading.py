@@ -63,7 +63,9 @@ def load_deliveries(db: Database, exports: Tables) -> Iterator[int]:
         .groupBy("delivery_no")
         .agg(F.collect_list("name"))
     )
-    for delivery_no, names in sorted(deliveries.collect()):
+    for delivery_no, names in deliveries.sort("delivery_no").collect():
+        if delivery_no is None:
+            raise ValueError(f"Records of {names[0]} have no delivery_no; use a plain load")
         delivered = {name: exports[name].where(f"delivery_no = {delivery_no}") for name in names}
         load(db, delivered, label=f"delivery-{delivery_no}")
         yield delivery_no

@@ -14,6 +14,8 @@ from threadmill.operators.activity import (
     matrix_query,
 )
 from threadmill.operators.integrity import Tables, with_stored
+from threadmill.operators.joins import stack
+from threadmill.plans.loading import load_deliveries
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
 
@@ -55,6 +57,17 @@ def refresh_stored_matrix(db: Database) -> DataFrame:
     return _change_log(written.where(_IS_STUDIED))
 
 
+def load_deliveries_into_matrix(db: Database, exports: Tables) -> DataFrame:
+    """Load exports by delivery and refresh the stored matrix after each. Returns the changes."""
+
+    def refreshed(delivery_no: int | None) -> DataFrame:
+        number = F.lit(delivery_no).cast("int").alias("delivery_no")
+        return refresh_stored_matrix(db).select(number, "*")
+
+    changes = [refreshed(delivery_no) for delivery_no in load_deliveries(db, exports)]
+    return stack(changes or [refreshed(None)])
+
+
 def _recounted(tables: Tables, totals: DataFrame) -> DataFrame:
     """The deltas by a full count, for when compaction has taken the changes away."""
     counted = activity_deltas({name: t.selectExpr("*", "1 AS sign") for name, t in tables.items()})

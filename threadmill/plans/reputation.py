@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadmill.functions.impurity import CRITERIA
 from threadmill.operators.activity import (
@@ -43,10 +44,10 @@ def classify(db: Database, exports: Tables, probes: DataFrame | None = None) ->
     load(db, exports)
     nodes = _fit_and_store(db, CORE_MATRIX, CORE_TABLES, CORE_TREES)
     probes = _standard_probes(db.spark) if probes is None else probes
-    sizes = nodes.groupBy("tree", "criterion").count()
+    one_row_per_tree = nodes.groupBy("tree", "criterion").count()
     with scratch_scope(db.spark):
         scores = Predictor(nodes, CORE_FEATURES).predict(for_trees(probes, names_of(CORE_TREES)))
-        report = scores.join(sizes.hint("broadcast"), "tree").selectExpr(
+        report = scores.join(F.broadcast(one_row_per_tree), "tree").selectExpr(
             "criterion", "probe_id", "leaf_id", "p0", "p1", "prediction", "count AS n_nodes"
         )
         return db.replace_table(PROBE_SCORES, report)

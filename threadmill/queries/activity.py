@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import activity, cascade
-from threadmill.operators.joins import stack
 from threadmill.plans.deletion import delete_requested
-from threadmill.plans.loading import load, load_deliveries
-from threadmill.plans.matrix import define_matrix_view, refresh_stored_matrix
+from threadmill.plans.loading import load
+from threadmill.plans.matrix import define_matrix_view, load_deliveries_into_matrix
 from threadmill.queries.inputs import forum_tables, loaded_database
 from threadmill.schema import COMMENTS, FORUM, HISTORY, POSTS, USERS, VOTES
 from threadmill.sources.database import Database
@@ -49,11 +48,7 @@ def redefine_matrix_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_matrix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored matrix after each delivery, and list the rows inserted or updated."""
-    db = Database.scratch(spark)
-    logs = [refresh_stored_matrix(db).selectExpr("int(NULL) AS delivery_no", "*")]
-    for delivery_no in load_deliveries(db, read_exports(spark, data_dir)):
-        logs.append(refresh_stored_matrix(db).selectExpr(f"{delivery_no} AS delivery_no", "*"))
-    return stack(logs)
+    return load_deliveries_into_matrix(Database.scratch(spark), read_exports(spark, data_dir))
 
 
 def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:

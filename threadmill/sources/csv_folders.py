@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,8 +12,10 @@ from pyspark.sql.types import StructType
 from threadmill.functions import csv_text
 from threadmill.runtime import list_folder, materialize
 from threadmill.schema import ARRIVAL, TableSpec
+from threadmill.sources.csv_lines import read_split
 
 UTF_8, WINDOWS_1252 = "UTF-8", "windows-1252"
+SPLIT_ABOVE_BYTES = 2**30
 
 # Spark's defaults treat a backslash as an escape and trim values when writing.
 _DIALECT = {
@@ -70,37 +73,41 @@ def read_csv(
     return rows.toDF(*positions).selectExpr(*values).toDF(*rows.columns)
 
 
-def in_file_order(rows: DataFrame) -> DataFrame:
+def in_file_order(scan: DataFrame) -> DataFrame:
     """Add `file_no` and `seq_no` to a CSV scan. Ordering by them gives the order in storage.
 
     Files count from 1 in name order, with numbers in names compared as numbers. `seq_no` rises
     within a file and stays below 2**33.
     """
-    files = rows.sparkSession.createDataFrame(
-        list(enumerate(_ordered_files(rows), start=1)), "file_no bigint, file_path string"
-    )
-    located = rows.selectExpr(
+    located = scan.selectExpr(
         "*", "input_file_name() AS file_path", f"monotonically_increasing_id() % {2**33} AS seq_no"
     )
-    # One row per file: no larger than the listing that Spark holds to plan the scan.
-    return located.join(F.broadcast(files), "file_path", "left").drop("file_path")
+    return _number_files(located)
 
 
-def read_records(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, spec: TableSpec, split_above: int = SPLIT_ABOVE_BYTES
+) -> DataFrame:
     """Read a forum table's CSV export by position, shaped like its raw Parquet export.
 
     The files are parsed once, now. A malformed integer raises `MalformedExportError`, so nothing
-    of a faulty export can be stored.
+    of a faulty export can be stored. If a file is larger than `split_above` bytes, the files are
+    split among tasks, at the price of two shuffles.
     """
-    schema = ", ".join(f"{column} string" for column in spec.columns)
-    text = read_csv(spark, path, schema)
+    if spark.read.text(path).where(f"_metadata.file_size > {split_above}").isEmpty():
+        text = in_file_order(read_csv(spark, path, ", ".join(f"{c} string" for c in spec.columns)))
+    else:
+        fields = [f"get(fields, {place}) AS {column}" for place, column in enumerate(spec.columns)]
+        split = _number_files(read_split(spark, path).where("record_no > 0"))
+        text = split.selectExpr(*fields, "file_no", "record_no AS seq_no")
+
     numbers = [field.name for field in spec.fields if field.is_number]
     faults = " ".join(
         f"WHEN {csv_text.is_malformed_integer(name)} THEN array('{name}', {name})"
         for name in numbers
     )
     records = materialize(
-        in_file_order(text).selectExpr(
+        text.selectExpr(
             *(f"{csv_text.to_integer(c)} AS {c}" if c in numbers else c for c in spec.columns),
             "int(NULL) AS delivery_no",
             *ARRIVAL,
@@ -114,5 +121,13 @@ def read_records(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return records.drop("fault")
 
 
+def _number_files(rows: DataFrame) -> DataFrame:
+    paths = _ordered_files(rows)
+    numbers = pa.table({"file_no": range(1, len(paths) + 1), "file_path": paths})
+    files = rows.sparkSession.createDataFrame(numbers, "file_no bigint, file_path string")
+    # One row per file: no larger than the listing that Spark holds to plan the scan.
+    return rows.join(F.broadcast(files), "file_path", "left").drop("file_path")
+
+
 def _ordered_files(rows: DataFrame) -> list[str]:
     return sorted(rows.inputFiles(), key=lambda f: (re.sub(r"\d+", lambda n: n[0].zfill(20), f), f))
