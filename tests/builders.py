@@ -1,9 +1,12 @@
 """Building small exports for tests."""
 
+import uuid
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from threadmill.schema import EXPORT_SCHEMAS, FORUM
+from threadmill.sources.database import Database
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -47,6 +50,11 @@ def read_rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
+def database_at(spark, location):
+    """A database as a new application finds it: the catalog knows nothing of its files."""
+    return Database(spark, f"test_{uuid.uuid4().hex}", location)
+
+
 def small_forum():
     """Six users with repeated keys, orphans, and an orphan ahead of a good record (post 12)."""
     return {

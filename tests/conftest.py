@@ -6,7 +6,7 @@ from hypothesis import Phase, settings
 from tests.builders import write_exports
 from tests.odd_forum import odd_forum
 from threadmill.schema import EXPORT_SCHEMAS
-from threadmill.session import local_session
+from threadmill.session import build_session
 from threadmill.sources.database import Database
 
 # Every example is a Spark job, which is too slow for deadlines and for shrinking.
@@ -16,7 +16,17 @@ settings.load_profile("spark")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = local_session(cores=4)
+    session = build_session(
+        {
+            "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
+            "spark.sql.shuffle.partitions": "4",
+            # Many tiny jobs finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+        }
+    )
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     session.sparkContext.setLogLevel("OFF")

@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from tests import brute_force
 from tests.builders import export, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
-from threadmill.plans.loading import REFUSED_FILES, ingest_files
+from threadmill.plans.loading import ingest_files
 from threadmill.queries import csv_files, loading, tags
 from threadmill.schema import FORUM
 from threadmill.sources import csv_blobs
+from threadmill.sources.layouts import REFUSED_FILES
 
 
 @pytest.fixture(params=["odd_dir", "data_dir"])

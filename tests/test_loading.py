@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.builders import (
     SMALL_FORUM_KEYS,
     SMALL_FORUM_MATRIX,
+    database_at,
     export,
     exports,
     read_rows,
@@ -24,7 +25,6 @@ from threadmill.plans.matrix import STORED_MATRIX, define_matrix_view, refresh_s
 from threadmill.queries.activity import activity_matrix_extended
 from threadmill.queries.loading import create_tables_if_absent
 from threadmill.schema import USERS
-from threadmill.sources.database import Database
 from threadmill.sources.exports import read_exports
 
 
@@ -67,7 +67,7 @@ def test_a_load_that_fails_midway_is_finished_from_storage(spark, db, forum):
     assert stored_keys(db) == SMALL_FORUM_KEYS | {"votes": []}
     files = db.read("posts").inputFiles()
 
-    restarted = Database.scratch(spark, db.location)
+    restarted = database_at(spark, db.location)
     load(restarted, forum)
     assert stored_keys(restarted) == SMALL_FORUM_KEYS
     assert restarted.read("posts").inputFiles() == files
@@ -141,7 +141,7 @@ def test_the_stored_matrix_follows_loads_deletes_and_compaction(spark, db, forum
     assert refreshed() == [(1, "delete"), (2, "update")]
 
     load(db, {"badges": forum["badges"]})
-    db.forum_table("badges").compact()
+    db.table("badges").compact()
     assert refreshed() == [(99, "update")]
 
 

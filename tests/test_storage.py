@@ -7,19 +7,21 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.readwriter import DataFrameWriter
 
+from tests.builders import database_at
 from tests.compare import rows_of, values_of
 from threadmill import runtime
 from threadmill.sources.database import Database
 from threadmill.sources.jdbc import JdbcDatabase
+from threadmill.sources.keyed_table import Layout
 
 
 def open_table(db):
-    return db.keyed_table("things", {"id": "bigint", "name": "string"}, ["id"])
+    return db.table("things", Layout({"id": "bigint", "name": "string"}, key=["id"]))
 
 
 def reopened(db):
     """The table as a new application finds it, with nothing but its files."""
-    return open_table(Database.scratch(db.spark, db.location))
+    return open_table(database_at(db.spark, db.location))
 
 
 def things(spark, *rows):
@@ -51,7 +53,7 @@ def test_a_failed_write_shows_nothing(spark, db):
 
 
 def test_files_of_an_unfinished_commit_are_ignored(spark, tmp_path):
-    db = Database.scratch(spark, str(tmp_path / "it's 100% here"))
+    db = database_at(spark, str(tmp_path / "it's 100% here"))
     open_table(db).append(things(spark, (1, "a")), label="first")
     (marker,) = Path(db.location).glob("things/*/_SUCCESS")
     marker.unlink()
@@ -79,7 +81,7 @@ def test_a_stale_writer_is_refused(spark, db):
 
 
 def test_compaction_keeps_the_rows_and_lists_the_old_folders(spark, tmp_path):
-    db = Database.scratch(spark, str(tmp_path))
+    db = database_at(spark, str(tmp_path))
     table = open_table(db)
     table.append(things(spark, (1, "a"), (2, "b")))
     table.delete(things(spark, (1, "a")))
@@ -95,7 +97,7 @@ def test_a_product_is_replaced_with_its_schema_and_found_again(spark, db):
     db.replace_table("product", things(spark, (1, "a")))
     assert rows_of(db.replace_table("product", spark.sql("SELECT 0.5D AS share"))) == [(0.5,)]
 
-    later = Database.scratch(spark, db.location)
+    later = database_at(spark, db.location)
     assert later.product("product").dtypes == [("share", "double")]
     with pytest.raises(FileNotFoundError):
         later.product("other")
@@ -111,6 +113,20 @@ def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     assert not any(runtime.list_folder(spark, path) for path in paths)
 
 
+def test_a_scratch_database_leaves_the_catalog_with_its_scope(spark):
+    with runtime.scratch_scope(spark):
+        db = Database.scratch(spark)
+        open_table(db).append(things(spark, (1, "a")))
+    assert not spark.catalog.databaseExists(db.name)
+
+
+def test_a_detached_table_keeps_its_files(spark, db):
+    open_table(db).append(things(spark, (1, "a")))
+    db.detach()
+    assert not spark.catalog.listTables(db.name)
+    assert rows_of(open_table(db).read()) == [(1, "a")]
+
+
 def test_the_outside_database_comes_from_the_session(spark):
     session = spark.newSession()
     # The address and login are made up for the test.

@@ -13,6 +13,7 @@ from tests.builders import (
     SMALL_FORUM_KEYS,
     SMALL_FORUM_MATRIX,
     arrow_table,
+    database_at,
     exports,
     records,
     small_forum,
@@ -20,18 +21,17 @@ from tests.builders import (
 from tests.compare import assert_same_rows, rows_of, stored_keys, values_of
 from tests.odd_forum import odd_forum
 from threadmill.operators.trees.fit import TreeSpec, fit_trees
-from threadmill.plans.deletion import REMOVED_ROWS
-from threadmill.plans.loading import REFUSED_FILES, load
+from threadmill.plans.loading import load
 from threadmill.plans.matrix import STORED_MATRIX
 from threadmill.plans.reputation import store_trees
 from threadmill.schema import USERS
-from threadmill.sources.database import Database
 from threadmill.sources.exports import stream_export
 from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.layouts import PAIR_RULES, REFUSED_FILES, REMOVED_ROWS, STREAM_SCORES
 from threadmill.streaming.deletion import start_deletes
 from threadmill.streaming.loading import start_load, start_user_file_ingest
-from threadmill.streaming.scoring import STREAM_SCORES, start_scoring
-from threadmill.streaming.tag_pairs import PAIR_RULES, start_pair_rules
+from threadmill.streaming.scoring import start_scoring
+from threadmill.streaming.tag_pairs import start_pair_rules
 
 
 class Site:
@@ -39,7 +39,7 @@ class Site:
 
     def __init__(self, spark, folder):
         self.spark, self.inbox, self.files = spark, folder / "inbox", count()
-        self.db = Database.scratch(spark, str(folder / "database"))
+        self.db = database_at(spark, str(folder / "database"))
 
     def deliver(self, name, rows):
         folder = self.inbox / f"{name}.parquet"
@@ -50,7 +50,7 @@ class Site:
         return stream_export(self.spark, str(self.inbox), name, files_per_batch=1)
 
     def run(self, start, *arguments, **options):
-        self.db = Database.scratch(self.spark, self.db.location)
+        self.db = database_at(self.spark, self.db.location)
         start(self.db, *arguments, **options).awaitTermination()
 
 

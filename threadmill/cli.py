@@ -16,7 +16,7 @@ from threadmill.operators.trees.diagram import dot_pictures
 from threadmill.plans import analyses, deletion, loading, matrix, reputation
 from threadmill.queries import activity, csv_files, estimates, tags, trees
 from threadmill.queries import loading as loading_reports
-from threadmill.schema import FORUM
+from threadmill.runtime import scratch_scope
 from threadmill.session import build_session
 from threadmill.sources.csv_folders import MalformedExportError
 from threadmill.sources.database import Database
@@ -81,10 +81,9 @@ def refresh_matrix(db: Database, args: Namespace) -> DataFrame:
 
 
 def compact(db: Database, args: Namespace) -> None:
-    """Fold the forum tables' change logs, and list the folders that are no longer needed."""
-    for name in FORUM:
-        for folder in db.forum_table(name).compact():
-            print(folder)
+    """Fold the tables' change logs, and list the folders that are no longer needed."""
+    for folder in db.compact():
+        print(folder)
 
 
 def draw(db: Database, args: Namespace) -> None:
@@ -173,13 +172,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("threadmill").setLevel(logging.INFO)
     spark = build_session()
     try:
-        if args.command == "report":
-            result = REPORTS[args.name](spark, args.input)
-        else:
-            result = args.action(Database(spark, args.database, args.location), args)
+        with scratch_scope(spark):
+            _run(spark, args)
     except (MalformedExportError, FileNotFoundError) as error:
         raise SystemExit(f"threadmill: {error}") from error
 
+
+def _run(spark: SparkSession, args: Namespace) -> None:
+    if args.command == "report":
+        result = REPORTS[args.name](spark, args.input)
+    else:
+        result = args.action(Database(spark, args.database, args.location), args)
     if getattr(args, "output", None):
         result.write.parquet(args.output)
     elif result is not None:

@@ -1,6 +1,7 @@
 """Reports on what a load skips or changes.
 
-Each takes the raw `exports` and the `tables` loaded from them, both by table name.
+Each takes the raw `exports` and the `tables` loaded from them, both by table name. Where the
+argument is called `parents`, the keys of the parent tables are enough.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from threadmill.operators.joins import is_small, lookup_join, materialize_togeth
 from threadmill.schema import ARRIVAL, FORUM, POSTS, PROVENANCE, USERS, TableSpec
 
 
-def account_for_records(exports: Tables, tables: Tables, added: Tables) -> DataFrame:
+def account_for_records(exports: Tables, parents: Tables, added: Tables) -> DataFrame:
     """Per table, how many records were read, skipped as orphans or repeats, and `added`."""
     read = [
-        flag_parents(repair(records, FORUM[name]), FORUM[name], tables).selectExpr(
+        flag_parents(repair(records, FORUM[name]), FORUM[name], parents).selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS n_read",
             "count_if(size(missing_parents) > 0) AS n_orphans",
@@ -102,7 +103,7 @@ def count_repairs(exports: Tables, tables: Tables) -> DataFrame:
     return found.groupBy(found.columns).agg(F.count("*").alias("n_values"))
 
 
-def audit_foreign_keys(exports: Tables, tables: Tables) -> DataFrame:
+def audit_foreign_keys(exports: Tables, parents: Tables) -> DataFrame:
     """Per foreign key, the raw records whose parent was never exported or was itself skipped."""
     links = [
         (name, column, parent)
@@ -116,18 +117,18 @@ def audit_foreign_keys(exports: Tables, tables: Tables) -> DataFrame:
         raw[name].selectExpr(f"'{name}'", f"'{column}'", f"'{parent}'", column).toDF(*link, "id")
         for name, column, parent in links
     )
-    parents = stack(
+    known = stack(
         source[parent].selectExpr(
             f"'{parent}' AS parent_table", f"{FORUM[parent].key} AS id", f"{loaded} AS loaded"
         )
         for parent in dict.fromkeys(parent for *_, parent in links)
-        for source, loaded in ((raw, False), (tables, True))
+        for source, loaded in ((raw, False), (parents, True))
     )
     checked = (
         uses.groupBy(*link, "id")
         .agg(F.count("*").alias("n"))
         .join(
-            parents.groupBy("parent_table", "id").agg(F.max("loaded").alias("loaded")),
+            known.groupBy("parent_table", "id").agg(F.max("loaded").alias("loaded")),
             ["parent_table", "id"],
             "left",
         )
@@ -145,7 +146,7 @@ def audit_foreign_keys(exports: Tables, tables: Tables) -> DataFrame:
     )
 
 
-def report_repeated_keys(exports: Tables, tables: Tables) -> DataFrame:
+def report_repeated_keys(exports: Tables, parents: Tables) -> DataFrame:
     """Keys with several raw records: how many, in how many versions, and which one was loaded.
 
     Versions are compared by a SHA-256 digest of the whole record, so no text is shuffled.
@@ -165,7 +166,7 @@ def report_repeated_keys(exports: Tables, tables: Tables) -> DataFrame:
     repeats = materialize_together({name: digested(FORUM[name]) for name in exports})
 
     def records(spec: TableSpec) -> DataFrame:
-        return flag_parents(repeats[spec.name], spec, tables).selectExpr(
+        return flag_parents(repeats[spec.name], spec, parents).selectExpr(
             f"'{spec.name}' AS table_name",
             f"{spec.key} AS row_id",
             "digest",

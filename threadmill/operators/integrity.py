@@ -60,7 +60,10 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ARRIVAL)
 def accept(
     records: DataFrame, spec: TableSpec, parents: Tables, stored: DataFrame | None = None
 ) -> DataFrame:
-    """The repaired rows that raw records add to a table, given its parents and its stored rows."""
+    """The repaired rows that raw records add to a table, given its parents and its stored rows.
+
+    No two records may share their `file_no` and `seq_no`.
+    """
     rows = repair(records, spec)
     # Each parent that is too large to broadcast costs a shuffle. Long texts stay out of those:
     # the choice is made on the ids alone, and the texts are joined back once.
@@ -79,10 +82,21 @@ def accept(
 
 def accept_all(exports: Tables) -> dict[str, DataFrame]:
     """The tables that loading these exports into an empty database gives, without storing them."""
-    tables: dict[str, DataFrame] = {}
-    for tier in tiers(exports):
-        tables |= {name: accept(exports[name], FORUM[name], tables) for name in tier}
-    return tables
+    parents = loadable_keys(exports)
+    return {name: accept(records, FORUM[name], parents) for name, records in exports.items()}
+
+
+def loadable_keys(exports: Tables) -> dict[str, DataFrame]:
+    """The keys that a load gives to those exports that are parents of others.
+
+    Which record wins a key does not matter to the children, so no record is ranked.
+    """
+    keys: dict[str, DataFrame] = {}
+    for tier in tiers({parent for name in exports for parent in FORUM[name].parents}):
+        for spec in map(FORUM.get, tier):
+            found = drop_orphans(repair(exports[spec.name], spec), spec, keys).select(spec.key)
+            keys[spec.name] = found.distinct()
+    return keys
 
 
 def with_stored(rows: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFrame:

@@ -14,7 +14,6 @@ from threadmill.runtime import materialize
 # Keys with at least this share of the rows are salted. Adaptive execution splits lesser skew.
 HOT_SHARE = 0.001
 _SALTS_PER_TASK = 64
-_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "timestamp_ntz"}
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,13 +28,14 @@ def materialize_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return {name: stored.where(f"part = '{name}'").select(tables[name].columns) for name in tables}
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows fit `spark.sql.autoBroadcastJoinThreshold`.
+def is_small(rows: DataFrame, parts: int = 1) -> bool:
+    """Whether the rows, or each of their equal parts, fit `spark.sql.autoBroadcastJoinThreshold`.
 
     The size is the planner's, which starts from the bytes in storage and gives filters no credit.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit * parts
 
 
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
@@ -58,9 +58,9 @@ def lookup_join(
 ) -> DataFrame:
     """Join rows to a lookup that has one row per key: `inner`, `left`, `left_semi` or `left_anti`.
 
-    A small lookup is broadcast. So is the part of a large one that few rows can match, which is
-    one short row per key. Otherwise both sides are shuffled, and the rows of each hot key are
-    spread over many tasks.
+    A small lookup is broadcast. So is the part of a large one that few rows can match, once it
+    has been measured as small. Otherwise both sides are shuffled, and the rows of each hot key
+    are spread over many tasks.
 
     Args:
         spread_by: columns that tell the rows of one key apart. The salt is their hash, so a
@@ -71,14 +71,20 @@ def lookup_join(
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
     keys = (rows if keys_of is None else keys_of).select(on)
-    if all(kind in _FIXED_WIDTH for _, kind in lookup.dtypes) and is_small(keys):
-        return rows.join(F.broadcast(narrowed(lookup, keys)), on, how)
+    if is_small(keys):
+        lookup = materialize(narrowed(lookup, keys))
+        if is_small(lookup):
+            return rows.join(F.broadcast(lookup), on, how)
 
     # Casting both sides alike makes equal keys hash alike, also between int and bigint.
     fingerprint = f"xxhash64({', '.join(f'CAST({c} AS {kind})' for c, kind in keys.dtypes)})"
     n_salts = _salts_per_key(keys, fingerprint)
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {n_salts}) AS salt")
+    salt = f"coalesce(pmod(hash({', '.join(spread_by)}), {n_salts}), 0)"
+    salted = rows.selectExpr("*", f"{salt} AS salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
+    if is_small(lookup, parts=_shuffle_partitions(rows)):
+        # Each task can hold its part of the lookup, which spares the rows a sort.
+        copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
@@ -89,7 +95,7 @@ def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
     """
     sketch = f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})"
     total, top = keys.selectExpr("count(*)", sketch).first()
-    in_all = _SALTS_PER_TASK * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    in_all = _SALTS_PER_TASK * _shuffle_partitions(keys)
     hot = {
         f"{value}L": math.ceil(in_all * count / total)
         for value, count in top
@@ -99,3 +105,7 @@ def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
         return "1"
     by_key = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
     return f"if({fingerprint} IN ({', '.join(hot)}), map({by_key})[{fingerprint}], 1)"
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

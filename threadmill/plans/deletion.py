@@ -12,20 +12,7 @@ from threadmill.runtime import concurrently, scratch_scope
 from threadmill.schema import POSTS, tiers
 from threadmill.sources.database import Database
 from threadmill.sources.keyed_table import KeyedTable
-
-REMOVED_ROWS = "removed_rows"
-
-_LOG_KEY = ["table_name", "row_id"]
-_LOG_TYPES = (
-    {"table_name": "string", "row_id": "bigint"}
-    | dict.fromkeys(cascade.LINEAGE, "bigint")
-    | {"first_requested_at": "timestamp_ntz"}
-)
-
-
-def removal_log(db: Database) -> KeyedTable:
-    """The table of all removed rows, each with the earliest request that reaches it."""
-    return db.keyed_table(REMOVED_ROWS, _LOG_TYPES, _LOG_KEY)
+from threadmill.sources.layouts import REMOVED_ROWS
 
 
 def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
@@ -34,23 +21,20 @@ def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
     Rows are logged before they go, and children go before their parents. No reader ever sees an
     orphan, and a run that stopped midway is finished by giving the same requests again.
     """
-    tables, log = db.forum(), removal_log(db)
+    tables, log = db.forum(), db.table(REMOVED_ROWS)
     targets = cascade.request_targets(requests)
     with scratch_scope(db.spark):
         doomed = materialize_together(cascade.doomed_rows(tables, targets))
         traced = stack([cascade.trace_lineage(doomed, tables[POSTS.name]), log.read()])
         reached = cascade.first_requests(traced.drop("first_requested_at"), targets)
-        log.merge(_new_or_earlier(reached, log.read()))
+        log.merge(_new_or_earlier(reached, log))
         for tier in reversed(tiers(doomed)):
-            concurrently(db.spark, lambda name: db.forum_table(name).delete(doomed[name]), tier)
+            concurrently(db.spark, lambda name: db.table(name).delete(doomed[name]), tier)
     return log.read()
 
 
-def _new_or_earlier(reached: DataFrame, logged: DataFrame) -> DataFrame:
+def _new_or_earlier(reached: DataFrame, log: KeyedTable) -> DataFrame:
     """Log entries to write. A late request can predate the one that removed a row."""
-    entries = reached.groupBy(_LOG_KEY).agg(
-        F.expr(f"min_by(struct({', '.join(_LOG_TYPES)}), first_requested_at) AS new")
-    )
-    return with_stored(entries, logged, entries.select(_LOG_KEY)).where(
-        "old IS NULL OR new.first_requested_at < old.first_requested_at"
-    )
+    entries = reached.groupBy(log.key).agg(F.expr("min_by(struct(*), first_requested_at) AS new"))
+    pairs = with_stored(entries, log.read(), entries.select(log.key))
+    return pairs.where("old IS NULL OR new.first_requested_at < old.first_requested_at")

@@ -18,16 +18,16 @@ from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.schema import FORUM, tiers
 from threadmill.sources import csv_blobs
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import REFUSED_FILES
 
 QUARANTINE = "quarantine"
-REFUSED_FILES = "refused_files"
 
 
 def load_in_tiers(db: Database, exports: Tables, label: str | None = None) -> Iterator[Tables]:
     """Load parents first and independent tables together, yielding the rows each tier added."""
 
     def append_new(name: str) -> DataFrame:
-        spec, table = FORUM[name], db.forum_table(name)
+        spec, table = FORUM[name], db.table(name)
         if (earlier := table.written_as(label)) is not None:
             return earlier
         stored = table.read() if table.version.number else None
@@ -78,7 +78,7 @@ def quarantine(db: Database, exports: Tables, tables: Tables) -> DataFrame:
 
 def report_refused_files(db: Database, checked: DataFrame) -> None:
     """Note each refused file, with its first fault, in the table `refused_files`, once."""
-    report = db.keyed_table(REFUSED_FILES, csv_blobs.VERDICT_TYPES, ["file_no"])
+    report = db.table(REFUSED_FILES)
     refused = checked.where("NOT accepted").drop("records")
     report.append(refused.join(report.read(), "file_no", "left_anti"))
 

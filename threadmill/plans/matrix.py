@@ -18,18 +18,17 @@ from threadmill.operators.joins import stack
 from threadmill.plans.loading import load_deliveries
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import ACTIVITY_TOTALS
 
 STORED_MATRIX = "stored_activity_matrix"
 
-_TOTALS = "activity_totals"
-_TOTALS_TYPES = {"user_id": "bigint", "reputation": "int"} | dict.fromkeys(ALL_FEATURES, "bigint")
 _AMOUNTS = ("reputation", *ALL_FEATURES)
 _IS_STUDIED = f"reputation > {STUDIED_ABOVE}"
 
 
 def define_matrix_view(db: Database, name: str, tables: Iterable[str] = FORUM) -> DataFrame:
     """Define or redefine a view that counts these tables anew whenever it is read."""
-    return db.define_view(name, matrix_query({t: db.forum_table(t).name for t in tables}))
+    return db.define_view(name, matrix_query({t: db.table(t).name for t in tables}))
 
 
 def refresh_stored_matrix(db: Database) -> DataFrame:
@@ -41,8 +40,8 @@ def refresh_stored_matrix(db: Database) -> DataFrame:
 
     Returns the matrix rows that the latest refresh wrote, with their `change_kind`.
     """
-    totals = db.keyed_table(_TOTALS, _TOTALS_TYPES, ["user_id"])
-    tables = {name: db.forum_table(name) for name in FORUM}
+    totals = db.table(ACTIVITY_TOTALS)
+    tables = {name: db.table(name) for name in FORUM}
     label = "-".join(str(table.version.number) for table in tables.values())
     last_label = totals.version.label
     covered = dict(zip(tables, map(int, last_label.split("-")))) if last_label else {}

@@ -7,7 +7,7 @@ from itertools import islice
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.operators import audit
-from threadmill.operators.integrity import Tables, accept_all
+from threadmill.operators.integrity import Tables, accept_all, loadable_keys
 from threadmill.operators.joins import stack
 from threadmill.plans import loading
 from threadmill.queries.inputs import loaded_database
@@ -56,8 +56,9 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = read_exports(spark, data_dir)
     stopped = Database.scratch(spark)
     list(islice(loading.load_in_tiers(stopped, exports), 2))
+    stopped.detach()
 
-    restarted = Database.scratch(spark, stopped.location)
+    restarted = Database(spark, stopped.name, stopped.location)
     loading.load(restarted, exports)
     return _keys(restarted.forum(), "seq_no")
 
@@ -106,13 +107,13 @@ def load_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the seven foreign keys, how many raw records lack their parent."""
     exports = read_exports(spark, data_dir)
-    return audit.audit_foreign_keys(exports, accept_all(exports))
+    return audit.audit_foreign_keys(exports, loadable_keys(exports))
 
 
 def repeated_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys exported more than once, whether their records differ, and which one is kept."""
     exports = read_exports(spark, data_dir)
-    return audit.report_repeated_keys(exports, accept_all(exports))
+    return audit.report_repeated_keys(exports, loadable_keys(exports))
 
 
 def _stored(spark: SparkSession, data_dir: str, spec: TableSpec, *parents: TableSpec) -> DataFrame:

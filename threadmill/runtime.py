@@ -6,9 +6,9 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _RUN_NAME = f"threadmill-{uuid.uuid4().hex}"
-_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+class _Scope(NamedTuple):
+    folder: str
+    cleanup: ExitStack
+
+
+_scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -38,7 +45,8 @@ def scratch_path(spark: SparkSession) -> str:
 
     What is written there lasts until the enclosing `scratch_scope` or the application ends.
     """
-    return f"{_scope.get() or _application_folder(spark)}/{uuid.uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.folder if scope else _application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -49,13 +57,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     leave the block.
     """
     folder = scratch_path(spark)
-    token = _scope.set(folder)
-    try:
+    files, path = _file_system(spark, folder)
+    with ExitStack() as cleanup:
+        cleanup.callback(files.delete, path, True)
+        cleanup.callback(_scope.reset, _scope.set(_Scope(folder, cleanup)))
         yield
-    finally:
-        _scope.reset(token)
-        files, path = _file_system(spark, folder)
-        files.delete(path, True)
+
+
+def at_scope_end(action: Callable[[], object]) -> None:
+    """Run an action when the enclosing `scratch_scope` ends, if there is one."""
+    if scope := _scope.get():
+        scope.cleanup.callback(action)
 
 
 def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from enum import Enum
 from itertools import groupby
@@ -73,14 +73,18 @@ class TableSpec:
         return {field.parent: field.name for field in self.fields if field.parent}
 
     @property
-    def export_schema(self) -> str:
+    def raw_types(self) -> dict[str, str]:
         """A raw record has its integers parsed and nothing else checked."""
-        fields = [f"{f.name} {'bigint' if f.is_number else 'string'}" for f in self.fields]
-        return ", ".join(["seq_no bigint", "delivery_no int", *fields])
+        return {field.name: "bigint" if field.is_number else "string" for field in self.fields}
 
     @property
     def stored_types(self) -> dict[str, str]:
-        return {field.name: field.kind.value for field in self.fields} | PROVENANCE
+        return {field.name: field.kind.value for field in self.fields}
+
+
+def ddl(types: Mapping[str, str]) -> str:
+    """Column types as a schema string."""
+    return ", ".join(f"{column} {kind}" for column, kind in types.items())
 
 
 USERS = TableSpec(
@@ -153,14 +157,14 @@ VOTES = TableSpec(
 
 FORUM = {spec.name: spec for spec in (USERS, POSTS, BADGES, COMMENTS, HISTORY, VOTES)}
 
-EXPORT_SCHEMAS = {name: spec.export_schema for name, spec in FORUM.items()} | {
+COUNTS = ("num_posts", "num_comments", "num_badges", "num_histories", "num_votes")
+
+EXPORT_SCHEMAS = {
+    **{name: f"seq_no bigint, delivery_no int, {ddl(t.raw_types)}" for name, t in FORUM.items()},
     "question_posts": "post_id bigint, title string, tag_list string",
     "tag_names": "seq_no bigint, tag_name string",
     "csv_files": "file_no bigint, feed string, file_bytes binary",
-    "probe_users": (
-        "probe_id bigint, num_posts bigint, num_comments bigint, num_badges bigint, "
-        "num_histories bigint, num_votes bigint"
-    ),
+    "probe_users": ddl(dict.fromkeys(["probe_id", *COUNTS], "bigint")),
     "delete_requests": (
         "request_id bigint, user_id bigint, post_id bigint, requested_at timestamp_ntz"
     ),

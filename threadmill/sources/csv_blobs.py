@@ -17,16 +17,6 @@ from threadmill.schema import FORUM, TableSpec
 QUESTION_FEED = "question_posts"
 QUESTION_COLUMNS = {"Id": "id_text", "Title": "title", "Tags": "tag_list"}
 
-VERDICT_TYPES = {
-    "file_no": "bigint",
-    "feed": "string",
-    "n_records": "bigint",
-    "n_bad_records": "bigint",
-    "accepted": "boolean",
-    "first_bad_record": "bigint",
-    "first_bad_field": "int",
-}
-
 
 def split_forum_files(files: DataFrame, feeds: Iterable[str] = FORUM) -> DataFrame:
     """Split the UTF-8 files of the forum feeds: `file_no, feed, header, records`."""

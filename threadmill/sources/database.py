@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.literals import string
-from threadmill.runtime import list_folder, scratch_path
+from threadmill.runtime import at_scope_end, concurrently, list_folder, scratch_path
 from threadmill.schema import FORUM
-from threadmill.sources.keyed_table import KeyedTable
+from threadmill.sources.keyed_table import KeyedTable, Layout
+from threadmill.sources.layouts import LAYOUTS
 
 
 class Database:
@@ -32,9 +33,11 @@ class Database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {string(self.location)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession, location: str | None = None) -> Database:
-        """A database under an unused name, by default empty and in the shared scratch folder."""
-        return cls(spark, f"threadmill_{uuid.uuid4().hex}", location or scratch_path(spark))
+    def scratch(cls, spark: SparkSession) -> Database:
+        """An empty database in scratch space. It is dropped with the enclosing `scratch_scope`."""
+        db = cls(spark, f"threadmill_{uuid.uuid4().hex}", scratch_path(spark))
+        at_scope_end(lambda: spark.sql(f"DROP DATABASE IF EXISTS {db.name} CASCADE"))
+        return db
 
     def path(self, name: str) -> str:
         """Where the files of a table or other product lie."""
@@ -48,22 +51,32 @@ class Database:
         """Scan a table or view."""
         return self.spark.table(self.qualified(name))
 
-    def keyed_table(self, name: str, types: Mapping[str, str], key: Sequence[str]) -> KeyedTable:
-        """Open a keyed table, creating it if absent and leaving it untouched otherwise."""
+    def table(self, name: str, layout: Layout | None = None) -> KeyedTable:
+        """Open a keyed table, creating it if absent and leaving it untouched otherwise.
+
+        Only tables that `LAYOUTS` does not list need a layout.
+        """
         with self._opening:
             if name not in self._tables:
                 self._tables[name] = KeyedTable(
-                    self.spark, self.qualified(name), self.path(name), types, key
+                    self.spark, self.qualified(name), self.path(name), layout or LAYOUTS[name]
                 )
             return self._tables[name]
 
-    def forum_table(self, name: str) -> KeyedTable:
-        """Open one of the six forum tables."""
-        return self.keyed_table(name, FORUM[name].stored_types, [FORUM[name].key])
+    def compact(self) -> list[str]:
+        """Compact every keyed table in storage, and list the folders that are no longer needed."""
+        stored = [name for name in list_folder(self.spark, self.location) if name in LAYOUTS]
+        unneeded = concurrently(self.spark, lambda name: self.table(name).compact(), stored)
+        return [folder for folders in unneeded.values() for folder in folders]
+
+    def detach(self) -> None:
+        """Take the open keyed tables out of the catalog. Their files stay, and restore them."""
+        while self._tables:
+            self._tables.popitem()[1].detach()
 
     def forum(self, names: Iterable[str] = FORUM) -> dict[str, DataFrame]:
         """The current rows of forum tables, creating those that are missing."""
-        return {name: self.forum_table(name).read() for name in names}
+        return {name: self.table(name).read() for name in names}
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a product table's rows and schema, and return a scan of it."""

@@ -22,10 +22,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.literals import string
 from threadmill.runtime import list_folder
+from threadmill.schema import ddl
 
 _FOLDER = re.compile(r"(\d+)-(change|snapshot)(?:-([\w-]+))?")
 
 
+@dataclass(frozen=True)
+class Layout:
+    """A table's column types, and the columns that identify a row."""
+
+    types: Mapping[str, str]
+    key: Sequence[str]
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write to a table. The label lets a restarted job see that it has already been made."""
@@ -42,24 +51,16 @@ class Version:
 class KeyedTable:
     """The table `name`, created if absent and restored from `location` if the catalog lost it."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        location: str,
-        types: Mapping[str, str],
-        key: Sequence[str],
-    ):
+    def __init__(self, spark: SparkSession, name: str, location: str, layout: Layout):
         self.name = name
-        self.key = list(key)
+        self.key = list(layout.key)
         self._spark = spark
         self._location = location
-        self._types = dict(types)
+        self._types = layout.types
         self._log = f"{name}_log"
 
-        columns = ", ".join(f"{column} {kind}" for column, kind in types.items())
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._log} ({columns}, version int, sign int) "
+            f"CREATE TABLE IF NOT EXISTS {self._log} ({ddl(self._types)}, version int, sign int) "
             f"USING parquet PARTITIONED BY (version, sign) LOCATION {string(location)}"
         )
         started = self._started()
@@ -127,6 +128,11 @@ class KeyedTable:
         self.replace(self.read().hint("rebalance"))
         return [self._path(version) for version in self._started() if version < self.version]
 
+    def detach(self) -> None:
+        """Take the table out of the catalog. It is external, so its files stay."""
+        self._spark.sql(f"DROP VIEW IF EXISTS {self.name}")
+        self._spark.sql(f"DROP TABLE IF EXISTS {self._log}")
+
     def _write(self, changes: DataFrame, kind: str, label: str | None) -> DataFrame:
         if (earlier := self.written_as(label)) is not None:
             return earlier

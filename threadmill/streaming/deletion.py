@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from threadmill.plans.deletion import delete_requested, removal_log
+from threadmill.plans.deletion import delete_requested
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import REMOVED_ROWS
 from threadmill.streaming.batches import start_batches
 
 
@@ -15,5 +16,5 @@ def start_deletes(db: Database, requests: DataFrame, every: str | None = None) -
 
     A batch that was cut short is replayed on the next start, which finishes its deletes.
     """
-    removal_log(db)
+    db.table(REMOVED_ROWS)
     return start_batches(db, "deletes", requests, lambda rows, _: delete_requested(db, rows), every)

@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.literals import string_array
-from threadmill.operators.integrity import Tables, accept, flag_parents, repair, with_stored
+from threadmill.operators.integrity import (
+    Tables,
+    drop_orphans,
+    first_per_key,
+    flag_parents,
+    repair,
+    with_stored,
+)
 from threadmill.operators.joins import stack
 from threadmill.plans.loading import report_refused_files
 from threadmill.plans.matrix import refresh_stored_matrix
@@ -16,6 +23,7 @@ from threadmill.runtime import concurrently, materialize
 from threadmill.schema import ARRIVAL, FORUM, USERS, TableSpec, tiers
 from threadmill.sources import csv_blobs
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import waiting_table
 from threadmill.streaming.batches import start_batches
 
 
@@ -55,7 +63,7 @@ def start_user_file_ingest(
     db: Database, files: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Merge a stream of raw user CSV files into the user table. Malformed files are reported."""
-    db.forum_table(USERS.name)
+    db.table(USERS.name)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         checked = materialize(batch)
@@ -68,15 +76,15 @@ def start_user_file_ingest(
 
 def _merge_earliest(db: Database, spec: TableSpec, records: DataFrame, label: str) -> None:
     """Add records with new keys, and let earlier records displace stored ones."""
-    table = db.forum_table(spec.name)
-    offered = accept(records, spec, db.forum(spec.parents))
-    stored = table.read().select(*spec.counted_columns, *ARRIVAL)
-    arrival, stored_arrival = (", ".join(side + c for c in ARRIVAL) for side in ("new.", "old."))
+    table = db.table(spec.name)
+    rows = repair(records, spec)
+    offered = first_per_key(drop_orphans(rows, spec, db.forum(spec.parents)), spec.key)
     pairs = with_stored(
         offered.selectExpr(spec.key, "struct(*) AS new"),
-        stored,
-        repair(records, spec).select(spec.key),
+        table.read().select(*spec.counted_columns, *ARRIVAL),
+        rows.select(spec.key),
     )
+    arrival, stored_arrival = (", ".join(side + c for c in ARRIVAL) for side in ("new.", "old."))
     table.merge(pairs.where(f"old IS NULL OR ({arrival}) < ({stored_arrival})"), label)
 
 
@@ -87,7 +95,7 @@ def _merge_or_hold(
 
     Records leave that table only after they are stored, so a stop in between loses none.
     """
-    waiting = db.keyed_table(f"{spec.name}_waiting", dict(records.dtypes), ARRIVAL)
+    waiting = db.table(waiting_table(spec.name))
     held = waiting.read().selectExpr("*", "true AS waited")
     candidates = records.selectExpr("*", "false AS waited").unionByName(held)
     _merge_earliest(db, spec, candidates, label)

@@ -9,19 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.operators.trees.predict import Predictor, for_trees
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import STREAM_SCORES
 from threadmill.streaming.batches import start_batches
 
-STREAM_SCORES = "stream_scores"
-
-_SCORE_TYPES = {"probe_id": "bigint", "leaf_id": "string", "p1": "double", "prediction": "int"}
-
 
 def start_scoring(
     db: Database, probes: DataFrame, tree: str, features: Sequence[str], every: str | None = None
 ) -> StreamingQuery:
     """Append one row per probe to `stream_scores`, by the stored tree as it is at the start."""
     predictor = Predictor(db.product(tree), features)
-    scores = db.keyed_table(STREAM_SCORES, _SCORE_TYPES, ["probe_id"])
+    scores = db.table(STREAM_SCORES)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
         scores.append(predictor.predict(for_trees(batch, [tree])), label)

@@ -13,18 +13,9 @@ from threadmill.operators.itemsets import SUPPORT, min_count
 from threadmill.operators.rules import Limits, association_rules, spell_rules
 from threadmill.runtime import materialize
 from threadmill.sources.database import Database
+from threadmill.sources.layouts import PAIR_RULES
 from threadmill.streaming.batches import start_batches
 
-PAIR_RULES = "tag_pair_rules"
-
-_RULE_TYPES = {
-    "antecedent": "string",
-    "consequent": "string",
-    SUPPORT: "bigint",
-    "confidence": "double",
-    "lift": "double",
-}
-
 
 def start_pair_rules(
     db: Database,
@@ -38,7 +29,7 @@ def start_pair_rules(
     Spark's state holds a count for every tag and pair, so a pair that starts rare loses nothing.
     The vocabulary bounds that state: 5,051 counts for 100 tags.
     """
-    table = db.keyed_table(PAIR_RULES, _RULE_TYPES, ["antecedent", "consequent"])
+    table = db.table(PAIR_RULES)
 
     def refresh_rules(counts: DataFrame, label: str) -> None:
         counts = materialize(counts)
