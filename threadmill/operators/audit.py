@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.repairs import repair_conditions
 from threadmill.operators.integrity import Tables, flag_parents, repair
-from threadmill.operators.joins import is_small, lookup_join, materialize_together, stack
-from threadmill.schema import ARRIVAL, FORUM, POSTS, PROVENANCE, USERS, TableSpec
+from threadmill.operators.joins import is_small, lookup_join, materialize_together, measured, stack
+from threadmill.schema import ARRIVAL, FORUM, POSTS, PROVENANCE, USERS, TableSpec, parents_of
 
 
 def account_for_records(exports: Tables, parents: Tables, added: Tables) -> DataFrame:
@@ -49,13 +49,14 @@ def skipped_records(exports: Tables, tables: Tables) -> DataFrame:
 
     def left_out(spec: TableSpec) -> DataFrame:
         ids = repair(exports[spec.name], spec).select(*spec.id_columns, *ARRIVAL)
-        return ids.join(tables[spec.name].select(*ARRIVAL), list(ARRIVAL), "left_anti")
+        return _against_loaded(ids, spec, tables, "left_anti")
 
     # The skipped records are found by their ids. If they prove few, no raw text is shuffled.
     skipped = materialize_together({name: left_out(FORUM[name]) for name in exports})
+    parents = {name: measured(tables[name].select(FORUM[name].key)) for name in parents_of(exports)}
 
     def explained(spec: TableSpec) -> DataFrame:
-        verdicts = flag_parents(skipped[spec.name], spec, tables).selectExpr(
+        verdicts = flag_parents(skipped[spec.name], spec, parents).selectExpr(
             *ARRIVAL, f"{spec.key} AS row_id", f"{reason} AS reason"
         )
         if is_small(skipped[spec.name]):
@@ -89,11 +90,9 @@ def count_repairs(exports: Tables, tables: Tables) -> DataFrame:
         bits = ", ".join(
             f"('{column}', '{kind}', {bit})" for bit, (column, kind, _) in enumerate(checks)
         )
+        flawed = repair(exports[spec.name], spec, f"{mask} AS needed").where("needed > 0")
         return (
-            exports[spec.name]
-            .selectExpr(*ARRIVAL, f"{mask} AS needed")
-            .where("needed > 0")
-            .join(tables[spec.name].select(*ARRIVAL), list(ARRIVAL), "left_semi")
+            _against_loaded(flawed, spec, tables, "left_semi")
             .selectExpr("needed", f"inline(array({bits})) AS (column_name, repair_kind, bit)")
             .where("getbit(needed, bit) = 1")
             .selectExpr(f"'{spec.name}' AS table_name", "column_name", "repair_kind")
@@ -121,7 +120,7 @@ def audit_foreign_keys(exports: Tables, parents: Tables) -> DataFrame:
         source[parent].selectExpr(
             f"'{parent}' AS parent_table", f"{FORUM[parent].key} AS id", f"{loaded} AS loaded"
         )
-        for parent in dict.fromkeys(parent for *_, parent in links)
+        for parent in parents_of(exports)
         for source, loaded in ((raw, False), (parents, True))
     )
     checked = (
@@ -195,5 +194,11 @@ def report_repeated_keys(exports: Tables, parents: Tables) -> DataFrame:
     )
 
 
+def _against_loaded(rows: DataFrame, spec: TableSpec, tables: Tables, how: str) -> DataFrame:
+    """Join repaired records to the loaded rows that came from them."""
+    same_record = [spec.key, *ARRIVAL]
+    return rows.join(tables[spec.name].select(same_record), same_record, how)
+
+
 def _raw(spec: TableSpec) -> str:
     return f"struct({', '.join(spec.columns)})"

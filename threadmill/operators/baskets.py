@@ -50,16 +50,14 @@ def united_baskets(baskets: DataFrame, by: str) -> DataFrame:
 def asker_baskets(baskets: DataFrame, posts: DataFrame) -> DataFrame:
     """`user_id, items`: all tags of the questions that each user owns."""
     owners = posts.selectExpr("post_id", "owner_user_id AS user_id")
-    return united_baskets(united_baskets(baskets, "post_id").join(owners, "post_id"), "user_id")
+    return united_baskets(_with_post(baskets, owners), "user_id")
 
 
 def owner_labelled_baskets(baskets: DataFrame, posts: DataFrame, labels: DataFrame) -> DataFrame:
     """`label, items, copies` for the questions whose owner has a row in `labels`."""
     owned = posts.selectExpr("post_id", "owner_user_id AS user_id")
     labelled = lookup_join(owned, labels, "user_id", "inner", ["post_id"]).drop("user_id")
-    counted = baskets.dropna(subset="post_id").groupBy("post_id", "items").count()
-    joined = lookup_join(counted, labelled, "post_id", "inner", ["items"], keys_of=baskets)
-    return joined.selectExpr("label", "items", "count AS copies")
+    return _with_post(baskets, labelled).select("label", "items", "copies")
 
 
 def count_questions(
@@ -110,25 +108,29 @@ def matrix_flags(matrix: DataFrame) -> DataFrame:
 
 def matrix_column_totals(matrix: DataFrame) -> DataFrame:
     """Per tag column of a matrix: `tag_name, column_no, n_rows, n_true`."""
-    cells, is_set = _cells(matrix)
-    # Counting only the set cells is far quicker than one aggregate per column. 0 counts the rows.
-    numbers = ["0", *(f"if({test}, {no}, NULL)" for no, test in enumerate(is_set.values(), 1))]
+    # Counting the set cells is far quicker than one aggregate per column. '' counts the rows.
     return (
-        cells.selectExpr(f"explode(array({', '.join(numbers)})) AS column_no")
-        .dropna()
-        .groupBy("column_no")
+        matrix_baskets(matrix)
+        .selectExpr("explode(array_append(items, '')) AS item")
+        .groupBy("item")
         .count()
-        .selectExpr("map_from_entries(collect_list(struct(column_no, count))) AS counts")
-        .selectExpr(f"posexplode({string_array(is_set)}) AS (place, tag_name)", "counts")
+        .selectExpr("map_from_entries(collect_list(struct(item, count))) AS counts")
+        .selectExpr(f"posexplode({string_array(_cells(matrix)[1])}) AS (place, tag_name)", "counts")
         .selectExpr(
             "tag_name",
             "place + 1 AS column_no",
-            "coalesce(counts[0], 0) AS n_rows",
-            "coalesce(counts[place + 1], 0) AS n_true",
+            "coalesce(counts[''], 0) AS n_rows",
+            "coalesce(counts[tag_name], 0) AS n_true",
         )
     )
 
 
+def _with_post(baskets: DataFrame, posts: DataFrame) -> DataFrame:
+    """Join baskets to their posts. Equal rows travel as one, with their number in `copies`."""
+    distinct = baskets.groupBy("post_id", "items").agg(F.count("*").alias("copies"))
+    return lookup_join(distinct, posts, "post_id", "inner", ["items"], keys_of=baskets)
+
+
 def _cells(matrix: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The matrix under plain column names, and for each tag the test that its cell is set."""
     names, is_set = [], {}

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.activity import with_post_owner
 from threadmill.operators.integrity import Tables
-from threadmill.operators.joins import is_small, lookup_join, stack
-from threadmill.runtime import materialize
-from threadmill.schema import FORUM, POSTS, USERS, TableSpec, tiers
+from threadmill.operators.joins import lookup_join, measured, stack
+from threadmill.schema import FORUM, POSTS, USERS, TableSpec, parents_of, tiers
 
 # The ids through which a request can reach a row, and the table that each of them points to.
 LINEAGE = {"user_id": USERS.name, "post_id": POSTS.name, "post_owner_id": USERS.name}
@@ -35,7 +34,6 @@ def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
     Tables that no target can reach are left out.
     """
     doomed: dict[str, DataFrame] = {}
-    parent_tables = {parent for name in tables for parent in FORUM[name].parents}
     for name in (name for tier in tiers(tables) for name in tier):
         spec = FORUM[name]
         causes = {
@@ -54,7 +52,7 @@ def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
         )
         hit = hit.distinct() if len(causes) > 1 else hit
         # Usually few parents go. Once that is measured, their children need no shuffle.
-        doomed[name] = materialize(hit) if name in parent_tables and not is_small(hit) else hit
+        doomed[name] = measured(hit) if name in parents_of(tables) else hit
     return doomed
 
 

@@ -11,8 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from threadmill.functions.repairs import repaired
-from threadmill.operators.joins import is_small, lookup_join, narrowed
-from threadmill.schema import ARRIVAL, FORUM, PROVENANCE, TableSpec, tiers
+from threadmill.operators.joins import is_small, lookup_join, measured, narrowed
+from threadmill.schema import ARRIVAL, FORUM, PROVENANCE, TableSpec, parents_of, tiers
 
 Tables = Mapping[str, DataFrame]
 
@@ -92,10 +92,10 @@ def loadable_keys(exports: Tables) -> dict[str, DataFrame]:
     Which record wins a key does not matter to the children, so no record is ranked.
     """
     keys: dict[str, DataFrame] = {}
-    for tier in tiers({parent for name in exports for parent in FORUM[name].parents}):
+    for tier in tiers(parents_of(exports)):
         for spec in map(FORUM.get, tier):
             found = drop_orphans(repair(exports[spec.name], spec), spec, keys).select(spec.key)
-            keys[spec.name] = found.distinct()
+            keys[spec.name] = measured(found.distinct())
     return keys
 
 

@@ -28,6 +28,11 @@ def materialize_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return {name: stored.where(f"part = '{name}'").select(tables[name].columns) for name in tables}
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many parts the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
     """Whether the rows, or each of their equal parts, fit `spark.sql.autoBroadcastJoinThreshold`.
 
@@ -38,6 +43,11 @@ def is_small(rows: DataFrame, parts: int = 1) -> bool:
     return int(str(size)) <= limit * parts
 
 
+def measured(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Rows that are used more than once: as they are if surely small, and else materialized."""
+    return rows if is_small(rows) else materialize(rows, partition_by)
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     """Prepare a large table for a join with few keys, by filtering it as it is scanned.
 
@@ -82,7 +92,7 @@ def lookup_join(
     salt = f"coalesce(pmod(hash({', '.join(spread_by)}), {n_salts}), 0)"
     salted = rows.selectExpr("*", f"{salt} AS salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
-    if is_small(lookup, parts=_shuffle_partitions(rows)):
+    if is_small(lookup, parts=shuffle_partitions(rows)):
         # Each task can hold its part of the lookup, which spares the rows a sort.
         copied = copied.hint("shuffle_hash")
     return salted.join(copied, [*on, "salt"], how).drop("salt")
@@ -95,7 +105,7 @@ def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
     """
     sketch = f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})"
     total, top = keys.selectExpr("count(*)", sketch).first()
-    in_all = _SALTS_PER_TASK * _shuffle_partitions(keys)
+    in_all = _SALTS_PER_TASK * shuffle_partitions(keys)
     hot = {
         f"{value}L": math.ceil(in_all * count / total)
         for value, count in top
@@ -105,7 +115,3 @@ def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
         return "1"
     by_key = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
     return f"if({fingerprint} IN ({', '.join(hot)}), map({by_key})[{fingerprint}], 1)"
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 
 from threadmill.functions.impurity import CRITERIA, impurity, split_impurity
 from threadmill.functions.literals import string, string_array
-from threadmill.operators.joins import lookup_join, stack
+from threadmill.operators.joins import lookup_join, shuffle_partitions, stack
 from threadmill.operators.trees.subtree import NODES, SCORE_SCALE, grow
 from threadmill.runtime import materialize
 
@@ -94,8 +94,10 @@ def fit_trees(
         points = children.where(f"node_vectors > {task_vectors}").drop("node_vectors")
 
     settings = [(spec.criterion, spec.min_split, spec.max_depth) for spec in specs]
+    # A fixed partition count keeps adaptive execution from packing these costly groups together.
     finished = (
         stack(small_nodes)
+        .repartition(shuffle_partitions(points), *_NODE)
         .groupBy(_NODE)
         .applyInArrow(lambda node: grow(node, settings), from_arrow_schema(NODES))
     )

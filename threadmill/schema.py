@@ -171,6 +171,11 @@ EXPORT_SCHEMAS = {
 }
 
 
+def parents_of(names: Iterable[str]) -> list[str]:
+    """The tables that these tables point to."""
+    return list(dict.fromkeys(parent for name in names for parent in FORUM[name].parents))
+
+
 def tiers(names: Iterable[str]) -> list[list[str]]:
     """Group tables so that parents come first. Tables of one tier are independent."""
     return [list(tier) for _, tier in groupby(sorted(names, key=_ancestry), key=_ancestry)]

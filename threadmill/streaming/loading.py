@@ -16,7 +16,7 @@ from threadmill.operators.integrity import (
     repair,
     with_stored,
 )
-from threadmill.operators.joins import stack
+from threadmill.operators.joins import measured, stack
 from threadmill.plans.loading import report_refused_files
 from threadmill.plans.matrix import refresh_stored_matrix
 from threadmill.runtime import concurrently, materialize
@@ -41,8 +41,11 @@ def start_load(
         refresh_stored_matrix(db)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        # Spark hands over a batch as opaque rows, which every scan would read in full.
+        batch = measured(batch, partition_by="table_name")
+
         def merge_table(name: str) -> None:
-            records = batch.where(f"{name} IS NOT NULL").select(f"{name}.*")
+            records = batch.where(f"table_name = '{name}'").selectExpr(*streams[name].columns)
             if awaited := streams.keys() & FORUM[name].parents:
                 _merge_or_hold(db, FORUM[name], records, awaited, label)
             else:
@@ -55,7 +58,7 @@ def start_load(
 
     # As one stream, all tables advance together and each keeps a single writer.
     names = sorted(streams)
-    together = stack(streams[name].selectExpr(f"struct(*) AS {name}") for name in names)
+    together = stack(streams[name].selectExpr("*", f"'{name}' AS table_name") for name in names)
     return start_batches(db, "_".join(["load", *names]), together, apply_batch, every)
 
 
