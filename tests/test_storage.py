@@ -73,12 +73,16 @@ def test_a_label_is_written_once(spark, db):
         table.append(things(spark, (2, "b")), label="../elsewhere")
 
 
-def test_a_stale_writer_is_refused(spark, db):
+def test_a_stale_writer_is_refused_until_it_refreshes(spark, db):
     stale = open_table(db)
     reopened(db).append(things(spark, (1, "a")), label="other")
     with pytest.raises(RuntimeError, match="another writer"):
         stale.append(things(spark, (1, "b")))
 
+    stale.refresh()
+    stale.append(things(spark, (2, "b")))
+    assert rows_of(stale.read()) == [(1, "a"), (2, "b")]
+
 
 def test_compaction_keeps_the_rows_and_lists_the_old_folders(spark, tmp_path):
     db = database_at(spark, str(tmp_path))

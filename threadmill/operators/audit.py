@@ -190,7 +190,6 @@ def report_repeated_keys(exports: Tables, parents: Tables) -> DataFrame:
             F.min("seq_no").alias("first_seq_no"),
             F.min("loadable_seq_no").alias("loaded_seq_no"),
         )
-        .where("n_records > 1")
     )
 
 

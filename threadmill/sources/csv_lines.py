@@ -28,11 +28,12 @@ def read_split(spark: SparkSession, path: str) -> DataFrame:
         "make_valid_utf8(value) AS line",
     )
     ends = [f"int({csv_text.ends_inside_quotes('line', bool(s))}) AS end_{s}" for s in _STATES]
-    lines = _with_start_states(lines.selectExpr("*", *ends), _LINES_OF_BLOCK)
+    lines = lines.selectExpr("*", *ends, "line <> '' AS has_text")
+    lines = _with_start_states(lines, _LINES_OF_BLOCK)
 
     outcomes = lines.groupBy(_BLOCK).agg(
         *(F.expr(f"max_by(if(start_{s} = 0, end_0, end_1), line_no) AS end_{s}") for s in _STATES),
-        *(F.expr(f"count_if(start_{s} = 0 AND line <> '') AS records_{s}") for s in _STATES),
+        *(F.expr(f"count_if(start_{s} = 0 AND has_text) AS records_{s}") for s in _STATES),
     )
     n_records = "if(start_0 = 0, records_0, records_1)"
     blocks = _with_start_states(outcomes, _BLOCKS_OF_FILE).selectExpr(
@@ -45,7 +46,7 @@ def read_split(spark: SparkSession, path: str) -> DataFrame:
     record_no = f"records_before + count_if({opens_record}) OVER ({_LINES_OF_BLOCK}) - 1"
     return (
         lines.join(blocks, _BLOCK)
-        .where(f"line <> '' OR NOT {opens_record}")
+        .where(f"has_text OR NOT {opens_record}")
         .selectExpr("file_path", f"{record_no} AS record_no", "(block, line_no, line) AS part")
         .groupBy("file_path", "record_no")
         .agg(F.expr(r"array_join(sort_array(collect_list(part)).line, '\n') AS record"))

@@ -58,16 +58,14 @@ class KeyedTable:
         self._location = location
         self._types = layout.types
         self._log = f"{name}_log"
+        self._versions: list[Version] = []
+        self._last_started = self._last_withdrawal = 0
 
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._log} ({ddl(self._types)}, version int, sign int) "
             f"USING parquet PARTITIONED BY (version, sign) LOCATION {string(location)}"
         )
-        started = self._started()
-        self._last_started = started[-1].number if started else 0
-        self._versions = [v for v in started if "_SUCCESS" in list_folder(spark, self._path(v))]
-        self._last_withdrawal = 0
-        self._publish(self._versions)
+        self._publish(self._find_new())
 
     @property
     def version(self) -> Version:
@@ -81,7 +79,12 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not alter the returned DataFrame."""
-        return self._spark.table(self.name)
+        return self._spark.sql(self._current_rows())
+
+    def refresh(self) -> None:
+        """Take in what another application has written since the table was opened."""
+        if versions := self._find_new():
+            self._publish(versions)
 
     def changes(self, after: int, through: int | None = None) -> DataFrame:
         """The rows added (`sign` 1) and withdrawn (`sign` -1) in a range of versions."""
@@ -102,7 +105,7 @@ class KeyedTable:
         Every write returns its changes, read from storage. A label is written only once: the
         next write with that label stores nothing and returns the changes of the first.
         """
-        return self._write(rows.selectExpr("*", "1 AS sign"), "change", label)
+        return self._write(rows.selectExpr(*self._types, "1 AS sign"), "change", label)
 
     def delete(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Withdraw stored rows. Only the key is needed; other columns are kept in the log."""
@@ -117,7 +120,7 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make these the table's only rows."""
-        return self._write(rows.selectExpr("*", "1 AS sign"), "snapshot", label)
+        return self._write(rows.selectExpr(*self._types, "1 AS sign"), "snapshot", label)
 
     def compact(self) -> list[str]:
         """Fold the log into one snapshot, and list the folders that are no longer needed.
@@ -140,17 +143,22 @@ class KeyedTable:
         if not _FOLDER.fullmatch(version.folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         if any(other.number >= version.number for other in self._started()):
-            raise RuntimeError(f"{self.name} was changed by another writer; open it again")
+            raise RuntimeError(f"{self.name} was changed by another writer; refresh it first")
         self._last_started = version.number
         (
             changes.selectExpr(*self._typed(changes.columns), "sign")
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._path(version), partitionBy="sign")
         )
-        self._versions.append(version)
         self._publish([version])
         return self.changes(version.number - 1)
 
+    def _find_new(self) -> list[Version]:
+        """The complete versions in storage that come after the known ones."""
+        later = [version for version in self._started() if version.number > self.version.number]
+        self._last_started = max([self._last_started, *(version.number for version in later)])
+        return [v for v in later if "_SUCCESS" in list_folder(self._spark, self._path(v))]
+
     def _publish(self, versions: Sequence[Version]) -> None:
         """Add complete versions to the log table, then point the view at them."""
         partitions = []
@@ -165,6 +173,7 @@ class KeyedTable:
                 self._last_withdrawal = version.number
         if partitions:
             self._spark.sql(f"ALTER TABLE {self._log} ADD IF NOT EXISTS {' '.join(partitions)}")
+        self._versions += versions
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows()}")
 
     def _current_rows(self) -> str:

@@ -20,7 +20,7 @@ from threadmill.operators.joins import measured, stack
 from threadmill.plans.loading import report_refused_files
 from threadmill.plans.matrix import refresh_stored_matrix
 from threadmill.runtime import concurrently, materialize
-from threadmill.schema import ARRIVAL, FORUM, USERS, TableSpec, tiers
+from threadmill.schema import ARRIVAL, FORUM, USERS, TableSpec, parents_of, tiers
 from threadmill.sources import csv_blobs
 from threadmill.sources.database import Database
 from threadmill.sources.layouts import waiting_table
@@ -41,6 +41,8 @@ def start_load(
         refresh_stored_matrix(db)
 
     def apply_batch(batch: DataFrame, label: str) -> None:
+        for name in parents_of(streams):
+            db.table(name).refresh()
         # Spark hands over a batch as opaque rows, which every scan would read in full.
         batch = measured(batch, partition_by="table_name")
 
