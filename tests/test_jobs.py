@@ -84,6 +84,16 @@ def test_loading_and_upkeep(run, tmp_path):
         run("delete", "--input", folder)
 
 
+def test_a_stream_of_all_six_tables_catches_up_and_ends(run, tmp_path):
+    for name, rows in small_forum().items():
+        inbox = tmp_path / f"{name}.parquet"
+        inbox.mkdir()
+        write_exports(inbox, {name: rows})
+    db = run("stream", "matrix", "--input", tmp_path)
+    assert stored_keys(db) == SMALL_FORUM_KEYS
+    assert rows_of(db.read(STORED_MATRIX)) == SMALL_FORUM_MATRIX
+
+
 def test_a_report_is_written_whole(spark, odd_dir, tmp_path, capsys):
     cli.main(["reports"])
     assert "tag_baskets" in capsys.readouterr().out

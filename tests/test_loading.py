@@ -78,7 +78,7 @@ def test_orphans_of_a_delivery_wait_for_a_full_load(spark, db):
     posts = records("post_id owner_user_id delivery_no", (10, 2, 1), (11, 2, 1), (11, 1, 2))
     delivered = exports(spark, {"user_info": users, "posts": posts})
     for _ in range(2):
-        assert list(load_deliveries(db, delivered)) == [1, 2]
+        assert [delivery.number for delivery in load_deliveries(db, delivered)] == [1, 2]
         assert rows_of(db.read("posts"), "post_id", "owner_user_id") == [(11, 1)]
     load(db, delivered)
     assert rows_of(db.read("posts"), "post_id", "owner_user_id") == [(10, 2), (11, 1)]

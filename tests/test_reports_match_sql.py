@@ -26,6 +26,7 @@ SQL = {
     loading.load_forum_database: loading_sql.RECORD_ACCOUNTS,
     loading.resume_stopped_load: loading_sql.LOADED_KEYS,
     loading.load_by_delivery: loading_sql.DELIVERED_KEYS,
+    loading.delivery_accounts: loading_sql.ACCOUNTS_PER_DELIVERY,
     loading.recover_late_orphans: loading_sql.RECOVERED_KEYS,
     loading.load_rejects: loading_sql.SKIPPED_RECORDS,
     loading.load_repair_counts: loading_sql.REPAIR_COUNTS,
@@ -47,6 +48,8 @@ SQL = {
     tags.mine_tag_rules: tags_sql.VOCABULARY_RULES,
     tags.tag_rules_all_tags: tags_sql.ALL_TAG_RULES,
     tags.tag_rule_threshold_sweep: tags_sql.COUNTS_PER_LIMIT,
+    tags.productive_tag_rules: tags_sql.PRODUCTIVE_RULES,
+    tags.tag_rules_on_later_questions: tags_sql.RETESTED_RULES,
     tags.suggest_tags: tags_sql.SUGGESTED_TAGS,
     tags.tag_rules_by_reputation_class: tags_sql.RULES_PER_CLASS,
     tags.frequent_asker_tag_sets: tags_sql.FREQUENT_ASKER_SETS,
@@ -62,6 +65,7 @@ SQL = {
     trees.tree_feature_importance: trees_sql.FEATURE_IMPORTANCE,
     trees.compare_trees: trees_sql.TREE_COMPARISON,
     trees.tree_cross_validation: trees_sql.FOLD_ACCURACY,
+    trees.tree_calibration: trees_sql.CALIBRATION,
     trees.tree_min_split_sweep: trees_sql.FIT_PER_MIN_SPLIT,
     trees.tree_from_tags: trees_sql.TAG_TREE,
 }

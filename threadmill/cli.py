@@ -25,7 +25,7 @@ from threadmill.sources.input_folder import available, read_input, read_inputs
 from threadmill.streaming.deletion import start_deletes
 from threadmill.streaming.loading import start_load, start_user_file_ingest
 from threadmill.streaming.scoring import start_scoring
-from threadmill.streaming.tag_pairs import start_pair_rules
+from threadmill.streaming.tag_pairs import STATE_PARTITIONS, start_pair_rules
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -51,13 +51,11 @@ def classify(db: Database, args: Namespace) -> DataFrame:
     return (analyses.classify_extended if args.extended else analyses.classify)(db, args.input)
 
 
-def load(db: Database, args: Namespace) -> DataFrame | None:
+def load(db: Database, args: Namespace) -> DataFrame:
     """Append the forum exports that the input folder holds."""
     exports = read_inputs(db.spark, args.input, available(db.spark, args.input))
-    if args.by_delivery:
-        for delivery_no in loading.load_deliveries(db, exports):
-            print(f"Delivery {delivery_no} is loaded.")
-    accounts = None if args.by_delivery else loading.load_and_account(db, exports)
+    job = loading.load_deliveries_and_account if args.by_delivery else loading.load_and_account
+    accounts = job(db, exports)
     if args.quarantine:
         loading.quarantine(db, exports, db.forum())
     return accounts
@@ -107,6 +105,7 @@ def stream(db: Database, args: Namespace) -> None:
         case "deletes":
             query = start_deletes(db, source("delete_requests"), args.every)
         case "tag-pairs":
+            db.spark.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
             vocabulary = first_tags(read_input(db.spark, args.input, "tag_names"))
             query = start_pair_rules(db, source("question_posts"), vocabulary, every=args.every)
         case "scores":

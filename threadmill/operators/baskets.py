@@ -47,17 +47,23 @@ def united_baskets(baskets: DataFrame, by: str) -> DataFrame:
     return items.groupBy(by).agg(F.expr("sort_array(collect_set(item)) AS items"))
 
 
+def with_post(baskets: DataFrame, posts: DataFrame) -> DataFrame:
+    """Join baskets to their posts. Equal rows travel as one, with their number in `copies`."""
+    distinct = baskets.groupBy("post_id", "items").agg(F.count("*").alias("copies"))
+    return lookup_join(distinct, posts, "post_id", "inner", ["items"], keys_of=baskets)
+
+
 def asker_baskets(baskets: DataFrame, posts: DataFrame) -> DataFrame:
     """`user_id, items`: all tags of the questions that each user owns."""
     owners = posts.selectExpr("post_id", "owner_user_id AS user_id")
-    return united_baskets(_with_post(baskets, owners), "user_id")
+    return united_baskets(with_post(baskets, owners), "user_id")
 
 
 def owner_labelled_baskets(baskets: DataFrame, posts: DataFrame, labels: DataFrame) -> DataFrame:
     """`label, items, copies` for the questions whose owner has a row in `labels`."""
     owned = posts.selectExpr("post_id", "owner_user_id AS user_id")
     labelled = lookup_join(owned, labels, "user_id", "inner", ["post_id"]).drop("user_id")
-    return _with_post(baskets, labelled).select("label", "items", "copies")
+    return with_post(baskets, labelled).select("label", "items", "copies")
 
 
 def count_questions(
@@ -125,12 +131,6 @@ def matrix_column_totals(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _with_post(baskets: DataFrame, posts: DataFrame) -> DataFrame:
-    """Join baskets to their posts. Equal rows travel as one, with their number in `copies`."""
-    distinct = baskets.groupBy("post_id", "items").agg(F.count("*").alias("copies"))
-    return lookup_join(distinct, posts, "post_id", "inner", ["items"], keys_of=baskets)
-
-
 def _cells(matrix: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The matrix under plain column names, and for each tag the test that its cell is set."""
     names, is_set = [], {}

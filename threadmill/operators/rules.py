@@ -1,4 +1,4 @@
-"""Association rules from frequent itemsets, and their uses."""
+"""Association rules from frequent itemsets."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.tags import spelled
 from threadmill.operators.itemsets import SUPPORT, Baskets, frequent_itemsets, min_count
-from threadmill.operators.joins import lookup_join, stack
+from threadmill.operators.joins import lookup_join
 from threadmill.runtime import materialize
 
 STATISTICS = (SUPPORT, "confidence", "coverage", "strength", "lift", "leverage")
@@ -64,6 +64,7 @@ def association_rules(
         "double(n) * s / (double(n_a) * n_c) AS lift",
         "(double(n) * s - double(n_a) * n_c) / (double(n) * n) AS leverage",
         "n_a AS antecedent_count",
+        "n_c AS consequent_count",
         "n AS n_baskets",
     )
 
@@ -154,57 +155,3 @@ def mine_class_rules(
             f"{sum(sizes)}D * s / (double(n_a) * n_label) AS lift",
         )
     )
-
-
-def sweep_limits(
-    rows: DataFrame, support_pcts: Sequence[int], confidence_pcts: Sequence[int]
-) -> DataFrame:
-    """How many sets and rules each pair of limits gives, from one run at the lowest limits."""
-    lowest = Limits(min(support_pcts) / 100, min(confidence_pcts) / 100)
-    itemsets = mine_itemsets(rows, lowest)
-    findings = stack(
-        [
-            itemsets.selectExpr(SUPPORT, "n_baskets", "0 AS consequent_size"),
-            association_rules(itemsets, lowest.confidence).selectExpr(
-                SUPPORT, "n_baskets", "size(consequent) AS consequent_size", "antecedent_count"
-            ),
-            # A row that counts as nothing keeps every pair of limits in the result.
-            rows.sparkSession.sql("SELECT int(NULL) AS consequent_size"),
-        ]
-    )
-    grid = ", ".join(f"({s}, {c})" for s in support_pcts for c in confidence_pcts)
-    frequent = f"{SUPPORT} * 100 >= n_baskets * support_pct"
-    confident = f"{frequent} AND {SUPPORT} * 100 >= antecedent_count * confidence_pct"
-    return (
-        findings.selectExpr("*", f"inline(array({grid})) AS (support_pct, confidence_pct)")
-        .groupBy("support_pct", "confidence_pct")
-        .agg(
-            F.expr(f"count_if(consequent_size = 0 AND {frequent}) AS n_sets"),
-            F.expr(f"count_if(consequent_size > 0 AND {confident}) AS n_rules"),
-            F.expr(f"count_if(consequent_size > 1 AND {confident}) AS n_multi_rules"),
-        )
-    )
-
-
-def suggest_items(baskets: DataFrame, rules: DataFrame, key: str, top: int = 3) -> DataFrame:
-    """For baskets that are unique by `key`, the best items to add, by single-item rules.
-
-    An item's confidence is the highest among the rules that lead to it. Ties go by name.
-    """
-    # Rules are found through the first item of their antecedent, so a basket meets only those
-    # that could apply. Every rule that is led by the same item travels in the same row.
-    by_first_item = materialize(
-        rules.where("size(consequent) = 1")
-        .groupBy(F.expr("antecedent[0] AS first_item"))
-        .agg(F.expr("collect_list(struct(antecedent, consequent[0] AS item, confidence)) AS led"))
-    )
-    entries = baskets.selectExpr(key, "items", "explode(items) AS first_item")
-    candidates = (
-        lookup_join(entries, by_first_item, "first_item", "inner", [key])
-        .selectExpr(key, "items", "inline(led)")
-        .where("NOT array_contains(items, item) AND size(array_except(antecedent, items)) = 0")
-        .groupBy(key, "item")
-        .agg(F.max("confidence").alias("confidence"))
-    )
-    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY confidence DESC, item)"
-    return candidates.selectExpr("*", f"{rank} AS suggestion_no").where(f"suggestion_no <= {top}")

@@ -1,4 +1,4 @@
-"""Smaller trees: on binned features, or with settings chosen by cross-validation."""
+"""Testing trees on unseen rows, and making them smaller by binning or tuning."""
 
 from __future__ import annotations
 
@@ -59,10 +59,9 @@ def cross_validate(examples: DataFrame, specs: Sequence[TreeSpec], folds: int) -
 
     `examples` has a column `fold` from 0. Folds without training or test rows give no row.
     """
-    nodes = fit_trees(examples, _without_each_fold(specs, folds))
-    leaves = _tested_nodes(nodes, examples, specs).where("feature IS NULL")
     return (
-        leaves.groupBy("name", "fold")
+        _tested_leaves(examples, specs, folds)
+        .groupBy("name", "fold")
         .agg(
             F.expr("sum(n_rows) AS n_train"),
             F.expr("sum(n_test) AS n_test"),
@@ -73,6 +72,25 @@ def cross_validate(examples: DataFrame, specs: Sequence[TreeSpec], folds: int) -
     )
 
 
+def calibration(
+    examples: DataFrame, specs: Sequence[TreeSpec], folds: int, bands: int = 10
+) -> DataFrame:
+    """Per band of predicted chance, how often class 1 comes true for rows of the left-out fold.
+
+    An unpruned tree is overconfident: `observed_p1` lies nearer to the middle than `mean_p1`.
+    """
+    return (
+        _tested_leaves(examples, specs, folds)
+        .where("n_test > 0")
+        .groupBy("name", F.expr(f"int(least({bands} * n_class1 DIV n_rows, {bands - 1})) AS band"))
+        .agg(
+            F.expr("sum(n_test) AS n_test"),
+            F.expr("sum(n_test * (n_class1 / n_rows)) / sum(n_test) AS mean_p1"),
+            F.expr("sum(passed1) / sum(n_test) AS observed_p1"),
+        )
+    )
+
+
 def tune_tree(
     examples: DataFrame, name: str, features: Sequence[str], key: str, grid: Grid = Grid()
 ) -> tuple[DataFrame, DataFrame]:
@@ -112,6 +130,11 @@ def _without_each_fold(specs: Sequence[TreeSpec], folds: int) -> list[TreeSpec]:
     ]
 
 
+def _tested_leaves(examples: DataFrame, specs: Sequence[TreeSpec], folds: int) -> DataFrame:
+    nodes = fit_trees(examples, _without_each_fold(specs, folds))
+    return _tested_nodes(nodes, examples, specs).where("feature IS NULL")
+
+
 def _tested_nodes(nodes: DataFrame, examples: DataFrame, specs: Sequence[TreeSpec]) -> DataFrame:
     """The fold trees' nodes, with the rows of the left-out fold that each would get right."""
     features = list(dict.fromkeys(feature for spec in specs for feature in spec.features))
@@ -122,6 +145,7 @@ def _tested_nodes(nodes: DataFrame, examples: DataFrame, specs: Sequence[TreeSpe
         *nodes.columns,
         "int(substring_index(tree, '/', 1)) AS fold",
         "substring(tree, instr(tree, '/') + 1) AS name",
+        "passed1",
         "passed0 + passed1 AS n_test",
         "if(prediction = 1, passed1, passed0) AS n_correct",
     )

@@ -7,6 +7,7 @@ load that stopped anywhere is finished by running it again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,19 @@ from threadmill.sources.layouts import REFUSED_FILES
 
 QUARANTINE = "quarantine"
 
+_DELIVERY_ACCOUNTS = (
+    "delivery_no int, table_name string, "
+    "n_read bigint, n_orphans bigint, n_repeats bigint, n_loaded bigint"
+)
+
+
+class Delivery(NamedTuple):
+    """One loaded delivery: its raw records and the rows that they added, by table name."""
+
+    number: int
+    records: Tables
+    added: Tables
+
 
 def load_in_tiers(db: Database, exports: Tables, label: str | None = None) -> Iterator[Tables]:
     """Load parents first and independent tables together, yielding the rows each tier added."""
@@ -51,8 +65,8 @@ def load_and_account(db: Database, exports: Tables) -> DataFrame:
     return account_for_records(exports, db.forum(), added)
 
 
-def load_deliveries(db: Database, exports: Tables) -> Iterator[int]:
-    """Load exports one delivery at a time, in rising order, yielding each number when it is in.
+def load_deliveries(db: Database, exports: Tables) -> Iterator[Delivery]:
+    """Load exports one delivery at a time, in rising order, yielding each when it is in.
 
     A delivery is applied to a table only once, so its orphans are not tried again. A plain
     `load` of the same exports takes in those whose parents have come since.
@@ -67,8 +81,16 @@ def load_deliveries(db: Database, exports: Tables) -> Iterator[int]:
         if delivery_no is None:
             raise ValueError(f"Records of {names[0]} have no delivery_no; use a plain load")
         delivered = {name: exports[name].where(f"delivery_no = {delivery_no}") for name in names}
-        load(db, delivered, label=f"delivery-{delivery_no}")
-        yield delivery_no
+        yield Delivery(delivery_no, delivered, load(db, delivered, label=f"delivery-{delivery_no}"))
+
+
+def load_deliveries_and_account(db: Database, exports: Tables) -> DataFrame:
+    """Load exports by delivery, and say per delivery and table what became of the records."""
+    accounts = [
+        account_for_records(records, db.forum(), added).selectExpr(f"{number} AS delivery_no", "*")
+        for number, records, added in load_deliveries(db, exports)
+    ]
+    return stack(accounts) if accounts else db.spark.createDataFrame([], _DELIVERY_ACCOUNTS)
 
 
 def quarantine(db: Database, exports: Tables, tables: Tables) -> DataFrame:

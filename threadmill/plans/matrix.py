@@ -63,7 +63,7 @@ def load_deliveries_into_matrix(db: Database, exports: Tables) -> DataFrame:
         number = F.lit(delivery_no).cast("int").alias("delivery_no")
         return refresh_stored_matrix(db).select(number, "*")
 
-    changes = [refreshed(delivery_no) for delivery_no in load_deliveries(db, exports)]
+    changes = [refreshed(delivery.number) for delivery in load_deliveries(db, exports)]
     return stack(changes or [refreshed(None)])
 
 

@@ -70,6 +70,12 @@ def load_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return _keys(db.forum(), "delivery_no", "seq_no")
 
 
+def delivery_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery and table, the records read, orphaned, repeated and loaded."""
+    exports = read_exports(spark, data_dir)
+    return loading.load_deliveries_and_account(Database.scratch(spark), exports)
+
+
 def recover_late_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a full load adds after the deliveries, because their parents came late."""
     db, exports = Database.scratch(spark), read_exports(spark, data_dir)

@@ -54,7 +54,8 @@ def _delivery_steps(table: str) -> str:
     in_time = _has_parents(table, "delivered", "p.delivery_no <= r.delivery_no")
     late = f"{_has_parents(table, 'final')} AND {key} NOT IN (SELECT {key} FROM delivered_{table})"
     return f"""
-        delivered_{table} AS ({_first(table, f"({in_time})", "delivery_no, seq_no")}),
+        in_time_{table} AS ({in_time}),
+        delivered_{table} AS ({_first(table, f"in_time_{table}", "delivery_no, seq_no")}),
         recovered_{table} AS ({_first(table, f"({late})")}),
         final_{table} AS (FROM delivered_{table} UNION ALL FROM recovered_{table})"""
 
@@ -127,6 +128,14 @@ DELIVERED_KEYS = f"WITH {DELIVERED_TABLES} " + _for_each_table(
     "SELECT '{table}' AS table_name, {key} AS row_id, delivery_no, seq_no FROM delivered_{table}"
 )
 
+ACCOUNTS_PER_DELIVERY = f"WITH {DELIVERED_TABLES} " + _for_each_table("""
+SELECT r.delivery_no, '{table}' AS table_name, count(*) AS n_read,
+       count(*) - count(a.seq_no) AS n_orphans, count(a.seq_no) - count(d.seq_no) AS n_repeats,
+       count(d.seq_no) AS n_loaded
+FROM {table} r LEFT JOIN in_time_{table} a ON a.seq_no = r.seq_no
+LEFT JOIN delivered_{table} d ON d.seq_no = r.seq_no GROUP BY r.delivery_no
+""")
+
 RECOVERED_KEYS = f"WITH {DELIVERED_TABLES} " + _for_each_table(
     "SELECT '{table}' AS table_name, {key} AS row_id, seq_no, delivery_no FROM recovered_{table}"
 )

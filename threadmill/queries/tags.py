@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.tags import row_label, spelled
-from threadmill.operators import baskets, rules
+from threadmill.operators import baskets, rule_analysis, rules
 from threadmill.operators.activity import studied_users
 from threadmill.operators.itemsets import SUPPORT
 from threadmill.operators.rules import Limits
@@ -19,6 +19,7 @@ from threadmill.sources.jdbc import JdbcDatabase
 
 TAG_SET = (f"{spelled('items')} AS tag_set", "size(items) AS n_tags")
 _RULE = ("antecedent", "consequent", *rules.STATISTICS)
+_BRIEF_RULE = ("antecedent", "consequent", SUPPORT, "confidence")
 
 
 def tag_question_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +57,31 @@ def tag_rules_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tag sets and rules twelve choices of support and confidence give."""
-    return rules.sweep_limits(_baskets(spark, data_dir), (1, 2, 5), (5, 25, 50, 75))
+    return rule_analysis.sweep_limits(_baskets(spark, data_dir), (1, 2, 5), (5, 25, 50, 75))
+
+
+def productive_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tag rules that say more than any simpler rule, and by how much."""
+    itemsets = rules.mine_itemsets(_baskets(spark, data_dir))
+    productive = rule_analysis.productive_rules(itemsets, Limits.confidence)
+    return rules.spell_rules(productive).select(*_BRIEF_RULE, "improvement")
+
+
+def tag_rules_on_later_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mine the questions of the first delivery, and test each rule on those that came later."""
+    posts = forum_tables(spark, data_dir, [USERS.name, POSTS.name])[POSTS.name]
+    periods = posts.selectExpr("post_id", "delivery_no <> 1 AS held_out")
+    tested = rule_analysis.mine_and_retest(baskets.with_post(_baskets(spark, data_dir), periods))
+    return rules.spell_rules(tested).select(
+        *_BRIEF_RULE, "n_applied", "n_confirmed", "held_out_confidence"
+    )
 
 
 def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three tags that the rules suggest for each question."""
     rows = _baskets(spark, data_dir)
     questions = baskets.united_baskets(rows, "post_id")
-    suggestions = rules.suggest_items(questions, rules.mine_rules(rows), "post_id")
+    suggestions = rule_analysis.suggest_items(questions, rules.mine_rules(rows), "post_id")
     return suggestions.withColumnRenamed("item", "tag_name")
 
 

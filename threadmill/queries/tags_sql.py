@@ -46,9 +46,10 @@ def _mining(population: str, holdings: str, per_mille=10, at_least=1, max_size=1
 
 
 _QUESTIONS = "SELECT 0, question_no FROM questions"
-_RULE_COLUMNS = """
+_BRIEF_RULE_COLUMNS = """
     array_to_string(a, '|') AS antecedent, array_to_string(c, '|') AS consequent,
-    s AS support_count, s / n_a AS confidence, n_a / n AS coverage, n_c / n_a AS strength,
+    s AS support_count, s / n_a AS confidence"""
+_RULE_COLUMNS = f"""{_BRIEF_RULE_COLUMNS}, n_a / n AS coverage, n_c / n_a AS strength,
     n * s / (n_a * n_c) AS lift, (n * s - n_a * n_c) / (n * n) AS leverage"""
 _TAG_SET = "array_to_string(items, '|') AS tag_set, len(items)::INT AS n_tags"
 
@@ -112,6 +113,29 @@ FROM limits LEFT JOIN rules ON s * 100 >= n * support_pct AND s * 100 >= n_a * c
 GROUP BY support_pct, confidence_pct
 """
 
+PRODUCTIVE_RULES = f"""
+WITH RECURSIVE {RULE_TABLES}
+FROM (SELECT {_BRIEF_RULE_COLUMNS}, s / n_a - greatest(n_c / n, (
+                 SELECT max(o.s / o.n_a) FROM rules o
+                 WHERE o.c = r.c AND o.a <> r.a AND list_has_all(r.a, o.a))) AS improvement
+      FROM rules r)
+WHERE improvement > 0
+"""
+
+_FIRST_QUESTIONS = f"{_QUESTIONS} JOIN loaded_posts USING (post_id) WHERE delivery_no = 1"
+
+RETESTED_RULES = f"""
+WITH RECURSIVE {LOADED_TABLES}, {TAG_TABLES},
+{_mining(_FIRST_QUESTIONS, "SELECT question_no, tag_name FROM tagged")},
+later AS (
+    SELECT list(tag_name) AS held FROM tagged JOIN loaded_posts USING (post_id)
+    WHERE delivery_no <> 1 GROUP BY question_no)
+SELECT {_BRIEF_RULE_COLUMNS}, count(held) AS n_applied,
+       count(*) FILTER (list_has_all(held, c)) AS n_confirmed,
+       n_confirmed / nullif(n_applied, 0) AS held_out_confidence
+FROM rules LEFT JOIN later ON list_has_all(held, a) GROUP BY a, c, s, n_a
+"""
+
 SUGGESTED_TAGS = f"""
 WITH RECURSIVE {RULE_TABLES},
 held AS (SELECT post_id, list(tag_name) AS items FROM tagged WHERE post_id IS NOT NULL GROUP BY ALL)

@@ -106,9 +106,14 @@ def tree_diagrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tree_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accuracy of both three-count trees on unseen users, over five folds by user id."""
-    fold = f"int(pmod(user_id, {_FOLDS})) AS fold"
-    examples = materialize(_examples(spark, data_dir).selectExpr("*", fold))
-    return tune.cross_validate(examples, _BOTH, _FOLDS).withColumnRenamed("name", "criterion")
+    folds = tune.cross_validate(_examples_in_folds(spark, data_dir), _BOTH, _FOLDS)
+    return folds.withColumnRenamed("name", "criterion")
+
+
+def tree_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the three-count trees' probabilities hold for unseen users, in tenths of chance."""
+    bands = tune.calibration(_examples_in_folds(spark, data_dir), _BOTH, _FOLDS)
+    return bands.withColumnRenamed("name", "criterion")
 
 
 def tree_min_split_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,5 +175,10 @@ def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(activity_matrix(spark, data_dir))
 
 
+def _examples_in_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    fold = f"int(pmod(user_id, {_FOLDS})) AS fold"
+    return materialize(_examples(spark, data_dir).selectExpr("*", fold))
+
+
 def _extended_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_label(activity_matrix_extended(spark, data_dir))

@@ -190,9 +190,18 @@ _OUTSIDE_FOLD = f"""
     SELECT fold, {_COUNTS}[:3], (reputation > 180)::INT
     FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS fold FROM matrix) WHERE fold <> {_FOLD}"""
 
+_FOLD_SCORES = f"""{MATRIX_TABLES}, {_grown(_OUTSIDE_FOLD)},
+{walked(f"SELECT {_FOLD}, {_COUNTS}[:3], (reputation > 180)::INT FROM matrix")}"""
+
+CALIBRATION = f"""
+WITH RECURSIVE {_FOLD_SCORES}
+SELECT criterion, least(floor(p1 * 10 + 1e-12), 9)::INT AS band, count(*) AS n_test,
+       avg(p1) AS mean_p1, avg(payload) AS observed_p1
+FROM scores WHERE leaf_id IS NOT NULL GROUP BY ALL
+"""
+
 FOLD_ACCURACY = f"""
-WITH RECURSIVE {MATRIX_TABLES}, {_grown(_OUTSIDE_FOLD)},
-{walked(f"SELECT {_FOLD}, {_COUNTS}[:3], (reputation > 180)::INT FROM matrix")}
+WITH RECURSIVE {_FOLD_SCORES}
 SELECT criterion, variant AS fold, (SELECT count(*) FROM matrix) - count(*) AS n_train,
        count(*) AS n_test, count(*) FILTER (prediction = payload) AS n_correct,
        avg((prediction = payload)::INT) AS accuracy

@@ -27,11 +27,6 @@ class _Scope(NamedTuple):
 _scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any file system that Spark reads; none if it is absent."""
     files, path = _file_system(spark, folder)
@@ -96,7 +91,7 @@ def concurrently(
 
 def _application_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not is_local(spark):
+    if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
     folder = f"{(shared or f'file://{tempfile.gettempdir()}').rstrip('/')}/{_RUN_NAME}"
     files, path = _file_system(spark, folder)

@@ -8,8 +8,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadmill.runtime import is_local
-
 SETTINGS_PREFIX = "spark.threadmill.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:threadmill;create=true"
@@ -37,7 +35,8 @@ class JdbcDatabase:
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in settings and not is_local(spark):
+        in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+        if "url" not in settings and not in_one_process:
             raise RuntimeError(f"Set {SETTINGS_PREFIX}url to a database that all executors reach")
         url = settings.pop("url", _EMBEDDED_URL)
         connections = int(settings.pop("connections", cls.connections))

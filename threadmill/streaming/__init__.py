@@ -1,6 +1,6 @@
 """Streaming jobs that keep a `Database` current.
 
-No record is ever too late, so the stored tables serve as the state in place of a watermark.
+No record is ever too late, so there are no watermarks; keys are checked against the stored tables.
 Every job keeps its checkpoint in the database's folder, resumes from there, and gives the same
 final tables for any order and batching of its input.
 """

@@ -16,6 +16,8 @@ from threadmill.sources.database import Database
 from threadmill.sources.layouts import PAIR_RULES
 from threadmill.streaming.batches import start_batches
 
+STATE_PARTITIONS = 8
+
 
 def start_pair_rules(
     db: Database,
@@ -27,7 +29,8 @@ def start_pair_rules(
     """Refresh the table `tag_pair_rules` after each batch, from counts over the whole stream.
 
     Spark's state holds a count for every tag and pair, so a pair that starts rare loses nothing.
-    The vocabulary bounds that state: 5,051 counts for 100 tags.
+    The vocabulary bounds that state: 5,051 counts for 100 tags. Spark spreads it over as many
+    stores as the session has shuffle partitions at the first start; `STATE_PARTITIONS` is plenty.
     """
     table = db.table(PAIR_RULES)
 
