@@ -20,7 +20,7 @@ INTEGERS = [*range(8), None, -5, 2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**63
 REPUTATIONS = [*[111, 150, 180, 181, 400] * 4, 1, 110, None, -3, 2**40]
 BADGES = ["Gold", "gold", "Gold ", "Silver", "Bronze", "", None, "y" * 300, "y" * 256]
 TAGS = ["q", "Q", "q ", "q-norm", "c++", "a.b", "axb", "it's", "${x}", "b\\", "é", "🙂", "\uff5e"]
-TAGS += ["x<y", "q><Q", 'a,"b`', "row_label", "{z}"]
+TAGS += ["x<y", "q><Q", 'a,"b`', "row_label", "{z}", "a\rb"]
 NUMBER_SPELLINGS = [*["{}"] * 30, " {} ", "+{}", "00{}", ""]
 MALFORMED_NUMBERS = ["x", "12.5", " ", "1e3", "\t1", "１", "9" * 20, "1_0", "+", "1\n"]
 

@@ -77,6 +77,22 @@ def test_records_bind_by_position_and_keep_their_order(spark, tmp_path, split_ab
     ]
 
 
+@pytest.mark.parametrize(
+    "endings, split_above",
+    [*(([end], SPLIT_ABOVE_BYTES) for end in ("\n", "\r\n", "\r")), (["\n", "\r\n", "\r"], 0)],
+)
+def test_any_line_ending_will_do(spark, tmp_path, endings, split_above):
+    rng = random.Random(0)
+    fields = ["a", "", *(f'"{text}"' for text in ["", "\r", "\n", "c\r\n", "\r\r\nd", '""\r'])]
+    lines = [f"{n},,{rng.choice(fields)},{rng.choice(fields)}" for n in range(400)]
+    content = ("h" + endings[0] + "".join(line + rng.choice(endings) for line in lines)).encode()
+    (tmp_path / "badges.csv").write_bytes(content)
+
+    _, rows = brute_force.parse_file({"feed": "badges", "file_bytes": content})
+    records = read_records(spark, str(tmp_path), BADGES, split_above, line_ending=endings[0])
+    assert rows_of(records, *BADGES.columns) == [(int(key), *rest) for key, *rest in rows]
+
+
 @pytest.mark.parametrize("block_bytes", [13, 200])
 def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp_path, block_bytes):
     pieces = [b",", b',"', b'"', b'""', b"\n", b"\r\n", b"\r", b"a", "🙂".encode(), b"\xff"]

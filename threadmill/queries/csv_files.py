@@ -9,7 +9,7 @@ from threadmill.plans.loading import report_refused_files
 from threadmill.runtime import materialize, scratch_path
 from threadmill.schema import HISTORY, USERS
 from threadmill.sources import csv_blobs
-from threadmill.sources.csv_folders import read_csv, write_csv
+from threadmill.sources.csv_folders import LF, read_csv, write_csv
 from threadmill.sources.database import Database
 from threadmill.sources.exports import read_export
 
@@ -51,7 +51,7 @@ def csv_write_round_trip(
     revisions = read_export(spark, data_dir, HISTORY.name).drop("file_no")
     folder = folder or scratch_path(spark)
     write_csv(revisions, folder)
-    return read_csv(spark, folder, revisions.schema)
+    return read_csv(spark, folder, revisions.schema, line_ending=LF)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.sql.types import StructType
 
 from threadmill.functions import csv_text
 from threadmill.runtime import list_folder, materialize
-from threadmill.schema import ARRIVAL, TableSpec
+from threadmill.schema import ARRIVAL, TableSpec, ddl
 from threadmill.sources.csv_lines import read_split
 
 UTF_8, WINDOWS_1252 = "UTF-8", "windows-1252"
+LF = "\n"
 SPLIT_ABOVE_BYTES = 2**30
 
 # Spark's defaults treat a backslash as an escape and trim values when writing.
@@ -33,7 +34,7 @@ class MalformedExportError(ValueError):
 
 
 def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
-    """Write a headed UTF-8 CSV folder in place of any earlier export there.
+    """Write a headed UTF-8 CSV folder, with LF endings, in place of any earlier export there.
 
     A folder that holds anything else is refused. Turn `quote_all` off for smaller files if no
     value holds a carriage return.
@@ -41,7 +42,7 @@ def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
     present = list_folder(rows.sparkSession, folder)
     if others := [name for name in present if not _WRITTEN_BY_SPARK.fullmatch(name)]:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
-    rows.write.csv(folder, mode="overwrite", quoteAll=quote_all, **_DIALECT)
+    rows.write.csv(folder, mode="overwrite", quoteAll=quote_all, lineSep=LF, **_DIALECT)
 
 
 def read_csv(
@@ -50,11 +51,15 @@ def read_csv(
     schema: StructType | str | None = None,
     encoding: str = UTF_8,
     infer_types: bool = True,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """Read CSV by position with a schema, or by header name with inferred types without one.
 
     Empty fields are null, line breaks inside fields become LF, and undecodable bytes become
     U+FFFD. Files that are read by name must agree on their header.
+
+    A file must end all its records alike. Without `line_ending`, Spark goes by each file's first
+    line break, and may then miscount a run of mixed CR and LF inside a field of a non-LF file.
     """
     is_windows = encoding == WINDOWS_1252
     rows = spark.read.csv(
@@ -64,6 +69,7 @@ def read_csv(
         enforceSchema=schema is not None,
         encoding="ISO-8859-1" if is_windows else encoding,
         multiLine=True,
+        lineSep=line_ending,
         **_DIALECT,
     )
     # Header names can hold any character, so the columns go by position meanwhile.
@@ -86,16 +92,21 @@ def in_file_order(scan: DataFrame) -> DataFrame:
 
 
 def read_records(
-    spark: SparkSession, path: str, spec: TableSpec, split_above: int = SPLIT_ABOVE_BYTES
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    split_above: int = SPLIT_ABOVE_BYTES,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """Read a forum table's CSV export by position, shaped like its raw Parquet export.
 
     The files are parsed once, now. A malformed integer raises `MalformedExportError`, so nothing
     of a faulty export can be stored. If a file is larger than `split_above` bytes, the files are
-    split among tasks, at the price of two shuffles.
+    split among tasks, at the price of two shuffles. That way also reads mixed line endings.
     """
     if spark.read.text(path).where(f"_metadata.file_size > {split_above}").isEmpty():
-        text = in_file_order(read_csv(spark, path, ", ".join(f"{c} string" for c in spec.columns)))
+        schema = ddl(dict.fromkeys(spec.columns, "string"))
+        text = in_file_order(read_csv(spark, path, schema, line_ending=line_ending))
     else:
         fields = [f"get(fields, {place}) AS {column}" for place, column in enumerate(spec.columns)]
         split = _number_files(read_split(spark, path).where("record_no > 0"))
