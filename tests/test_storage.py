@@ -1,8 +1,5 @@
 """The database, its keyed tables, scratch space and outside databases."""
 
-import os
-from pathlib import Path
-
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.readwriter import DataFrameWriter
@@ -55,7 +52,7 @@ def test_a_failed_write_shows_nothing(spark, db):
 def test_files_of_an_unfinished_commit_are_ignored(spark, tmp_path):
     db = database_at(spark, str(tmp_path / "it's 100% here"))
     open_table(db).append(things(spark, (1, "a")), label="first")
-    (marker,) = Path(db.location).glob("things/*/_SUCCESS")
+    (marker,) = tmp_path.glob("*/things/*/_SUCCESS")
     marker.unlink()
 
     table = reopened(db)
@@ -91,8 +88,8 @@ def test_compaction_keeps_the_rows_and_lists_the_old_folders(spark, tmp_path):
     table.delete(things(spark, (1, "a")))
     unneeded = table.compact()
 
-    assert [os.path.basename(folder) for folder in unneeded] == ["000001-change", "000002-change"]
-    assert all(map(os.path.exists, unneeded))
+    assert unneeded == [f"file:{folder}" for folder in sorted(tmp_path.glob("things/*-change"))]
+    assert len(unneeded) == 2
     assert rows_of(reopened(db).read()) == [(2, "b")]
     assert all("snapshot" in file for file in table.read().inputFiles())
 
@@ -107,6 +104,17 @@ def test_a_product_is_replaced_with_its_schema_and_found_again(spark, db):
         later.product("other")
 
 
+@pytest.mark.parametrize("name", ["posts", "..", ""])
+def test_a_product_cannot_overwrite_other_data(spark, db, name):
+    with pytest.raises(ValueError):
+        db.replace_table(name, spark.range(1))
+
+
+def test_one_name_cannot_stand_for_two_locations(spark, db, tmp_path):
+    with pytest.raises(ValueError, match="already has a database"):
+        Database(spark, db.name, str(tmp_path))
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):
     shared = spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
     with runtime.scratch_scope(spark):

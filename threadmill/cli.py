@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import inspect
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -124,8 +123,8 @@ def build_parser() -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
         if takes_input:
-            command.add_argument("--input", required=True, type=_location, help="folder of exports")
-        command.add_argument("--location", required=True, type=_location, help="database folder")
+            command.add_argument("--input", required=True, help="folder of exports")
+        command.add_argument("--location", required=True, help="database folder")
         command.add_argument("--database", default="forum", help="name in Spark's catalog")
         return command
 
@@ -153,8 +152,8 @@ def build_parser() -> ArgumentParser:
 
     command = commands.add_parser("report", help="Run a ready-made report on Parquet exports.")
     command.add_argument("name", choices=REPORTS, metavar="name", help="see `threadmill reports`")
-    command.add_argument("--input", required=True, type=_location, help="folder of exports")
-    command.add_argument("--output", type=_location, help="new folder for all rows, as Parquet")
+    command.add_argument("--input", required=True, help="folder of exports")
+    command.add_argument("--output", help="new folder for all rows, as Parquet")
     commands.add_parser("reports", help="List the ready-made reports.")
     return parser
 
@@ -186,8 +185,3 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(truncate=60)
-
-
-def _location(path: str) -> str:
-    """Spark's catalog would resolve a relative path against its warehouse folder."""
-    return path if ":/" in path else os.path.abspath(path)

@@ -16,13 +16,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import IntegralType
 
 from threadmill.functions.impurity import CRITERIA, impurity, split_impurity
 from threadmill.functions.literals import string, string_array
 from threadmill.operators.joins import lookup_join, shuffle_partitions, stack
-from threadmill.operators.trees.subtree import NODES, SCORE_SCALE, grow
+from threadmill.operators.trees.subtree import NODES, NODES_DDL, SCORE_SCALE, grow
 from threadmill.runtime import materialize
 
 # The largest node, in distinct vectors times features, that one task is given to finish.
@@ -99,7 +98,7 @@ def fit_trees(
         stack(small_nodes)
         .repartition(shuffle_partitions(points), *_NODE)
         .groupBy(_NODE)
-        .applyInArrow(lambda node: grow(node, settings), from_arrow_schema(NODES))
+        .applyInArrow(lambda node: grow(node, settings), NODES_DDL)
     )
     return materialize(_described(stack([*nodes, finished]), specs))
 

@@ -12,6 +12,7 @@ from pyspark import cloudpickle
 # Split scores count as equal if they agree to 12 decimals.
 SCORE_SCALE = 1e12
 
+NODES_DDL = "tree_no int, node_id string, position int, threshold double, n0 bigint, n1 bigint"
 NODES = pa.schema(
     [
         ("tree_no", pa.int32()),

@@ -27,6 +27,12 @@ class _Scope(NamedTuple):
 _scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and from the root, as Spark resolves it."""
+    files, path = _file_system(spark, location)
+    return files.makeQualified(path).toString()
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any file system that Spark reads; none if it is absent."""
     files, path = _file_system(spark, folder)

@@ -5,32 +5,35 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from threading import Lock
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.literals import string
-from threadmill.runtime import at_scope_end, concurrently, list_folder, scratch_path
+from threadmill.runtime import at_scope_end, concurrently, full_path, list_folder, scratch_path
 from threadmill.schema import FORUM
 from threadmill.sources.keyed_table import KeyedTable, Layout
 from threadmill.sources.layouts import LAYOUTS
 
 
 class Database:
-    """The database `name`, with its files under the absolute path or URI `location`.
+    """The database `name`, with its files under the path or URI `location`.
 
     It is created if absent. Keyed tables hold data that accumulates; products that a job derives
     anew on every run are ordinary Parquet tables.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str):
-        if not (name.isascii() and name.isidentifier()):
-            raise ValueError(f"A database name may hold only letters, digits and '_': {name!r}")
+        _check_name(name)
         self.spark = spark
         self.name = name
-        self.location = location.rstrip("/")
+        self.location = full_path(spark, location)
         self._tables: dict[str, KeyedTable] = {}
         self._opening = Lock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {string(self.location)}")
+        registered = unquote(spark.catalog.getDatabase(name).locationUri)
+        if full_path(spark, registered) != self.location:
+            raise ValueError(f"The catalog already has a database {name}, at {registered}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Database:
@@ -80,9 +83,10 @@ class Database:
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a product table's rows and schema, and return a scan of it."""
+        _check_name(name)
+        if name in LAYOUTS or name in self._tables:
+            raise ValueError(f"{name} is a keyed table, and cannot be overwritten")
         rows.write.saveAsTable(self.qualified(name), "parquet", "overwrite", path=self.path(name))
-        # The rows may belong to a stream's session, which caches file listings separately.
-        self.spark.catalog.refreshTable(self.qualified(name))
         return self.read(name)
 
     def product(self, name: str) -> DataFrame:
@@ -97,3 +101,8 @@ class Database:
         """Define or redefine a named query over the stored tables, and return its rows."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
         return self.read(name)
+
+
+def _check_name(name: str) -> None:
+    if not (name.isascii() and name.isidentifier()):
+        raise ValueError(f"A name may hold only letters, digits and '_': {name!r}")
