@@ -1,6 +1,7 @@
 """Ready-made reports. Each takes a session and a folder of Parquet exports.
 
-They leave no lasting state. Those that need stored tables build them in a scratch database.
-Beside each module, a `*_sql` module states the same results in DuckDB's SQL, as an independent
-check.
+Those that need stored tables build them in a scratch database. With a persistent catalog, run
+and read them inside a `scratch_scope`, which drops that database again.
+
+The `*_sql` modules state the same results in DuckDB's SQL, as an independent check.
 """

@@ -96,10 +96,12 @@ def concurrently(
 
 
 def _application_folder(spark: SparkSession) -> str:
+    """This run's own folder. Only a session on one machine may do without a shared parent."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    folder = f"{(shared or f'file://{tempfile.gettempdir()}').rstrip('/')}/{_RUN_NAME}"
+    parent = shared or f"file://{tempfile.gettempdir()}"
+    folder = f"{parent.rstrip('/')}/{_RUN_NAME}"
     files, path = _file_system(spark, folder)
     if not files.exists(path):
         files.mkdirs(path)
