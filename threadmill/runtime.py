@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -27,15 +26,21 @@ class _Scope(NamedTuple):
 _scope: ContextVar[_Scope | None] = ContextVar("scratch_scope", default=None)
 
 
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop `FileSystem` and `Path` of a location."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def full_path(spark: SparkSession, location: str) -> str:
     """A location with its scheme and from the root, as Spark resolves it."""
-    files, path = _file_system(spark, location)
+    files, path = file_system(spark, location)
     return files.makeQualified(path).toString()
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder on any file system that Spark reads; none if it is absent."""
-    files, path = _file_system(spark, folder)
+    files, path = file_system(spark, folder)
     if not files.exists(path):
         return []
     return sorted(status.getPath().getName() for status in files.listStatus(path))
@@ -58,7 +63,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     leave the block.
     """
     folder = scratch_path(spark)
-    files, path = _file_system(spark, folder)
+    files, path = file_system(spark, folder)
     with ExitStack() as cleanup:
         cleanup.callback(files.delete, path, True)
         cleanup.callback(_scope.reset, _scope.set(_Scope(folder, cleanup)))
@@ -100,15 +105,10 @@ def _application_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    parent = shared or f"file://{tempfile.gettempdir()}"
+    parent = shared or spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{parent.rstrip('/')}/{_RUN_NAME}"
-    files, path = _file_system(spark, folder)
+    files, path = file_system(spark, folder)
     if not files.exists(path):
         files.mkdirs(path)
         files.deleteOnExit(path)
     return folder
-
-
-def _file_system(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
