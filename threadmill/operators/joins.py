@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import cache, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from threadmill.runtime import materialize
 # Keys with at least this share of the rows are salted. Adaptive execution splits lesser skew.
 HOT_SHARE = 0.001
 _SALTS_PER_TASK = 64
+# A scan is limited to the ranges of keys that are at least this many times smaller than its table.
+_WORTH_PRUNING = 8
+_MAX_RANGES = 16
+
+Key = tuple[str, ...]
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -39,8 +45,7 @@ def is_small(rows: DataFrame, parts: int = 1) -> bool:
     The size is the planner's, which starts from the bytes in storage and gives filters no credit.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit * parts
+    return _size(rows) <= limit * parts
 
 
 def measured(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -48,14 +53,27 @@ def measured(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return rows if is_small(rows) else materialize(rows, partition_by)
 
 
+def pruned(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Limit the scan of a large table to a few ranges that cover much fewer whole-number keys.
+
+    The ranges reach Parquet, which skips the files, row groups and pages outside them.
+    """
+    if is_small(table) or _WORTH_PRUNING * _size(keys) > _size(table):
+        return table
+    for column in [column for column, kind in keys.dtypes if kind == "bigint"]:
+        tests = [f"{column} >= {low}L AND {column} <= {top}L" for low, top in _ranges(keys, column)]
+        table = table.where(" OR ".join(tests) or "false")
+    return table
+
+
 def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
-    """Prepare a large table for a join with few keys, by filtering it as it is scanned.
+    """Prepare a large table for a join with few keys, by pruning and filtering its scan.
 
     If the keys are not few, or the table is small anyway, it is returned as it is.
     """
     if is_small(table) or not is_small(keys):
-        return table
-    return table.join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
+        return pruned(table, keys)
+    return pruned(table, keys).join(F.broadcast(keys.distinct()), keys.columns, "left_semi")
 
 
 def lookup_join(
@@ -66,7 +84,7 @@ def lookup_join(
     spread_by: Sequence[str],
     keys_of: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a lookup that has one row per key: `inner`, `left`, `left_semi` or `left_anti`.
+    """Join rows to a lookup with few rows per key: `inner`, `left`, `left_semi` or `left_anti`.
 
     A small lookup is broadcast. So is the part of a large one that few rows can match, once it
     has been measured as small. Otherwise both sides are shuffled, and the rows of each hot key
@@ -77,18 +95,40 @@ def lookup_join(
             retried task salts its rows as the first attempt did.
         keys_of: a superset of the rows that is cheaper to scan for their keys.
     """
-    on = [on] if isinstance(on, str) else list(on)
+    key = (on,) if isinstance(on, str) else tuple(on)
+    return lookup_joins(rows, {key: lookup}, how, spread_by, keys_of)
+
+
+def lookup_joins(
+    rows: DataFrame,
+    lookups: Mapping[Key, DataFrame],
+    how: str,
+    spread_by: Sequence[str],
+    keys_of: DataFrame | None = None,
+) -> DataFrame:
+    """A `lookup_join` for each of several keys, with at most one pass to find all hot ones."""
+    source = rows if keys_of is None else keys_of
+    salts = cache(lambda: _salts_per_key(source, list(lookups)))
+    for key, lookup in lookups.items():
+        rows = _join(rows, lookup, source.select(*key), how, spread_by, salts)
+    return rows
+
+
+def _join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: DataFrame,
+    how: str,
+    spread_by: Sequence[str],
+    salts: Callable[[], Mapping[Key, str]],
+) -> DataFrame:
+    on = keys.columns
+    if not is_small(lookup):
+        lookup = materialize(narrowed(lookup, keys)) if is_small(keys) else pruned(lookup, keys)
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), on, how)
-    keys = (rows if keys_of is None else keys_of).select(on)
-    if is_small(keys):
-        lookup = materialize(narrowed(lookup, keys))
-        if is_small(lookup):
-            return rows.join(F.broadcast(lookup), on, how)
 
-    # Casting both sides alike makes equal keys hash alike, also between int and bigint.
-    fingerprint = f"xxhash64({', '.join(f'CAST({c} AS {kind})' for c, kind in keys.dtypes)})"
-    n_salts = _salts_per_key(keys, fingerprint)
+    n_salts = salts()[tuple(on)]
     salt = f"coalesce(pmod(hash({', '.join(spread_by)}), {n_salts}), 0)"
     salted = rows.selectExpr("*", f"{salt} AS salt")
     copied = lookup.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS salt")
@@ -98,20 +138,44 @@ def lookup_join(
     return salted.join(copied, [*on, "salt"], how).drop("salt")
 
 
-def _salts_per_key(keys: DataFrame, fingerprint: str) -> str:
-    """SQL for a key's number of salts: 1, or for a hot key a number in line with its share.
+def _salts_per_key(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, str]:
+    """SQL for each key's number of salts: 1, or for a hot value a number in line with its share.
+
+    The at most 1 / HOT_SHARE hot values of a key come from a sketch that is merged across tasks.
+    """
+    # Casting both sides alike makes equal keys hash alike, also between int and bigint.
+    casts = {column: f"CAST({column} AS {kind})" for column, kind in rows.dtypes}
+    fingerprints = [f"xxhash64({', '.join(casts[column] for column in key)})" for key in keys]
+    sketches = [f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})" for fingerprint in fingerprints]
+    total, *tops = rows.selectExpr("count(*)", *sketches).first()
+    in_all = _SALTS_PER_TASK * shuffle_partitions(rows)
+
+    def n_salts(fingerprint: str, top: Sequence[tuple[int, int]]) -> str:
+        hot = {
+            f"{value}L": math.ceil(in_all * count / total)
+            for value, count in top
+            if count > max(1, HOT_SHARE * total)
+        }
+        if not hot:
+            return "1"
+        by_key = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
+        return f"if({fingerprint} IN ({', '.join(hot)}), map({by_key})[{fingerprint}], 1)"
+
+    return dict(zip(keys, map(n_salts, fingerprints, tops)))
+
+
+def _size(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _ranges(keys: DataFrame, column: str) -> list[tuple[int, int]]:
+    """A few inclusive ranges that cover a column, parted at its widest gaps.
 
-    The at most 1 / HOT_SHARE hot keys come from a sketch that is merged across tasks.
+    Values are first grouped by their leading bits, which leaves fewer than 130,000 groups.
     """
-    sketch = f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})"
-    total, top = keys.selectExpr("count(*)", sketch).first()
-    in_all = _SALTS_PER_TASK * shuffle_partitions(keys)
-    hot = {
-        f"{value}L": math.ceil(in_all * count / total)
-        for value, count in top
-        if count > max(1, HOT_SHARE * total)
-    }
-    if not hot:
-        return "1"
-    by_key = ", ".join(f"{value}, {salts}" for value, salts in hot.items())
-    return f"if({fingerprint} IN ({', '.join(hot)}), map({by_key})[{fingerprint}], 1)"
+    group = F.expr(f"floor(signum({column}) * 1024 * log2(abs(double({column})) + 1))")
+    spans = keys.dropna(subset=column).groupBy(group).agg(F.min(column), F.max(column)).collect()
+    spans = sorted((low, top) for _, low, top in spans)
+    by_gap = sorted(range(1, len(spans)), key=lambda n: spans[n - 1][1] - spans[n][0])
+    cuts = sorted({0, *by_gap[: _MAX_RANGES - 1], len(spans)})
+    return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]

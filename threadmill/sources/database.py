@@ -66,10 +66,10 @@ class Database:
                 )
             return self._tables[name]
 
-    def compact(self) -> list[str]:
+    def compact(self, purge: bool = False) -> list[str]:
         """Compact every keyed table in storage, and list the folders that are no longer needed."""
         stored = [name for name in list_folder(self.spark, self.location) if name in LAYOUTS]
-        unneeded = concurrently(self.spark, lambda name: self.table(name).compact(), stored)
+        unneeded = concurrently(self.spark, lambda name: self.table(name).compact(purge), stored)
         return [folder for folders in unneeded.values() for folder in folders]
 
     def detach(self) -> None:

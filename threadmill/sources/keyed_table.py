@@ -9,7 +9,8 @@ change rather than the size of the table.
     <location>/000002-change/sign=-1/               rows withdrawn; an update has both signs
     <location>/000003-snapshot/sign=1/              all current rows, after `compact`
 
-A table has one writer at a time.
+Every file is in key order, and the files of a snapshot hold separate ranges of keys, so a scan
+for a range reads little else. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.functions.literals import string
-from threadmill.runtime import list_folder
+from threadmill.runtime import file_system, list_folder
 from threadmill.schema import ddl
 
 _FOLDER = re.compile(r"(\d+)-(change|snapshot)(?:-([\w-]+))?")
@@ -59,6 +60,7 @@ class KeyedTable:
         self._types = layout.types
         self._log = f"{name}_log"
         self._versions: list[Version] = []
+        self._own_writes: list[Version] = []
         self._last_started = self._last_withdrawal = 0
 
         spark.sql(
@@ -122,13 +124,16 @@ class KeyedTable:
         """Make these the table's only rows."""
         return self._write(rows.selectExpr(*self._types, "1 AS sign"), "snapshot", label)
 
-    def compact(self) -> list[str]:
+    def compact(self, purge: bool = False) -> list[str]:
         """Fold the log into one snapshot, and list the folders that are no longer needed.
 
         They are left in place for readers that are still running; removing them is up to the
-        owner of the storage.
+        owner of the storage. With `purge`, the rows that this very object wrote to them are
+        removed at once, and DataFrames from before can no longer be read.
         """
-        self.replace(self.read().hint("rebalance"))
+        self.replace(self.read().repartitionByRange(*self.key))
+        while purge and len(self._own_writes) > 1:
+            self._purge(self._own_writes.pop(0))
         return [self._path(version) for version in self._started() if version < self.version]
 
     def detach(self) -> None:
@@ -147,12 +152,21 @@ class KeyedTable:
         self._last_started = version.number
         (
             changes.selectExpr(*self._typed(changes.columns), "sign")
+            .sortWithinPartitions("sign", *self.key)
             .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .parquet(self._path(version), partitionBy="sign")
         )
+        self._own_writes.append(version)
         self._publish([version])
         return self.changes(version.number - 1)
 
+    def _purge(self, version: Version) -> None:
+        """Remove the rows of a superseded write. Its folder stays, to remember the label."""
+        self._spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS PARTITION (version={version.number})")
+        for sign in (1, -1):
+            files, path = file_system(self._spark, f"{self._path(version)}/sign={sign}")
+            files.delete(path, True)
+
     def _find_new(self) -> list[Version]:
         """The complete versions in storage that come after the known ones."""
         later = [version for version in self._started() if version.number > self.version.number]
