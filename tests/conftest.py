@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.master": "local[4]",
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Many tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

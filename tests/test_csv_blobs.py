@@ -11,6 +11,7 @@ from tests import brute_force
 from tests.builders import export, read_rows
 from tests.compare import assert_same_rows, plan_of, rows_of
 from threadmill.plans.loading import ingest_files
+from threadmill.plans.tag_rules import export_matrix
 from threadmill.queries import csv_files, loading, tags
 from threadmill.schema import FORUM
 from threadmill.sources import csv_blobs
@@ -141,15 +142,33 @@ def test_ingesting_again_adds_no_rows_and_no_reports(spark, db):
     assert rows_of(db.read(REFUSED_FILES)) == [(2, "user_info", 2, 1, False, 2, 2)]
 
 
-def test_the_exported_matrix_has_a_row_for_every_question(spark, folder, tmp_path):
+def test_the_exported_matrix_has_a_row_for_every_question(spark, folder, db):
     listed = sorted(read_rows(folder, "tag_names"), key=lambda row: row["seq_no"])[:100]
     vocabulary = dict.fromkeys(row["tag_name"] for row in listed if row["tag_name"])
     expected = [
         (id_text and f"id {id_text}", "".join("01"[f"<{t}>" in (tagged or "")] for t in vocabulary))
         for _, _, id_text, _, tagged in questions(folder)
     ]
-    tags.export_tag_matrix(spark, folder, str(tmp_path))
-    assert_same_rows(tags.export_tag_matrix(spark, folder, str(tmp_path)).collect(), expected)
+    tags.export_tag_matrix(spark, folder, db)
+    assert_same_rows(tags.export_tag_matrix(spark, folder, db).collect(), expected)
+
+
+def test_an_empty_vocabulary_keeps_every_record(spark, tmp_path):
+    files = export(spark, "csv_files", as_files("question_posts", b"Id,Tags\n1,<a>\n,<b>\n,<c>\n"))
+    written = export_matrix(files, export(spark, "tag_names", []), str(tmp_path))
+    assert rows_of(written) == [(None,), (None,), ("id 1",)]
+
+
+def test_the_caller_can_read_which_user_files_were_refused(spark, odd_dir, db, caplog):
+    csv_files.csv_coerce_users(spark, odd_dir, db)
+    refused = sorted(
+        (file["file_no"], *faults[0])
+        for file in read_rows(odd_dir, "csv_files")
+        if file["feed"] == "user_info" and (faults := brute_force.faults(file))
+    )
+    report = db.read(REFUSED_FILES)
+    assert refused and rows_of(report, "file_no", "first_bad_record", "first_bad_field") == refused
+    assert f"Refused {len(refused)} malformed files" in caplog.text
 
 
 @pytest.mark.parametrize("report", [csv_files.csv_read_by_position, csv_files.csv_validate_files])

@@ -2,6 +2,7 @@
 
 import csv
 import random
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings
@@ -13,14 +14,13 @@ from threadmill.operators.baskets import first_tags
 from threadmill.runtime import scratch_path
 from threadmill.schema import ARRIVAL, BADGES
 from threadmill.sources.csv_folders import (
-    SPLIT_ABOVE_BYTES,
-    WINDOWS_1252,
     MalformedExportError,
+    read_back,
     read_csv,
     read_records,
     write_csv,
 )
-from threadmill.sources.csv_lines import read_split
+from threadmill.sources.csv_lines import WINDOWS_1252, read_split
 from threadmill.sources.input_folder import read_input
 
 _TEXT = st.none() | st.text(alphabet=',"\\\r\n \t#a🙂\x00\ufeff\x85', max_size=8)
@@ -35,7 +35,7 @@ def test_any_text_survives_a_round_trip(spark, pairs):
     schema, folder = "a string, n int, b string", scratch_path(spark)
     write_csv(spark.createDataFrame([(a, n, b) for n, (a, b) in enumerate(pairs)], schema), folder)
     expected = [(n, as_read(a), as_read(b)) for n, (a, b) in enumerate(pairs)]
-    assert rows_of(read_csv(spark, folder, schema), "n", "a", "b") == expected
+    assert rows_of(read_back(spark, folder, schema), "n", "a", "b") == expected
 
 
 def test_other_programs_can_read_an_export(spark, tmp_path):
@@ -47,7 +47,7 @@ def test_other_programs_can_read_an_export(spark, tmp_path):
 def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
     write_csv(spark.range(5), str(tmp_path))
     write_csv(spark.range(7, 9), str(tmp_path))
-    assert values_of(read_csv(spark, str(tmp_path)), "id") == [7, 8]
+    assert values_of(read_back(spark, str(tmp_path)), "id") == [7, 8]
 
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError, match="notes.txt"):
@@ -58,17 +58,24 @@ def test_an_export_replaces_an_earlier_one_and_nothing_else(spark, tmp_path):
 def test_types_are_inferred_and_windows_1252_is_decoded(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"Id,Rating,a.b `c`\n1,2,\x93q\x94\x80\x81\xe9\n2,0.5,\n")
     rows = read_csv(spark, str(tmp_path), encoding=WINDOWS_1252)
-    assert rows.dtypes == [("Id", "int"), ("Rating", "double"), ("a.b `c`", "string")]
+    assert rows.dtypes == [("Id", "bigint"), ("Rating", "double"), ("a.b `c`", "string")]
     assert rows_of(rows) == [(1, 2.0, "“q”€\ufffdé"), (2, 0.5, None)]
 
 
-@pytest.mark.parametrize("split_above", [0, SPLIT_ABOVE_BYTES])
-def test_records_bind_by_position_and_keep_their_order(spark, tmp_path, split_above):
+def test_files_read_by_name_may_order_and_repeat_their_columns(spark, tmp_path):
+    (tmp_path / "1.csv").write_bytes(b"\xef\xbb\xbfa,b,a\r\n1,x,2\n")
+    (tmp_path / "2.csv").write_bytes(b"B,b,a\n0,y,3\r\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.columns == ["a", "b", "a", "B"]
+    assert rows_of(rows) == [(1, "x", 2, None), (3, "y", None, 0)]
+
+
+def test_records_bind_by_position_and_keep_their_order(spark, tmp_path):
     folder = tmp_path / "an export 100%"
     folder.mkdir()
     (folder / "part 10.csv").write_bytes(b'x\r\n 5 ,+1,"x\r\ny ""q""",\r\n\r\n4,,"c:\\",d,e\r\n')
     (folder / "part 9.csv").write_bytes(b'\xef\xbb\xbfa,b,c,d\n9,3000000000,bad\xff!,""\n8,1,NA\n')
-    records = read_records(spark, str(folder), BADGES, split_above).sort(*ARRIVAL)
+    records = read_records(spark, str(folder), BADGES).sort(*ARRIVAL)
     assert list(map(tuple, records.select(BADGES.columns).collect())) == [
         (9, 3000000000, "bad\ufffd!", None),
         (8, 1, "NA", None),
@@ -78,18 +85,19 @@ def test_records_bind_by_position_and_keep_their_order(spark, tmp_path, split_ab
 
 
 @pytest.mark.parametrize(
-    "endings, split_above",
-    [*(([end], SPLIT_ABOVE_BYTES) for end in ("\n", "\r\n", "\r")), (["\n", "\r\n", "\r"], 0)],
+    "header_ending, endings",
+    [("\r\n", ["\n"]), ("\n", ["\r\n"]), ("\r", ["\r"]), ("\n", ["\n", "\r\n", "\r"])],
 )
-def test_any_line_ending_will_do(spark, tmp_path, endings, split_above):
+def test_any_mix_of_line_endings_will_do(spark, tmp_path, header_ending, endings):
     rng = random.Random(0)
     fields = ["a", "", *(f'"{text}"' for text in ["", "\r", "\n", "c\r\n", "\r\r\nd", '""\r'])]
+    fields += ['"x"y', 'x"y']
     lines = [f"{n},,{rng.choice(fields)},{rng.choice(fields)}" for n in range(400)]
-    content = ("h" + endings[0] + "".join(line + rng.choice(endings) for line in lines)).encode()
+    content = f"h{header_ending}{''.join(line + rng.choice(endings) for line in lines)}".encode()
     (tmp_path / "badges.csv").write_bytes(content)
 
     _, rows = brute_force.parse_file({"feed": "badges", "file_bytes": content})
-    records = read_records(spark, str(tmp_path), BADGES, split_above, line_ending=endings[0])
+    records = read_input(spark, str(tmp_path), BADGES.name)
     assert rows_of(records, *BADGES.columns) == [(int(key), *rest) for key, *rest in rows]
 
 
@@ -97,13 +105,15 @@ def test_any_line_ending_will_do(spark, tmp_path, endings, split_above):
 def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp_path, block_bytes):
     pieces = [b",", b',"', b'"', b'""', b"\n", b"\r\n", b"\r", b"a", "🙂".encode(), b"\xff"]
     content = b"header\n" + b"".join(random.Random(block_bytes).choices(pieces, k=1500))
+    # This closes a field that is still quoted, and is plain text otherwise.
+    content += b'a"a'
     (tmp_path / "large.csv").write_bytes(content)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
 
     records = read_split(session, str(tmp_path)).where("record_no > 0")
     _, expected = brute_force.parse_file({"feed": "user_info", "file_bytes": content})
-    found = [(record_no, (fields + [None] * 9)[:9]) for _, record_no, fields in rows_of(records)]
+    found = [(no, (fields + [None] * 9)[:9]) for no, fields in rows_of(records, "record_no", "fields")]
     assert found == list(enumerate(expected, 1))
 
 
@@ -114,8 +124,40 @@ def test_a_malformed_integer_stops_the_read_and_names_its_place(spark, tmp_path)
         read_records(spark, str(tmp_path), BADGES)
 
 
+@pytest.mark.parametrize("name", ["badges", "question_posts", "delete_requests"])
+def test_a_file_that_ends_inside_quotes_is_refused_by_name(spark, tmp_path, name):
+    (tmp_path / f"{name}.csv").write_text('Id,Tags\n1,1\n2,"open\n' + "3,1\n" * 5000)
+    with pytest.raises(MalformedExportError, match=f"{name}.csv: the file ends inside quotes"):
+        read_input(spark, str(tmp_path), name)
+
+
+def test_a_runaway_quoted_field_is_never_put_together(spark, tmp_path):
+    (tmp_path / "large.csv").write_text('h\n1,"open\n' + "2,1\n" * 500 + '3,closed"\n')
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    records = read_split(session, str(tmp_path), max_record_bytes=1000).collect()
+    assert records and all("runs on" in row.fault and row.fields == [None] for row in records)
+
+
+def test_delete_requests_are_read_strictly(spark, tmp_path):
+    file = tmp_path / "delete_requests.csv"
+    file.write_text("h\n7, 1 ,,2016-01-02 03:04:05\n8,,+2,\n")
+    expected = [(7, 1, None, datetime(2016, 1, 2, 3, 4, 5)), (8, None, 2, None)]
+    assert rows_of(read_input(spark, str(tmp_path), "delete_requests")) == expected
+
+    file.write_text("h\n7,1,,last week\n")
+    with pytest.raises(MalformedExportError, match="requested_at is not a time: 'last week'"):
+        read_input(spark, str(tmp_path), "delete_requests")
+
+
+def test_a_missing_header_is_named(spark, tmp_path):
+    (tmp_path / "tag_names.csv").write_text("Name\npython\n")
+    with pytest.raises(MalformedExportError, match="tag_names.csv: it has no column Tag"):
+        read_input(spark, str(tmp_path), "tag_names")
+
+
 def test_tag_inputs_may_be_csv(spark, tmp_path):
-    (tmp_path / "tag_names.csv").write_text("Count,Tag\n9,007\n8,1\n7,\n6,007\n5,0\n")
+    (tmp_path / "tag_names.csv").write_text("Count,Tag\r\n9,007\n8,1\n7,\n6,007\n5,0\n")
     (tmp_path / "question_posts.csv").write_bytes(b"Tags,Id\n<\x9c>,4\n")
     assert first_tags(read_input(spark, str(tmp_path), "tag_names"), size=4) == ["007", "1"]
     assert rows_of(read_input(spark, str(tmp_path), "question_posts")) == [(4, "<œ>")]

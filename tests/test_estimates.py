@@ -6,11 +6,10 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.builders import read_rows
+from tests.builders import read_rows, records, write_exports
 from tests.compare import rows_of, run_sql
 from threadmill.operators import estimates
 from threadmill.operators.activity import ACTIVITIES
-from threadmill.operators.rules import mine_itemsets
 from threadmill.queries import activity_sql
 from threadmill.queries import estimates as reports
 
@@ -91,13 +90,13 @@ def test_few_questions_are_mined_exactly(spark, odd_dir):
     )
 
 
-def test_supports_from_a_sample(spark):
-    shares = {"a": 0.3, "b": 0.04, "c": 0.012, "d": 0.0079}
-    items = ", ".join(f"if(id % 10000 < {s * 10000:.0f}, '{t}', NULL)" for t, s in shares.items())
-    sample = estimates.support_sample(spark.range(3_000_000))
-    mined = mine_itemsets(sample.selectExpr(f"array_compact(array({items})) AS items")).collect()
+def test_supports_stay_exact_for_very_many_questions(spark, tmp_path):
+    shares = {"a": 0.3, "b": 0.04, "c": 0.01, "d": 0.0099}
+    tags = ", ".join(f"if(id % 10000 < {s * 10000:.0f}, '<{t}>', '')" for t, s in shares.items())
+    questions = spark.range(1_200_000).selectExpr(f"concat({tags}) AS tag_list")
+    questions.write.parquet(str(tmp_path / "question_posts.parquet"))
+    folder = write_exports(tmp_path, {"tag_names": records("tag_name", *shares)})
 
-    assert {"".join(row["items"]) for row in mined} == {"a", "b", "c", "ab", "ac", "bc", "abc"}
-    for tags, count, total in mined:
-        assert total < 600_000
-        assert count / total == pytest.approx(shares[tags[-1]], abs=0.002, rel=0.05)
+    found = rows_of(reports.approx_frequent_tag_sets(spark, folder), "tag_set", "est_support")
+    expected = sorted(["a", "b", "c", "a|b", "a|c", "b|c", "a|b|c"])
+    assert found == [(tag_set, shares[tag_set[-1]]) for tag_set in expected]

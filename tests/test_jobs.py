@@ -4,6 +4,7 @@ import csv
 
 import pytest
 
+from tests import brute_force
 from tests.builders import (
     SMALL_FORUM_KEYS,
     SMALL_FORUM_MATRIX,
@@ -11,11 +12,21 @@ from tests.builders import (
     small_forum,
     write_exports,
 )
-from tests.compare import assert_matches_sql, rows_of, stored_keys, values_of
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    stored_keys,
+    values_of,
+)
 from threadmill import cli
+from threadmill.functions.impurity import CRITERIA
+from threadmill.operators.activity import ALL_FEATURES
 from threadmill.operators.trees.fit import NODE_COLUMNS
 from threadmill.plans import analyses
 from threadmill.plans.matrix import STORED_MATRIX
+from threadmill.plans.reputation import STANDARD_PROBES
 from threadmill.queries import activity_sql, tags_sql, trees_sql
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
@@ -50,6 +61,23 @@ def run(db):
     return run_command
 
 
+def assert_trees_and_probes_equal_brute_force(db, data_dir):
+    users = [row[1:-1] for row in run_sql(activity_sql.LABELLED_USERS, data_dir)[1]]
+    scores = []
+    for criterion in CRITERIA:
+        stored = db.read(f"tree_{criterion}_extended")
+        assert rows_of(stored, "node_id", "feature", "threshold", "n_class0", "n_class1") == sorted(
+            (node_id, None if position is None else ALL_FEATURES[position], *rest)
+            for node_id, (position, *rest) in brute_force.tree(users, criterion).items()
+        )
+        nodes = brute_force.tree([(*user[:3], user[-1]) for user in users], criterion)
+        for probe_id, counts in STANDARD_PROBES.items():
+            *_, n0, n1 = nodes[leaf := brute_force.leaf_of(nodes, counts)]
+            shares = n0 / (n0 + n1), n1 / (n0 + n1)
+            scores.append((criterion, probe_id, leaf, *shares, int(n1 > n0), len(nodes)))
+    assert_same_rows(db.read("probe_scores").collect(), scores)
+
+
 def test_all_analyses_from_csv_and_again(run, data_dir, tmp_path, capsys):
     write_csv_inputs(tmp_path, data_dir)
     db = run("run-all", "--input", tmp_path)
@@ -58,13 +86,37 @@ def test_all_analyses_from_csv_and_again(run, data_dir, tmp_path, capsys):
     assert_matches_sql(db.read("activity_matrix_extended"), activity_sql.EXTENDED_MATRIX, data_dir)
     assert_matches_sql(db.read("tree_gini").select(*NODE_COLUMNS), trees_sql.GINI_TREE, data_dir)
     assert len(values_of(db.read(analyses.STAGE_DURATIONS), "seconds")) == 3
+    assert_trees_and_probes_equal_brute_force(db, data_dir)
 
     sizes = sorted((name, db.read(name).count()) for name in analyses.PRODUCTS)
     assert ("probe_scores", 6) in sizes
     assert rows_of(analyses.run_all(db, str(tmp_path))) == sizes
 
-    run("draw", "tree_gini", "--depth", 1)
-    assert capsys.readouterr().out.count("fillcolor") == 3
+    run("draw", "tree_gini", tmp_path / "picture")
+    picture = "".join(part.read_text() for part in sorted(tmp_path.glob("picture/part-*")))
+    assert picture.count("fillcolor") == db.read("tree_gini").count()
+
+
+def test_mixed_line_endings_cost_no_user(db, tmp_path):
+    users = "".join(f"{n},{150 if n < 10 else 500}\n" for n in range(30))
+    (tmp_path / "user_info.csv").write_bytes(f"id,reputation\r\n{users}".encode())
+    for name in ("posts", "badges", "post_comments"):
+        (tmp_path / f"{name}.csv").write_text("header\n")
+    assert values_of(analyses.classify(db, str(tmp_path)), "prediction") == [1] * 6
+    assert db.read("user_info").count() == 30
+
+
+def test_a_matrix_of_another_tool_gives_the_same_rules(run, odd_dir, tmp_path):
+    listed = sorted(read_rows(odd_dir, "tag_names"), key=lambda row: row["seq_no"])[:100]
+    tags = [tag for tag in dict.fromkeys(row["tag_name"] for row in listed) if tag][::-1]
+    cells = [
+        [["", 0, 1, 2.5][2 * (f"<{tag}>" in (row["tag_list"] or "")) + n % 2] for tag in tags] + [n]
+        for n, row in enumerate(read_rows(odd_dir, "question_posts"))
+    ]
+    write_csv_file(tmp_path / "given.csv", [*(f"태그 '<{tag}>' (0/1)" for tag in tags), "Id"], cells)
+    db = run("mine-matrix", tmp_path / "given.csv", "--label", "Id")
+    assert_matches_sql(db.read("tag_rules"), tags_sql.VOCABULARY_RULES, odd_dir)
+    assert values_of(db.read("tag_matrix_view"), "Id") == list(range(len(cells)))
 
 
 def test_a_malformed_export_stops_the_job_before_anything_is_stored(run, db, tmp_path):

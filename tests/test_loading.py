@@ -1,5 +1,6 @@
 """Loads, deletes and the stored matrix, on a forum small enough to follow by hand."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -17,13 +18,21 @@ from tests.builders import (
     small_forum,
 )
 from tests.compare import plan_of, rows_of, stored_keys
+from tests.costs import written_plans
+from threadmill.operators import joins
 from threadmill.operators.activity import activity_matrix
 from threadmill.operators.integrity import accept_all, repair
 from threadmill.plans.deletion import delete_requested
-from threadmill.plans.loading import load, load_and_account, load_deliveries, quarantine
+from threadmill.plans.loading import (
+    QUARANTINE,
+    load,
+    load_and_account,
+    load_deliveries,
+    load_deliveries_and_account,
+)
 from threadmill.plans.matrix import STORED_MATRIX, define_matrix_view, refresh_stored_matrix
-from threadmill.queries.activity import activity_matrix_extended
-from threadmill.queries.loading import create_tables_if_absent
+from threadmill.queries.activity import activity_matrix_after_deletes, activity_matrix_extended
+from threadmill.queries.loading import create_tables_if_absent, load_forum_database
 from threadmill.schema import USERS
 from threadmill.sources.exports import read_exports
 
@@ -84,8 +93,21 @@ def test_orphans_of_a_delivery_wait_for_a_full_load(spark, db):
     assert rows_of(db.read("posts"), "post_id", "owner_user_id") == [(10, 2), (11, 1)]
 
 
+def test_new_records_under_a_known_delivery_number_are_stored_and_a_replay_is_not(spark, db):
+    def deliver(*user_ids):
+        users = exports(spark, {"user_info": records("user_id", *zip(user_ids))})
+        return rows_of(load_deliveries_and_account(db, users))
+
+    assert deliver(1, 2, 3) == [(1, "user_info", 3, 0, 0, 3)]
+    assert deliver(9) == [(1, "user_info", 1, 0, 0, 1)]
+    version = db.table("user_info").version
+    assert deliver(1, 2, 3) == [(1, "user_info", 3, 0, 3, 0)]
+    assert stored_keys(db)["user_info"] == [1, 2, 3, 9] and db.table("user_info").version == version
+
+
 def test_the_quarantine_keeps_raw_values(db, forum):
-    skipped = quarantine(db, forum, accept_all(forum)).where("table_name = 'badges'")
+    load_and_account(db, forum, keep_skipped=True)
+    skipped = db.read(QUARANTINE).where("table_name = 'badges'")
     raw = '{"badge_id":203,"user_id":99,"badge_name":null,"badge_date":null}'
     assert rows_of(skipped, "reason", "raw_values") == [("missing_user", raw)]
 
@@ -122,6 +144,14 @@ def test_a_user_takes_their_rows_along_but_not_their_votes(spark, db, forum):
         }
 
 
+def test_a_request_without_a_time_is_logged_and_dated_by_a_later_one(spark, db, forum):
+    load(db, forum)
+    timeless = export(spark, "delete_requests", [{"user_id": 1}])
+    assert rows_of(delete_requested(db, timeless), "first_requested_at") == [(None,)] * 11
+    dated = delete_requested(db, requests(spark, (1, None, 5)))
+    assert rows_of(dated, "first_requested_at") == [(datetime(2016, 1, 5),)] * 11
+
+
 def test_the_stored_matrix_follows_loads_deletes_and_compaction(spark, db, forum):
     def refreshed():
         changes = rows_of(refresh_stored_matrix(db), "user_id", "change_kind")
@@ -156,3 +186,20 @@ def test_long_text_is_shuffled_once_when_parents_are_large(spark, odd_dir, no_br
     text_branch = plan[: plan.index("FileScan")]
     assert "history_text" in plan[plan.index("FileScan") :].splitlines()[0]
     assert text_branch.count("Exchange") == 1
+
+
+def test_a_load_with_its_account_checks_each_foreign_key_once(
+    spark, odd_dir, no_broadcast, monkeypatch
+):
+    sketched, sketch = [], joins._salts_per_key
+    monkeypatch.setattr(joins, "_salts_per_key", lambda *a: sketched.append(a) or sketch(*a))
+    with written_plans() as plans:
+        plans.append(plan_of(load_forum_database(spark, odd_dir)))
+    assert len(re.findall(r"Join \[\w+_id#\d+L, salt#", "".join(plans))) == 7
+    assert len(sketched) == 5
+
+
+def test_the_preview_of_deletes_loads_each_table_once(spark, odd_dir, no_broadcast):
+    with written_plans() as plans:
+        plans.append(plan_of(activity_matrix_after_deletes(spark, odd_dir)))
+    assert "".join(plans).count("ReadSchema: struct<seq_no:bigint,history_id") == 1

@@ -162,6 +162,40 @@ def test_rows_doubled_by_a_retried_task_are_noticed(spark, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice_at_first)
     outside = JdbcDatabase.from_session(spark)
     outside.replace_table("numbers", spark.range(20))
-    numbers = outside.read_table(spark, "numbers")
+    numbers = outside.read_table(spark, "numbers", split_by="id")
     assert values_of(numbers, "id") == list(range(20)) and len(modes) == 2
     assert numbers.rdd.getNumPartitions() == outside.connections
+
+
+def test_a_published_table_has_exactly_its_columns_and_any_table_can_be_read(spark):
+    outside, long_name = JdbcDatabase.from_session(spark), "<a long tag> " + "x" * 80
+    labels = [None, "", "id 7", "id 10", "no digit"]
+    rows = spark.createDataFrame([(label, 1) for label in labels], "row_label string, n int")
+    outside.replace_table("published", rows.toDF("row_label", long_name))
+    assert spark.read.jdbc(outside.url, "published").columns == ["row_label", long_name]
+
+    rows.write.jdbc(outside.url, "written_by_others", "overwrite")
+    for split_by in (None, "row_label", "n"):
+        assert rows_of(outside.read_table(spark, "written_by_others", split_by)) == rows_of(rows)
+
+
+def test_a_shortened_column_name_is_an_error(spark, monkeypatch):
+    write = DataFrameWriter.jdbc
+    monkeypatch.setattr(DataFrameWriter, "jdbc", lambda w, *a: write(w._df.toDF("sho").write, *a))
+    with pytest.raises(ValueError, match="does not keep the column name 'shortened'"):
+        JdbcDatabase.from_session(spark).replace_table("cut", spark.range(1).toDF("shortened"))
+
+
+def test_purging_removes_only_rows_that_this_run_wrote_and_remembers_labels(spark, tmp_path):
+    earlier = database_at(spark, str(tmp_path))
+    open_table(earlier).append(things(spark, (1, "earlier run")))
+    table = reopened(earlier)
+    table.append(things(spark, (2, "gone"), (3, "stays")), label="mine")
+    table.delete(things(spark, (2, "gone")))
+    table.compact(purge=True)
+
+    in_files = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert values_of(in_files, "name") == ["earlier run", "earlier run", "stays"]
+    later = reopened(earlier)
+    later.append(things(spark, (2, "gone")), label="mine")
+    assert values_of(later.read(), "id") == values_of(table.read(), "id") == [1, 3]

@@ -14,20 +14,25 @@ from tests.builders import (
     SMALL_FORUM_MATRIX,
     arrow_table,
     database_at,
+    export,
     exports,
     records,
     small_forum,
 )
 from tests.compare import assert_same_rows, rows_of, stored_keys, values_of
+from tests.costs import stage_rows, written_plans
 from tests.odd_forum import odd_forum
 from threadmill.operators.trees.fit import TreeSpec, fit_trees
+from threadmill.plans.deletion import delete_requested
 from threadmill.plans.loading import load
 from threadmill.plans.matrix import STORED_MATRIX
 from threadmill.plans.reputation import store_trees
-from threadmill.schema import USERS
+from threadmill.runtime import materialize
+from threadmill.schema import FORUM, HISTORY, USERS, VOTES
 from threadmill.sources.exports import stream_export
 from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.layouts import PAIR_RULES, REFUSED_FILES, REMOVED_ROWS, STREAM_SCORES
+from threadmill.streaming import loading
 from threadmill.streaming.deletion import start_deletes
 from threadmill.streaming.loading import start_load, start_user_file_ingest
 from threadmill.streaming.scoring import start_scoring
@@ -124,6 +129,67 @@ def test_comments_wait_for_their_posts(spark, site):
     assert comments("post_comments_waiting") == [(102, 77)]
 
 
+def test_only_records_whose_parent_came_are_tried_again(spark, site):
+    def run():
+        site.run(start_load, {name: site.stream(name) for name in ("posts", "post_comments")})
+
+    load(site.db, exports(spark, {"user_info": records("user_id", (1,))}))
+    waiting = [(n, n, 1) for n in range(1, 51)]
+    site.deliver("post_comments", records("comment_id post_id user_id", *waiting))
+    site.deliver("posts", [])
+    run()
+    # One parent comes by a plain load while the stream is stopped, and one by the stream.
+    load(site.db, exports(spark, {"posts": records("post_id owner_user_id", (7, 1))}))
+    site.deliver("posts", records("post_id owner_user_id", (9, 1), first_seq_no=2))
+    run()
+
+    table = site.db.table("post_comments_waiting")
+    assert rows_of(table.changes(table.version.number - 1), "post_id", "sign") == [(7, -1), (9, -1)]
+    assert values_of(site.db.read("post_comments"), "post_id") == [7, 9]
+
+
+def test_a_batch_shuffles_long_text_once(spark, db, no_broadcast):
+    forum = exports(spark, small_forum())
+    history = materialize(forum.pop(HISTORY.name))
+    load(db, forum)
+    with written_plans() as plans:
+        loading._merge_earliest(db, HISTORY, history, "batch")
+    above_first_scan, first_scan = plans[-1].split("FileScan", 1)
+    assert "history_text" in first_scan.splitlines()[0] and above_first_scan.count("Exchange") == 1
+
+
+@pytest.fixture
+def large_forum(spark, db):
+    """300,000 users, with one post each, one vote on that, and as many rows in the removal log."""
+    ids = spark.range(300_000, numPartitions=30)
+    for name in ("user_info", "posts", "votes"):
+        table = db.table(name)
+        blank = [f"{'id' if c in FORUM[name].id_columns else 'NULL'} {c}" for c in table.read().columns]
+        table.append(ids.selectExpr(*blank))
+    gone = ["'posts' AS table_name", "NULL AS first_requested_at"]
+    gone += [f"-id - 1 AS {c}" for c in ("row_id", "user_id", "post_id", "post_owner_id")]
+    db.table(REMOVED_ROWS).append(ids.selectExpr(*gone))
+    return db
+
+
+def test_a_small_batch_skips_most_stored_data(spark, large_forum, no_broadcast):
+    votes = records("vote_id post_id", (400_000, 299_990), (400_001, 5), (400_002, 300_000))
+    batch = materialize(export(spark, VOTES.name, votes))
+    with stage_rows(spark) as stages:
+        loading._merge_earliest(large_forum, VOTES, batch, "batch")
+    assert large_forum.read(VOTES.name).count() == 300_002
+    assert sum(stage.scanned for stage in stages) < 30_000
+
+
+def test_a_small_delete_skips_most_stored_data_and_the_log(spark, large_forum, no_broadcast):
+    requests = materialize(export(spark, "delete_requests", [{"user_id": 1234}]))
+    with stage_rows(spark) as stages:
+        log = delete_requested(large_forum, requests)
+    assert values_of(log.where("row_id >= 0"), "table_name") == ["posts", "user_info", "votes"]
+    assert max(stage.scanned for stage in stages) < 50_000
+    assert max(stage.shuffled for stage in stages) < 1000
+
+
 @pytest.mark.parametrize("stopped_at", [REMOVED_ROWS, "posts"])
 def test_a_half_applied_delete_is_finished_and_late_requests_backdate(spark, site, stopped_at):
     def request(user_id, post_id, day):

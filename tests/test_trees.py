@@ -6,6 +6,7 @@ import pytest
 
 from tests import brute_force
 from tests.compare import rows_of, run_sql
+from tests.costs import stage_rows
 from threadmill.functions.impurity import CRITERIA
 from threadmill.operators.activity import class_name
 from threadmill.operators.trees import diagram, report, tune
@@ -145,7 +146,7 @@ def test_a_binned_tree_keeps_to_its_thresholds_and_true_counts(spark):
     thresholds = nodes.select("feature", "threshold").distinct().groupBy("feature").count()
     assert dict(rows_of(thresholds))["a"] == 8
 
-    passed = report.node_traffic(nodes, Predictor(nodes, FEATURES).predict(for_trees(rows, ["t"])))
+    passed = report.node_traffic(nodes, Predictor(nodes, FEATURES).tally(for_trees(rows, ["t"])))
     assert passed.where("passed0 <> n_class0 OR passed1 <> n_class1 OR depth > 10").isEmpty()
 
 
@@ -191,11 +192,31 @@ def test_tuning_prefers_a_small_tree_when_the_rest_is_noise(spark):
     assert tuned["T"][:2] == (0, pytest.approx(1000, abs=20)) and len(tuned) < 40
 
 
+def test_users_with_one_vector_are_tested_as_one_row(spark, no_broadcast):
+    counts = [f"if(id % 2 = 0, 0, id % {spread}) AS {f}" for f, spread in zip(FEATURES, (3, 5, 7))]
+    users = spark.range(200_000).selectExpr(*counts, "int(id % 3 = 0) label", "int(id % 11 % 2) fold")
+    with stage_rows(spark) as stages:
+        folds = tune.cross_validate(users, [TreeSpec("t", FEATURES)], folds=2).collect()
+    assert sum(fold.n_test for fold in folds) == 200_000
+    assert max(stage.shuffled for stage in stages) < 5000
+
+
+def test_a_deep_tree_is_drawn_whole(spark, tmp_path):
+    rows = [(a, 0, 0, a % 2) for a in range(30)]
+    nodes = fit_trees(examples(spark, rows), [TreeSpec("t", FEATURES, min_split=2)])
+    assert not nodes.where("depth > 20").isEmpty()
+    document = diagram.dot_document(nodes.selectExpr("*", class_name("prediction")))
+    document.write.text(str(tmp_path / "tree"))
+    text = "".join(part.read_text() for part in sorted(tmp_path.glob("tree/part-*")))
+    assert text.startswith("digraph") and text.endswith("}\n")
+    assert text.count("fillcolor") == nodes.count()
+
+
 def test_a_tree_is_drawn_in_dot(spark):
     rows = [(0, 0, 0, 0)] * 8 + [(1, 0, 0, 1)] * 3 + [(1, 0, 0, 0)]
     nodes = fit_trees(examples(spark, rows), [TreeSpec("t", FEATURES)])
-    (drawn,) = diagram.dot_pictures(nodes.selectExpr("*", class_name("prediction"))).collect()
-    assert drawn.picture.splitlines() == [
+    lines = diagram.dot_document(nodes.selectExpr("*", class_name("prediction"))).collect()
+    assert [line for (line,) in lines] == [
         "digraph tree {",
         "node [shape=box, style=filled];",
         r'T [label="a <= 0.5\ngini = 0.375\nrows = 12 (9, 3)\nat most 180",'

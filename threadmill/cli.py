@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import inspect
 import logging
+import re
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadmill.operators.baskets import first_tags
+from threadmill.operators.baskets import LABEL, first_tags
 from threadmill.operators.rules import Limits
-from threadmill.operators.trees.diagram import dot_pictures
-from threadmill.plans import analyses, deletion, loading, matrix, reputation
-from threadmill.queries import activity, csv_files, estimates, tags, trees
+from threadmill.operators.trees.diagram import dot_document
+from threadmill.plans import analyses, deletion, loading, matrix, reputation, tag_rules
+from threadmill.queries import activity, csv_files, estimates, products, tags, trees
 from threadmill.queries import loading as loading_reports
 from threadmill.runtime import scratch_scope
 from threadmill.session import build_session
@@ -28,7 +29,7 @@ from threadmill.streaming.tag_pairs import STATE_PARTITIONS, start_pair_rules
 
 REPORTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
-    for module in (loading_reports, csv_files, activity, tags, trees, estimates)
+    for module in (loading_reports, csv_files, activity, tags, trees, estimates, products)
     for name, function in vars(module).items()
     if inspect.isfunction(function) and inspect.getmodule(function) is module and name[0] != "_"
 }
@@ -45,6 +46,25 @@ def mine_tags(db: Database, args: Namespace) -> DataFrame:
     return analyses.mine_tags(db, args.input, Limits(args.min_support, args.min_confidence))
 
 
+def mine_matrix(db: Database, args: Namespace) -> DataFrame:
+    """Store a tag matrix CSV that another tool wrote, and its association rules."""
+
+    def tag_of(header: str) -> str:
+        if match := re.search(args.tag_pattern, header, re.DOTALL):
+            return match[1]
+        raise MalformedExportError(f"{args.matrix}: the column {header!r} names no tag")
+
+    limits = Limits(args.min_support, args.min_confidence)
+    return tag_rules.mine_matrix_file(db, args.matrix, args.label, tag_of, limits)
+
+
+def refresh_tags(db: Database, args: Namespace) -> DataFrame:
+    """Add question files to the stored tag matrix, remove deleted posts, and compare the rules."""
+    inputs = read_inputs(db.spark, args.input, ["csv_files", "tag_names", "delete_requests"])
+    limits = Limits(args.min_support, args.min_confidence)
+    return tag_rules.refresh_rules(db, *inputs.values(), limits)
+
+
 def classify(db: Database, args: Namespace) -> DataFrame:
     """Load four exports and fit the three-count trees, or add two and fit the five-count trees."""
     return (analyses.classify_extended if args.extended else analyses.classify)(db, args.input)
@@ -84,9 +104,10 @@ def compact(db: Database, args: Namespace) -> None:
 
 
 def draw(db: Database, args: Namespace) -> None:
-    """Print the top of a stored tree for Graphviz."""
-    for row in dot_pictures(db.product(args.tree), args.depth).collect():
-        print(row.picture)
+    """Write a stored tree for Graphviz, as text files to be joined in the order of their names."""
+    nodes = db.product(args.tree)
+    shown = nodes if args.depth is None else nodes.where(f"depth <= {args.depth}")
+    dot_document(shown).write.text(args.folder)
 
 
 def stream(db: Database, args: Namespace) -> None:
@@ -129,9 +150,13 @@ def build_parser() -> ArgumentParser:
         return command
 
     job(run_all)
-    command = job(mine_tags)
-    command.add_argument("--min-support", type=float, default=Limits.support)
-    command.add_argument("--min-confidence", type=float, default=Limits.confidence)
+    given_matrix = job(mine_matrix, takes_input=False)
+    given_matrix.add_argument("matrix", help="CSV file or folder")
+    given_matrix.add_argument("--label", default=LABEL, help="the column that names the rows")
+    given_matrix.add_argument("--tag-pattern", default="<(.*)>", help="finds the tag in a header")
+    for command in (job(mine_tags), given_matrix, job(refresh_tags)):
+        command.add_argument("--min-support", type=float, default=Limits.support)
+        command.add_argument("--min-confidence", type=float, default=Limits.confidence)
     job(classify).add_argument("--extended", action="store_true")
     command = job(load)
     command.add_argument("--by-delivery", action="store_true", help="one delivery at a time")
@@ -142,7 +167,8 @@ def build_parser() -> ArgumentParser:
     job(compact, takes_input=False)
     command = job(draw, takes_input=False)
     command.add_argument("tree", choices=TREES)
-    command.add_argument("--depth", type=int, default=4)
+    command.add_argument("folder", help="new folder for the text")
+    command.add_argument("--depth", type=int, help="draw only the top levels")
     command = job(stream)
     jobs = ["load", "matrix", "user-files", "deletes", "tag-pairs", "scores"]
     command.add_argument("job", choices=jobs)
@@ -154,6 +180,8 @@ def build_parser() -> ArgumentParser:
     command.add_argument("name", choices=REPORTS, metavar="name", help="see `threadmill reports`")
     command.add_argument("--input", required=True, help="folder of exports")
     command.add_argument("--output", help="new folder for all rows, as Parquet")
+    command.add_argument("--location", help="database folder to keep the report's products in")
+    command.add_argument("--database", default="forum", help="name in Spark's catalog")
     commands.add_parser("reports", help="List the ready-made reports.")
     return parser
 
@@ -178,10 +206,19 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     if args.command == "report":
-        result = REPORTS[args.name](spark, args.input)
+        result = _report(spark, args)
     else:
         result = args.action(Database(spark, args.database, args.location), args)
     if getattr(args, "output", None):
         result.write.parquet(args.output)
     elif result is not None:
         result.show(truncate=60)
+
+
+def _report(spark: SparkSession, args: Namespace) -> DataFrame:
+    report = REPORTS[args.name]
+    if not args.location:
+        return report(spark, args.input)
+    if "db" not in inspect.signature(report).parameters:
+        raise SystemExit(f"threadmill: {args.name} has no products to keep; use --output")
+    return report(spark, args.input, db=Database(spark, args.database, args.location))

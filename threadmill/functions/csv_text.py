@@ -27,15 +27,13 @@ def from_utf8(data: str) -> str:
 
 
 def from_windows_1252(data: str) -> str:
-    """Decode bytes as Windows-1252. An undefined byte becomes U+FFFD."""
-    return latin1_as_windows_1252(f"decode({data}, 'ISO-8859-1')")
+    """Decode bytes as Windows-1252. An undefined byte becomes U+FFFD.
 
-
-def latin1_as_windows_1252(text: str) -> str:
-    """Correct text that was decoded as ISO-8859-1, the nearest charset that Spark offers."""
+    Spark's nearest charset is ISO-8859-1, so the bytes in which the two differ are corrected.
+    """
     read_as = string(_WINDOWS_BYTES.decode("latin-1"))
     meant = string(_WINDOWS_BYTES.decode("cp1252", errors="replace"))
-    return f"translate({text}, {read_as}, {meant})"
+    return f"translate(decode({data}, 'ISO-8859-1'), {read_as}, {meant})"
 
 
 def with_line_feeds(text: str) -> str:

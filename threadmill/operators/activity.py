@@ -95,20 +95,19 @@ def activity_deltas(changes: Tables) -> DataFrame:
     return changes[USERS.name].sparkSession.sql(query, **changes).fillna({"reputation": 0})
 
 
-def matrix_after_removal(tables: Tables, removed: Tables) -> DataFrame:
-    """The activity matrix without the removed rows, and in `n_lost` how many each user lost."""
-    lost = _events(removed).groupBy("user_id").agg(
-        *(F.expr(f"count_if(activity = '{name}') AS {name}") for name in ACTIVITIES)
-    )
-    matrix = activity_matrix(tables)
-    if USERS.name in removed:
-        matrix = matrix.join(removed[USERS.name], "user_id", "left_anti")
-    losses = {a.feature: f"coalesce({name}, 0)" for name, a in ACTIVITIES.items() if name in tables}
-    return matrix.join(lost, "user_id", "left").selectExpr(
-        "user_id",
-        "reputation",
-        *(f"{feature} - {loss} AS {feature}" for feature, loss in losses.items()),
-        f"{' + '.join(losses.values())} AS n_lost",
+def matrix_after_removal(flagged: Tables) -> DataFrame:
+    """The activity matrix without the `doomed` rows, and in `n_lost` how many each user lost."""
+    studied = flagged[USERS.name].where(f"NOT doomed AND reputation > {STUDIED_ABOVE}")
+    counts = [
+        F.expr(f"count_if(activity = '{name}' AND NOT doomed) AS {activity.feature}")
+        for name, activity in ACTIVITIES.items()
+        if name in flagged
+    ]
+    return (
+        stack([studied.select("user_id", "reputation"), _events(flagged, "doomed")])
+        .groupBy("user_id")
+        .agg(F.max("reputation").alias("reputation"), *counts, F.count_if("doomed").alias("n_lost"))
+        .where("reputation IS NOT NULL")
     )
 
 
@@ -132,10 +131,10 @@ def class_name(label: str, above: int = HIGH_ABOVE) -> str:
     return f"if({label} = 1, 'above {above}', 'at most {above}') AS class_name"
 
 
-def _events(tables: Tables) -> DataFrame:
+def _events(tables: Tables, *extra: str) -> DataFrame:
     return stack(
-        tables[name].selectExpr(f"'{name}' AS activity", f"{activity.user_column} AS user_id")
-        for name, activity in ACTIVITIES.items()
+        tables[name].selectExpr(f"'{name}' AS activity", f"{user_column} AS user_id", *extra)
+        for name, (user_column, _) in ACTIVITIES.items()
         if name in tables
     )
 

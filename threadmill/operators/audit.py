@@ -1,7 +1,8 @@
 """Reports on what a load skips or changes.
 
 Each takes the raw `exports` and the `tables` loaded from them, both by table name. Where the
-argument is called `parents`, the keys of the parent tables are enough.
+argument is called `parents`, the keys of the parent tables are enough. `screened` are the records
+as `integrity.screen` gives them.
 """
 
 from __future__ import annotations
@@ -11,19 +12,19 @@ from pyspark.sql import functions as F
 
 from threadmill.functions.repairs import repair_conditions
 from threadmill.operators.integrity import Tables, flag_parents, repair
-from threadmill.operators.joins import is_small, lookup_join, materialize_together, measured, stack
+from threadmill.operators.joins import is_small, lookup_join, materialize_together, stack
 from threadmill.schema import ARRIVAL, FORUM, POSTS, PROVENANCE, USERS, TableSpec, parents_of
 
 
-def account_for_records(exports: Tables, parents: Tables, added: Tables) -> DataFrame:
+def account_for_records(screened: Tables, added: Tables) -> DataFrame:
     """Per table, how many records were read, skipped as orphans or repeats, and `added`."""
     read = [
-        flag_parents(repair(records, FORUM[name]), FORUM[name], parents).selectExpr(
+        rows.selectExpr(
             f"'{name}' AS table_name",
             "count(*) AS n_read",
             "count_if(size(missing_parents) > 0) AS n_orphans",
         )
-        for name, records in exports.items()
+        for name, rows in screened.items()
     ]
     loaded = [
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS n_loaded")
@@ -41,22 +42,21 @@ def account_for_records(exports: Tables, parents: Tables, added: Tables) -> Data
     )
 
 
-def skipped_records(exports: Tables, tables: Tables) -> DataFrame:
+def skipped_records(exports: Tables, screened: Tables, tables: Tables) -> DataFrame:
     """Every record that was not loaded, with the reason and its raw values as JSON."""
     reason = f"""CASE WHEN array_contains(missing_parents, '{POSTS.name}') THEN 'missing_post'
                       WHEN array_contains(missing_parents, '{USERS.name}') THEN 'missing_user'
                       ELSE 'repeated_key' END"""
 
     def left_out(spec: TableSpec) -> DataFrame:
-        ids = repair(exports[spec.name], spec).select(*spec.id_columns, *ARRIVAL)
+        ids = screened[spec.name].select(spec.key, *ARRIVAL, "missing_parents")
         return _against_loaded(ids, spec, tables, "left_anti")
 
     # The skipped records are found by their ids. If they prove few, no raw text is shuffled.
     skipped = materialize_together({name: left_out(FORUM[name]) for name in exports})
-    parents = {name: measured(tables[name].select(FORUM[name].key)) for name in parents_of(exports)}
 
     def explained(spec: TableSpec) -> DataFrame:
-        verdicts = flag_parents(skipped[spec.name], spec, parents).selectExpr(
+        verdicts = skipped[spec.name].selectExpr(
             *ARRIVAL, f"{spec.key} AS row_id", f"{reason} AS reason"
         )
         if is_small(skipped[spec.name]):

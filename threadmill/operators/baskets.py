@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,9 +98,24 @@ def tag_matrix(
     return questions.selectExpr(tags.row_label(id_column), *cells).toDF(LABEL, *headers)
 
 
-def matrix_baskets(matrix: DataFrame) -> DataFrame:
-    """The baskets of a tag matrix, as `items`. A non-zero cell is true, a null cell false."""
-    cells, is_set = _cells(matrix)
+def tag_in_brackets(header: str) -> str:
+    """The tag that a column stands for: what lies between the first `<` and the last `>`."""
+    start, end = header.find("<"), header.rfind(">")
+    if not 0 <= start < end:
+        raise ValueError(f"The column {header!r} names no <tag>, and is not the label column")
+    return header[start + 1 : end]
+
+
+def matrix_baskets(
+    matrix: DataFrame, label: str = LABEL, tag_of: Callable[[str], str] = tag_in_brackets
+) -> DataFrame:
+    """The baskets of a tag matrix, as `items`. A cell is true if it is a number other than zero.
+
+    Args:
+        label: the one column that stands for no tag.
+        tag_of: gives the tag of any other header. Several columns may stand for one tag.
+    """
+    cells, is_set = _cells(matrix, label, tag_of)
     present = ", ".join(f"if({test}, {string(tag)}, NULL)" for tag, test in sorted(is_set.items()))
     return cells.selectExpr(f"array_compact(CAST(array({present}) AS array<string>)) AS items")
 
@@ -131,14 +146,17 @@ def matrix_column_totals(matrix: DataFrame) -> DataFrame:
     )
 
 
-def _cells(matrix: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+def _cells(
+    matrix: DataFrame, label: str = LABEL, tag_of: Callable[[str], str] = tag_in_brackets
+) -> tuple[DataFrame, dict[str, str]]:
     """The matrix under plain column names, and for each tag the test that its cell is set."""
-    names, is_set = [], {}
-    for position, header in enumerate(matrix.columns):
-        names.append(LABEL if header == LABEL else f"c{position}")
-        if header != LABEL:
-            is_set[header[header.index("<") + 1 : -1]] = f"c{position} <> 0"
-    return matrix.toDF(*names), is_set
+    names, tests = [], {}
+    for position, (header, kind) in enumerate(matrix.dtypes):
+        names.append(LABEL if header == label else f"c{position}")
+        if header != label:
+            number = f"nanvl(try_cast(c{position} AS double), 0)" if kind == "string" else names[-1]
+            tests.setdefault(tag_of(header), []).append(f"{number} <> 0")
+    return matrix.toDF(*names), {tag: " OR ".join(either) for tag, either in tests.items()}
 
 
 def _numbered(rows: DataFrame, order_by: str) -> DataFrame:

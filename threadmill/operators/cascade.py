@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.activity import with_post_owner
 from threadmill.operators.integrity import Tables
-from threadmill.operators.joins import lookup_join, measured, stack
+from threadmill.operators.joins import lookup_join, lookup_joins, measured, pruned, stack
 from threadmill.schema import FORUM, POSTS, USERS, TableSpec, parents_of, tiers
 
 # The ids through which a request can reach a row, and the table that each of them points to.
@@ -46,16 +46,31 @@ def doomed_rows(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
         if not causes:
             continue
         ids = tables[name].select(spec.counted_columns)
-        hit = stack(
-            lookup_join(ids, keys.toDF(column), column, "left_semi", [spec.key])
-            for column, keys in causes.items()
-        )
+        hit = stack(_having(ids, column, keys, spec.key) for column, keys in causes.items())
         hit = hit.distinct() if len(causes) > 1 else hit
         # Usually few parents go. Once that is measured, their children need no shuffle.
         doomed[name] = measured(hit) if name in parents_of(tables) else hit
     return doomed
 
 
+def flag_doomed(tables: Tables, targets: Tables) -> dict[str, DataFrame]:
+    """Add `doomed` to every table: whether a row is targeted or depends on one that is."""
+    flagged: dict[str, DataFrame] = {}
+    gone: dict[str, DataFrame] = {}
+    for name in (name for tier in tiers(tables) for name in tier):
+        spec = FORUM[name]
+        causes = {column: gone[parent] for parent, column in spec.parents.items()}
+        if name in targets:
+            causes[spec.key] = targets[name].select(spec.key)
+        marks = {(c,): keys.toDF(c).selectExpr(c, f"true AS by_{c}") for c, keys in causes.items()}
+        any_mark = f"coalesce({''.join(f'by_{column}, ' for column in causes)}false) AS doomed"
+        marked = lookup_joins(tables[name], marks, "left", [spec.key])
+        flagged[name] = marked.selectExpr(*tables[name].columns, any_mark)
+        if name in parents_of(tables):
+            gone[name] = measured(flagged[name].where("doomed").select(spec.key))
+    return flagged
+
+
 def trace_lineage(doomed: Tables, posts: DataFrame) -> DataFrame:
     """Doomed rows as `table_name, row_id`, with their own user, their post and its owner."""
 
@@ -72,14 +87,28 @@ def trace_lineage(doomed: Tables, posts: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("owner_user_id", "post_owner_id")
 
 
+def within_reach(lineage: DataFrame, targets: Tables) -> DataFrame:
+    """The traced rows that a target reaches, once for each way in which it does."""
+    return stack(
+        _having(lineage, column, targets[table].drop("requested_at"), "row_id")
+        for column, table in LINEAGE.items()
+        if table in targets
+    )
+
+
 def first_requests(lineage: DataFrame, targets: Tables) -> DataFrame:
-    """Keep the traced rows that a target reaches, with the earliest such request's time."""
-    times = []
-    timed = lineage
-    for column, table in LINEAGE.items():
-        if table in targets:
-            times.append(f"{column}_requested_at")
-            requested = targets[table].toDF(column, times[-1])
-            timed = lookup_join(timed, requested, column, "left", ["row_id"], keys_of=lineage)
-    earliest = f"array_min(array({', '.join(times)})) AS first_requested_at"
-    return timed.selectExpr(*lineage.columns, earliest).where("first_requested_at IS NOT NULL")
+    """Add `first_requested_at`: the earliest known time of the targets that reach a traced row."""
+    requested = {
+        (column,): targets[table].toDF(column, f"{column}_requested_at")
+        for column, table in LINEAGE.items()
+        if table in targets
+    }
+    times = ", ".join(f"{column}_requested_at" for (column,) in requested)
+    return lookup_joins(lineage, requested, "left", ["row_id"]).selectExpr(
+        *lineage.columns, f"array_min(array({times})) AS first_requested_at"
+    )
+
+
+def _having(rows: DataFrame, column: str, keys: DataFrame, row_key: str) -> DataFrame:
+    keys = keys.toDF(column)
+    return lookup_join(pruned(rows, keys), keys, column, "left_semi", [row_key])

@@ -1,4 +1,4 @@
-"""Cheap previews from fixed-size sketches and samples, each with a known error."""
+"""Cheap previews from fixed-size sketches, each with a known error."""
 
 from __future__ import annotations
 
@@ -71,13 +71,3 @@ def quantile_cuts(rows: DataFrame, features: Sequence[str], parts: int = 32) ->
         .selectExpr("feature", "posexplode(cuts) AS (place, cut_value)")
         .selectExpr("feature", "place + 1 AS cut_no", "cut_value")
     )
-
-
-def support_sample(rows: DataFrame, size: int = 500_000, seed: int = 0) -> DataFrame:
-    """A uniform sample of about `size` rows, or all rows if there are no more.
-
-    At the default size, a share measured on the sample is within the larger of 0.002 and 5% of
-    the true share, with a margin of seven standard deviations.
-    """
-    total = rows.count()
-    return rows if total <= size else rows.sample(fraction=size / total, seed=seed)

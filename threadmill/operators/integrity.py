@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from threadmill.functions.repairs import repaired
-from threadmill.operators.joins import is_small, lookup_join, measured, narrowed
+from threadmill.operators.joins import Key, is_small, lookup_joins, measured, narrowed
+from threadmill.runtime import materialize
 from threadmill.schema import ARRIVAL, FORUM, PROVENANCE, TableSpec, parents_of, tiers
 
 Tables = Mapping[str, DataFrame]
@@ -28,18 +29,16 @@ def repair(records: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
 
 def drop_orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Keep the rows whose every parent is present."""
-    kept = rows
-    for column, keys in _parent_keys(spec, parents).items():
-        kept = lookup_join(kept, keys, column, "left_semi", ARRIVAL, keys_of=rows)
-    return kept
+    return lookup_joins(rows, _parent_keys(spec, parents), "left_semi", ARRIVAL)
 
 
 def flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     """Add `missing_parents`: the tables in which a row's parent is absent, in field order."""
-    flagged = rows
-    for column, keys in _parent_keys(spec, parents).items():
-        found = keys.selectExpr(column, f"true AS found_{column}")
-        flagged = lookup_join(flagged, found, column, "left", ARRIVAL, keys_of=rows)
+    found = {
+        (column,): keys.selectExpr(column, f"true AS found_{column}")
+        for (column,), keys in _parent_keys(spec, parents).items()
+    }
+    flagged = lookup_joins(rows, found, "left", ARRIVAL)
     missing = [f"if(found_{column}, NULL, '{parent}')" for parent, column in spec.parents.items()]
     return flagged.selectExpr(
         *rows.columns,
@@ -57,33 +56,57 @@ def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str] = ARRIVAL)
     return rows.selectExpr("*", f"{place} AS place").where("place = 1").drop("place")
 
 
+def screen(records: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
+    """Store the repaired records with their `missing_parents`, so that parents are checked once.
+
+    Of a table with long texts only the ids are kept. A table without parents needs no storing.
+    """
+    rows = repair(records, spec)
+    if not spec.parents:
+        return flag_parents(rows, spec, parents)
+    return materialize(flag_parents(_ids(rows, spec) if spec.has_long_text else rows, spec, parents))
+
+
 def accept(
-    records: DataFrame, spec: TableSpec, parents: Tables, stored: DataFrame | None = None
+    records: DataFrame,
+    spec: TableSpec,
+    parents: Tables,
+    stored: DataFrame | None = None,
+    displace: bool = False,
 ) -> DataFrame:
     """The repaired rows that raw records add to a table, given its parents and its stored rows.
 
-    No two records may share their `file_no` and `seq_no`.
+    No two records may share their `file_no` and `seq_no`. With `displace`, a record also takes
+    the key of a stored row that came from a later record, and has that row in the column `old`.
     """
     rows = repair(records, spec)
     # Each parent that is too large to broadcast costs a shuffle. Long texts stay out of those:
     # the choice is made on the ids alone, and the texts are joined back once.
-    ids_only = any(field.is_long_text for field in spec.fields) and not all(
-        map(is_small, _parent_keys(spec, parents).values())
-    )
-    contenders = rows.select(*spec.id_columns, *ARRIVAL) if ids_only else rows
-    winners = first_per_key(drop_orphans(contenders, spec, parents), spec.key)
-    if stored is not None:
-        winners = with_stored(winners, stored.select(spec.key), rows.select(spec.key))
-        winners = winners.where("old IS NULL")
-    if ids_only:
-        winners = rows.join(winners.select(*ARRIVAL), list(ARRIVAL), "left_semi")
-    return winners.selectExpr(*rows.columns)
+    ids_only = spec.has_long_text and not all(map(is_small, _parent_keys(spec, parents).values()))
+    adopted = drop_orphans(_ids(rows, spec) if ids_only else rows, spec, parents)
+    return _winners(rows, adopted, spec, stored, displace)
 
 
-def accept_all(exports: Tables) -> dict[str, DataFrame]:
-    """The tables that loading these exports into an empty database gives, without storing them."""
+def accept_screened(
+    records: DataFrame,
+    screened: DataFrame,
+    spec: TableSpec,
+    stored: DataFrame | None = None,
+    displace: bool = False,
+) -> DataFrame:
+    """As `accept`, for records whose parents `screen` has already checked."""
+    adopted = screened.where("size(missing_parents) = 0").drop("missing_parents")
+    return _winners(repair(records, spec), adopted, spec, stored, displace)
+
+
+def accept_all(exports: Tables, long_text: bool = True) -> dict[str, DataFrame]:
+    """The tables that loading these exports into an empty database gives, without storing them.
+
+    Analyses turn `long_text` off, which leaves those columns out and spares joining them back.
+    """
     parents = loadable_keys(exports)
-    return {name: accept(records, FORUM[name], parents) for name, records in exports.items()}
+    specs = FORUM if long_text else {name: spec.without_long_text() for name, spec in FORUM.items()}
+    return {name: accept(records, specs[name], parents) for name, records in exports.items()}
 
 
 def loadable_keys(exports: Tables) -> dict[str, DataFrame]:
@@ -109,8 +132,28 @@ def with_stored(rows: DataFrame, stored: DataFrame, keys: DataFrame) -> DataFram
     return rows.join(old, keys.columns, "left")
 
 
-def _parent_keys(spec: TableSpec, parents: Tables) -> dict[str, DataFrame]:
+def _winners(
+    rows: DataFrame, adopted: DataFrame, spec: TableSpec, stored: DataFrame | None, displace: bool
+) -> DataFrame:
+    """The rows that get their key. `adopted` are those with parents, whole or as ids alone."""
+    winners, old = first_per_key(adopted, spec.key), ["old"] if displace else []
+    if stored is not None:
+        known = stored.select(*spec.counted_columns, *ARRIVAL) if displace else stored[[spec.key]]
+        own, other = (", ".join(side + column for column in ARRIVAL) for side in ("", "old."))
+        wins = f"old IS NULL OR ({own}) < ({other})" if displace else "old IS NULL"
+        winners = with_stored(winners, known, rows.select(spec.key)).where(wins)
+    if set(adopted.columns) != set(rows.columns):
+        chosen = winners.select(*ARRIVAL, *old)
+        winners = rows.join(chosen, list(ARRIVAL), "inner" if displace else "left_semi")
+    return winners.selectExpr(*rows.columns, *old)
+
+
+def _ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.select(*spec.id_columns, *ARRIVAL)
+
+
+def _parent_keys(spec: TableSpec, parents: Tables) -> dict[Key, DataFrame]:
     return {
-        column: parents[parent].selectExpr(f"{FORUM[parent].key} AS {column}")
+        (column,): parents[parent].selectExpr(f"{FORUM[parent].key} AS {column}")
         for parent, column in spec.parents.items()
     }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.functions.literals import keep_listed
-from threadmill.operators.joins import lookup_join, stack
+from threadmill.operators.joins import is_small, lookup_join, stack
 from threadmill.runtime import materialize
 
 SUPPORT = "support_count"
@@ -76,6 +76,7 @@ def frequent_itemsets(
         among: the allowed items, in a column `item`; by default all are.
     """
     weights = list(baskets.totals)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in weights]
     is_frequent = " OR ".join(f"{name} >= {least}" for name, least in min_counts.items())
 
     def count_extensions(branches: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def frequent_itemsets(
             branches.selectExpr("prefix", "explode_outer(rest) AS item", *weights)
             .where("item IS NOT NULL")
             .groupBy("prefix", "item")
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in weights))
+            .agg(*sums)
             .where(is_frequent)
         )
 
@@ -116,6 +117,9 @@ def frequent_itemsets(
         branches = lookup_join(
             branches.where("size(rest) > 1"), fertile, "prefix", "inner", ["rest"]
         ).selectExpr("prefix", "array_intersect(rest, next) AS rest", *weights)
+        if not is_small(baskets.rows):
+            # Later levels then start from here, with equal branches of different baskets merged.
+            branches = materialize(branches.groupBy("prefix", "rest").agg(*sums))
 
     return stack(found).selectExpr("array_append(prefix, item) AS items", *weights)
 

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from threadmill.operators.itemsets import SUPPORT, Baskets, frequent_itemsets
 from threadmill.operators.joins import lookup_join, stack
-from threadmill.operators.rules import Limits, association_rules, mine_itemsets, reaches
+from threadmill.operators.rules import (
+    STATISTICS,
+    Limits,
+    association_rules,
+    itemsets_by_label,
+    mine_itemsets,
+    reaches,
+)
 from threadmill.runtime import materialize
 
 
@@ -83,25 +90,53 @@ def mine_and_retest(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return rules.selectExpr("*", "try_divide(n_confirmed, n_applied) AS held_out_confidence")
 
 
+def compare_rules(old: DataFrame, new: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """Every rule of two collections of baskets, from one mining run, with its `change_kind`.
+
+    That is `added`, `dropped` or `kept`. The structs `old` and `new` hold the rule's statistics in
+    each collection, also where it misses the limits.
+    """
+    both = stack(
+        rows.selectExpr(f"{label} AS label", "items", "1 AS copies")
+        for label, rows in enumerate([old, new])
+    )
+    rules = association_rules(itemsets_by_label(both, limits), 0, by=["label", "least"])
+    holds = f"{SUPPORT} >= least AND {reaches(SUPPORT, limits.confidence, 'antecedent_count')}"
+    measures = f"struct({holds} AS holds, {', '.join(STATISTICS)})"
+    kind = "CASE WHEN NOT old.holds THEN 'added' WHEN new.holds THEN 'kept' ELSE 'dropped' END"
+    return (
+        rules.groupBy("antecedent", "consequent")
+        .agg(
+            F.expr(f"max(if(label = 0, {measures}, NULL)) AS old"),
+            F.expr(f"max(if(label = 1, {measures}, NULL)) AS new"),
+        )
+        .where("old.holds OR new.holds")
+        .selectExpr("*", f"{kind} AS change_kind")
+    )
+
+
 def suggest_items(baskets: DataFrame, rules: DataFrame, key: str, top: int = 3) -> DataFrame:
     """For baskets that are unique by `key`, the best items to add, by single-item rules.
 
-    An item's confidence is the highest among the rules that lead to it. Ties go by name.
+    An item's confidence is the highest among the rules that lead to it. Ties go by name. Equal
+    baskets are worked out once.
     """
+    baskets = materialize(baskets.select(key, "items"))
     # Rules are found through the first item of their antecedent, so a basket meets only those
-    # that could apply. Every rule that is led by the same item travels in the same row.
+    # that could apply.
     by_first_item = materialize(
-        rules.where("size(consequent) = 1")
-        .groupBy(F.expr("antecedent[0] AS first_item"))
-        .agg(F.expr("collect_list(struct(antecedent, consequent[0] AS item, confidence)) AS led"))
+        rules.where("size(consequent) = 1").selectExpr(
+            "antecedent[0] AS first_item", "antecedent", "consequent[0] AS item", "confidence"
+        )
     )
-    entries = baskets.selectExpr(key, "items", "explode(items) AS first_item")
-    candidates = (
-        lookup_join(entries, by_first_item, "first_item", "inner", [key])
-        .selectExpr(key, "items", "inline(led)")
+    entries = baskets.select("items").distinct().selectExpr("*", "explode(items) AS first_item")
+    rank = "row_number() OVER (PARTITION BY items ORDER BY confidence DESC, item)"
+    best = materialize(
+        lookup_join(entries, by_first_item, "first_item", "inner", ["items"])
         .where("NOT array_contains(items, item) AND size(array_except(antecedent, items)) = 0")
-        .groupBy(key, "item")
+        .groupBy("items", "item")
         .agg(F.max("confidence").alias("confidence"))
+        .selectExpr("*", f"{rank} AS suggestion_no")
+        .where(f"suggestion_no <= {top}")
     )
-    rank = f"row_number() OVER (PARTITION BY {key} ORDER BY confidence DESC, item)"
-    return candidates.selectExpr("*", f"{rank} AS suggestion_no").where(f"suggestion_no <= {top}")
+    return lookup_join(baskets, best, "items", "inner", [key]).drop("items")

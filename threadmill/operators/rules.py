@@ -37,6 +37,8 @@ def association_rules(
 
         confidence = s / n(A)       coverage = n(A) / N         strength = n(C) / n(A)
         lift = N s / (n(A) n(C))    leverage = (N s - n(A) n(C)) / N^2
+
+    A ratio is null if its denominator is 0, which only sets with a count of 0 can cause.
     """
     splits = itemsets.where("size(items) > 1").selectExpr(
         "*", "explode(sequence(1L, shiftleft(1L, size(items)) - 2)) AS mask"
@@ -58,11 +60,11 @@ def association_rules(
         "antecedent",
         "consequent",
         f"s AS {SUPPORT}",
-        "s / n_a AS confidence",
-        "n_a / n AS coverage",
-        "n_c / n_a AS strength",
-        "double(n) * s / (double(n_a) * n_c) AS lift",
-        "(double(n) * s - double(n_a) * n_c) / (double(n) * n) AS leverage",
+        "try_divide(s, n_a) AS confidence",
+        "try_divide(n_a, n) AS coverage",
+        "try_divide(n_c, n_a) AS strength",
+        "try_divide(double(n) * s, double(n_a) * n_c) AS lift",
+        "try_divide(double(n) * s - double(n_a) * n_c, double(n) * n) AS leverage",
         "n_a AS antecedent_count",
         "n_c AS consequent_count",
         "n AS n_baskets",
@@ -105,18 +107,21 @@ def mine_rules(
 
 def mine_rules_by_label(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Rules within each 0/1 label, from rows of `label, items, copies`, in one mining run."""
+    itemsets = itemsets_by_label(rows, limits).where(f"{SUPPORT} >= least")
+    return association_rules(itemsets, limits.confidence, by=["label"])
+
+
+def itemsets_by_label(rows: DataFrame, limits: Limits = Limits()) -> DataFrame:
+    """The sets that are frequent under either label, counted under each, with its `least` count."""
     baskets = Baskets.of(rows, {f"n{label}": f"if(label = {label}, copies, 0)" for label in LABELS})
     min_counts = baskets.min_counts(limits.support, limits.baskets)
     per_label = ", ".join(
         f"{label}, {name}, {baskets.totals[name]}L, {min_counts[name]}L"
         for label, name in zip(LABELS, baskets.totals)
     )
-    itemsets = (
-        frequent_itemsets(baskets, min_counts)
-        .selectExpr("items", f"stack(2, {per_label}) AS (label, {SUPPORT}, n_baskets, least)")
-        .where(f"{SUPPORT} >= least")
+    return frequent_itemsets(baskets, min_counts).selectExpr(
+        "items", f"stack(2, {per_label}) AS (label, {SUPPORT}, n_baskets, least)"
     )
-    return association_rules(itemsets, limits.confidence, by=["label"])
 
 
 def mine_class_rules(

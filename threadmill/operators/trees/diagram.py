@@ -3,11 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# A picture of more levels than this, over 8,000 nodes, can no longer be laid out or read.
-MAX_PICTURE_DEPTH = 12
 
+_HEAD = ("digraph tree {", "node [shape=box, style=filled];")
 _CLASS_COLOURS = ("#d95f02", "#1b9e77")
 
 
@@ -32,11 +29,9 @@ def dot_statements(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("*", f"concat_ws(' ', {box}, if(depth > 0, {edge}, NULL)) AS dot")
 
 
-def dot_pictures(nodes: DataFrame, max_depth: int = MAX_PICTURE_DEPTH) -> DataFrame:
-    """`tree, picture`: one whole DOT document for the top levels of each tree."""
-    if max_depth > MAX_PICTURE_DEPTH:
-        raise ValueError(f"A picture can reach depth {MAX_PICTURE_DEPTH}; use dot_statements")
-    body = r"array_join(sort_array(collect_list(dot)), '\n')"
-    document = rf"concat('digraph tree {{\nnode [shape=box, style=filled];\n', {body}, '\n}}')"
-    top = dot_statements(nodes.where(f"depth <= {max_depth}"))
-    return top.groupBy("tree").agg(F.expr(document).alias("picture"))
+def dot_document(nodes: DataFrame) -> DataFrame:
+    """The lines of one tree's whole DOT document, in order, ready to be written as text."""
+    frame = [*(f"({n - len(_HEAD)}, '{line}')" for n, line in enumerate(_HEAD)), "(1, '}')"]
+    lines = nodes.sparkSession.sql(f"VALUES {', '.join(frame)} AS lines(part, dot)")
+    body = dot_statements(nodes).selectExpr("0 AS part", "dot")
+    return lines.union(body).sort("part", "dot").select("dot")

@@ -49,18 +49,40 @@ class Predictor:
         Values up to a threshold go left. All four are null if a feature is null or the tree has
         no nodes.
         """
-        vector = f"CAST(array({', '.join(self._features)}) AS array<bigint>)"
-        located = rows.selectExpr("*", f"{vector} AS x")
-        moving = located.dropna(subset=self._features).select("tree", "x").distinct()
-        moving = moving.selectExpr("*", "'T' AS node_id")
+        located = self._located(rows)
+        scores = self._routed(located.dropna(subset=self._features).select("tree", "x").distinct())
+        scored = lookup_join(located, materialize(scores), ["tree", "x"], "left", rows.columns)
+        return scored.select(*rows.columns, "leaf_id", "p0", "p1", "prediction")
+
+    def tally(self, rows: DataFrame) -> DataFrame:
+        """Per `tree` and `leaf_id`, how many rows of each `label` end there: `passed0, passed1`.
+
+        The counts travel with the distinct vectors, so nothing is joined back to the rows, however
+        many of them share a vector. Rows with a null feature end nowhere.
+        """
+        vectors = (
+            self._located(rows.dropna(subset=self._features))
+            .groupBy("tree", "x")
+            .agg(F.expr("sum(1 - label) AS passed0"), F.expr("sum(label) AS passed1"))
+        )
+        return (
+            self._routed(vectors)
+            .groupBy("tree", "leaf_id")
+            .agg(F.expr("sum(passed0) AS passed0"), F.expr("sum(passed1) AS passed1"))
+        )
+
+    def _located(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"CAST(array({', '.join(self._features)}) AS array<bigint>) x")
+
+    def _routed(self, vectors: DataFrame) -> DataFrame:
+        """Add the leaf and its scores to rows that are distinct by `tree` and vector `x`."""
+        moving = vectors.selectExpr("*", "'T' AS node_id")
         for band in range(self._n_bands):
             if band and band % _BANDS_PER_PLAN == 0:
                 moving = materialize(moving)
             blocks = self._blocks.where(f"band = {band}").drop("band")
             moving = _cross_band(_meet(moving, blocks, "left"))
-        scores = _meet(moving, self._leaves, "inner").withColumnRenamed("node_id", "leaf_id")
-        scored = lookup_join(located, materialize(scores), ["tree", "x"], "left", rows.columns)
-        return scored.select(*rows.columns, "leaf_id", "p0", "p1", "prediction")
+        return _meet(moving, self._leaves, "inner").withColumnRenamed("node_id", "leaf_id")
 
 
 def for_trees(rows: DataFrame, trees: Sequence[str]) -> DataFrame:

@@ -56,13 +56,8 @@ def prune(nodes: DataFrame, limits: Sequence[tuple[int, int | None]]) -> DataFra
     )
 
 
-def node_traffic(nodes: DataFrame, predicted: DataFrame) -> DataFrame:
-    """Add `passed0` and `passed1`: how many predicted rows of each `label` went through a node."""
-    arrivals = (
-        predicted.where("leaf_id IS NOT NULL")
-        .groupBy("tree", "leaf_id")
-        .agg(F.expr("sum(1 - label) AS passed0"), F.expr("sum(label) AS passed1"))
-    )
+def node_traffic(nodes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Add `passed0` and `passed1`: how many rows of a `Predictor.tally` went through a node."""
     passages = (
         arrivals.selectExpr("*", "explode(sequence(1, length(leaf_id))) AS steps")
         .groupBy("tree", F.expr("left(leaf_id, steps) AS node_id"))

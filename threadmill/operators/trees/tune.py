@@ -141,7 +141,7 @@ def _tested_nodes(nodes: DataFrame, examples: DataFrame, specs: Sequence[TreeSpe
     nodes = nodes.where("tree RLIKE '^[0-9]+/'")
     tests = for_trees(examples.select("fold", "label", *features), [spec.name for spec in specs])
     tests = tests.withColumn("tree", F.expr("concat(fold, '/', tree)"))
-    return node_traffic(nodes, Predictor(nodes, features).predict(tests)).selectExpr(
+    return node_traffic(nodes, Predictor(nodes, features).tally(tests)).selectExpr(
         *nodes.columns,
         "int(substring_index(tree, '/', 1)) AS fold",
         "substring(tree, instr(tree, '/') + 1) AS name",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadmill.operators import cascade
 from threadmill.operators.integrity import with_stored
 from threadmill.operators.joins import materialize_together, stack
-from threadmill.runtime import concurrently, scratch_scope
+from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.schema import POSTS, tiers
 from threadmill.sources.database import Database
 from threadmill.sources.keyed_table import KeyedTable
@@ -19,14 +19,17 @@ def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
     """Carry out requests of `user_id, post_id, requested_at`, and return the whole removal log.
 
     Rows are logged before they go, and children go before their parents. No reader ever sees an
-    orphan, and a run that stopped midway is finished by giving the same requests again.
+    orphan, and a run that stopped midway is finished by giving the same requests again. A request
+    without a time is carried out and logged like any other.
     """
     tables, log = db.forum(), db.table(REMOVED_ROWS)
     targets = cascade.request_targets(requests)
     with scratch_scope(db.spark):
         doomed = materialize_together(cascade.doomed_rows(tables, targets))
-        traced = stack([cascade.trace_lineage(doomed, tables[POSTS.name]), log.read()])
-        reached = cascade.first_requests(traced.drop("first_requested_at"), targets)
+        traced = [cascade.trace_lineage(doomed, tables[POSTS.name])]
+        if log.version.number:
+            traced.append(cascade.within_reach(log.read().drop("first_requested_at"), targets))
+        reached = materialize(cascade.first_requests(stack(traced), targets))
         log.merge(_new_or_earlier(reached, log))
         for tier in reversed(tiers(doomed)):
             concurrently(db.spark, lambda name: db.table(name).delete(doomed[name]), tier)
@@ -35,6 +38,8 @@ def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
 
 def _new_or_earlier(reached: DataFrame, log: KeyedTable) -> DataFrame:
     """Log entries to write. A late request can predate the one that removed a row."""
-    entries = reached.groupBy(log.key).agg(F.expr("min_by(struct(*), first_requested_at) AS new"))
-    pairs = with_stored(entries, log.read(), entries.select(log.key))
-    return pairs.where("old IS NULL OR new.first_requested_at < old.first_requested_at")
+    earliest = "min_by(struct(*), (first_requested_at IS NULL, first_requested_at)) AS new"
+    entries = reached.groupBy(log.key).agg(F.expr(earliest))
+    pairs = with_stored(entries, log.read(), reached.select(log.key))
+    unchanged = "least(new.first_requested_at, old.first_requested_at) <=> old.first_requested_at"
+    return pairs.where(f"old IS NULL OR NOT {unchanged}")

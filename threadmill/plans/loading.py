@@ -6,19 +6,21 @@ load that stopped anywhere is finished by running it again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators.audit import account_for_records, skipped_records
-from threadmill.operators.integrity import Tables, accept
+from threadmill.operators.integrity import Tables, accept, accept_screened, screen
 from threadmill.operators.joins import stack
 from threadmill.runtime import concurrently, materialize, scratch_scope
-from threadmill.schema import FORUM, tiers
+from threadmill.schema import ARRIVAL, FORUM, tiers
 from threadmill.sources import csv_blobs
 from threadmill.sources.database import Database
+from threadmill.sources.keyed_table import KeyedTable
 from threadmill.sources.layouts import REFUSED_FILES
 
 QUARANTINE = "quarantine"
@@ -28,81 +30,142 @@ _DELIVERY_ACCOUNTS = (
     "n_read bigint, n_orphans bigint, n_repeats bigint, n_loaded bigint"
 )
 
+logger = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
-    """One loaded delivery: its raw records and the rows that they added, by table name."""
+    """One delivery: by table name, its raw records and the label under which they are loaded."""
 
     number: int
     records: Tables
+    labels: Mapping[str, str]
+
+
+class Audit(NamedTuple):
+    """By table name, what a load saw and what it stored."""
+
+    records: Tables
+    screened: Tables
     added: Tables
 
 
-def load_in_tiers(db: Database, exports: Tables, label: str | None = None) -> Iterator[Tables]:
+def load_in_tiers(
+    db: Database, exports: Tables, labels: Mapping[str, str] | None = None
+) -> Iterator[Tables]:
     """Load parents first and independent tables together, yielding the rows each tier added."""
 
     def append_new(name: str) -> DataFrame:
-        spec, table = FORUM[name], db.table(name)
+        spec, table, label = FORUM[name], db.table(name), (labels or {}).get(name)
         if (earlier := table.written_as(label)) is not None:
-            return earlier
-        stored = table.read() if table.version.number else None
-        return table.append(accept(exports[name], spec, db.forum(spec.parents), stored), label)
+            return earlier.limit(0)
+        rows = accept(exports[name], spec, db.forum(spec.parents), _stored(table))
+        return table.append(rows, label)
 
     for tier in tiers(exports):
         yield concurrently(db.spark, append_new, tier)
 
 
-def load(db: Database, exports: Tables, label: str | None = None) -> dict[str, DataFrame]:
+def load(
+    db: Database, exports: Tables, labels: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
     """Append exports to their tables, skipping orphans and stored keys. Returns the added rows.
 
-    A table that has already had a load with this label is left alone.
+    A table that has already had a load with its label is left alone, and adds nothing.
     """
-    return {name: rows for tier in load_in_tiers(db, exports, label) for name, rows in tier.items()}
+    return {name: rows for tier in load_in_tiers(db, exports, labels) for name, rows in tier.items()}
+
+
+def load_with_audit(db: Database, exports: Tables, labels: Mapping[str, str] | None = None) -> Audit:
+    """As `load`, but keep each record's parent check for the account and the quarantine."""
+    screened, added = {}, {}
 
+    def append_new(name: str) -> DataFrame:
+        spec, table, label = FORUM[name], db.table(name), (labels or {}).get(name)
+        screened[name] = screen(exports[name], spec, db.forum(spec.parents))
+        if (earlier := table.written_as(label)) is not None:
+            return earlier.limit(0)
+        rows = accept_screened(exports[name], screened[name], spec, _stored(table))
+        return table.append(rows, label)
 
-def load_and_account(db: Database, exports: Tables) -> DataFrame:
-    """Load exports, and say per table what became of their records."""
-    added = load(db, exports)
-    return account_for_records(exports, db.forum(), added)
+    for tier in tiers(exports):
+        added |= concurrently(db.spark, append_new, tier)
+    return Audit(exports, screened, added)
 
 
-def load_deliveries(db: Database, exports: Tables) -> Iterator[Delivery]:
-    """Load exports one delivery at a time, in rising order, yielding each when it is in.
+def load_and_account(db: Database, exports: Tables, keep_skipped: bool = False) -> DataFrame:
+    """Load exports, and say per table what became of their records.
 
-    A delivery is applied to a table only once, so its orphans are not tried again. A plain
-    `load` of the same exports takes in those whose parents have come since.
+    With `keep_skipped`, the table `quarantine` is replaced by the records that were not stored.
     """
+    audit = load_with_audit(db, exports)
+    if keep_skipped:
+        _quarantine(db, [audit])
+    return account_for_records(audit.screened, audit.added)
+
+
+def deliveries_in(exports: Tables) -> Iterator[Delivery]:
+    """The deliveries of raw exports, in rising order.
+
+    A label holds the delivery's number and a fingerprint of the table's records in it. So a replay
+    is known as one, while other records under a known number are a delivery of their own.
+    """
+    hashes = stack(
+        rows.selectExpr(
+            "delivery_no",
+            f"'{name}' AS name",
+            f"xxhash64({', '.join([*ARRIVAL, *FORUM[name].id_columns])}) AS record",
+        )
+        for name, rows in exports.items()
+    )
+    label = "concat_ws('-', 'delivery', delivery_no, count(*), hex(bit_xor(record))) AS label"
     deliveries = (
-        stack(rows.selectExpr("delivery_no", f"'{name}' AS name") for name, rows in exports.items())
-        .distinct()
+        hashes.groupBy("delivery_no", "name")
+        .agg(F.expr(label))
         .groupBy("delivery_no")
-        .agg(F.collect_list("name"))
+        .agg(F.expr("map_from_entries(collect_list(struct(name, label)))"))
     )
-    for delivery_no, names in deliveries.sort("delivery_no").collect():
-        if delivery_no is None:
-            raise ValueError(f"Records of {names[0]} have no delivery_no; use a plain load")
-        delivered = {name: exports[name].where(f"delivery_no = {delivery_no}") for name in names}
-        yield Delivery(delivery_no, delivered, load(db, delivered, label=f"delivery-{delivery_no}"))
+    for number, labels in deliveries.sort("delivery_no").collect():
+        if number is None:
+            raise ValueError(f"Records of {min(labels)} have no delivery_no; use a plain load")
+        records = {name: exports[name].where(f"delivery_no = {number}") for name in labels}
+        yield Delivery(number, records, labels)
 
 
-def load_deliveries_and_account(db: Database, exports: Tables) -> DataFrame:
-    """Load exports by delivery, and say per delivery and table what became of the records."""
-    accounts = [
-        account_for_records(records, db.forum(), added).selectExpr(f"{number} AS delivery_no", "*")
-        for number, records, added in load_deliveries(db, exports)
-    ]
-    return stack(accounts) if accounts else db.spark.createDataFrame([], _DELIVERY_ACCOUNTS)
-
+def load_deliveries(db: Database, exports: Tables) -> Iterator[Delivery]:
+    """Load exports one delivery at a time, in rising order, yielding each when it is in.
 
-def quarantine(db: Database, exports: Tables, tables: Tables) -> DataFrame:
-    """Replace the quarantine with the records of these exports that the tables do not hold."""
-    return db.replace_table(QUARANTINE, skipped_records(exports, tables))
+    The same records are applied to a table only once, so their orphans are not tried again. A
+    plain `load` of the same exports takes in those whose parents have come since.
+    """
+    for delivery in deliveries_in(exports):
+        load(db, delivery.records, delivery.labels)
+        yield delivery
+
+
+def load_deliveries_and_account(
+    db: Database, exports: Tables, keep_skipped: bool = False
+) -> DataFrame:
+    """As `load_and_account`, one delivery at a time. A replayed delivery loads no row."""
+    audits = {
+        number: load_with_audit(db, records, labels)
+        for number, records, labels in deliveries_in(exports)
+    }
+    if not audits:
+        return db.spark.createDataFrame([], _DELIVERY_ACCOUNTS)
+    if keep_skipped:
+        _quarantine(db, list(audits.values()))
+    return stack(
+        account_for_records(audit.screened, audit.added).selectExpr(f"{number} AS delivery_no", "*")
+        for number, audit in audits.items()
+    )
 
 
 def report_refused_files(db: Database, checked: DataFrame) -> None:
     """Note each refused file, with its first fault, in the table `refused_files`, once."""
     report = db.table(REFUSED_FILES)
     refused = checked.where("NOT accepted").drop("records")
-    report.append(refused.join(report.read(), "file_no", "left_anti"))
+    if n_new := report.append(refused.join(report.read(), "file_no", "left_anti")).count():
+        logger.warning("Refused %d malformed files; they are listed in %s", n_new, report.name)
 
 
 def ingest_files(db: Database, files: DataFrame) -> dict[str, DataFrame]:
@@ -131,3 +194,12 @@ def describe_tables(db: Database) -> DataFrame:
         )
 
     return stack(described(name, rows) for name, rows in db.forum().items())
+
+
+def _stored(table: KeyedTable) -> DataFrame | None:
+    return table.read() if table.version.number else None
+
+
+def _quarantine(db: Database, audits: list[Audit]) -> None:
+    skipped = (skipped_records(records, screened, db.forum()) for records, screened, _ in audits)
+    db.replace_table(QUARANTINE, stack(skipped))

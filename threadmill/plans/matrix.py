@@ -15,7 +15,9 @@ from threadmill.operators.activity import (
 )
 from threadmill.operators.integrity import Tables, with_stored
 from threadmill.operators.joins import stack
+from threadmill.plans.deletion import delete_requested
 from threadmill.plans.loading import load_deliveries
+from threadmill.runtime import materialize
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
 from threadmill.sources.layouts import ACTIVITY_TOTALS
@@ -67,6 +69,39 @@ def load_deliveries_into_matrix(db: Database, exports: Tables) -> DataFrame:
     return stack(changes or [refreshed(None)])
 
 
+def compact_and_check(db: Database) -> None:
+    """Compact all tables, and raise an error unless a full recount confirms the stored matrix.
+
+    The rows that this run wrote before are purged, so that no file keeps one that was removed.
+    """
+    refresh_stored_matrix(db)
+    db.compact(purge=True)
+    if n_wrong := refresh_stored_matrix(db).count():
+        raise RuntimeError(f"The stored matrix was wrong for {n_wrong} users; it is now corrected")
+
+
+def maintain_matrix(db: Database, exports: Tables, requests: DataFrame) -> DataFrame:
+    """For each delivery: load it, carry out all delete requests, and compact the tables.
+
+    Returns the whole stored matrix after each `delivery_no` and `phase`. A removed row is no
+    parent, and a later delivery may take its key.
+    """
+
+    def matrix_after(delivery_no: int | None, phase: str) -> DataFrame:
+        refresh_stored_matrix(db)
+        number = F.lit(delivery_no).cast("int").alias("delivery_no")
+        return materialize(db.read(STORED_MATRIX).select(number, F.lit(phase).alias("phase"), "*"))
+
+    states = []
+    for delivery in load_deliveries(db, exports):
+        states.append(matrix_after(delivery.number, "load"))
+        delete_requested(db, requests)
+        states.append(matrix_after(delivery.number, "delete"))
+        compact_and_check(db)
+        states.append(matrix_after(delivery.number, "compact"))
+    return stack(states or [matrix_after(None, "load")])
+
+
 def _recounted(tables: Tables, totals: DataFrame) -> DataFrame:
     """The deltas by a full count, for when compaction has taken the changes away."""
     counted = activity_deltas({name: t.selectExpr("*", "1 AS sign") for name, t in tables.items()})

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,15 +20,17 @@ from threadmill.operators.integrity import Tables
 from threadmill.operators.joins import stack
 from threadmill.operators.trees.fit import TreeSpec, fit_trees
 from threadmill.operators.trees.predict import Predictor, for_trees
-from threadmill.plans.loading import load
+from threadmill.plans.loading import load, load_deliveries
 from threadmill.plans.matrix import define_matrix_view
-from threadmill.runtime import concurrently, scratch_scope
+from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.schema import FORUM
 from threadmill.sources.database import Database
 
 CORE_MATRIX = "activity_matrix"
 EXTENDED_MATRIX = "activity_matrix_extended"
 PROBE_SCORES = "probe_scores"
+CURRENT_SCORES = "current_probe_scores"
+PREDICTION_CHANGES = "prediction_changes"
 
 CORE_TREES = [TreeSpec(f"tree_{c}", CORE_FEATURES, c) for c in CRITERIA]
 EXTENDED_TREES = [TreeSpec(f"tree_{c}_extended", ALL_FEATURES, c) for c in CRITERIA]
@@ -35,6 +38,11 @@ EXTENDED_TREES = [TreeSpec(f"tree_{c}_extended", ALL_FEATURES, c) for c in CRITE
 # The users that every run classifies, by id: their numbers of posts, comments and badges.
 STANDARD_PROBES = {1000000: (5, 5, 5), 1000001: (2, 6, 18), 1000002: (6, 3, 10)}
 
+_CHANGE_COLUMNS = (
+    "delivery_no int, criterion string, probe_id bigint, "
+    "old_p1 double, old_prediction int, p1 double, prediction int"
+)
+
 
 def classify(db: Database, exports: Tables, probes: DataFrame | None = None) -> DataFrame:
     """Load users, posts, comments and badges, fit both three-count trees, and score probes.
@@ -47,7 +55,7 @@ def classify(db: Database, exports: Tables, probes: DataFrame | None = None) ->
     one_row_per_tree = nodes.groupBy("tree", "criterion").count()
     with scratch_scope(db.spark):
         scores = Predictor(nodes, CORE_FEATURES).predict(for_trees(probes, names_of(CORE_TREES)))
-        report = scores.join(F.broadcast(one_row_per_tree), "tree").selectExpr(
+        report = scores.join(one_row_per_tree, "tree").selectExpr(
             "criterion", "probe_id", "leaf_id", "p0", "p1", "prediction", "count AS n_nodes"
         )
         return db.replace_table(PROBE_SCORES, report)
@@ -62,6 +70,35 @@ def classify_extended(db: Database, exports: Tables) -> DataFrame:
     return _fit_and_store(db, EXTENDED_MATRIX, FORUM, EXTENDED_TREES)
 
 
+def retrain_by_delivery(db: Database, exports: Tables, probes: DataFrame) -> DataFrame:
+    """After each delivery, fit and store both three-count trees and score all probes again.
+
+    Each delivery's trees stay, as `tree_gini_after_2` and so on. `current_probe_scores` holds the
+    latest scores, with equal probes as one row and their number of `copies`. Returns the table
+    `prediction_changes`: a row for each probe row's first class by a criterion, and each change.
+    """
+    identity = ["probe_id", *CORE_FEATURES]
+    distinct = materialize(probes.groupBy(identity).agg(F.count("*").alias("copies")))
+    before = for_trees(distinct, CRITERIA).selectExpr(
+        *identity, "tree AS criterion", "double(NULL) AS p1", "int(NULL) AS prediction"
+    )
+    changes = [db.spark.createDataFrame([], _CHANGE_COLUMNS)]
+    for delivery in load_deliveries(db, exports):
+        suffix = f"after_{delivery.number}".replace("-", "minus_")
+        specs = [replace(spec, name=f"{spec.name}_{suffix}") for spec in CORE_TREES]
+        predictor = Predictor(_fit_and_store(db, CORE_MATRIX, CORE_TABLES, specs), CORE_FEATURES)
+        criteria = ", ".join(f"'{spec.name}', '{spec.criterion}'" for spec in specs)
+        scores = materialize(
+            predictor.predict(for_trees(distinct, names_of(specs))).selectExpr(
+                f"{delivery.number} AS delivery_no", f"map({criteria})[tree] AS criterion", "*"
+            )
+        )
+        db.replace_table(CURRENT_SCORES, scores)
+        changes.append(_changed(before, scores, [*identity, "criterion"]))
+        before = scores
+    return db.replace_table(PREDICTION_CHANGES, stack(changes).select(changes[0].columns))
+
+
 def store_trees(db: Database, nodes: DataFrame, names: Iterable[str]) -> DataFrame:
     """Write each tree's nodes, with class names, as a table of its name, and read them back."""
     report = nodes.selectExpr("*", class_name("prediction"))
@@ -85,6 +122,16 @@ def _fit_and_store(
         return store_trees(db, fit_trees(examples, specs), names_of(specs))
 
 
+def _changed(before: DataFrame, scores: DataFrame, key: Sequence[str]) -> DataFrame:
+    old = before.selectExpr(*key, "p1 AS old_p1", "prediction AS old_prediction")
+    return (
+        scores.where("prediction IS NOT NULL")
+        .join(old, list(key), "left")
+        .where("NOT prediction <=> old_prediction")
+        .selectExpr("*", "explode(sequence(1, copies)) AS copy_no")
+    )
+
+
 def _standard_probes(spark: SparkSession) -> DataFrame:
     rows = ", ".join(str((probe_id, *counts)) for probe_id, counts in STANDARD_PROBES.items())
     columns = ["probe_id", *CORE_FEATURES]

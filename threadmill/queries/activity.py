@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.operators import activity, cascade
+from threadmill.operators.joins import materialize_together
 from threadmill.plans.deletion import delete_requested
 from threadmill.plans.loading import load
-from threadmill.plans.matrix import define_matrix_view, load_deliveries_into_matrix
+from threadmill.plans.matrix import define_matrix_view, load_deliveries_into_matrix, maintain_matrix
 from threadmill.queries.inputs import forum_tables, loaded_database
 from threadmill.schema import COMMENTS, FORUM, HISTORY, POSTS, USERS, VOTES
 from threadmill.sources.database import Database
@@ -73,5 +74,14 @@ def cascade_delete_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def activity_matrix_after_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the matrix once all delete requests have cascaded, with what each user loses."""
     tables = forum_tables(spark, data_dir)
+    ids = materialize_together({name: tables[name][FORUM[name].counted_columns] for name in tables})
     targets = cascade.request_targets(read_export(spark, data_dir, "delete_requests"))
-    return activity.matrix_after_removal(tables, cascade.doomed_rows(tables, targets))
+    return activity.matrix_after_removal(cascade.flag_doomed(ids, targets))
+
+
+def matrix_after_compaction(
+    spark: SparkSession, data_dir: str, db: Database | None = None
+) -> DataFrame:
+    """The stored matrix after the load, the deletes and the compaction of each delivery."""
+    requests = read_export(spark, data_dir, "delete_requests")
+    return maintain_matrix(db or Database.scratch(spark), read_exports(spark, data_dir), requests)

@@ -9,7 +9,7 @@ from threadmill.plans.loading import report_refused_files
 from threadmill.runtime import materialize, scratch_path
 from threadmill.schema import HISTORY, USERS
 from threadmill.sources import csv_blobs
-from threadmill.sources.csv_folders import LF, read_csv, write_csv
+from threadmill.sources.csv_folders import read_back, write_csv
 from threadmill.sources.database import Database
 from threadmill.sources.exports import read_export
 
@@ -35,23 +35,26 @@ def csv_validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.drop("records")
 
 
-def csv_coerce_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the sound user files, typed and repaired. The others are reported."""
+def csv_coerce_users(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
+    """Every record of the sound user files, typed and repaired.
+
+    The other files are counted in the log, and listed in the database's `refused_files`.
+    """
     split = csv_blobs.split_forum_files(_files(spark, data_dir), [USERS.name])
     checked = materialize(csv_blobs.check_files(split))
-    report_refused_files(Database.scratch(spark), checked)
+    report_refused_files(db or Database.scratch(spark), checked)
     users = repair(csv_blobs.accepted_records(checked, USERS), USERS)
     return users.selectExpr("file_no", "seq_no AS record_no", *USERS.columns)
 
 
 def csv_write_round_trip(
-    spark: SparkSession, data_dir: str, folder: str | None = None
+    spark: SparkSession, data_dir: str, db: Database | None = None
 ) -> DataFrame:
     """Export the raw revisions, with their free text, to a CSV folder and read them back."""
     revisions = read_export(spark, data_dir, HISTORY.name).drop("file_no")
-    folder = folder or scratch_path(spark)
+    folder = db.path(f"{HISTORY.name}.csv") if db else scratch_path(spark)
     write_csv(revisions, folder)
-    return read_csv(spark, folder, revisions.schema, line_ending=LF)
+    return read_back(spark, folder, revisions.schema)
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

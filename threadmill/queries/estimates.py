@@ -30,11 +30,12 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of listed tags in about 1% of the questions or more, from a uniform sample.
+    """The sets of listed tags in 1% of the questions or more, with their share of the questions.
 
-    A support is off by at most the larger of 0.002 and 5% of its true value.
+    Equal baskets are counted together, which is cheap enough to count every question, so the
+    error is zero at any size.
     """
     questions, tag_names = questions_and_tags(spark, data_dir)
-    sample = baskets.unfiltered_baskets(estimates.support_sample(questions), tag_names)
-    itemsets = mine_itemsets(sample, among=baskets.listed_tags(tag_names))
+    every_basket = baskets.unfiltered_baskets(questions, tag_names)
+    itemsets = mine_itemsets(every_basket, among=baskets.listed_tags(tag_names))
     return itemsets.selectExpr(*TAG_SET, f"{SUPPORT} / n_baskets AS est_support")

@@ -16,8 +16,8 @@ from threadmill.sources.exports import read_export, read_exports
 def forum_tables(
     spark: SparkSession, data_dir: str, names: Iterable[str] = FORUM
 ) -> dict[str, DataFrame]:
-    """The tables as a load would leave them. Nothing is stored, so only used columns are read."""
-    return accept_all(read_exports(spark, data_dir, names))
+    """The tables as a load would leave them, less long texts. Only used columns are read."""
+    return accept_all(read_exports(spark, data_dir, names), long_text=False)
 
 
 def loaded_database(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Database:

@@ -97,17 +97,17 @@ def create_tables_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.describe_tables(Database(spark, db.name, db.location))
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
     """Quarantine every record that a load skips, and list them with their reasons."""
-    exports = read_exports(spark, data_dir)
-    skipped = loading.quarantine(Database.scratch(spark), exports, accept_all(exports))
-    return skipped.select("table_name", "seq_no", "row_id", "reason")
+    db = db or Database.scratch(spark)
+    loading.load_and_account(db, read_exports(spark, data_dir), keep_skipped=True)
+    return db.read(loading.QUARANTINE).select("table_name", "seq_no", "row_id", "reason")
 
 
 def load_repair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many loaded values are defaulted, cut, clamped or bad dates, per column."""
     exports = read_exports(spark, data_dir)
-    return audit.count_repairs(exports, accept_all(exports))
+    return audit.count_repairs(exports, accept_all(exports, long_text=False))
 
 
 def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,10 @@ def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return itemsets.selectExpr(*TAG_SET, SUPPORT, f"{SUPPORT} / n_baskets AS support")
 
 
-def mine_tag_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def mine_tag_rules(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
     """The rules between vocabulary tags, mined through the stored tag matrix."""
-    return tag_rules.mine_and_store(Database.scratch(spark), *questions_and_tags(spark, data_dir))
+    db = db or Database.scratch(spark)
+    return tag_rules.mine_and_store(db, *questions_and_tags(spark, data_dir))
 
 
 def tag_rules_all_tags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,11 +114,20 @@ def badge_reputation_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def export_tag_matrix(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def export_tag_matrix(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
     """Write the tag matrix of the raw question files to a CSV folder, and show its rows."""
     files, tag_names = (read_export(spark, data_dir, name) for name in ("csv_files", "tag_names"))
-    written = tag_rules.export_matrix(files, tag_names, folder or scratch_path(spark))
-    return baskets.matrix_flags(written)
+    folder = db.path(tag_rules.TAG_MATRIX_CSV) if db else scratch_path(spark)
+    return baskets.matrix_flags(tag_rules.export_matrix(files, tag_names, folder))
+
+
+def refresh_tag_rules(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
+    """Which tag rules appear, stay or vanish once question files come in and deleted posts go."""
+    db = db or Database.scratch(spark)
+    questions, tag_names = questions_and_tags(spark, data_dir)
+    tag_rules.store_and_mine_matrix(db, baskets.tag_matrix(questions, baskets.first_tags(tag_names)))
+    files, requests = (read_export(spark, data_dir, n) for n in ("csv_files", "delete_requests"))
+    return tag_rules.refresh_rules(db, files, tag_names, requests)
 
 
 def replace_tag_matrix_table(spark: SparkSession, data_dir: str) -> DataFrame:

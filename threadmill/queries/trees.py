@@ -14,13 +14,17 @@ from threadmill.operators.activity import ALL_FEATURES, CORE_FEATURES, class_nam
 from threadmill.operators.trees import diagram, report, tune
 from threadmill.operators.trees.fit import NODE_COLUMNS, TreeSpec, fit_trees, score_root_splits
 from threadmill.operators.trees.predict import Predictor, for_trees
-from threadmill.plans.reputation import CORE_TREES, EXTENDED_TREES, store_trees
+from threadmill.plans.reputation import CORE_TREES, EXTENDED_TREES, retrain_by_delivery, store_trees
 from threadmill.queries.activity import activity_matrix, activity_matrix_extended
 from threadmill.queries.inputs import forum_tables, questions_and_tags
 from threadmill.runtime import materialize
 from threadmill.schema import POSTS, USERS
 from threadmill.sources.database import Database
-from threadmill.sources.exports import read_export
+from threadmill.sources.exports import read_export, read_exports
+
+BINNED_TREE = "tree_binned"
+TUNED_TREE = "tree_tuned_holdout"
+TUNED_SETTINGS = "tree_tuned_settings"
 
 _FOLDS = 5
 _GINI, _ENTROPY = _BOTH = [TreeSpec(criterion, CORE_FEATURES, criterion) for criterion in CRITERIA]
@@ -60,7 +64,7 @@ def tree_node_report_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
     fitted = fit_trees(users.where("delivery_no = 1"), [_GINI])
     nodes = store_trees(Database.scratch(spark), fitted, [_GINI.name])
     newcomers = for_trees(users.where("delivery_no <> 1"), [_GINI.name])
-    traffic = report.node_traffic(nodes, Predictor(nodes, CORE_FEATURES).predict(newcomers))
+    traffic = report.node_traffic(nodes, Predictor(nodes, CORE_FEATURES).tally(newcomers))
     return traffic.selectExpr(
         "node_id",
         "feature",
@@ -148,24 +152,33 @@ def tree_from_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return nodes.withColumn("feature", F.expr(tag)).select(*NODE_COLUMNS)
 
 
-def tree_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrain_after_deliveries(
+    spark: SparkSession, data_dir: str, db: Database | None = None
+) -> DataFrame:
+    """Refit both three-count trees after each delivery, and list the probes whose class changed."""
+    exports = read_exports(spark, data_dir, activity.CORE_TABLES)
+    probes = read_export(spark, data_dir, "probe_users")
+    return retrain_by_delivery(db or Database.scratch(spark), exports, probes)
+
+
+def tree_binned(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
     """Store a tree of depth 10 with at most 32 thresholds per count, and classify its users."""
-    examples = materialize(_extended_examples(spark, data_dir))
-    spec = TreeSpec("tree_binned", ALL_FEATURES, max_depth=10)
-    nodes = store_trees(Database.scratch(spark), tune.fit_binned_tree(examples, spec), [spec.name])
+    db, examples = db or Database.scratch(spark), materialize(_extended_examples(spark, data_dir))
+    spec = TreeSpec(BINNED_TREE, ALL_FEATURES, max_depth=10)
+    nodes = store_trees(db, tune.fit_binned_tree(examples, spec), [spec.name])
     scores = Predictor(nodes, ALL_FEATURES).predict(for_trees(examples, [spec.name]))
     return scores.select("user_id", "label", "leaf_id", "p1", "prediction")
 
 
-def tree_tuned_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+def tree_tuned_holdout(spark: SparkSession, data_dir: str, db: Database | None = None) -> DataFrame:
     """Tune and store a tree on four fifths of the users, and score the fifth that was held out."""
     examples = materialize(_extended_examples(spark, data_dir))
-    held_out, name = f"pmod(user_id, {_FOLDS}) = 0", "tree_tuned"
+    held_out, name = f"pmod(user_id, {_FOLDS}) = 0", TUNED_TREE
     training = examples.where(f"NOT {held_out}")
     fitted, trials = tune.tune_tree(training, name, ALL_FEATURES, "user_id")
 
-    db = Database.scratch(spark)
-    db.replace_table(f"{name}_settings", trials)
+    db = db or Database.scratch(spark)
+    db.replace_table(TUNED_SETTINGS, trials)
     predictor = Predictor(store_trees(db, fitted, [name]), ALL_FEATURES)
     scores = predictor.predict(for_trees(examples.where(held_out), [name]))
     return scores.select("user_id", "label", "p1", "prediction").fillna(0)

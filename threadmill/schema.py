@@ -67,6 +67,10 @@ class TableSpec:
         """All that per-user totals need to know about a row that comes or goes."""
         return self.id_columns + [column for column in self.columns if column == "reputation"]
 
+    @property
+    def has_long_text(self) -> bool:
+        return any(field.is_long_text for field in self.fields)
+
     @property
     def parents(self) -> dict[str, str]:
         """The foreign key column for each parent table."""
@@ -81,6 +85,9 @@ class TableSpec:
     def stored_types(self) -> dict[str, str]:
         return {field.name: field.kind.value for field in self.fields}
 
+    def without_long_text(self) -> TableSpec:
+        return TableSpec(self.name, tuple(f for f in self.fields if not f.is_long_text))
+
 
 def ddl(types: Mapping[str, str]) -> str:
     """Column types as a schema string."""

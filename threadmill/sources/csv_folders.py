@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadmill.functions import csv_text
+from threadmill.functions.literals import string
+from threadmill.operators.joins import lookup_join
 from threadmill.runtime import list_folder, materialize
-from threadmill.schema import ARRIVAL, TableSpec, ddl
-from threadmill.sources.csv_lines import read_split
+from threadmill.schema import ARRIVAL, TableSpec
+from threadmill.sources.csv_lines import UTF_8, ordered_files, read_split
 
-UTF_8, WINDOWS_1252 = "UTF-8", "windows-1252"
-LF = "\n"
-SPLIT_ABOVE_BYTES = 2**30
+_LF = "\n"
 
 # Spark's defaults treat a backslash as an escape and trim values when writing.
 _DIALECT = {
@@ -28,9 +28,16 @@ _DIALECT = {
 }
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*\.csv.*|_SUCCESS.*|_temporary)")
 
+# For each type but string: SQL that converts a field or gives null, and what the field should be.
+_CONVERSIONS = {
+    "bigint": (csv_text.to_integer, "an integer"),
+    "double": ("try_cast({} AS double)".format, "a number"),
+    "timestamp_ntz": ("try_cast({} AS timestamp_ntz)".format, "a time"),
+}
+
 
 class MalformedExportError(ValueError):
-    """An export has a field that should be an integer and is not."""
+    """An export has an unclosed quote, or a field that is not of its column's type."""
 
 
 def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
@@ -42,103 +49,123 @@ def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
     present = list_folder(rows.sparkSession, folder)
     if others := [name for name in present if not _WRITTEN_BY_SPARK.fullmatch(name)]:
         raise FileExistsError(f"{folder} is not an earlier export: it holds {others[0]}")
-    rows.write.csv(folder, mode="overwrite", quoteAll=quote_all, lineSep=LF, **_DIALECT)
+    # A lone null without quotes would be an empty line, which is no record.
+    quote_all = quote_all or len(rows.columns) == 1
+    rows.write.csv(folder, mode="overwrite", quoteAll=quote_all, lineSep=_LF, **_DIALECT)
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    schema: StructType | str | None = None,
-    encoding: str = UTF_8,
-    infer_types: bool = True,
-    line_ending: str | None = None,
+def read_back(
+    spark: SparkSession, folder: str, schema: StructType | str | None = None, breaks: bool = True
 ) -> DataFrame:
-    """Read CSV by position with a schema, or by header name with inferred types without one.
-
-    Empty fields are null, line breaks inside fields become LF, and undecodable bytes become
-    U+FFFD. Files that are read by name must agree on their header.
+    """Read what `write_csv` wrote with Spark's own reader, inferring types if there is no schema.
 
-    A file must end all its records alike. Without `line_ending`, Spark goes by each file's first
-    line break, and may then miscount a run of mixed CR and LF inside a field of a non-LF file.
+    Empty fields are null, and line breaks inside fields become LF. Turn `breaks` off if there are
+    none, so that files can be split among tasks.
     """
-    is_windows = encoding == WINDOWS_1252
     rows = spark.read.csv(
-        path,
-        schema=schema,
-        inferSchema=infer_types,
-        enforceSchema=schema is not None,
-        encoding="ISO-8859-1" if is_windows else encoding,
-        multiLine=True,
-        lineSep=line_ending,
-        **_DIALECT,
+        folder, schema, inferSchema=True, multiLine=breaks, lineSep=_LF, **_DIALECT
     )
     # Header names can hold any character, so the columns go by position meanwhile.
-    values = positions = [f"c{position}" for position in range(len(rows.columns))]
-    for fix in [csv_text.with_line_feeds] + [csv_text.latin1_as_windows_1252] * is_windows:
-        values = [fix(v) if kind == "string" else v for v, (_, kind) in zip(values, rows.dtypes)]
+    positions = [f"c{position}" for position in range(len(rows.columns))]
+    values = [
+        csv_text.with_line_feeds(position) if kind == "string" else position
+        for position, (_, kind) in zip(positions, rows.dtypes)
+    ]
     return rows.toDF(*positions).selectExpr(*values).toDF(*rows.columns)
 
 
-def in_file_order(scan: DataFrame) -> DataFrame:
-    """Add `file_no` and `seq_no` to a CSV scan. Ordering by them gives the order in storage.
+def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame:
+    """Read anybody's CSV by header name, with types inferred from all values.
 
-    Files count from 1 in name order, with numbers in names compared as numbers. `seq_no` rises
-    within a file and stays below 2**33.
+    A column is a bigint or a double if all its fields are, and else a string. The files may order
+    their columns differently, and a column that a file lacks is null there.
     """
-    located = scan.selectExpr(
-        "*", "input_file_name() AS file_path", f"monotonically_increasing_id() % {2**33} AS seq_no"
+    records, headers = _under_headers(spark, path, encoding)
+    names = headers.selectExpr("file_no", "posexplode(header) AS (place, name)")
+    firsts = names.groupBy("name").agg(F.expr("min(struct(file_no, place)) AS first"))
+    is_number = f"{csv_text.is_decimal('cell')}"
+    wider = (
+        records.selectExpr("inline(arrays_zip(header, fields)) AS (name, cell)")
+        .where(f"cell NOT IN ('0', '1') AND {csv_text.is_malformed_integer('cell')}")
+        .groupBy("name")
+        .agg(F.expr(f"if(every({is_number}), 'double', 'string') AS kind"))
     )
-    return _number_files(located)
+    columns = firsts.join(wider, "name", "left").sort("first").collect()
+    values = [_converted(_field_named(*c.name), c.kind or "bigint") for c in columns]
+    return records.selectExpr(*values).toDF(*(column.name.text for column in columns))
 
 
-def read_records(
-    spark: SparkSession,
-    path: str,
-    spec: TableSpec,
-    split_above: int = SPLIT_ABOVE_BYTES,
-    line_ending: str | None = None,
+def read_by_name(
+    spark: SparkSession, path: str, names: Mapping[str, str], encoding: str = UTF_8
 ) -> DataFrame:
-    """Read a forum table's CSV export by position, shaped like its raw Parquet export.
+    """The text under some headers, each as the column that `names` gives, and `file_no, seq_no`.
 
-    The files are parsed once, now. A malformed integer raises `MalformedExportError`, so nothing
-    of a faulty export can be stored. If a file is larger than `split_above` bytes, the files are
-    split among tasks, at the price of two shuffles. That way also reads mixed line endings.
+    A file that lacks one of the headers raises `MalformedExportError`.
     """
-    if spark.read.text(path).where(f"_metadata.file_size > {split_above}").isEmpty():
-        schema = ddl(dict.fromkeys(spec.columns, "string"))
-        text = in_file_order(read_csv(spark, path, schema, line_ending=line_ending))
-    else:
-        fields = [f"get(fields, {place}) AS {column}" for place, column in enumerate(spec.columns)]
-        split = _number_files(read_split(spark, path).where("record_no > 0"))
-        text = split.selectExpr(*fields, "file_no", "record_no AS seq_no")
-
-    numbers = [field.name for field in spec.fields if field.is_number]
-    faults = " ".join(
-        f"WHEN {csv_text.is_malformed_integer(name)} THEN array('{name}', {name})"
-        for name in numbers
+    records, headers = _under_headers(spark, path, encoding)
+    lacks = " ".join(
+        f"WHEN NOT array_contains(header.text, {string(n)}) THEN {string(f'it has no column {n}')}"
+        for n in names
     )
-    records = materialize(
-        text.selectExpr(
-            *(f"{csv_text.to_integer(c)} AS {c}" if c in numbers else c for c in spec.columns),
-            "int(NULL) AS delivery_no",
-            *ARRIVAL,
-            f"CASE {faults} END AS fault",
-        )
+    _refuse_faults(headers.selectExpr("*", "0 AS seq_no", f"CASE {lacks} END AS fault"), path)
+    return records.selectExpr(*(f"{_field_named(n)} AS {c}" for n, c in names.items()), *ARRIVAL)
+
+
+def read_by_position(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """The fields in order as these columns, whatever the headers say, and `file_no, seq_no`.
+
+    The files are parsed once, now. An unclosed quote or a field that is not of its type raises
+    `MalformedExportError`, so nothing of a faulty export is ever acted on.
+    """
+    fields = {column: f"get(fields, {place})" for place, column in enumerate(types)}
+    faults = [
+        f"if({_converted(fields[column], kind)} IS NULL, concat("
+        f"""'{column} is not {_CONVERSIONS[kind][1]}: ', "'", {fields[column]}, "'"), NULL)"""
+        for column, kind in types.items()
+        if kind != "string"
+    ]
+    records = read_split(spark, path).where("record_no > 0 OR fault IS NOT NULL")
+    typed = records.selectExpr(
+        *(f"{_converted(fields[column], kind)} AS {column}" for column, kind in types.items()),
+        "file_no",
+        "record_no AS seq_no",
+        f"coalesce({', '.join(['fault', *faults])}) AS fault",
     )
-    if bad := records.where("fault IS NOT NULL").select("fault", *ARRIVAL).sort(*ARRIVAL).first():
-        column, value = bad.fault
-        file = _ordered_files(text)[bad.file_no - 1]
-        raise MalformedExportError(f"{file}: {column} is not an integer: {value!r}")
-    return records.drop("fault")
+    return _refuse_faults(materialize(typed), path)
+
 
+def read_records(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """Read a forum table's CSV export by position, shaped like its raw Parquet export."""
+    records = read_by_position(spark, path, spec.raw_types)
+    return records.selectExpr(*spec.columns, "int(NULL) AS delivery_no", *ARRIVAL)
 
-def _number_files(rows: DataFrame) -> DataFrame:
-    paths = _ordered_files(rows)
-    numbers = pa.table({"file_no": range(1, len(paths) + 1), "file_path": paths})
-    files = rows.sparkSession.createDataFrame(numbers, "file_no bigint, file_path string")
-    # One row per file: no larger than the listing that Spark holds to plan the scan.
-    return rows.join(F.broadcast(files), "file_path", "left").drop("file_path")
 
+def _under_headers(spark: SparkSession, path: str, encoding: str) -> tuple[DataFrame, DataFrame]:
+    """The records with their file's `header`, and the headers alone.
 
-def _ordered_files(rows: DataFrame) -> list[str]:
-    return sorted(rows.inputFiles(), key=lambda f: (re.sub(r"\d+", lambda n: n[0].zfill(20), f), f))
+    A name in a header is its `text` and the number of equal names before it.
+    """
+    split = read_split(spark, path, encoding).withColumnRenamed("record_no", "seq_no")
+    split = _refuse_faults(materialize(split), path)
+    n_before = "size(filter(slice(fields, 1, place), earlier -> earlier <=> name))"
+    named = f"(name, place) -> struct(coalesce(name, '') AS text, {n_before} AS n_before)"
+    headers = split.where("seq_no = 0").selectExpr("file_no", f"transform(fields, {named}) header")
+    headers = materialize(headers)
+    return lookup_join(split.where("seq_no > 0"), headers, "file_no", "inner", ["seq_no"]), headers
+
+
+def _field_named(text: str, n_before: int = 0) -> str:
+    name = f"struct({string(text)} AS text, {n_before} AS n_before)"
+    return f"get(fields, int(array_position(header, {name})) - 1)"
+
+
+def _converted(field: str, kind: str) -> str:
+    return field if kind == "string" else _CONVERSIONS[kind][0](field)
+
+
+def _refuse_faults(records: DataFrame, path: str) -> DataFrame:
+    """Raise an error that names the first `fault` and its file, or else drop that column."""
+    if bad := records.where("fault IS NOT NULL").select("fault", *ARRIVAL).sort(*ARRIVAL).first():
+        file = ordered_files(records.sparkSession.read.text(path))[bad.file_no - 1]
+        raise MalformedExportError(f"{file}: {bad.fault}")
+    return records.drop("fault")

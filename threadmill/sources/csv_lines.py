@@ -1,56 +1,99 @@
-"""Reading one very large CSV file on many tasks, although its fields hold line breaks.
+"""Reading CSV files of any size on many tasks, although their fields hold line breaks.
 
 Spark's multi-line reader gives a whole file to one task, because a task that starts in the middle
-cannot know whether it is inside quotes. Here the file is read as plain lines, and each block of
-lines is followed under both assumptions. Chaining the blocks' outcomes then tells which one holds.
+cannot know whether it is inside quotes. It also needs one kind of line ending per file. Here a
+file is read as plain lines, and each block of lines is followed under both assumptions. Chaining
+the blocks' outcomes then tells which one holds.
 """
 
 from __future__ import annotations
 
+import re
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import csv_text
+from threadmill.operators.joins import is_small
+
+UTF_8, WINDOWS_1252 = "UTF-8", "windows-1252"
+MAX_RECORD_BYTES = 256 << 20
 
-_BLOCK = ["file_path", "block"]
-_LINES_OF_BLOCK = "PARTITION BY file_path, block ORDER BY line_no"
-_BLOCKS_OF_FILE = "PARTITION BY file_path ORDER BY block"
+_DECODERS = {UTF_8: csv_text.from_utf8, WINDOWS_1252: csv_text.from_windows_1252}
+_BLOCK = ["file_no", "block"]
+_LINES_OF_BLOCK = "PARTITION BY file_no, block ORDER BY line_no"
+_BLOCKS_OF_FILE = "PARTITION BY file_no ORDER BY block"
 # A state is 0 outside quotes and 1 inside them.
 _STATES = (0, 1)
 
 
-def read_split(spark: SparkSession, path: str) -> DataFrame:
-    """The records of UTF-8 files as `file_path, record_no, fields`. The header is record 0."""
-    lines = spark.read.text(path).selectExpr(
+def read_split(
+    spark: SparkSession, path: str, encoding: str = UTF_8, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """The records of a file or folder as `file_no, record_no, fields, fault`.
+
+    `file_no` counts from 1 in the order of `ordered_files`, and each header is record 0. Any mix
+    of LF, CRLF and CR ends lines. A file that ends inside quotes, or stays inside them for whole
+    blocks of more than `max_record_bytes`, is not put together: its rows have only a `fault`.
+    """
+    scan = spark.read.text(path)
+    decoded = _DECODERS[encoding]("binary(value)")
+    lines = _with_file_numbers(scan).selectExpr(*_BLOCK, "line_no", f"{decoded} AS line")
+    ends = [f"int({csv_text.ends_inside_quotes('line', bool(s))}) AS end_{s}" for s in _STATES]
+    lines = lines.selectExpr("*", *ends, "octet_length(line) AS n_bytes")
+    lines = _with_start_states(lines, _LINES_OF_BLOCK)
+
+    blocks = _chained_blocks(lines, max_record_bytes)
+    opens_record = "if(block_start = 0, start_0, start_1) = 0"
+    record_no = f"records_before + count_if({opens_record}) OVER ({_LINES_OF_BLOCK}) - 1"
+    part = "if(fault IS NULL, (block, line_no, line), NULL)"
+    return (
+        lines.join(blocks, _BLOCK)
+        .where(f"n_bytes > 0 OR NOT {opens_record}")
+        .selectExpr("file_no", f"{record_no} AS record_no", "fault", f"{part} AS part")
+        .groupBy("file_no", "record_no", "fault")
+        .agg(F.expr(r"array_join(sort_array(collect_list(part)).line, '\n') AS record"))
+        .selectExpr("file_no", "record_no", f"{csv_text.split_record('record')} AS fields", "fault")
+    )
+
+
+def ordered_files(scan: DataFrame) -> list[str]:
+    """The files behind a scan by name, with numbers in names compared as numbers."""
+    return sorted(scan.inputFiles(), key=lambda f: (re.sub(r"\d+", lambda n: n[0].zfill(20), f), f))
+
+
+def _with_file_numbers(scan: DataFrame) -> DataFrame:
+    paths = ordered_files(scan)
+    numbers = pa.table({"file_no": range(1, len(paths) + 1), "file_path": paths})
+    files = scan.sparkSession.createDataFrame(numbers, "file_no bigint, file_path string")
+    return scan.selectExpr(
         "input_file_name() AS file_path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_no",
-        "make_valid_utf8(value) AS line",
-    )
-    ends = [f"int({csv_text.ends_inside_quotes('line', bool(s))}) AS end_{s}" for s in _STATES]
-    lines = lines.selectExpr("*", *ends, "line <> '' AS has_text")
-    lines = _with_start_states(lines, _LINES_OF_BLOCK)
+        "value",
+    ).join(F.broadcast(files) if is_small(files) else files, "file_path", "left")
+
 
+def _chained_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
+    """Per block: the state in which it starts, the records before it, and its file's fault."""
     outcomes = lines.groupBy(_BLOCK).agg(
         *(F.expr(f"max_by(if(start_{s} = 0, end_0, end_1), line_no) AS end_{s}") for s in _STATES),
-        *(F.expr(f"count_if(start_{s} = 0 AND has_text) AS records_{s}") for s in _STATES),
+        *(F.expr(f"count_if(start_{s} = 0 AND n_bytes > 0) AS records_{s}") for s in _STATES),
+        F.sum("n_bytes").alias("block_bytes"),
     )
     n_records = "if(start_0 = 0, records_0, records_1)"
-    blocks = _with_start_states(outcomes, _BLOCKS_OF_FILE).selectExpr(
-        *_BLOCK,
-        "start_0 AS block_start",
-        f"sum({n_records}) OVER ({_BLOCKS_OF_FILE}) - {n_records} AS records_before",
-    )
-
-    opens_record = "if(block_start = 0, start_0, start_1) = 0"
-    record_no = f"records_before + count_if({opens_record}) OVER ({_LINES_OF_BLOCK}) - 1"
+    in_one_record = "OVER (PARTITION BY file_no, records_before)"
+    fault = f"""CASE
+        WHEN lead(block) OVER ({_BLOCKS_OF_FILE}) IS NULL AND if(start_0 = 0, end_0, end_1) = 1
+        THEN 'the file ends inside quotes'
+        WHEN sum(if({n_records} = 0, block_bytes, 0)) {in_one_record} > {max_record_bytes}
+        THEN 'a quoted field runs on for more than {max_record_bytes} bytes' END"""
     return (
-        lines.join(blocks, _BLOCK)
-        .where(f"has_text OR NOT {opens_record}")
-        .selectExpr("file_path", f"{record_no} AS record_no", "(block, line_no, line) AS part")
-        .groupBy("file_path", "record_no")
-        .agg(F.expr(r"array_join(sort_array(collect_list(part)).line, '\n') AS record"))
-        .selectExpr("file_path", "record_no", f"{csv_text.split_record('record')} AS fields")
+        _with_start_states(outcomes, _BLOCKS_OF_FILE)
+        .selectExpr("*", f"sum({n_records}) OVER ({_BLOCKS_OF_FILE}) - {n_records} records_before")
+        .selectExpr(*_BLOCK, "start_0 AS block_start", "records_before", f"{fault} AS fault")
+        .withColumn("fault", F.expr("max(fault) OVER (PARTITION BY file_no)"))
     )
 
 

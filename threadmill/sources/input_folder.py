@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from threadmill.functions.csv_text import to_integer
 from threadmill.runtime import concurrently, list_folder
 from threadmill.schema import EXPORT_SCHEMAS, FORUM
-from threadmill.sources.csv_folders import WINDOWS_1252, in_file_order, read_csv, read_records
+from threadmill.sources.csv_folders import read_by_name, read_by_position, read_records
+from threadmill.sources.csv_lines import WINDOWS_1252
 from threadmill.sources.exports import read_export
 
 
@@ -25,7 +26,8 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read `<name>.parquet` if there is one, and otherwise `<name>.csv`.
 
     Forum tables in CSV are UTF-8 and bind by position. Questions are Windows-1252 with the
-    headers `Id` and `Tags`; the tag list has the header `Tag` and counts in file order.
+    headers `Id` and `Tags`; the tag list has the header `Tag` and counts in file order. Delete
+    requests and probe users bind by position too. A malformed file raises `MalformedExportError`.
     """
     available(spark, folder, [name])
     if f"{name}.parquet" in list_folder(spark, folder):
@@ -34,12 +36,15 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in FORUM:
         return read_records(spark, path, FORUM[name])
     if name == "question_posts":
-        questions = read_csv(spark, path, encoding=WINDOWS_1252, infer_types=False)
-        return questions.selectExpr(f"{to_integer('Id')} AS post_id", "Tags AS tag_list")
+        questions = read_by_name(spark, path, {"Id": "id_text", "Tags": "tag_list"}, WINDOWS_1252)
+        return questions.selectExpr(f"{to_integer('id_text')} AS post_id", "tag_list")
     if name == "tag_names":
-        tags = in_file_order(read_csv(spark, path, infer_types=False))
-        return tags.selectExpr("shiftleft(file_no, 33) + seq_no AS seq_no", "Tag AS tag_name")
-    return read_csv(spark, path, EXPORT_SCHEMAS[name])
+        tags = read_by_name(spark, path, {"Tag": "tag_name"})
+        return tags.selectExpr("shiftleft(file_no, 33) + seq_no AS seq_no", "tag_name")
+    if name == "csv_files":
+        raise FileNotFoundError(f"{folder} has no csv_files.parquet; raw files cannot come as CSV")
+    types = dict(column.split() for column in EXPORT_SCHEMAS[name].split(", "))
+    return read_by_position(spark, path, types).select(*types)
 
 
 def read_inputs(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:

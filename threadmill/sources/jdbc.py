@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from string import digits
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StringType
 
 SETTINGS_PREFIX = "spark.threadmill.jdbc."
 
 _EMBEDDED_URL = "jdbc:derby:memory:threadmill;create=true"
-_SLICE = "read_slice"
 _WRITE_ATTEMPTS = 3
 
 
@@ -45,26 +45,40 @@ class JdbcDatabase:
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace a table's rows and schema, writing over several connections.
 
-        The table gains the column `read_slice`, by which `read_table` reads it in parallel. A
+        The table gets exactly these columns; a database that shortens a name raises an error. A
         task that is lost just after its commit is run again and doubles its rows, so the stored
         count is checked and the write repeated if it is off.
         """
-        expected = rows.count()
-        sliced = rows.repartition(self.connections).withColumn(_SLICE, F.spark_partition_id())
+        spark, expected = rows.sparkSession, rows.count()
         for _ in range(_WRITE_ATTEMPTS):
-            sliced.write.jdbc(self.url, name, "overwrite", dict(self.properties))
-            if self._count(rows.sparkSession, name) == expected:
+            writer = rows.repartition(self.connections).write
+            writer.jdbc(self.url, name, "overwrite", dict(self.properties))
+            if lost := set(rows.columns) - set(self.read_table(spark, name).columns):
+                raise ValueError(f"The database does not keep the column name {min(lost)!r}")
+            if self._select(spark, "COUNT(*) AS n", name)[0] == expected:
                 return
         raise RuntimeError(f"{name} does not hold the {expected} rows that were written to it")
 
-    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """Read a whole table that `replace_table` wrote, over several connections."""
-        slices = self.connections
-        rows = spark.read.jdbc(
-            self.url, name, _SLICE, 0, slices, slices, properties=dict(self.properties)
-        )
-        return rows.drop(_SLICE)
+    def read_table(self, spark: SparkSession, name: str, split_by: str | None = None) -> DataFrame:
+        """Read any whole table, over several connections if there is a column to split it by.
 
-    def _count(self, spark: SparkSession, name: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {name}) counted"
-        return spark.read.jdbc(self.url, counted, properties=dict(self.properties)).first()[0]
+        A whole-number column is split into equal ranges. A text column is split by its last
+        digit, which suits labels that end in an id.
+        """
+        options = {"url": self.url, "table": name, "properties": dict(self.properties)}
+        whole = spark.read.jdbc(**options)
+        if split_by is None:
+            return whole
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        column = dialect.quoteIdentifier(split_by)
+        if isinstance(whole.schema[split_by].dataType, StringType):
+            endings = [f"{column} LIKE '%{digit}'" for digit in digits]
+            parts = [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]
+            return spark.read.jdbc(predicates=parts, **options).coalesce(self.connections)
+        low, high = self._select(spark, f"MIN({column}) AS low, MAX({column}) AS high", name)
+        bounds = {"lowerBound": low or 0, "upperBound": high or 0}
+        return spark.read.jdbc(column=split_by, numPartitions=self.connections, **bounds, **options)
+
+    def _select(self, spark: SparkSession, aggregates: str, name: str) -> Row:
+        query = f"(SELECT {aggregates} FROM {name}) selected"
+        return spark.read.jdbc(self.url, query, properties=dict(self.properties)).first()

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from threadmill.functions.literals import string_array
-from threadmill.operators.integrity import (
-    Tables,
-    drop_orphans,
-    first_per_key,
-    flag_parents,
-    repair,
-    with_stored,
-)
-from threadmill.operators.joins import measured, stack
+from threadmill.operators.integrity import Tables, accept, accept_screened, screen
+from threadmill.operators.joins import lookup_join, measured, stack
 from threadmill.plans.loading import report_refused_files
 from threadmill.plans.matrix import refresh_stored_matrix
 from threadmill.runtime import concurrently, materialize
@@ -26,6 +19,8 @@ from threadmill.sources.database import Database
 from threadmill.sources.layouts import waiting_table
 from threadmill.streaming.batches import start_batches
 
+_SEEN = "-seen-"
+
 
 def start_load(
     db: Database, streams: Tables, keep_matrix: bool = False, every: str | None = None
@@ -48,7 +43,7 @@ def start_load(
 
         def merge_table(name: str) -> None:
             records = batch.where(f"table_name = '{name}'").selectExpr(*streams[name].columns)
-            if awaited := streams.keys() & FORUM[name].parents:
+            if awaited := sorted(streams.keys() & FORUM[name].parents):
                 _merge_or_hold(db, FORUM[name], records, awaited, label)
             else:
                 _merge_earliest(db, FORUM[name], records, label)
@@ -82,32 +77,50 @@ def start_user_file_ingest(
 def _merge_earliest(db: Database, spec: TableSpec, records: DataFrame, label: str) -> None:
     """Add records with new keys, and let earlier records displace stored ones."""
     table = db.table(spec.name)
-    rows = repair(records, spec)
-    offered = first_per_key(drop_orphans(rows, spec, db.forum(spec.parents)), spec.key)
-    pairs = with_stored(
-        offered.selectExpr(spec.key, "struct(*) AS new"),
-        table.read().select(*spec.counted_columns, *ARRIVAL),
-        rows.select(spec.key),
-    )
-    arrival, stored_arrival = (", ".join(side + c for c in ARRIVAL) for side in ("new.", "old."))
-    table.merge(pairs.where(f"old IS NULL OR ({arrival}) < ({stored_arrival})"), label)
+    accepted = accept(records, spec, db.forum(spec.parents), table.read(), displace=True)
+    table.merge(_as_pairs(accepted), label)
 
 
 def _merge_or_hold(
-    db: Database, spec: TableSpec, records: DataFrame, awaited: Collection[str], label: str
+    db: Database, spec: TableSpec, records: DataFrame, awaited: Sequence[str], label: str
 ) -> None:
-    """Merge new and waiting records, then update the table of those that still lack a parent.
+    """Merge new records and those whose parent has come, and hold those that still lack one.
 
-    Records leave that table only after they are stored, so a stop in between loses none.
+    Records leave the waiting table only after they are stored, so a stop in between loses none.
+    Each write to it is labelled with the parents' versions, and the next batch looks only at the
+    parents that were added since.
     """
-    waiting = db.table(waiting_table(spec.name))
-    held = waiting.read().selectExpr("*", "true AS waited")
-    candidates = records.selectExpr("*", "false AS waited").unionByName(held)
-    _merge_earliest(db, spec, candidates, label)
+    table, waiting = db.table(spec.name), db.table(waiting_table(spec.name))
+    last_batch, *versions = (waiting.version.label or "").split(_SEEN)
+    if last_batch == label:
+        return
+    seen = dict(zip(spec.parents, map(int, versions)))
+    held = waiting.read()
+    woken = materialize(
+        stack(
+            _children_of(held, spec, parent, db.table(parent).changes(seen.get(parent, 0)))
+            for parent in awaited
+        ).dropDuplicates(list(ARRIVAL))
+    )
+    candidates = records.join(woken, list(ARRIVAL), "left_anti").unionByName(woken)
+    screened = screen(candidates, spec, db.forum(spec.parents))
+    accepted = accept_screened(candidates, screened, spec, table.read(), displace=True)
+    table.merge(_as_pairs(accepted), label)
 
-    raw = f"struct({', '.join(records.columns)}) AS raw"
-    flagged = flag_parents(repair(candidates, spec, raw, "waited"), spec, db.forum(spec.parents))
     hopeless = f"array_except(missing_parents, {string_array(awaited)})"
-    waits = f"size(missing_parents) > 0 AND size({hopeless}) = 0"
-    moved = flagged.where(f"waited <> ({waits})")
-    waiting.merge(moved.selectExpr("if(waited, raw, NULL) old", "if(waited, NULL, raw) new"), label)
+    waits = screened.where(f"size(missing_parents) > 0 AND size({hopeless}) = 0")
+    still_waiting = candidates.join(waits, list(ARRIVAL), "left_semi")
+    moves = stack([woken.selectExpr("struct(*) AS old"), still_waiting.selectExpr("struct(*) new")])
+    now_seen = [str(db.table(parent).version.number) for parent in spec.parents]
+    waiting.merge(moves, _SEEN.join([label, *now_seen]))
+
+
+def _children_of(records: DataFrame, spec: TableSpec, parent: str, changes: DataFrame) -> DataFrame:
+    """The raw records that point to a row which these changes added to the parent table."""
+    arrived = changes.where("sign = 1").selectExpr(f"{FORUM[parent].key} AS parent_id")
+    pointing = records.selectExpr("*", f"coalesce({spec.parents[parent]}, 0) AS parent_id")
+    return lookup_join(pointing, arrived, "parent_id", "left_semi", ARRIVAL).drop("parent_id")
+
+
+def _as_pairs(accepted: DataFrame) -> DataFrame:
+    return accepted.selectExpr("old", "struct(* EXCEPT (old)) AS new")
