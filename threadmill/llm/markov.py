@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from itertools import product
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
@@ -73,8 +74,14 @@ def fit_markov(samples: DataFrame) -> MarkovModel:
     for is_random, pair, count in pairs.groupBy("is_random", "pair").count().collect():
         first, second = divmod(pair, len(ALPHABET))
         counts[bool(is_random)][ALPHABET[first], ALPHABET[second]] += count
-    chances = zip(_transition_chances(counts[True]), _transition_chances(counts[False]))
-    return MarkovModel(tuple(math.log(random / ordinary) for random, ordinary in chances))
+    random, ordinary = _transition_chances(counts[True]), _transition_chances(counts[False])
+
+    def log_ratio(a: str, b: str) -> float:
+        # Rulers and placeholders such as XXXX repeat one character, which is never evidence.
+        ratio = math.log(random(a, b) / ordinary(a, b))
+        return min(ratio, 0.0) if a == b else ratio
+
+    return MarkovModel(tuple(log_ratio(a, b) for a, b in product(ALPHABET, repeat=2)))
 
 
 def log_likelihood_ratio(token: Column, model: MarkovModel) -> Column:
@@ -154,7 +161,7 @@ def _pair_numbers(token: Column) -> Column:
     return F.array_compact(let(places, pairs))
 
 
-def _transition_chances(counts: Counter) -> list[float]:
+def _transition_chances(counts: Counter) -> Callable[[str, str], float]:
     """The chance of each character after each other, backed off to their classes."""
     class_of = {char: members for members in _CLASSES for char in members}
     from_char, between, from_class = Counter(), Counter(), Counter()
@@ -169,4 +176,4 @@ def _transition_chances(counts: Counter) -> list[float]:
         by_pair = (counts[a, b] + by_class) / (from_char[a] + 1)
         return _PAIR_WEIGHT * by_pair + (1 - _PAIR_WEIGHT) * by_class
 
-    return [chance(a, b) for a, b in product(ALPHABET, repeat=2)]
+    return chance
