@@ -20,7 +20,7 @@ CHATTER = f"<p>{prose(2, 200)}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><main><article>{ARTICLE}</article>
         <section id="comments"><article>{CHATTER}</article></section></main>
-        <aside>{CHATTER}</aside><form><label>Your mail</label><input></form><footer>Ours</footer>""",
+        <aside>{CHATTER}</aside><form><label>Mail</label><input></form><footer>Ours</footer>""",
     "named boxes": f"""<div class="page has-sidebar"><div class="cookieNotice">{CHATTER}</div>
         <div class="top-menu">{MENU}</div><div class="story">{ARTICLE}</div>
         <div class="comment_list">{CHATTER}</div><div id="sidebar">{CHATTER}</div></div>""",
@@ -32,6 +32,11 @@ LAYOUTS = {
     "interrupted": f"""<article><header><h1>{BLOCKS[0]}</h1><span>By us</span></header>
         <p>{BLOCKS[1]}<div class="ad">{CHATTER}</div><p>{BLOCKS[2]}<button>Like</button>{MENU}
         <blockquote>{BLOCKS[3]}</blockquote><p hidden>Unseen<p>{BLOCKS[4]}</article>""",
+    "lead in its own box": f"""<div id="topnav">Hello</div>
+        <div><h1 id="social-life">{BLOCKS[0]}</h1><div class="lead">{BLOCKS[1]}</div>
+        <div class="rest"><p>{"<p>".join(BLOCKS[2:])}</div></div>""",
+    "misleading wrappers": f"""<form><div class="sidebar-left"><div>{ARTICLE}</div>
+        <div class="comments">{CHATTER}</div></div></form>""",
     "nothing else": ARTICLE,
 }
 

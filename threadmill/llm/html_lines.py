@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple
 
 # HTML elements, by what they do to the text in and around them.
@@ -23,20 +25,23 @@ _NEVER_CONTENT = frozenset(
     "aside audio button canvas datalist dialog footer iframe menu nav noscript object script "
     "select style svg template textarea title video".split()
 )
+# The names of these say what the page or a section is about, not what the element is.
+_NAMED_FREELY = HEADINGS | {"html", "body"}
 # A start tag ends these elements, if one of them is the innermost block.
 _ENDS = {"li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"})
 
 # Words in the class, id or role of page furniture, and words that mark a mere layout switch.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
-    "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal nav "
-    "navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
-    "widget".split()
+    "ad adbox ads adsbygoogle adslot advert alert alertdialog aside banner breadcrumb comment "
+    "comments complementary consent contentinfo cookie copyright dialog disclaimer disqus foot "
+    "footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo related replies reply search share sharing side sidebar signup social "
+    "sponsor subscribe toolbar topbar widget".split()
 )
 _SWITCH_WORDS = frozenset("category has layout no tag with without".split())
+# These count inside longer words too, as in `leftsidebar` or `topnav`.
+_IN_COMPOUNDS = re.compile(r"advert|banner|breadcrumb|cookie|footer|menu|nav$|sidebar|sponsor")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # The standard library raises an error for references with thousands of digits.
@@ -66,13 +71,20 @@ class _Open(NamedTuple):
     hidden: bool = False
     furniture: bool = False
     header: bool = False
+    number: int = -1
 
 
 class LineReader(HTMLParser):
-    """Reads one page into `lines`. `boxes` gives each box's enclosing box and class."""
+    """Reads one page into `lines`. `boxes` gives each box's enclosing box and class.
 
-    def __init__(self, html: str):
+    `around_headline` numbers the elements around a headline that was taken for furniture. Given
+    as `wrappers` to another reading, they are not furniture whatever they are called.
+    """
+
+    def __init__(self, html: str, wrappers: Collection[int] = ()):
         super().__init__()
+        self.around_headline: set[int] = set()
+        self._wrappers, self._numbers = wrappers, count()
         self.lines: list[Line] = []
         self.boxes: list[tuple[int, str | None]] = [(0, None)]
         self._stack, self._n_open = [_Open()], Counter()
@@ -115,9 +127,12 @@ class LineReader(HTMLParser):
         self._parts.append(data)
 
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Open:
-        _, block, box, article, hidden, furniture, header = self._stack[-1]
-        words = _name_words(attributes) if attributes and tag not in ("html", "body") else set()
-        is_main = tag == "main" or attributes.get("role") == "main"
+        _, block, box, article, hidden, furniture, header, _ = self._stack[-1]
+        number, is_main = next(self._numbers), tag == "main" or attributes.get("role") == "main"
+        is_named = attributes and tag not in _NAMED_FREELY and not self._n_open["pre"]
+        words = _name_words(attributes) if is_named else set()
+        if tag == "h1" and furniture and not (hidden or header or self.around_headline):
+            self.around_headline = {element.number for element in self._stack}
         if tag in _BOXES:
             self.boxes.append((box, attributes.get("class")))
             box = len(self.boxes) - 1
@@ -129,8 +144,9 @@ class LineReader(HTMLParser):
             furniture = furniture or not (article or words & {"article", "entry", "post"})
         furniture = furniture or tag == "form" or not words.isdisjoint(_FURNITURE_WORDS)
         hidden = hidden or tag in _NEVER_CONTENT or bool(attributes) and _is_hidden(attributes)
+        furniture = furniture and not is_main and number not in self._wrappers
         block = tag if tag in _BLOCKS else block
-        return _Open(tag, block, box, article, hidden, furniture and not is_main, header)
+        return _Open(tag, block, box, article, hidden, furniture, header, number)
 
     def _inline_may_close(self, tag: str) -> bool:
         """A late `</b>` must not end the paragraph that began inside it."""
@@ -154,9 +170,8 @@ class LineReader(HTMLParser):
     def _end_line(self) -> None:
         if self._parts:
             inside, text = self._stack[-1], " ".join("".join(self._parts).split())
-            self.lines.append(
-                Line(text, self._n_tags, self._n_link_chars, inside.block, inside.box, inside.article)
-            )
+            place = inside.block, inside.box, inside.article
+            self.lines.append(Line(text, self._n_tags, self._n_link_chars, *place))
             self._parts, self._n_tags, self._n_link_chars = [], 0, 0
 
 
@@ -165,7 +180,7 @@ def _name_words(attributes: dict[str, str | None]) -> set[str]:
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _SWITCH_WORDS.isdisjoint(words):
-            found.update(words)
+            found.update(words, _IN_COMPOUNDS.findall(name.lower()))
     return found
 
 

@@ -20,6 +20,7 @@ SIGMA = 1.0
 # A region is content if it weighs this share of the heaviest. That of the headline counts more.
 _MIN_SHARE = 0.5
 _HEADLINE_BONUS = 3
+_OPENING_LINES = 4
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -43,20 +44,12 @@ def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
 def main_text(html: str, sigma: float = SIGMA) -> str:
     """The article of one page."""
     page = LineReader(html)
-    lines = page.lines
-    ratios = np.log1p([_prose_chars(line) / max(line.n_tags, 1) for line in lines])
-    if not ratios.any():
-        return ""
-    smoothed = gaussian_smoothed(ratios, sigma)
-    dense = (smoothed >= cluster_threshold(smoothed)).tolist()
-
-    regions = _regions(page)
-    keep = [False] * len(lines)
-    for first, last in _content_spans(lines, regions, dense):
-        while first and lines[first - 1].tag in HEADINGS and lines[first].tag != "h1":
-            first -= 1
-        keep[first : last + 1] = [True] * (last + 1 - first)
-    return "\n\n".join(line.text for line, kept in zip(lines, keep) if kept and _is_prose(line))
+    blocks = _content(page, sigma)
+    if not blocks and page.around_headline:
+        # Some sites wrap the whole page in a form, or in a box with a misleading name.
+        unwrapped = _content(LineReader(html, page.around_headline), sigma)
+        blocks = unwrapped if len(unwrapped) > 1 else []
+    return "\n\n".join(blocks)
 
 
 def gaussian_smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -80,6 +73,36 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(ordered[np.argmax(n_upper * n_lower * gaps**2)])
 
 
+def _content(page: LineReader, sigma: float) -> list[str]:
+    lines = page.lines
+    ratios = np.log1p([_prose_chars(line) / max(line.n_tags, 1) for line in lines])
+    if not ratios.any():
+        return []
+    smoothed = gaussian_smoothed(ratios, sigma)
+    dense = (smoothed >= cluster_threshold(smoothed)).tolist()
+
+    keep = [False] * len(lines)
+    for first, last in _content_spans(lines, _regions(page), dense):
+        first = _with_opening(page, first)
+        keep[first : last + 1] = [True] * (last + 1 - first)
+    return [line.text for line, kept in zip(lines, keep) if kept and _is_prose(line)]
+
+
+def _with_opening(page: LineReader, first: int) -> int:
+    """Where a region starts with the headings before it, or a headline and lead in the same box."""
+    lines, outer_box = page.lines, page.boxes[page.lines[first].box][0]
+    if lines[first].tag == "h1":
+        return first
+    for start in range(first - 1, max(first - _OPENING_LINES, 0) - 1, -1):
+        if not _is_prose(lines[start]) or lines[start].article != lines[first].article:
+            break
+        if lines[start].tag == "h1" and lines[start].box == outer_box:
+            return start
+    while first and lines[first - 1].tag in HEADINGS and lines[first].tag != "h1":
+        first -= 1
+    return first
+
+
 def _prose_chars(line: Line) -> int:
     return max(len(line.text) - line.n_link_chars, 0)
 
