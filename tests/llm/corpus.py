@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 
 SCHEMAS = {
     "documents": pa.schema(
-        {"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"}
+        dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
     "benchmark": pa.schema({"item_id": "int64", "text": "string"}),
@@ -21,7 +21,8 @@ CLASHING_NAMES = (
     "row salt word bit bits term position count fingerprint component_id text_hash document size "
     "draw weight budget n_copies source_key label rank masked sha1 payload capture a.b"
 ).split()
-ODD_TEXTS = [None, "", " \t\n", "x", "!?", "🙂 Ünï\x00code ÉÀ", "one\rtwo\vthree\ffour\x1cfive\xa0six"]
+ODD_TEXTS = [None, "", " \t\n", "x", "!?", "🙂 Ünï\x00code ÉÀ"]
+ODD_TEXTS += ["one\rtwo\vthree\ffour\x1cfive\xa0six"]
 
 
 def arrow_table(name, rows):

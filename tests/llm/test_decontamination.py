@@ -31,7 +31,7 @@ def brute_force_matches(texts, items, window, slop):
             for doc_id, words in enumerate(map(str.split, texts)):
                 for origin in range(-slop, len(words)):
                     slacks = [
-                        [s for s in range(slop + 1) if 0 <= at + s and words[at + s :][:1] == [term]]
+                        [s for s in range(max(-at, 0), slop + 1) if words[at + s :][:1] == [term]]
                         for at, term in enumerate(phrase, origin)
                     ]
                     if all(slacks) and min(map(min, slacks)) == 0:

@@ -21,7 +21,7 @@ SYLLABLES = {
 
 
 def sample(seeds, n_words):
-    return [(prose(seed, n_words, parts), lang) for seed in seeds for lang, parts in SYLLABLES.items()]
+    return [(prose(n, n_words, parts), lang) for n in seeds for lang, parts in SYLLABLES.items()]
 
 
 TRAINING = [(n, *row) for n, row in enumerate(sample(range(25), 40))]
@@ -34,7 +34,7 @@ def model(spark):
 
 
 def test_close_languages_are_told_apart_within_their_family(spark, model):
-    assert model.families == {"germanic": ("da", "nb", "sv"), "el": ("el",), "romance": ("es", "pt")}
+    assert model.families == dict(germanic=("da", "nb", "sv"), el=("el",), romance=("es", "pt"))
     assert model.weights.shape[1] == 3 + 3 + 1
 
     unseen = sample(range(100, 130), 12) + sample([0], 50_000)

@@ -69,5 +69,6 @@ def test_odd_rows_and_the_end_of_a_very_long_text(spark):
     pairs.append((start + prose(2, 30_000), start + prose(3, 30_000)))
     rows = with_clashing_columns(table(spark, "documents", [(None, *pair) for pair in pairs]))
     both = with_fingerprints(rows, {"text": "fingerprint", "lang": "other"})
-    *equal, different, long = (v for (v,) in both.select(likeness("fingerprint", "other")).collect())
+    shares = both.select(likeness("fingerprint", "other")).collect()
+    *equal, different, long = (share for (share,) in shares)
     assert equal == [1.0] * 15 and different == 0 and 0.2 < long < 0.8

@@ -31,7 +31,8 @@ def test_held_out_accuracy_for_both_classes(spark, data_dir):
     scored = {row.doc_id: row for row in queries.quality_scores(spark, data_dir).collect()}
     assert len(scored) == len(read_rows(data_dir, "documents"))
     for quality in (0, 1):
-        marked = [scored[r["doc_id"]] for r in read_rows(data_dir, "labels") if r["quality"] == quality]
+        labels = read_rows(data_dir, "labels")
+        marked = [scored[label["doc_id"]] for label in labels if label["quality"] == quality]
         assert np.mean([row.predicted == quality for row in marked if row.held_out]) >= 0.95
 
 
@@ -52,7 +53,7 @@ def test_shapes_carry_over_to_unseen_words_and_very_long_texts(spark, model):
 
 
 def test_odd_rows_get_scores_and_null_is_empty(spark, model):
-    scores = [s for _, s in rows_of(with_quality(documents(spark, ODD_TEXTS), model), "doc_id", "score")]
+    scores = [row.score for row in with_quality(documents(spark, ODD_TEXTS), model).collect()]
     assert all(0 <= score <= 1 for score in scores) and scores[0] == scores[1] == scores[2]
 
 

@@ -46,9 +46,10 @@ def fingerprint_table(spark, fingerprints):
 def test_the_report_equals_brute_force(spark, data_dir):
     rows = sorted((row["doc_id"], row["text"]) for row in read_rows(data_dir, "documents"))
     fingerprints = [brute_force_fingerprint(text) for _, text in rows]
+    firsts = brute_force_components(fingerprints)
     expected = [
         (doc_id, f"{value:016x}", rows[first][0])
-        for (doc_id, _), value, first in zip(rows, fingerprints, brute_force_components(fingerprints))
+        for (doc_id, _), value, first in zip(rows, fingerprints, firsts)
     ]
     assert rows_of(queries.near_duplicate_groups(spark, data_dir)) == expected
 

@@ -11,7 +11,13 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, table, with_clashing_columns, write_corpus
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    table,
+    with_clashing_columns,
+    write_corpus,
+)
 from threadmill.llm import queries, queries_sql
 from threadmill.llm.warc.archives import read_pages, read_records, write_archives
 from threadmill.llm.warc.index import capture_histories, index_captures, merge_runs
@@ -29,7 +35,8 @@ FOREIGN = (
 
 def test_the_report_equals_its_sql(spark, tmp_path, data_dir, either_join):
     for folder in (write_corpus(tmp_path, pages=PAGES), data_dir):
-        assert_matches_sql(queries.archived_pages(spark, folder), queries_sql.ARCHIVED_PAGES, folder)
+        report = queries.archived_pages(spark, folder)
+        assert_matches_sql(report, queries_sql.ARCHIVED_PAGES, folder)
 
 
 def test_pages_survive_a_round_trip(spark, tmp_path):

@@ -56,7 +56,7 @@ _CODE_WORDS = """
 
 
 class MarkovModel(NamedTuple):
-    """For each pair of `ALPHABET` in order, the log of how much likelier it is in a random string."""
+    """For each pair of `ALPHABET` in order, the log of how much likelier it is at random."""
 
     log_ratios: tuple[float, ...]
 

@@ -172,7 +172,7 @@ def _thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         bucket = F.shiftright("draw", shift)
         histogram = (
             rows.groupBy("source_key", bucket.alias("bucket"))
-            .agg(F.sum("size").alias("size"), F.min("draw").alias("low"), F.max("draw").alias("high"))
+            .agg(*map(F.expr, ["sum(size) AS size", "min(draw) AS low", "max(draw) AS high"]))
             .withColumn("prefix", F.shiftright("bucket", _BITS_PER_LEVEL))
             .withColumn("through", F.sum("size").over(Window.partitionBy(place).orderBy("bucket")))
         )

@@ -73,7 +73,7 @@ def find_secrets(
     return F.transform(
         F.sort_array(found),
         lambda span: F.struct(
-            kinds[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
+            kinds[span["rank"]].alias("kind"), *(span[end].alias(end) for end in ("start", "end"))
         ),
     )
 
@@ -129,7 +129,8 @@ def _spans(text: Column, rule: Rule, test: Callable[[Column], Column] | None = N
 
 def _unpacked(span: Column, rank: Column) -> Column:
     start, end = F.shiftright(span, 32), span % (1 << 32)
-    return F.struct(start.cast("int").alias("start"), rank.alias("rank"), end.cast("int").alias("end"))
+    fields = {"start": start, "rank": rank, "end": end}
+    return F.struct(*(value.cast("int").alias(name) for name, value in fields.items()))
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:

@@ -105,7 +105,7 @@ def with_components(
     rows = fingerprints.select("doc_id", "fingerprint", F.struct("*").alias("row"))
     return (
         lookup_join(rows, group_ids, "fingerprint", "left", ["doc_id"])
-        .select(F.col("row").withField("component_id", F.coalesce("group_id", "doc_id")).alias("row"))
+        .withColumn("row", F.col("row").withField("component_id", F.coalesce("group_id", "doc_id")))
         .select("row.*")
     )
 

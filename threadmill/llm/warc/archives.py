@@ -133,7 +133,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
 def archive_files(spark: SparkSession, folder: str) -> DataFrame:
     """The `path` and `content` of each archive. A task holds one at a time, of at most 2 GB."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return reader.option("pathGlobFilter", "*.{warc,warc.gz}").load(folder).select("path", "content")
+    return reader.load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path", "content")
 
 
 def each_archive(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[dict]]:

@@ -55,7 +55,7 @@ def index_captures(
 
 
 def capture_histories(index: DataFrame) -> DataFrame:
-    """Per `url_key`: its captures, distinct payloads and time span, and where its history starts."""
+    """Per `url_key`: its captures, distinct payloads and time span, and its place in the index."""
     return index.groupBy("url_key").agg(
         F.count("*").alias("n_captures"),
         F.count_distinct("payload_digest").alias("n_versions"),
@@ -125,7 +125,8 @@ def _slices(entries: pa.RecordBatch, boundaries: list[bytes]) -> pa.RecordBatch:
         n for n in range(len(keys)) if not n or shards[n] != shards[n - 1] or keys[n] < keys[n - 1]
     ]
     slices = pa.ListArray.from_arrays([*starts, len(keys)], entries.to_struct_array())
-    return pa.record_batch([pa.array([shards[n] for n in starts], pa.int64()), slices], _SLICE.names)
+    shard_of_slice = pa.array([shards[n] for n in starts], pa.int64())
+    return pa.record_batch([shard_of_slice, slices], _SLICE.names)
 
 
 def _merge_shard(slices: pa.Table) -> pa.Table:
