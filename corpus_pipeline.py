@@ -8,6 +8,8 @@ nulls and extra columns pass through, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from threadmill.llm import mixing
@@ -17,7 +19,8 @@ from threadmill.llm.quality import drop_low_quality
 from threadmill.llm.queries import SOURCE_WEIGHTS, quality_model, read_table
 from threadmill.llm.secrets import mask_secrets
 from threadmill.llm.simhash import drop_near_duplicates
-from threadmill.runtime import materialize
+from threadmill.runtime import scratch_path, scratch_scope
+from threadmill.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +63,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result as Parquet for the next."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        path = scratch_path(spark)
+        # A stage's own tables, such as its index, go as soon as its result is stored.
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description="Turn a corpus folder into a training mix.")
+    parser.add_argument("corpus", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
