@@ -146,22 +146,41 @@ def _vector(examples: DataFrame, features: Sequence[str]) -> str:
     return f"array({', '.join(f'bigint({feature})' for feature in features) or '0L'})"
 
 
+def _histogram(points: DataFrame) -> DataFrame:
+    """Class and vector counts per node, feature and value.
+
+    Most values are 0, above all among tag flags. So zeros are counted for the first feature alone,
+    which gives the node's totals; for the others they are those totals less all other values.
+    """
+    tallies = ("n0", "n1", "n_vectors")
+    counted = (
+        points.selectExpr("*", "size(x) AS width", "1 AS n_vectors", "posexplode(x) AS (at, found)")
+        .where("at = 0 OR found <> 0")
+        .groupBy(*_NODE, "width", "at", "found")
+        .agg(*(F.sum(tally).alias(tally) for tally in tallies))
+    )
+    concerns = "if(at = 0, sequence(0, width - 1), array(at, at))"
+    return (
+        counted.selectExpr("*", f"posexplode({concerns}) AS (entry, position)")
+        .selectExpr("*", "if(entry = 0, found, 0) AS value", "if(entry * at = 0, 1, -1) AS sign")
+        .repartition(*_NODE, "position")
+        .groupBy(*_NODE, "position", "value")
+        .agg(*(F.expr(f"sum(sign * {tally}) AS {tally}") for tally in tallies))
+        .where("n_vectors > 0")
+    )
+
+
 def _candidate_splits(points: DataFrame) -> DataFrame:
     """Per node, feature and value: the split just above that value; no threshold for the last.
 
     The window runs over a histogram, not over rows. For counts of r events that is at most
     sqrt(2r) + 1 entries, however many users there are and however they are skewed.
     """
-    histogram = (
-        points.selectExpr(*_NODE, "posexplode(x) AS (position, value)", "n0", "n1")
-        .groupBy(*_NODE, "position", "value")
-        .agg(F.expr("sum(n0) AS n0"), F.expr("sum(n1) AS n1"), F.expr("count(*) AS n_vectors"))
-    )
     ordered = "PARTITION BY tree_no, node_id, position ORDER BY value"
     so_far = f"OVER ({ordered} ROWS UNBOUNDED PRECEDING)"
     overall = f"OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     tallies = ("0", "1", "_vectors")
-    return histogram.selectExpr(
+    return _histogram(points).selectExpr(
         *_NODE,
         "position",
         f"(value + lead(value) OVER ({ordered})) / 2 AS threshold",
