@@ -113,7 +113,7 @@ def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp
 
     records = read_split(session, str(tmp_path)).where("record_no > 0")
     _, expected = brute_force.parse_file({"feed": "user_info", "file_bytes": content})
-    found = [(no, (fields + [None] * 9)[:9]) for no, fields in rows_of(records, "record_no", "fields")]
+    found = [(no, (fields + [None] * 9)[:9]) for _, no, fields, _ in rows_of(records)]
     assert found == list(enumerate(expected, 1))
 
 

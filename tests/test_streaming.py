@@ -164,7 +164,8 @@ def large_forum(spark, db):
     ids = spark.range(300_000, numPartitions=30)
     for name in ("user_info", "posts", "votes"):
         table = db.table(name)
-        blank = [f"{'id' if c in FORUM[name].id_columns else 'NULL'} {c}" for c in table.read().columns]
+        values = dict.fromkeys(FORUM[name].id_columns, "id")
+        blank = [f"{values.get(column, 'NULL')} AS {column}" for column in table.read().columns]
         table.append(ids.selectExpr(*blank))
     gone = ["'posts' AS table_name", "NULL AS first_requested_at"]
     gone += [f"-id - 1 AS {c}" for c in ("row_id", "user_id", "post_id", "post_owner_id")]

@@ -194,7 +194,8 @@ def test_tuning_prefers_a_small_tree_when_the_rest_is_noise(spark):
 
 def test_users_with_one_vector_are_tested_as_one_row(spark, no_broadcast):
     counts = [f"if(id % 2 = 0, 0, id % {spread}) AS {f}" for f, spread in zip(FEATURES, (3, 5, 7))]
-    users = spark.range(200_000).selectExpr(*counts, "int(id % 3 = 0) label", "int(id % 11 % 2) fold")
+    classes = ["int(id % 3 = 0) AS label", "int(id % 11 % 2) AS fold"]
+    users = spark.range(200_000).selectExpr(*counts, *classes)
     with stage_rows(spark) as stages:
         folds = tune.cross_validate(users, [TreeSpec("t", FEATURES)], folds=2).collect()
     assert sum(fold.n_test for fold in folds) == 200_000

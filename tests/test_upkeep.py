@@ -22,7 +22,7 @@ def folder(request):
 
 
 def forum_by_delivery(folder, names):
-    """Yields each delivery's number and the stored records by table and key, which may be changed."""
+    """Yields each delivery's number, and the records by table and key for the caller to alter."""
     stored = {name: {} for name in FORUM if name in names}
     raw = {name: sorted(read_rows(folder, name), key=lambda r: r["seq_no"]) for name in stored}
     for number in sorted({record["delivery_no"] for rows in raw.values() for record in rows}):
@@ -35,7 +35,7 @@ def forum_by_delivery(folder, names):
 
 def matrix_of(stored):
     counts = [
-        Counter(row[column] if name == "votes" else row[column] or 0 for row in stored[name].values())
+        Counter(r[column] if name == "votes" else r[column] or 0 for r in stored[name].values())
         for name, (column, _) in ACTIVITIES.items()
         if name in stored
     ]
@@ -58,12 +58,14 @@ def test_the_matrix_after_each_load_delete_and_compaction(spark, folder):
                 if key not in requested
                 and all((row[column] or 0) in stored[up] for up, column in spec.parents.items())
             }
-        expected += [(number, step, *row) for row in matrix_of(stored) for step in ("delete", "compact")]
+        for phase in ("delete", "compact"):
+            expected += [(number, phase, *row) for row in matrix_of(stored)]
     assert_same_rows(activity.matrix_after_compaction(spark, folder).collect(), expected)
 
 
 def test_changes_of_class_after_each_retraining(spark, folder, db):
-    probes = [(p["probe_id"], [p[f] for f in CORE_FEATURES]) for p in read_rows(folder, "probe_users")]
+    given = read_rows(folder, "probe_users")
+    probes = [(probe["probe_id"], [probe[feature] for feature in CORE_FEATURES]) for probe in given]
     expected, latest, sizes = [], {}, {}
     for number, stored in forum_by_delivery(folder, CORE_TABLES):
         users = [(*counts, int(reputation > 180)) for _, reputation, *counts in matrix_of(stored)]
@@ -72,7 +74,8 @@ def test_changes_of_class_after_each_retraining(spark, folder, db):
             sizes[f"tree_{criterion}_after_{number}"] = len(nodes)
             for place, (probe_id, counts) in enumerate(p for p in probes if None not in p[1]):
                 *_, n0, n1 = nodes[brute_force.leaf_of(nodes, counts)]
-                old, new = latest.get((criterion, place), (None, None)), (n1 / (n0 + n1), int(n1 > n0))
+                old = latest.get((criterion, place), (None, None))
+                new = n1 / (n0 + n1), int(n1 > n0)
                 expected += [(number, criterion, probe_id, *old, *new)] * (old[1] != new[1])
                 latest[criterion, place] = new
     assert_same_rows(trees.retrain_after_deliveries(spark, folder, db).collect(), expected)
@@ -99,14 +102,15 @@ def test_rules_that_appear_stay_and_vanish(spark, folder, db):
             for items in (antecedent, consequent, antecedent | consequent)
         )
         holds = s > 0 and 100 * s >= len(baskets) and 20 * s >= n_a
-        return holds, s, s / n_a if n_a else None, len(baskets) * s / (n_a * n_c) if n_a * n_c else None
+        lift = len(baskets) * s / (n_a * n_c) if n_a * n_c else None
+        return holds, s, s / n_a if n_a else None, lift
 
     frequent, expected = [frozenset()], []
     for itemset in frequent:
         for tag in (tag for tag in vocabulary if all(tag > other for other in itemset)):
             shares = (Fraction(sum(itemset | {tag} <= b for b in m), len(m) or 1) for m in matrices)
             frequent += [itemset | {tag}] * (max(shares) >= Fraction(1, 100))
-        for part in (set(c) for size in range(1, len(itemset)) for c in combinations(itemset, size)):
+        for part in (set(c) for n in range(1, len(itemset)) for c in combinations(itemset, n)):
             holds, *pairs = zip(*(measures(baskets, part, itemset - part) for baskets in matrices))
             kind = {(0, 1): "added", (1, 0): "dropped", (1, 1): "kept"}.get(holds)
             sides = ["|".join(sorted(side)) for side in (part, itemset - part)]
@@ -132,12 +136,13 @@ def test_report_products_outlast_the_run_and_leave_other_files_alone(spark, odd_
     assert {row.n_rows for row in in_matrix} == {len(flags)}
     assert sorted(row.n_true for row in in_matrix) == sorted(c.count("1") for c in zip(*flags))
 
-    depth, least = (int(kept["settings", name].setting_value) for name in ("max_depth", "min_split"))
+    depth, least = (int(kept["settings", s].setting_value) for s in ("max_depth", "min_split"))
     assert kept["settings", "criterion"].setting_value in CRITERIA
     assert kept["tree_binned", "T"].n_rows > kept["tree_tuned_holdout", "T"].n_rows
     for node in (row for row in kept.values() if row.feature):
         left, right = (kept[node.product, node.item + side] for side in "LR")
-        assert (left.n_rows + right.n_rows, left.n_true + right.n_true) == (node.n_rows, node.n_true)
+        assert left.n_rows + right.n_rows == node.n_rows
+        assert left.n_true + right.n_true == node.n_true
         assert node.product == "tree_binned" or len(node.item) <= depth and node.n_rows >= least
 
 

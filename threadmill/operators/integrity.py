@@ -64,7 +64,8 @@ def screen(records: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
     rows = repair(records, spec)
     if not spec.parents:
         return flag_parents(rows, spec, parents)
-    return materialize(flag_parents(_ids(rows, spec) if spec.has_long_text else rows, spec, parents))
+    kept = _ids(rows, spec) if spec.has_long_text else rows
+    return materialize(flag_parents(kept, spec, parents))
 
 
 def accept(

@@ -146,7 +146,7 @@ def _salts_per_key(rows: DataFrame, keys: Sequence[Key]) -> dict[Key, str]:
     # Casting both sides alike makes equal keys hash alike, also between int and bigint.
     casts = {column: f"CAST({column} AS {kind})" for column, kind in rows.dtypes}
     fingerprints = [f"xxhash64({', '.join(casts[column] for column in key)})" for key in keys]
-    sketches = [f"approx_top_k({fingerprint}, {int(1 / HOT_SHARE)})" for fingerprint in fingerprints]
+    sketches = [f"approx_top_k({value}, {int(1 / HOT_SHARE)})" for value in fingerprints]
     total, *tops = rows.selectExpr("count(*)", *sketches).first()
     in_all = _SALTS_PER_TASK * shuffle_partitions(rows)
 

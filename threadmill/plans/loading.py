@@ -72,10 +72,13 @@ def load(
 
     A table that has already had a load with its label is left alone, and adds nothing.
     """
-    return {name: rows for tier in load_in_tiers(db, exports, labels) for name, rows in tier.items()}
+    loaded = load_in_tiers(db, exports, labels)
+    return {name: rows for tier in loaded for name, rows in tier.items()}
 
 
-def load_with_audit(db: Database, exports: Tables, labels: Mapping[str, str] | None = None) -> Audit:
+def load_with_audit(
+    db: Database, exports: Tables, labels: Mapping[str, str] | None = None
+) -> Audit:
     """As `load`, but keep each record's parent check for the account and the quarantine."""
     screened, added = {}, {}
 

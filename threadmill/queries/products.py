@@ -15,6 +15,7 @@ from threadmill.sources.csv_folders import read_back
 from threadmill.sources.database import Database
 
 _REPORTS = (tags.export_tag_matrix, trees.tree_binned, trees.tree_tuned_holdout)
+_SETTINGS = {"criterion": "criterion", "max_depth": "depth_limit", "min_split": "min_split"}
 
 
 def keep_report_products(
@@ -43,11 +44,16 @@ def kept_products(spark: SparkSession, location: str) -> DataFrame:
     )
     nodes = [
         spark.read.parquet(f"{location}/{tree}").selectExpr(
-            "tree AS product", "node_id AS item", "feature", "threshold", "n_rows", "n_class1 n_true"
+            "tree AS product",
+            "node_id AS item",
+            "feature",
+            "threshold",
+            "n_rows",
+            "n_class1 AS n_true",
         )
         for tree in (trees.BINNED_TREE, trees.TUNED_TREE)
     ]
-    chosen = "'criterion', criterion, 'max_depth', string(depth_limit), 'min_split', string(min_split)"
+    chosen = ", ".join(f"'{item}', string({column})" for item, column in _SETTINGS.items())
     settings = (
         spark.read.parquet(f"{location}/{trees.TUNED_SETTINGS}")
         .where("chosen")

@@ -125,7 +125,8 @@ def refresh_tag_rules(spark: SparkSession, data_dir: str, db: Database | None =
     """Which tag rules appear, stay or vanish once question files come in and deleted posts go."""
     db = db or Database.scratch(spark)
     questions, tag_names = questions_and_tags(spark, data_dir)
-    tag_rules.store_and_mine_matrix(db, baskets.tag_matrix(questions, baskets.first_tags(tag_names)))
+    matrix = baskets.tag_matrix(questions, baskets.first_tags(tag_names))
+    tag_rules.store_and_mine_matrix(db, matrix)
     files, requests = (read_export(spark, data_dir, n) for n in ("csv_files", "delete_requests"))
     return tag_rules.refresh_rules(db, files, tag_names, requests)
 

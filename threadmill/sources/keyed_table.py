@@ -162,7 +162,8 @@ class KeyedTable:
 
     def _purge(self, version: Version) -> None:
         """Remove the rows of a superseded write. Its folder stays, to remember the label."""
-        self._spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS PARTITION (version={version.number})")
+        partition = f"PARTITION (version={version.number})"
+        self._spark.sql(f"ALTER TABLE {self._log} DROP IF EXISTS {partition}")
         for sign in (1, -1):
             files, path = file_system(self._spark, f"{self._path(version)}/sign={sign}")
             files.delete(path, True)
