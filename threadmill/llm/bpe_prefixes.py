@@ -1,55 +1,43 @@
-"""The exact byte-pair token count of every prefix of a text, by dynamic programming.
+"""From texts to the exact token count of each of their prefixes.
 
-The encoding of a prefix is the encoding of a shorter prefix plus one token. So a table of each
-prefix's last token and count can be filled from left to right, in about the time of one encoding.
-The last token starts as the new byte and grows leftwards for as long as a merge applies.
+Counts are handled as steps, the change that each code point makes, because the steps of adjacent
+pieces can simply be joined. Most characters normalise one to one and split by their class alone,
+so a batch is cut into pieces with array operations and its distinct pieces are counted side by
+side. The few other words, with contractions, combining marks or special tokens, go one by one.
 """
 
 from __future__ import annotations
 
 import json
-import unicodedata
-from array import array
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Sequence
+from functools import cache
 from itertools import accumulate
-from operator import sub
 
 import numpy as np
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
 
+from threadmill.llm.bpe_merges import EMPTY_PREFIX, Merges
+from threadmill.llm.texts import code_points
+
 # The split pattern of word-level tokenizers: contractions, letter runs, single digits, other runs.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _LONGEST_CONTRACTION = 3
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_CHARS = 48
-
-# Tokens are numbered by age: the 256 bytes, the same at the end of a word, a mark for the start
-# of the word, and then the merges in order.
-_WORD_END, _WORD_START, _FIRST_MERGE = 256, 512, 513
-
-
-class _Memo(dict):
-    """The results of a function. It skips long strings, and starts afresh when it is full."""
+_LONGEST_SIDE_BY_SIDE = 64
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
-
-    def __missing__(self, key):
-        value = self._compute(key)
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_CHARS:
-            self[key] = value
-        return value
+# The classes of characters, as the groups of a pattern. Hangul vowels and finals act like marks.
+_UNSEEN, _SPACE, _IRREGULAR, _LETTER, _DIGIT, _OTHER = range(6)
+_HANGUL = r"\N{HANGUL JUNGSEONG A}-\N{HANGUL JONGSEONG HIEUH}"
+_CLASSES = r"(\p{White_Space})|(['\pM" + _HANGUL + r"])|(\pL)|(\pN)|(.)"
 
 
 class PrefixCounter:
     """Counts as a `tokenizers` definition of BPE with word ends does, without added tokens.
 
-    Such a tokenizer lower-cases and drops white space, so the words of a text are independent
-    and each distinct word is worked out once. Other kinds of tokenizer are refused.
+    Such a tokenizer lower-cases and drops white space, so the words of a text are independent.
+    Other kinds of tokenizer are refused.
     """
 
     def __init__(self, definition: str):
@@ -58,133 +46,119 @@ class PrefixCounter:
         splits_words = json.dumps(WORD_PATTERN) in json.dumps(settings["pre_tokenizer"])
         if model["type"] != "BPE" or not model["end_of_word_suffix"] or not splits_words:
             raise ValueError("Prefix counts need a byte-level BPE tokenizer with word ends")
+        self._merges = Merges(model["merges"], model["end_of_word_suffix"])
         self._normalize = Tokenizer.from_str(definition).normalizer.normalize_str
-        self._pieces = regex.compile(WORD_PATTERN)
-        specials = [regex.escape(token["content"]) for token in settings["added_tokens"]]
-        self._dividers = regex.compile("(" + "|".join([*specials, r"\p{White_Space}"]) + ")")
-        self._read_merges(model["merges"], model["end_of_word_suffix"])
-        self._growth = _Memo(self._grow)
-        self._word_steps = _Memo(self._count_word)
-        self._piece_steps = _Memo(self._count_piece)
-
-    def prefix_counts(self, text: str) -> np.ndarray:
-        """At place i, the number of tokens of the first i code points."""
-        words = text.replace("\n", " ").split(" ")
-        steps = _steps([0]).join([b"", *map(self._word_steps.__getitem__, words)])
-        return np.frombuffer(steps, np.int32).cumsum(dtype=np.int32)
-
-    def _read_merges(self, merges: list, suffix: str) -> None:
-        # Vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
-        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        spare = iter(range(0x100, 0x200))
-        symbols = [chr(byte if byte in visible else next(spare)) for byte in range(256)]
-        numbers = {name: n for n, name in enumerate(symbols + [s + suffix for s in symbols])}
-        self._widths, self._right_parts, self._merges = [1] * _FIRST_MERGE, {}, {}
-        for token, merge in enumerate(merges, _FIRST_MERGE):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            if left not in numbers or right not in numbers or left + right in numbers:
-                raise ValueError(f"The merge {merge} does not make a new token of earlier ones")
-            numbers[left + right] = self._merges[numbers[left], numbers[right]] = token
-            self._right_parts[token] = numbers[right]
-            self._widths.append(self._widths[numbers[left]] + self._widths[numbers[right]])
-        self._widest = max(self._widths)
-
-    def _grow(self, pair: tuple[int, int]) -> int:
-        """What a token merges into when it follows an encoding that ends in another; 0 if nothing.
-
-        While that encoding was built, its end was in turn each right part of its last token. The
-        merge happens with the first of those that is not absorbed leftwards before.
-        """
-        neighbour, token = pair
-        absorbed_at, grown = len(self._widths), 0
-        while neighbour is not None:
-            if (merged := self._merges.get((neighbour, token), absorbed_at)) < absorbed_at:
-                grown = merged
-            absorbed_at, neighbour = neighbour, self._right_parts.get(neighbour)
-        return grown
-
-    def _extend(self, data: bytes, last: list[int], counts: list[int]) -> list[int]:
-        """Add bytes to the tables of an open piece, and give its count if it ended after each."""
-        growth, widths, if_ended = self._growth, self._widths, []
-        for byte in data:
-            token, width = byte + _WORD_END, 1
-            while grown := growth[last[-width], token]:
-                token, width = grown, widths[grown]
-            if_ended.append(counts[-width] + 1)
-            token, width = byte, 1
-            while grown := growth[last[-width], token]:
-                token, width = grown, widths[grown]
-            counts.append(counts[-width] + 1)
-            last.append(token)
-        return if_ended
-
-    def _count_piece(self, piece: str) -> bytes:
-        counts = self._extend(data := piece.encode(), [_WORD_START], [0])
-        if len(data) > len(piece):
-            counts = [n for n, after in zip(counts, data[1:] + b" ") if after & 0xC0 != 0x80]
-        if len(piece) == _LONGEST_CONTRACTION and piece[0] == "'" and piece[1].isalpha():
-            counts[1] = self._total(piece[:2])
-        return _steps(counts)
-
-    def _count_normal(self, normal: str) -> bytes:
-        if normal.isalpha():
-            return self._piece_steps[normal]
-        return b"".join(map(self._piece_steps.__getitem__, self._pieces.findall(normal)))
-
-    def _total(self, normal: str) -> int:
-        return sum(array("i", self._count_normal(normal)))
-
-    def _count_word(self, word: str) -> bytes:
-        if not word.isalpha() and len(parts := self._dividers.split(word)) > 1:
-            return b"".join(map(self._count_divided, parts[::2], [*parts[1::2], ""]))
-        if word.isascii() or max(word) <= "\xff":
-            return self._count_normal(word.lower())
-        normal = self._normalize(word)
-        if len(normal) == len(word) and unicodedata.is_normalized("NFC", word):
-            return self._count_normal(normal)
-        return self._count_recomposed(word, normal)
-
-    def _count_divided(self, word: str, divider: str) -> bytes:
-        """A word and the white space or special token after it, which is plain text until whole."""
-        if len(divider) <= 1:
-            return self._word_steps[word] + _steps([0] * len(divider))
-        counts = [0, *accumulate(array("i", self._word_steps[word + divider[:-1]]))]
-        return _steps([*counts[1:], counts[len(word)] + 1])
-
-    def _count_recomposed(self, word: str, normal: str) -> bytes:
+        self._pieces, self._classes = regex.compile(WORD_PATTERN), regex.compile(_CLASSES)
+        specials = [token["content"] for token in settings["added_tokens"]]
+        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+
+        self._class_of, self._normal_of = np.zeros(0x110000, np.uint8), np.zeros(0x110000, "<u4")
+        self._class_of[[ord(special[0]) for special in specials]] = _IRREGULAR
+
+    def prefix_counts(self, texts: Sequence[str]) -> pa.ListArray:
+        """For each text, at place i, the number of tokens of its first i code points."""
+        # The space before a text stands for its empty prefix.
+        joined = " ".join(["", *texts, ""])
+        steps = self._steps(joined)[:-1]
+        offsets = np.cumsum([0, *(len(text) + 1 for text in texts)], dtype=np.int32)
+        steps[offsets[1:-1]] = -np.add.reduceat(steps, offsets[:-1])[:-1]
+        return pa.ListArray.from_arrays(offsets, steps.cumsum(dtype=np.int32))
+
+    def _steps(self, text: str) -> np.ndarray:
+        points = code_points(text)
+        for point in np.unique(points[self._class_of.take(points) == _UNSEEN]).tolist():
+            self._learn(point)
+        classes = self._class_of.take(points)
+        is_edge = (classes[1:] != classes[:-1]) | (classes[1:] == _DIGIT)
+        edges = np.flatnonzero(np.concatenate([[True], is_edge, [True]])).astype(np.int32)
+        pieces = _cut(self._normal_of.take(points), edges).dictionary_encode()
+        per_piece = self._steps_side_by_side(pieces.dictionary).take(pieces.indices)
+        steps = np.frombuffer(per_piece.buffers()[2], np.int32, len(points)).copy()
+
+        overlong = edges[:-1][(np.diff(edges) > _LONGEST_SIDE_BY_SIDE)]
+        irregular = np.append(np.flatnonzero(classes == _IRREGULAR), overlong)
+        spaces = np.flatnonzero(classes == _SPACE)
+        word_steps = cache(lambda word: np.diff(self._count_word(word)))
+        for after in np.unique(spaces.searchsorted(irregular[classes[irregular] != _SPACE])):
+            word = slice(spaces[after - 1] + 1, spaces[after])
+            steps[word] = word_steps(text[word])
+        return steps
+
+    def _learn(self, point: int) -> None:
+        normal = self._normalize(chr(point))
+        single = self._classes.fullmatch(normal)
+        self._class_of[point] = single.lastindex if single else _IRREGULAR
+        self._normal_of[point] = ord(normal[0])
+
+    def _steps_side_by_side(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        edges = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1) // 4
+        points = np.frombuffer(pieces.buffers()[2], "<u4", edges[-1])
+        data = np.frombuffer(points.tobytes().decode("utf-32-le").encode() + b" ", np.uint8)
+        first_bytes = np.flatnonzero(data & 0xC0 != 0x80)
+
+        starts, ends = edges[:-1], edges[1:]
+        wanted = (points[starts] != ord(" ")) & (ends - starts <= _LONGEST_SIDE_BY_SIDE)
+        spans = first_bytes[starts[wanted]], first_bytes[ends[wanted]]
+        counts = self._merges.count_side_by_side(data, *spans)[first_bytes[1:] - 1]
+        steps = np.diff(counts, prepend=0).astype(np.int32)
+        steps[starts] = counts[starts]
+        return _cut(steps, edges)
+
+    def _count_word(self, word: str) -> list[int]:
+        """The counts of all prefixes of a word. A special token is plain text until it is whole."""
+        counts, parts = [0], self._specials.split(word)
+        for plain, special in zip(parts[::2], [*parts[1::2], ""]):
+            before, own = counts[-1], self._count_plain(plain + special[:-1])
+            own += [own[len(plain)] + 1] if special else []
+            counts += [before + count for count in own[1:]]
+        return counts
+
+    def _count_normal(self, normal: str) -> list[int]:
+        counts = [0]
+        for piece in self._pieces.findall(normal):
+            before, data = counts[-1], piece.encode()
+            per_byte = zip(self._merges.extend([EMPTY_PREFIX], data), data[1:] + b" ")
+            counts += [before + count for count, following in per_byte if following & 0xC0 != 0x80]
+            if len(piece) == _LONGEST_CONTRACTION and not self._pieces.fullmatch(piece[:-1]):
+                counts[-2] = before + self._count_normal(piece[:-1])[-1]
+        return counts
+
+    def _count_plain(self, word: str) -> list[int]:
         """A word whose prefixes may end in the middle of what normalisation makes one character.
 
-        Each prefix normalises to a prefix of `normal` and a short rest, which extends the tables.
+        Each prefix normalises to a prefix of the whole and a short rest, which extends the table.
         """
-        settled = [0, *accumulate(array("i", self._count_normal(normal)))]
-        pieces = self._pieces.findall(normal)
+        normal = self._normalize(word)
+        settled, pieces = self._count_normal(normal), self._pieces.findall(normal)
+        if word.isascii():
+            return settled
         starts = [0, *accumulate(map(len, pieces))]
-        result, taken, end, filled = [], 0, 0, 0
-        last, counts = [_WORD_START], [0]
+        counts, table, taken, end, filled = [0], [], 0, 0, 0
         for length in range(1, len(word) + 1):
             rest = self._normalize(word[taken:length])
             if normal.startswith(rest, end):
                 taken, end = length, end + len(rest)
-                result.append(settled[end])
+                counts.append(settled[end])
                 continue
             number = max(bisect_left(starts, end) - 1, 0)
             start = starts[number]
             if end - start <= _LONGEST_CONTRACTION:
                 start -= number > 0 and pieces[number - 1] == "'"
-                result.append(settled[start] + self._total(normal[start:end] + rest))
+                counts.append(settled[start] + self._count_normal(normal[start:end] + rest)[-1])
                 continue
             if filled <= start:
-                last, counts, filled = [_WORD_START], [0], start
-            self._extend(normal[filled:end].encode(), last, counts)
+                table, filled = [EMPTY_PREFIX], start
+            self._merges.extend(table, normal[filled:end].encode())
             filled = end
             head = normal[start : start + _LONGEST_CONTRACTION]
             joined = self._pieces.match(head + rest)[0][len(head) :]
-            ended = self._extend(joined.encode(), last[-self._widest :], counts[-self._widest :])
+            ended = self._merges.extend(table[-self._merges.widest :], joined.encode())
             before = settled[start] + ended[-1] if joined else settled[end]
-            result.append(before + self._total(rest[len(joined) :]))
-        return _steps(result)
+            counts.append(before + self._count_normal(rest[len(joined) :])[-1])
+        return counts
 
 
-def _steps(counts: list[int]) -> bytes:
-    """By how much each count differs from the one before. Unlike counts, these can be joined."""
-    return array("i", map(sub, counts, [0, *counts])).tobytes()
+def _cut(values: np.ndarray, edges: np.ndarray) -> pa.BinaryArray:
+    """Four-byte values as one binary value per piece, so that Arrow can compare and copy them."""
+    buffers = [None, pa.py_buffer(4 * edges), pa.py_buffer(values)]
+    return pa.BinaryArray.from_buffers(pa.binary(), len(edges) - 1, buffers)

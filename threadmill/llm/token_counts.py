@@ -10,7 +10,6 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from threadmill.llm.bpe_prefixes import PrefixCounter
 from threadmill.llm.texts import decoded, utf8
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-_COUNTS_PER_BATCH = 1 << 20
+_CHARS_AT_ONCE = 1 << 22
 
 
 def with_prefix_counts(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -41,13 +40,13 @@ def with_prefix_counts(documents: DataFrame, tokenizer_path: str | None = None)
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counter = PrefixCounter(shared.value)
         for texts in batches:
-            tables, offsets = [], [0]
+            pending, n_chars = [], 0
             for n_done, text in enumerate(texts, 1):
-                tables.append(counter.prefix_counts(decoded(text.as_py())))
-                offsets.append(offsets[-1] + len(tables[-1]))
-                if offsets[-1] >= _COUNTS_PER_BATCH or n_done == len(texts):
-                    yield pa.ListArray.from_arrays(offsets, np.concatenate(tables))
-                    tables, offsets = [], [0]
+                pending.append(decoded(text.as_py()))
+                n_chars += len(pending[-1])
+                if n_chars >= _CHARS_AT_ONCE or n_done == len(texts):
+                    yield counter.prefix_counts(pending)
+                    pending, n_chars = [], 0
 
     counts = F.arrow_udf(prefix_counts, "array<int>")(utf8("text"))
     return documents.withColumn("prefix_counts", counts)
