@@ -86,10 +86,13 @@ def fit_markov(samples: DataFrame) -> MarkovModel:
 
 def log_likelihood_ratio(token: Column, model: MarkovModel) -> Column:
     """The natural log of how much likelier a token is as a random string than as an identifier."""
+    pairs = _pair_numbers(token)
     # One string is far cheaper to plan than thousands of literals, and is folded into an array.
     listed = F.lit(",".join(f"{ratio:.3f}" for ratio in model.log_ratios))
-    ratios = F.split(listed, ",").cast("array<double>")
-    return F.aggregate(_pair_numbers(token), F.lit(0.0), lambda total, pair: total + ratios[pair])
+    return let(
+        F.split(listed, ",").cast("array<double>"),
+        lambda ratios: F.aggregate(pairs, F.lit(0.0), lambda total, pair: total + ratios[pair]),
+    )
 
 
 def corpus_samples(

@@ -11,11 +11,14 @@ windows AS (
            unnest([array_to_string(words[i:i + 9], ' ')
                    FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM items WHERE len(words) > 0),
+places AS (
+    SELECT doc_id, start,
+           list(word) OVER (PARTITION BY doc_id ORDER BY start
+                            ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)),
 passages AS (
-    SELECT doc_id, n, unnest(range(1, len(words) - n + 2)) AS start,
-           unnest([array_to_string(words[i:i + n - 1], ' ')
-                   FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM docs JOIN (SELECT DISTINCT n FROM windows) ON n <= len(words)),
+    SELECT doc_id, n, start, array_to_string(ahead[1:n], ' ') AS phrase
+    FROM places JOIN (SELECT DISTINCT n FROM windows) ON n <= len(ahead)),
 hits AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
