@@ -115,7 +115,11 @@ def test_a_matrix_of_another_tool_gives_the_same_rules(run, odd_dir, tmp_path):
     ]
     write_csv_file(tmp_path / "given.csv", [*(f"태그 '<{tag}>' (0/1)" for tag in tags), "Id"], cells)
     db = run("mine-matrix", tmp_path / "given.csv", "--label", "Id")
-    assert_matches_sql(db.read("tag_rules"), tags_sql.VOCABULARY_RULES, odd_dir)
+    # One tag holds a carriage return, which CSV reads as a line feed like any other break.
+    sides = ("antecedent", "consequent")
+    as_read = ", ".join(f"replace({side}, chr(13), chr(10)) AS {side}" for side in sides)
+    expected = f"SELECT * REPLACE ({as_read}) FROM ({tags_sql.VOCABULARY_RULES})"
+    assert_matches_sql(db.read("tag_rules"), expected, odd_dir)
     assert values_of(db.read("tag_matrix_view"), "Id") == list(range(len(cells)))
 
 

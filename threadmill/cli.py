@@ -74,10 +74,7 @@ def load(db: Database, args: Namespace) -> DataFrame:
     """Append the forum exports that the input folder holds."""
     exports = read_inputs(db.spark, args.input, available(db.spark, args.input))
     job = loading.load_deliveries_and_account if args.by_delivery else loading.load_and_account
-    accounts = job(db, exports)
-    if args.quarantine:
-        loading.quarantine(db, exports, db.forum())
-    return accounts
+    return job(db, exports, keep_skipped=args.quarantine)
 
 
 def ingest(db: Database, args: Namespace) -> DataFrame:

@@ -78,7 +78,8 @@ def read_csv(spark: SparkSession, path: str, encoding: str = UTF_8) -> DataFrame
     """Read anybody's CSV by header name, with types inferred from all values.
 
     A column is a bigint or a double if all its fields are, and else a string. The files may order
-    their columns differently, and a column that a file lacks is null there.
+    their columns differently, and a column that a file lacks is null there. Line breaks inside
+    headers and fields become LF.
     """
     records, headers = _under_headers(spark, path, encoding)
     names = headers.selectExpr("file_no", "posexplode(header) AS (place, name)")
