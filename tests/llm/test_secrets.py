@@ -62,11 +62,16 @@ def test_patterns_equal_brute_force(spark, tmp_path, assert_native):
     assert_native(report)
 
 
-def test_the_model_flags_no_word_of_a_realistic_corpus(spark, data_dir):
+def test_the_model_confirms_the_keys_of_a_realistic_corpus_and_flags_no_word(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(data_dir, "documents")}
     report = queries.secret_spans(spark, data_dir).collect()
     assert_base_spans(report, texts)
-    assert any(row.spans for row in report) and not any("random" in row.spans for row in report)
+
+    def places(kind):
+        return {(r.doc_id, at) for r in report for at in re.findall(rf"{kind}:(\d+:\d+)", r.spans)}
+
+    assert places("random") <= places("assign")
+    assert len(places("random")) >= 0.9 * len(places("assign")) > 0
 
 
 def test_random_strings_are_told_from_identifiers(spark, model):

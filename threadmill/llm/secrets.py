@@ -50,8 +50,8 @@ def find_secrets(
     """The secrets of a text as an array of `kind`, `start` and `end`; empty for null.
 
     Places are code points from 0, with the end exclusive. Spans are ordered by start and then as
-    in `RULES`. Spans of different kinds may overlap, but `random` is not added where a rule has
-    found the very same span.
+    in `RULES`, with `random` last. Spans of different kinds may overlap, so an assigned value that
+    is also `random` is likely a real key and not a placeholder.
 
     Args:
         min_log_ratio: how much likelier a token must be as a random string, as a natural log.
@@ -62,14 +62,8 @@ def find_secrets(
     def is_random(token: Column) -> Column:
         return log_likelihood_ratio(F.regexp_replace(token, _UUID, ""), model) >= min_log_ratio
 
-    def labelled(by_rule: Column) -> Column:
-        added = F.array_except(_spans(text, RANDOM, is_random), F.flatten(by_rule))
-        return F.transform(
-            F.concat(by_rule, F.array(added)),
-            lambda spans, rank: F.transform(spans, lambda span: _unpacked(span, rank)),
-        )
-
-    found = F.flatten(let(F.array(*(_spans(text, rule) for rule in RULES)), labelled))
+    by_kind = F.array(*(_spans(text, rule) for rule in RULES), _spans(text, RANDOM, is_random))
+    found = F.flatten(F.transform(by_kind, _ranked))
     return F.transform(
         F.sort_array(found),
         lambda span: F.struct(
@@ -106,7 +100,7 @@ def mask_secrets(
 
 
 def _spans(text: Column, rule: Rule, test: Callable[[Column], Column] | None = None) -> Column:
-    """The accepted matches of a rule, each as its start and end packed into one bigint.
+    """The accepted matches of a rule, each as its `start` and `end`.
 
     Spark's regular expressions give no positions, so those are added up from the lengths of the
     matches and the gaps between them. That is done only for the texts with something to report.
@@ -120,17 +114,23 @@ def _spans(text: Column, rule: Rule, test: Callable[[Column], Column] | None = N
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         gaps = F.split(text, rule.pattern)
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        spans = F.zip_with(ends, lengths, lambda end, n: F.shiftleft(end - n, 32) + end)
-        return F.when(F.exists(lengths, F.isnotnull), F.array_compact(spans)).otherwise(F.array())
+        spans = F.array_compact(F.zip_with(ends.cast("array<int>"), lengths, _ending_at))
+        return F.when(F.exists(lengths, F.isnotnull), spans).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
     return let(F.transform(values, lambda value: F.when(accepted(value), F.length(value))), located)
 
 
-def _unpacked(span: Column, rank: Column) -> Column:
-    start, end = F.shiftright(span, 32), span % (1 << 32)
-    fields = {"start": start, "rank": rank, "end": end}
-    return F.struct(*(value.cast("int").alias(name) for name, value in fields.items()))
+def _ending_at(end: Column, length: Column) -> Column:
+    return F.when(length.isNotNull(), F.struct((end - length).alias("start"), end.alias("end")))
+
+
+def _ranked(spans: Column, rank: Column) -> Column:
+    """Spans with their kind's rank, in the order of fields by which they are sorted."""
+    return F.transform(
+        spans,
+        lambda s: F.struct(s["start"].alias("start"), rank.alias("rank"), s["end"].alias("end")),
+    )
 
 
 def _masked(text: Column, spans: Column, mask: str) -> Column:
