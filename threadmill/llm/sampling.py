@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections import Counter
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.runtime import materialize
 
 MAX_LABELS = 1000
-_DRAWS = 1 << 62
+_RANKS = 1 << 62
 
 
 def draw_examples(
     documents: DataFrame, labels: DataFrame, max_examples: int, max_bytes: int
 ) -> DataFrame:
-    """Store a repeatable sample of labelled texts: `label`, `text` and its `rank` in the label.
+    """Store a repeatable sample of labelled texts: `label`, `text` and a `rank` to order them by.
 
     Each label gets an equal share of `max_examples` rows, and takes no further text once it has
-    its share of `max_bytes`. Only the sampled texts are shuffled.
+    its share of `max_bytes`. Only the sampled texts are shuffled, and never by their label.
 
     Args:
         labels: `doc_id` and `label`. Rows with a null in either, or for unknown documents, are
@@ -28,29 +31,34 @@ def draw_examples(
         .dropna()
         .distinct()
         .join(documents.select("doc_id").distinct(), "doc_id", "left_semi")
+        .withColumn("rank", F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(_RANKS)))
     )
-    counts = known.groupBy("label").count().limit(MAX_LABELS + 1).collect()
-    if len(counts) > MAX_LABELS:
+    sizes = dict(known.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    if len(sizes) > MAX_LABELS:
         raise ValueError(f"Cannot learn more than {MAX_LABELS} different labels")
-    n_labels = max(1, len(counts))
+    n_labels = max(1, len(sizes))
     quota = max(1, max_examples // n_labels)
 
-    # Thinning each label to about twice its quota keeps a dominant label out of the windows.
-    draw = F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(_DRAWS))
-    if counts:
-        sizes = F.create_map(*(F.lit(value) for row in counts for value in row))
-        known = known.where(draw / _DRAWS < (2 * quota + 50) / sizes[F.col("label")])
-    by_draw = Window.partitionBy("label").orderBy(draw, "doc_id")
-    chosen = known.withColumn("rank", F.row_number().over(by_draw)).where(f"rank <= {quota}")
-
-    in_order = Window.partitionBy("label").orderBy("rank", "text")
-    n_bytes = F.octet_length("text")
-    return materialize(
+    about_twice_the_quota = known.where(F.col("rank") / _RANKS * _of_label(sizes) < 2 * quota + 50)
+    texts = materialize(
         documents.selectExpr("doc_id", "coalesce(text, '') AS text")
-        .join(F.broadcast(chosen), "doc_id")
+        .join(F.broadcast(_first_per_label(about_twice_the_quota, F.lit(1), quota)), "doc_id")
         .groupBy("label", "rank")
         .agg(F.min("text").alias("text"))
-        .withColumn("bytes_before", F.sum(n_bytes).over(in_order) - n_bytes)
-        .where(F.col("bytes_before") < max_bytes / n_labels)
-        .select("label", "rank", "text")
     )
+    return _first_per_label(texts, F.octet_length("text"), max_bytes / n_labels)
+
+
+def _first_per_label(sample: DataFrame, cost: Column, budget: float) -> DataFrame:
+    """The rows of each label by rank until their cost reaches the budget, of a bounded sample."""
+    spent, last_rank = Counter(), {}
+    for rank, label, amount in sorted(sample.select("rank", "label", cost).collect()):
+        if spent[label] < budget:
+            spent[label] += amount
+            last_rank[label] = rank
+    return sample.where(F.col("rank") <= _of_label(last_rank))
+
+
+def _of_label(values: Mapping[object, int]) -> Column:
+    entries = [F.lit(part) for entry in values.items() for part in entry]
+    return F.create_map(*entries)[F.col("label")] if entries else F.lit(0)
