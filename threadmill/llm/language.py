@@ -162,10 +162,10 @@ def _fit_machines(examples: DataFrame, machines: list[Machine], cost: float) ->
     return (
         passages.select("label", "rank", "excerpt", vector.alias("vector"))
         .join(F.broadcast(roles), "label")
-        .select("machine", "positive", "label", "rank", "excerpt", "vector.*")
-        .repartition(len(machines), "machine")
+        .select(F.col("machine").cast("int"), "positive", "label", "rank", "excerpt", "vector.*")
+        .repartitionById(len(machines), "machine")
         .groupBy("machine")
-        .applyInArrow(fit, "machine bigint, weights binary, bias double")
+        .applyInArrow(fit, "machine int, weights binary, bias double")
     )
 
 

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
+_FULL_PASS_EVERY = 5
+
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
@@ -20,7 +22,8 @@ def fit_hinge(
     """Weights and bias that minimise `(|w|² + b²) / 2 + cost × hinge loss`.
 
     This is dual coordinate descent (Hsieh and others, 2008): each step solves exactly for the
-    multiplier of one example. The order is shuffled with a fixed seed, so fits are repeatable.
+    multiplier of one example. Most passes visit only the examples that moved in the pass before.
+    The order is shuffled with a fixed seed, so fits are repeatable.
 
     Args:
         examples: pairs of distinct feature numbers and their values.
@@ -30,10 +33,10 @@ def fit_hinge(
     signs = [1.0 if is_positive else -1.0 for is_positive in positive]
     curvatures = [float(values @ values) + 1.0 for _, values in examples]
     multipliers = [0.0] * len(examples)
-    shuffler = np.random.default_rng(0)
-    for _ in range(max_passes):
-        worst = 0.0
-        for i in shuffler.permutation(len(examples)).tolist():
+    shuffler, active = np.random.default_rng(0), range(len(examples))
+    for n_passes in range(1, max_passes + 1):
+        worst, moved = 0.0, []
+        for i in shuffler.permutation(active).tolist():
             features, values = examples[i]
             gradient = signs[i] * (float(weights.take(features) @ values) + bias) - 1.0
             solved = min(max(multipliers[i] - gradient / curvatures[i], 0.0), cost)
@@ -42,8 +45,11 @@ def fit_hinge(
                 bias += step
                 multipliers[i] = solved
                 worst = max(worst, abs(gradient))
-        if worst <= tolerance:
+                moved.append(i)
+        if worst <= tolerance and len(active) == len(examples):
             break
+        is_due = worst <= tolerance or n_passes % _FULL_PASS_EVERY == 0
+        active = range(len(examples)) if is_due else moved
     return weights, bias
 
 
