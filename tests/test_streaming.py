@@ -150,10 +150,12 @@ def test_only_records_whose_parent_came_are_tried_again(spark, site):
 
 def test_a_batch_shuffles_long_text_once(spark, db, no_broadcast):
     forum = exports(spark, small_forum())
-    history = materialize(forum.pop(HISTORY.name))
+    history = forum.pop(HISTORY.name)
+    sent_twice = materialize(history.union(history))
     load(db, forum)
     with written_plans() as plans:
-        loading._merge_earliest(db, HISTORY, history, "batch")
+        loading._merge_earliest(db, HISTORY, sent_twice, "batch")
+    assert stored_keys(db) == SMALL_FORUM_KEYS
     above_first_scan, first_scan = plans[-1].split("FileScan", 1)
     assert "history_text" in first_scan.splitlines()[0] and above_first_scan.count("Exchange") == 1
 

@@ -143,10 +143,14 @@ def _winners(
         own, other = (", ".join(side + column for column in ARRIVAL) for side in ("", "old."))
         wins = f"old IS NULL OR ({own}) < ({other})" if displace else "old IS NULL"
         winners = with_stored(winners, known, rows.select(spec.key)).where(wins)
-    if set(adopted.columns) != set(rows.columns):
-        chosen = winners.select(*ARRIVAL, *old)
-        winners = rows.join(chosen, list(ARRIVAL), "inner" if displace else "left_semi")
-    return winners.selectExpr(*rows.columns, *old)
+    if set(adopted.columns) == set(rows.columns):
+        return winners.selectExpr(*rows.columns, *old)
+    chosen = winners.select(*ARRIVAL, *old)
+    if not displace:
+        return rows.join(chosen, list(ARRIVAL), "left_semi").selectExpr(*rows.columns)
+    # A stream may bring the same record twice in one batch.
+    whole = rows.join(chosen, list(ARRIVAL)).dropDuplicates(list(ARRIVAL))
+    return whole.selectExpr(*rows.columns, *old)
 
 
 def _ids(rows: DataFrame, spec: TableSpec) -> DataFrame:

@@ -67,12 +67,15 @@ def _with_file_numbers(scan: DataFrame) -> DataFrame:
     paths = ordered_files(scan)
     numbers = pa.table({"file_no": range(1, len(paths) + 1), "file_path": paths})
     files = scan.sparkSession.createDataFrame(numbers, "file_no bigint, file_path string")
-    return scan.selectExpr(
+    lines = scan.selectExpr(
         "input_file_name() AS file_path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_no",
         "value",
-    ).join(F.broadcast(files) if is_small(files) else files, "file_path", "left")
+    )
+    number = "coalesce(file_no, raise_error(concat(file_path, ' is not among the listed files')))"
+    numbered = lines.join(F.broadcast(files) if is_small(files) else files, "file_path", "left")
+    return numbered.withColumn("file_no", F.expr(number))
 
 
 def _chained_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
