@@ -1,6 +1,7 @@
 """All pages here are made up for the tests, the broken ones on purpose."""
 
 import html
+import random
 import re
 
 import numpy as np
@@ -57,13 +58,24 @@ def test_the_article_is_found_in_any_layout(layout):
         ("<div>" * 20_000 + "deep", "deep"),
         (f"<nav>{MENU}</nav><script>never closed", ""),
         (MENU, ""),
+        ("<![odd section]><![]><p>after&#xD800;", "after\ufffd"),
+        ("<p>cut off" + "<a " * 100_000, "cut off"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_broken_and_bare_pages(page, text):
     assert main_text(page) == text
 
 
+def test_tag_soup_never_raises():
+    pieces = "< > </ <! <![ <? <!-- --> ]]> / = ' \" & &# &#x ; p a h1 div li td br script".split()
+    pieces += [" ", "\x00", "<p>", "</p>", "<h1>", "<article>", "<form>", "<div class", "some text"]
+    rng = random.Random(0)
+    for _ in range(5000):
+        text = main_text("".join(rng.choices(pieces, k=25)))
+        assert text == text.strip() and "\n\n\n" not in text
+
+
 def test_smoothing_and_clustering():
     assert gaussian_smoothed(np.full(3, 2.0), 1.5) == pytest.approx([2, 2, 2])
     assert gaussian_smoothed(np.eye(21)[10], 1)[9:12] == pytest.approx([0.242, 0.399, 0.242], 0.01)

@@ -44,8 +44,8 @@ _SWITCH_WORDS = frozenset("category has layout no tag with without".split())
 _IN_COMPOUNDS = re.compile(r"advert|banner|breadcrumb|cookie|footer|menu|nav$|sidebar|sponsor")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# The standard library raises an error for references with thousands of digits.
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
+_TAG_START = re.compile(r"<[a-zA-Z/!?]")
 
 
 class Line(NamedTuple):
@@ -91,7 +91,7 @@ class LineReader(HTMLParser):
         self._parts: list[str] = []
         self._n_tags = self._n_link_chars = 0
         self._after_break = False
-        self.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+        self.feed(_parsable(html))
         self.close()
         self._end_line()
 
@@ -126,6 +126,10 @@ class LineReader(HTMLParser):
             return
         self._parts.append(data)
 
+    def parse_marked_section(self, i, report=1):
+        """Skip `<![...>` as browsers do. The standard library raises an error for most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def _opened(self, tag: str, attributes: dict[str, str | None]) -> _Open:
         _, block, box, article, hidden, furniture, header, _ = self._stack[-1]
         number, is_main = next(self._numbers), tag == "main" or attributes.get("role") == "main"
@@ -175,6 +179,17 @@ class LineReader(HTMLParser):
             self._parts, self._n_tags, self._n_link_chars = [], 0, 0
 
 
+def _parsable(html: str) -> str:
+    """A page without what the parser cannot cope with.
+
+    It raises an error for a reference with thousands of digits, and takes quadratic time over a
+    tag that the end of the page cuts off, which browsers drop.
+    """
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return _OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff"))
+
+
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     found: set[str] = set()
     for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():

@@ -93,12 +93,13 @@ def _with_opening(page: LineReader, first: int) -> int:
     lines, outer_box = page.lines, page.boxes[page.lines[first].box][0]
     if lines[first].tag == "h1":
         return first
-    for start in range(first - 1, max(first - _OPENING_LINES, 0) - 1, -1):
+    earliest = max(first - _OPENING_LINES, 0)
+    for start in reversed(range(earliest, first)):
         if not _is_prose(lines[start]) or lines[start].article != lines[first].article:
             break
         if lines[start].tag == "h1" and lines[start].box == outer_box:
             return start
-    while first and lines[first - 1].tag in HEADINGS and lines[first].tag != "h1":
+    while first > earliest and lines[first - 1].tag in HEADINGS and lines[first].tag != "h1":
         first -= 1
     return first
 
