@@ -20,7 +20,8 @@ def draw_examples(
     """Store a repeatable sample of labelled texts: `label`, `text` and a `rank` to order them by.
 
     Each label gets an equal share of `max_examples` rows, and takes no further text once it has
-    its share of `max_bytes`. Only the sampled texts are shuffled, and never by their label.
+    its share of `max_bytes`. Only the sampled texts are shuffled, and never by their label. More
+    than `MAX_LABELS` different labels raise an error.
 
     Args:
         labels: `doc_id` and `label`. Rows with a null in either, or for unknown documents, are

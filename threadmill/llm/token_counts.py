@@ -31,8 +31,10 @@ def with_prefix_counts(documents: DataFrame, tokenizer_path: str | None = None)
         tokenizer_path: a `tokenizers` file of BPE with word ends, by default the one in the folder
             `TOKENIZER_DIR`. It is read here and broadcast, so executors need no copy.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
-    definition = Path(path).read_text(encoding="utf-8")
+    path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    if path.suffix != ".json":
+        raise ValueError(f"Prefix counts need a tokenizers file that ends in .json, not {path}")
+    definition = path.read_text(encoding="utf-8")
     # Refuse an unsuitable tokenizer before any task starts.
     PrefixCounter(definition)
     shared = documents.sparkSession.sparkContext.broadcast(definition)
