@@ -1,10 +1,11 @@
 """Comparing results regardless of row order."""
 
 import math
+from pathlib import Path
 
 import duckdb
 
-from threadmill.schema import EXPORT_SCHEMAS, FORUM
+from threadmill.schema import FORUM
 
 
 def rows_of(frame, *columns):
@@ -36,10 +37,10 @@ def assert_same_rows(actual, expected):
 
 
 def run_sql(query, data_dir):
-    """The column names and rows of a DuckDB query over a folder of exports."""
+    """The column names and rows of a DuckDB query over a folder of Parquet tables."""
     with duckdb.connect() as connection:
-        for name in EXPORT_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         result = connection.sql(query)
         return result.columns, result.fetchall()
 
