@@ -2,12 +2,9 @@
 
 import random
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.compare import assert_same_rows
-
 SCHEMAS = {
     "documents": pa.schema(
         dict(doc_id="int64", text="string", lang="string", source="string", n_chars="int64")
@@ -53,12 +50,3 @@ def prose(seed, n_words, syllables="ta ko mi ru sen lo the ar in es"):
     rng, parts = random.Random(seed), syllables.split()
     words = ["".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(n_words)]
     return " ".join(word + rng.choice(["", "", "", "", "", "", ",", "."]) for word in words)
-
-
-def assert_matches_sql(frame, query, folder):
-    with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
-        result = connection.sql(query)
-        assert frame.columns == result.columns
-        assert_same_rows(frame.collect(), result.fetchall())

@@ -3,16 +3,8 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
-from tests.compare import rows_of, values_of
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    assert_matches_sql,
-    documents,
-    prose,
-    table,
-    with_clashing_columns,
-    write_corpus,
-)
+from tests.compare import assert_matches_sql, rows_of, values_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns, write_corpus
 from threadmill.llm import queries, queries_sql
 from threadmill.llm.decontamination import (
     build_index,

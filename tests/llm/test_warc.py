@@ -10,14 +10,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from tests.compare import rows_of
-from tests.llm.corpus import (
-    ODD_TEXTS,
-    assert_matches_sql,
-    table,
-    with_clashing_columns,
-    write_corpus,
-)
+from tests.compare import assert_matches_sql, rows_of
+from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns, write_corpus
 from threadmill.llm import queries, queries_sql
 from threadmill.llm.warc.archives import read_pages, read_records, write_archives
 from threadmill.llm.warc.index import capture_histories, index_captures, merge_runs
