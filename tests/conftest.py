@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Otherwise the session keeps the plans of a thousand finished queries in memory.
+            "spark.sql.ui.retainedExecutions": "50",
             # Many tiny jobs finish sooner without the optimising compiler.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

@@ -1,10 +1,11 @@
 """Observing how much work Spark does for a piece of code."""
 
 import uuid
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql.readwriter import DataFrameWriter
 
 from tests.compare import plan_of
@@ -27,8 +28,12 @@ def stage_rows(spark):
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        stages.append(StageRows(stage.inputRecords(), stage.shuffleReadRecords()))
+    for stage_id in {stage_id for job in jobs for stage_id in job.stageIds}:
+        # A long session forgets stages, the skipped ones first. Those have read nothing.
+        with suppress(Py4JJavaError):
+            stage = store.lastStageAttempt(stage_id)
+            stages.append(StageRows(stage.inputRecords(), stage.shuffleReadRecords()))
+    assert any(stage.scanned for stage in stages), "No stage was observed"
 
 
 @contextmanager
