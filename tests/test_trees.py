@@ -2,6 +2,7 @@ import math
 import random
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
@@ -93,6 +94,19 @@ def test_trees_equal_brute_force(spark, task_values):
     }
 
 
+def test_a_fit_does_not_keep_a_copy_of_the_points_per_level(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    rows = [(a, 0, 0, a % 2) for a in range(60)]
+    spec = TreeSpec("chain", FEATURES, max_depth=4)
+    nodes = fit_trees(examples(session, rows), [spec], task_values=30)
+    assert as_dicts(nodes) == {"chain": brute_force.tree(rows, max_depth=4)}
+
+    stored = [pq.read_table(file) for file in tmp_path.rglob("*.parquet")]
+    assert 0 < sum(len(table) for table in stored if "x" in table.column_names) <= len(rows)
+
+
 def test_a_very_deep_tree_is_fitted_and_followed(spark):
     rows = [(a, 0, 0, a % 2) for a in range(90)]
     expected = brute_force.tree(rows)

@@ -22,7 +22,7 @@ from threadmill.functions.impurity import CRITERIA, impurity, split_impurity
 from threadmill.functions.literals import string, string_array
 from threadmill.operators.joins import lookup_join, shuffle_partitions, stack
 from threadmill.operators.trees.subtree import NODES, NODES_DDL, SCORE_SCALE, grow
-from threadmill.runtime import materialize
+from threadmill.runtime import LoopState, materialize
 
 # The largest node, in distinct vectors times features, that one task is given to finish.
 TASK_VALUES = 500_000
@@ -79,7 +79,8 @@ def fit_trees(
     no nodes. The result does not depend on `task_values`.
     """
     task_vectors = task_values // max(1, *(len(spec.features) for spec in specs))
-    points = materialize(_distinct_points(examples, specs, weight))
+    open_points = LoopState()
+    points = open_points.replace(_distinct_points(examples, specs, weight))
     nodes, small_nodes = [], []
     while True:
         level = materialize(_best_splits(points, specs))
@@ -88,9 +89,9 @@ def fit_trees(
         if level.where(f"greatest(left_vectors, right_vectors) > {task_vectors}").isEmpty():
             small_nodes.append(children)
             break
-        children = materialize(children)
-        small_nodes.append(children.where(f"node_vectors <= {task_vectors}"))
-        points = children.where(f"node_vectors > {task_vectors}").drop("node_vectors")
+        fits_a_task = F.col("node_vectors") <= task_vectors
+        small_nodes.append(materialize(children.where(fits_a_task)))
+        points = open_points.replace(children.where(~fits_a_task).drop("node_vectors"))
 
     settings = [(spec.criterion, spec.min_split, spec.max_depth) for spec in specs]
     # A fixed partition count keeps adaptive execution from packing these costly groups together.

@@ -88,6 +88,24 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class LoopState:
+    """The table that a loop carries from pass to pass. Only its latest version takes up storage."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize the next version, and then remove the last one, which it may have read."""
+        spark = rows.sparkSession
+        path = scratch_path(spark)
+        rows.write.parquet(path)
+        if self._path:
+            files, outdated = file_system(spark, self._path)
+            files.delete(outdated, True)
+        self._path = path
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:
