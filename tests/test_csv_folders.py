@@ -10,17 +10,12 @@ from hypothesis import strategies as st
 
 from tests import brute_force
 from tests.compare import rows_of, values_of
+from tests.costs import stage_rows
 from threadmill.operators.baskets import first_tags
 from threadmill.runtime import scratch_path
 from threadmill.schema import ARRIVAL, BADGES
-from threadmill.sources.csv_folders import (
-    MalformedExportError,
-    read_back,
-    read_csv,
-    read_records,
-    write_csv,
-)
-from threadmill.sources.csv_lines import WINDOWS_1252, read_split
+from threadmill.sources.csv_folders import read_back, read_csv, read_records, write_csv
+from threadmill.sources.csv_lines import WINDOWS_1252, MalformedExportError, read_split
 from threadmill.sources.input_folder import read_input
 
 _TEXT = st.none() | st.text(alphabet=',"\\\r\n \t#a🙂\x00\ufeff\x85', max_size=8)
@@ -101,8 +96,13 @@ def test_any_mix_of_line_endings_will_do(spark, tmp_path, header_ending, endings
     assert rows_of(records, *BADGES.columns) == [(int(key), *rest) for key, *rest in rows]
 
 
-@pytest.mark.parametrize("block_bytes", [13, 200])
-def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp_path, block_bytes):
+@pytest.mark.parametrize(
+    "block_bytes, batch_lines, broadcast_bytes",
+    [(13, 10_000, "10m"), (200, 10_000, "10m"), (1000, 3, "10m"), (700, 7, "-1")],
+)
+def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(
+    spark, tmp_path, block_bytes, batch_lines, broadcast_bytes
+):
     pieces = [b",", b',"', b'"', b'""', b"\n", b"\r\n", b"\r", b"a", "🙂".encode(), b"\xff"]
     content = b"header\n" + b"".join(random.Random(block_bytes).choices(pieces, k=1500))
     # This closes a field that is still quoted, and is plain text otherwise.
@@ -110,13 +110,34 @@ def test_a_file_split_at_any_byte_gives_the_records_of_the_csv_module(spark, tmp
     (tmp_path / "large.csv").write_bytes(content)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    session.conf.set("spark.sql.files.maxPartitionNum", 4)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_lines)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
 
     records = read_split(session, str(tmp_path)).where("record_no > 0")
     _, expected = brute_force.parse_file({"feed": "user_info", "file_bytes": content})
-    found = [(no, (fields + [None] * 9)[:9]) for _, no, fields, _ in rows_of(records)]
+    found = [(no, (fields + [None] * 9)[:9]) for _, no, fields in rows_of(records)]
     assert found == list(enumerate(expected, 1))
 
 
+def test_only_the_records_that_cross_a_block_or_batch_are_shuffled(spark, tmp_path):
+    (tmp_path / "large.csv").write_text("h\n" + "".join(f'{n},"a\nb\nc"\n' for n in range(20_000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    with stage_rows(session) as stages:
+        records = rows_of(read_split(session, str(tmp_path)).where("record_no > 0"))
+    assert records == [(1, n + 1, [str(n), "a\nb\nc"]) for n in range(20_000)]
+    # Six blocks in eleven batches have ten edges, and each may cut one record in two.
+    assert 0 < sum(stage.shuffled for stage in stages) <= 2 * 10
+
+
+def test_empty_files_and_folders_have_no_records(spark, tmp_path):
+    assert read_records(spark, str(tmp_path), BADGES).isEmpty()
+    for name, content in {"1.csv": "", "2.csv": "\n\r\n", "3.csv": "h", "4.csv": "\nh\n7"}.items():
+        (tmp_path / name).write_text(content)
+    assert rows_of(read_records(spark, str(tmp_path), BADGES), "badge_id", "seq_no") == [(7, 1)]
+
+
 def test_a_malformed_integer_stops_the_read_and_names_its_place(spark, tmp_path):
     (tmp_path / "1.csv").write_text("header\n1,1\n")
     (tmp_path / "2.csv").write_text("header\n2,1\n3,12.5\nx,1\n")
@@ -135,8 +156,8 @@ def test_a_runaway_quoted_field_is_never_put_together(spark, tmp_path):
     (tmp_path / "large.csv").write_text('h\n1,"open\n' + "2,1\n" * 500 + '3,closed"\n')
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 200)
-    records = read_split(session, str(tmp_path), max_record_bytes=1000).collect()
-    assert records and all("runs on" in row.fault and row.fields == [None] for row in records)
+    with pytest.raises(MalformedExportError, match="large.csv: a quoted field runs on"):
+        read_split(session, str(tmp_path), max_record_bytes=1000)
 
 
 def test_delete_requests_are_read_strictly(spark, tmp_path):

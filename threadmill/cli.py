@@ -18,7 +18,7 @@ from threadmill.queries import activity, csv_files, estimates, products, tags, t
 from threadmill.queries import loading as loading_reports
 from threadmill.runtime import scratch_scope
 from threadmill.session import build_session
-from threadmill.sources.csv_folders import MalformedExportError
+from threadmill.sources.csv_lines import MalformedExportError
 from threadmill.sources.database import Database
 from threadmill.sources.exports import stream_export
 from threadmill.sources.input_folder import available, read_input, read_inputs

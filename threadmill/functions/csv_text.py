@@ -12,7 +12,6 @@ _QUOTED = r'(?:[^"]++|"")*+'
 # A quote opens a quoted section only at the start of a field; elsewhere it is plain text.
 _FIELD = rf'(?:"{_QUOTED}"?+)?+[^,\n]*+'
 _RECORD = rf"(?=[^\n]){_FIELD}(?:,{_FIELD})*+"
-_CLOSED_FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 
 _INTEGER = r"\A *+[+-]?+\d++ *+\z"
 _DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
@@ -61,17 +60,12 @@ def split_record(record: str) -> str:
     )
     return (
         f"""transform({cells}, cell -> CASE WHEN cell IN ('', '"', '""') THEN NULL """
-        f"""WHEN startswith(cell, '"') THEN {unquoted} ELSE cell END)"""
+        f"""WHEN NOT startswith(cell, '"') THEN cell """
+        f"""WHEN locate('"', cell, 2) = length(cell) THEN substring(cell, 2, length(cell) - 2) """
+        f"""ELSE {unquoted} END)"""
     )
 
 
-def ends_inside_quotes(line: str, starts_inside: bool) -> str:
-    """Whether a quoted field is still open at the end of a line."""
-    whole = f"""concat('"', {line})""" if starts_inside else line
-    is_open = rf"NOT {whole} RLIKE r'\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z'"
-    return f"""if(contains({line}, '"'), {is_open}, {starts_inside})"""
-
-
 def to_integer(text: str) -> str:
     """The 64-bit integer that a field spells, with optional sign and spaces, or else null."""
     return f"try_cast(if({text} RLIKE r'{_INTEGER}', {text}, NULL) AS bigint)"

@@ -14,7 +14,7 @@ from threadmill.functions.literals import string
 from threadmill.operators.joins import lookup_join
 from threadmill.runtime import list_folder, materialize
 from threadmill.schema import ARRIVAL, TableSpec
-from threadmill.sources.csv_lines import UTF_8, ordered_files, read_split
+from threadmill.sources.csv_lines import UTF_8, MalformedExportError, ordered_files, read_split
 
 _LF = "\n"
 
@@ -36,10 +36,6 @@ _CONVERSIONS = {
 }
 
 
-class MalformedExportError(ValueError):
-    """An export has an unclosed quote, or a field that is not of its column's type."""
-
-
 def write_csv(rows: DataFrame, folder: str, quote_all: bool = True) -> None:
     """Write a headed UTF-8 CSV folder, with LF endings, in place of any earlier export there.
 
@@ -125,14 +121,11 @@ def read_by_position(spark: SparkSession, path: str, types: Mapping[str, str]) -
         for column, kind in types.items()
         if kind != "string"
     ]
-    records = read_split(spark, path).where("record_no > 0 OR fault IS NOT NULL")
-    typed = records.selectExpr(
-        *(f"{_converted(fields[column], kind)} AS {column}" for column, kind in types.items()),
-        "file_no",
-        "record_no AS seq_no",
-        f"coalesce({', '.join(['fault', *faults])}) AS fault",
-    )
-    return _refuse_faults(materialize(typed), path)
+    typed = [f"{_converted(fields[column], kind)} AS {column}" for column, kind in types.items()]
+    fault = f"coalesce({', '.join([*faults, 'string(NULL)'])}) AS fault"
+    records = read_split(spark, path, columns=[*typed, fault]).where("record_no > 0")
+    records = records.selectExpr(*types, "file_no", "record_no AS seq_no", "fault")
+    return _refuse_faults(records, path)
 
 
 def read_records(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
@@ -147,7 +140,6 @@ def _under_headers(spark: SparkSession, path: str, encoding: str) -> tuple[DataF
     A name in a header is its `text` and the number of equal names before it.
     """
     split = read_split(spark, path, encoding).withColumnRenamed("record_no", "seq_no")
-    split = _refuse_faults(materialize(split), path)
     n_before = "size(filter(slice(fields, 1, place), earlier -> earlier <=> name))"
     named = f"(name, place) -> struct(coalesce(name, '') AS text, {n_before} AS n_before)"
     headers = split.where("seq_no = 0").selectExpr("file_no", f"transform(fields, {named}) header")

@@ -2,60 +2,85 @@
 
 Spark's multi-line reader gives a whole file to one task, because a task that starts in the middle
 cannot know whether it is inside quotes. It also needs one kind of line ending per file. Here a
-file is read as plain lines, and each block of lines is followed under both assumptions. Chaining
-the blocks' outcomes then tells which one holds.
+file is read as plain lines, and a first scan follows each block under both assumptions. Chaining
+the outcomes tells which one holds, so a second scan can put the records together where they lie.
+Only the few records that cross the edge of a block or batch are shuffled.
+
+A block is one of Spark's file splits. The chain has one small row for each, as Spark's own plan of
+the scan does, however many records there are.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from threadmill.functions import csv_text
 from threadmill.operators.joins import is_small
+from threadmill.runtime import scratch_path
+from threadmill.sources import csv_blocks
 
 UTF_8, WINDOWS_1252 = "UTF-8", "windows-1252"
 MAX_RECORD_BYTES = 256 << 20
 
 _DECODERS = {UTF_8: csv_text.from_utf8, WINDOWS_1252: csv_text.from_windows_1252}
-_BLOCK = ["file_no", "block"]
-_LINES_OF_BLOCK = "PARTITION BY file_no, block ORDER BY line_no"
-_BLOCKS_OF_FILE = "PARTITION BY file_no ORDER BY block"
-# A state is 0 outside quotes and 1 inside them.
-_STATES = (0, 1)
+_RECORD = ["file_no", "record_no"]
+_FILES = pa.schema({"file_path": "string", "file_no": "int64"})
+_STARTS = pa.schema(
+    [*_FILES, ("block", "int64"), ("starts_inside", "bool"), ("records_before", "int64")]
+)
+
+
+class MalformedExportError(ValueError):
+    """An export has an unclosed quote, or a field that is not of its column's type."""
 
 
 def read_split(
-    spark: SparkSession, path: str, encoding: str = UTF_8, max_record_bytes: int = MAX_RECORD_BYTES
+    spark: SparkSession,
+    path: str,
+    encoding: str = UTF_8,
+    columns: Sequence[str] = ("fields",),
+    max_record_bytes: int = MAX_RECORD_BYTES,
 ) -> DataFrame:
-    """The records of a file or folder as `file_no, record_no, fields, fault`.
+    """Parse and store the records of a file or folder, as `file_no, record_no` and the columns.
 
     `file_no` counts from 1 in the order of `ordered_files`, and each header is record 0. Any mix
     of LF, CRLF and CR ends lines. A file that ends inside quotes, or stays inside them for whole
-    blocks of more than `max_record_bytes`, is not put together: its rows have only a `fault`.
+    blocks of more than `max_record_bytes`, raises `MalformedExportError` before anything is joined.
+
+    Args:
+        columns: what to keep of a record, as SQL on its array of `fields`.
     """
     scan = spark.read.text(path)
-    decoded = _DECODERS[encoding]("binary(value)")
-    lines = _with_file_numbers(scan).selectExpr(*_BLOCK, "line_no", f"{decoded} AS line")
-    ends = [f"int({csv_text.ends_inside_quotes('line', bool(s))}) AS end_{s}" for s in _STATES]
-    lines = lines.selectExpr("*", *ends, "octet_length(line) AS n_bytes")
-    lines = _with_start_states(lines, _LINES_OF_BLOCK)
-
-    blocks = _chained_blocks(lines, max_record_bytes)
-    opens_record = "if(block_start = 0, start_0, start_1) = 0"
-    record_no = f"records_before + count_if({opens_record}) OVER ({_LINES_OF_BLOCK}) - 1"
-    part = "if(fault IS NULL, (block, line_no, line), NULL)"
-    return (
-        lines.join(blocks, _BLOCK)
-        .where(f"n_bytes > 0 OR NOT {opens_record}")
-        .selectExpr("file_no", f"{record_no} AS record_no", "fault", f"{part} AS part")
-        .groupBy("file_no", "record_no", "fault")
-        .agg(F.expr(r"array_join(sort_array(collect_list(part)).line, '\n') AS record"))
-        .selectExpr("file_no", "record_no", f"{csv_text.split_record('record')} AS fields", "fault")
+    paths = ordered_files(scan)
+    files = pa.table([paths, range(1, len(paths) + 1)], _FILES)
+    outcomes = _lines_with(scan, files).mapInArrow(csv_blocks.outcomes, csv_blocks.OUTCOMES)
+    starts = list(_chain(outcomes.collect(), paths, max_record_bytes))
+    lines = _lines_with(scan, pa.Table.from_pylist(starts, _STARTS))
+
+    def parsed(records: DataFrame, *kept: str) -> DataFrame:
+        decoded = records.selectExpr("*", f"{_DECODERS[encoding]('data')} AS record")
+        split = decoded.selectExpr("*", f"{csv_text.split_record('record')} AS fields")
+        return split.selectExpr(*_RECORD, *columns, *kept)
+
+    pieces = lines.mapInArrow(csv_blocks.pieces, csv_blocks.PIECES).selectExpr(
+        *_RECORD,
+        "if(whole, piece, NULL) AS data",
+        "if(whole, NULL, piece) AS part",
+        "if(whole, NULL, (block, run)) AS part_no",
     )
+    folder, rows = scratch_path(spark), parsed(pieces, "part", "part_no")
+    rows.write.parquet(folder)
+    parts = spark.read.schema(rows.schema).parquet(folder).where("part IS NOT NULL")
+    if not parts.isEmpty():
+        parsed(_rejoined(parts)).write.parquet(folder, mode="append")
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    return stored.where("part IS NULL").drop("part", "part_no")
 
 
 def ordered_files(scan: DataFrame) -> list[str]:
@@ -63,51 +88,42 @@ def ordered_files(scan: DataFrame) -> list[str]:
     return sorted(scan.inputFiles(), key=lambda f: (re.sub(r"\d+", lambda n: n[0].zfill(20), f), f))
 
 
-def _with_file_numbers(scan: DataFrame) -> DataFrame:
-    paths = ordered_files(scan)
-    numbers = pa.table({"file_no": range(1, len(paths) + 1), "file_path": paths})
-    files = scan.sparkSession.createDataFrame(numbers, "file_no bigint, file_path string")
+def _lines_with(scan: DataFrame, facts: pa.Table) -> DataFrame:
+    """Each `line` with the facts of its file or `block`. Blocks stay whole and in order."""
+    lookup = scan.sparkSession.createDataFrame(facts)
     lines = scan.selectExpr(
         "input_file_name() AS file_path",
         "_metadata.file_block_start AS block",
         "monotonically_increasing_id() AS line_no",
-        "value",
+        "binary(value) AS line",
     )
+    on = [column for column in lookup.columns if column in lines.columns]
+    if is_small(lookup):
+        lines = lines.join(F.broadcast(lookup), on, "left")
+    else:
+        lines = lines.join(lookup, on, "left").repartition("file_path", "block")
+        lines = lines.sortWithinPartitions("file_no", "block", "line_no")
     number = "coalesce(file_no, raise_error(concat(file_path, ' is not among the listed files')))"
-    numbered = lines.join(F.broadcast(files) if is_small(files) else files, "file_path", "left")
-    return numbered.withColumn("file_no", F.expr(number))
-
-
-def _chained_blocks(lines: DataFrame, max_record_bytes: int) -> DataFrame:
-    """Per block: the state in which it starts, the records before it, and its file's fault."""
-    outcomes = lines.groupBy(_BLOCK).agg(
-        *(F.expr(f"max_by(if(start_{s} = 0, end_0, end_1), line_no) AS end_{s}") for s in _STATES),
-        *(F.expr(f"count_if(start_{s} = 0 AND n_bytes > 0) AS records_{s}") for s in _STATES),
-        F.sum("n_bytes").alias("block_bytes"),
-    )
-    n_records = "if(start_0 = 0, records_0, records_1)"
-    in_one_record = "OVER (PARTITION BY file_no, records_before)"
-    fault = f"""CASE
-        WHEN lead(block) OVER ({_BLOCKS_OF_FILE}) IS NULL AND if(start_0 = 0, end_0, end_1) = 1
-        THEN 'the file ends inside quotes'
-        WHEN sum(if({n_records} = 0, block_bytes, 0)) {in_one_record} > {max_record_bytes}
-        THEN 'a quoted field runs on for more than {max_record_bytes} bytes' END"""
-    return (
-        _with_start_states(outcomes, _BLOCKS_OF_FILE)
-        .selectExpr("*", f"sum({n_records}) OVER ({_BLOCKS_OF_FILE}) - {n_records} records_before")
-        .selectExpr(*_BLOCK, "start_0 AS block_start", "records_before", f"{fault} AS fault")
-        .withColumn("fault", F.expr("max(fault) OVER (PARTITION BY file_no)"))
-    )
-
-
-def _with_start_states(steps: DataFrame, window: str) -> DataFrame:
-    """Add `start_s`: the state in which a step starts if the window's first starts in state s.
-
-    `end_s` is the state in which a step ends if it starts in s. So a step keeps the state, flips
-    it or sets it, and the state anywhere is the last one that was set plus the flips since.
-    """
-    earlier = f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    last_set = f"last(if(end_0 = end_1, end_0 + flips, NULL)) IGNORE NULLS {earlier}"
-    return steps.selectExpr("*", f"count_if(end_0 > end_1) {earlier} AS flips").selectExpr(
-        *steps.columns, *(f"(coalesce({last_set}, {s}) + flips) % 2 AS start_{s}" for s in _STATES)
-    )
+    return lines.withColumn("file_no", F.expr(number)).drop("file_path", "line_no")
+
+
+def _chain(outcomes: list[Row], paths: list[str], max_record_bytes: int) -> Iterator[dict]:
+    """For each block, the state in which it starts and the records that start before it."""
+    for file_no, blocks in groupby(sorted(outcomes), lambda outcome: outcome.file_no):
+        path, inside, n_records, quoted_bytes = paths[file_no - 1], False, 0, 0
+        for outcome in blocks:
+            yield dict(zip(_STARTS.names, (path, file_no, outcome.block, inside, n_records)))
+            n_opened = outcome.n_records[inside]
+            quoted_bytes = quoted_bytes + outcome.n_bytes if inside and not n_opened else 0
+            if quoted_bytes > max_record_bytes:
+                raise MalformedExportError(
+                    f"{path}: a quoted field runs on for more than {max_record_bytes} bytes"
+                )
+            inside, n_records = outcome.ends_inside[inside], n_records + n_opened
+        if inside:
+            raise MalformedExportError(f"{path}: the file ends inside quotes")
+
+
+def _rejoined(parts: DataFrame) -> DataFrame:
+    in_order = "CAST(sort_array(collect_list((part_no, part))).part AS array<string>)"
+    return parts.groupBy(_RECORD).agg(F.expr(rf"binary(array_join({in_order}, '\n')) AS data"))
