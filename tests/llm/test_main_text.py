@@ -38,6 +38,13 @@ LAYOUTS = {
         <div class="rest"><p>{"<p>".join(BLOCKS[2:])}</div></div>""",
     "misleading wrappers": f"""<form><div class="sidebar-left"><div>{ARTICLE}</div>
         <div class="comments">{CHATTER}</div></div></form>""",
+    "long comments in bare boxes": f"""<div>{MENU}</div><div>{ARTICLE}</div>
+        <div><h3>2 Comments</h3>{f"<div><b>Ann</b>{CHATTER * 9}</div>" * 2}</div>""",
+    "comments as articles": f"""<article>{ARTICLE}</article><h2>Replies (1)</h2>
+        <article>{CHATTER * 9}</article>""",
+    "comments inside the article": f"""<article>{ARTICLE}<section><h2>Comments</h2>
+        <article>{CHATTER}</article><article>{CHATTER}</article></section></article>""",
+    "microdata": f'<article>{ARTICLE}<div itemprop="comment">{CHATTER}</div></article>',
     "nothing else": ARTICLE,
 }
 
@@ -48,6 +55,12 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_section_of_the_article_may_be_about_comments(box):
+    page = f"<div><h3>Comments</h3>{MENU}</div><{box}>{ARTICLE}<h2>Comments</h2>{CHATTER}</{box}>"
+    assert main_text(page).split("\n\n") == [*BLOCKS, "Comments", prose(2, 200)]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [

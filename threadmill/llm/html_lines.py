@@ -31,7 +31,8 @@ _NAMED_FREELY = HEADINGS | {"html", "body"}
 _ENDS = {"li": {"li"}, "dt": {"dd", "dt"}, "dd": {"dd", "dt"}, "tr": {"td", "th", "tr"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"})
 
-# Words in the class, id or role of page furniture, and words that mark a mere layout switch.
+_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+# Words in the names of page furniture, and words that mark a mere layout switch.
 _FURNITURE_WORDS = frozenset(
     "ad adbox ads adsbygoogle adslot advert alert alertdialog aside banner breadcrumb comment "
     "comments complementary consent contentinfo cookie copyright dialog disclaimer disqus foot "
@@ -42,6 +43,12 @@ _FURNITURE_WORDS = frozenset(
 _SWITCH_WORDS = frozenset("category has layout no tag with without".split())
 # These count inside longer words too, as in `leftsidebar` or `topnav`.
 _IN_COMPOUNDS = re.compile(r"advert|banner|breadcrumb|cookie|footer|menu|nav$|sidebar|sponsor")
+# Headings above reader comments, such as "Comments (3)", "2 replies to ..." or "Leave a reply".
+_DISCUSSION = re.compile(
+    r"(?i)(reader |user )?(comments|replies|responses)[ :(\d)]*"
+    r"|(\d+|one) (comments?|repl(y|ies)|responses?)( (on|to) .*|:)?"
+    r"|(add|leave|post|write) a (comment|reply)"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
@@ -62,6 +69,11 @@ class Line(NamedTuple):
     box: int
     article: int
 
+    @property
+    def opens_discussion(self) -> bool:
+        """Whether this is a subheading that announces reader comments."""
+        return self.tag in HEADINGS and self.tag != "h1" and bool(_DISCUSSION.fullmatch(self.text))
+
 
 class _Open(NamedTuple):
     tag: str = ""
@@ -91,6 +103,7 @@ class LineReader(HTMLParser):
         self._parts: list[str] = []
         self._n_tags = self._n_link_chars = 0
         self._after_break = False
+        self._discussed: set[int] = set()
         self.feed(_parsable(html))
         self.close()
         self._end_line()
@@ -142,6 +155,9 @@ class LineReader(HTMLParser):
             box = len(self.boxes) - 1
         if is_main or tag == "article" and not self._n_open["article"]:
             article = box
+        elif tag == "article" and article in self._discussed:
+            # HTML's own markup for a comment is an article inside the one that it answers.
+            furniture = True
         if tag == "header" or "header" in words:
             # The header of an article holds its title; that of the page holds nothing of it.
             header = True
@@ -177,6 +193,8 @@ class LineReader(HTMLParser):
             place = inside.block, inside.box, inside.article
             self.lines.append(Line(text, self._n_tags, self._n_link_chars, *place))
             self._parts, self._n_tags, self._n_link_chars = [], 0, 0
+            if self.lines[-1].opens_discussion:
+                self._discussed.add(inside.article)
 
 
 def _parsable(html: str) -> str:
@@ -192,7 +210,7 @@ def _parsable(html: str) -> str:
 
 def _name_words(attributes: dict[str, str | None]) -> set[str]:
     found: set[str] = set()
-    for name in " ".join(attributes.get(key) or "" for key in ("class", "id", "role")).split():
+    for name in " ".join(attributes.get(key) or "" for key in _NAMING_ATTRIBUTES).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
         if _SWITCH_WORDS.isdisjoint(words):
             found.update(words, _IN_COMPOUNDS.findall(name.lower()))

@@ -21,6 +21,8 @@ SIGMA = 1.0
 _MIN_SHARE = 0.5
 _HEADLINE_BONUS = 3
 _OPENING_LINES = 4
+# A heading for comments after fewer characters than this belongs to a box before the article.
+_SHORTEST_ARTICLE = 200
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -29,7 +31,8 @@ def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
     Character references are decoded and white space within a block becomes one space. Scripts,
     styles, hidden elements, and whatever the markup itself calls a menu, header, footer, sidebar,
     notice, advert, form or comment count as tags without text. A null page, or one with nothing
-    else, gives an empty text. Broken markup is read as far as it goes.
+    else, gives an empty text. Boxes that follow the article under a heading such as "Comments" are
+    left out however long they are. Broken markup is read as far as it goes.
 
     Args:
         sigma: the width of the smoothing, in lines.
@@ -74,7 +77,8 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _content(page: LineReader, sigma: float) -> list[str]:
-    lines = page.lines
+    regions = _regions(page)
+    lines = _without_comments(page.lines, regions)
     ratios = np.log1p([_prose_chars(line) / max(line.n_tags, 1) for line in lines])
     if not ratios.any():
         return []
@@ -82,7 +86,7 @@ def _content(page: LineReader, sigma: float) -> list[str]:
     dense = (smoothed >= cluster_threshold(smoothed)).tolist()
 
     keep = [False] * len(lines)
-    for first, last in _content_spans(lines, _regions(page), dense):
+    for first, last in _content_spans(lines, regions, dense):
         first = _with_opening(page, first)
         keep[first : last + 1] = [True] * (last + 1 - first)
     return [line.text for line, kept in zip(lines, keep) if kept and _is_prose(line)]
@@ -128,6 +132,23 @@ def _regions(page: LineReader) -> list[Hashable]:
     return [line.article or of_box[line.box] for line in page.lines]
 
 
+def _without_comments(lines: list[Line], regions: list[Hashable]) -> list[Line]:
+    """Empty the regions that begin once a heading for comments has followed the headline's prose.
+
+    This precedes the clustering, as long comments would lift the threshold above the article.
+    """
+    headline = max((n for n, line in enumerate(lines) if line.tag == "h1" and line.text), default=0)
+    n_chars = 0
+    for start, line in enumerate(lines[headline:], headline):
+        if n_chars >= _SHORTEST_ARTICLE and line.opens_discussion:
+            own, rest = set(regions[headline:start]), zip(lines[start:], regions[start:])
+            return lines[:start] + [
+                later if region in own else later._replace(text="") for later, region in rest
+            ]
+        n_chars += _prose_chars(line)
+    return lines
+
+
 def _content_spans(
     lines: list[Line], regions: list[Hashable], dense: list[bool]
 ) -> list[tuple[int, int]]:
@@ -144,6 +165,6 @@ def _content_spans(
     spans: dict[Hashable, tuple[int, int]] = {}
     enough = _MIN_SHARE * max(weights.values())
     for n in candidates:
-        if weights[regions[n]] >= enough:
+        if weights[regions[n]] >= enough and not lines[n].opens_discussion:
             spans[regions[n]] = (spans.get(regions[n], (n, n))[0], n)
     return list(spans.values())
