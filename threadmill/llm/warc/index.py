@@ -108,13 +108,17 @@ def _entry(record: dict) -> dict:
 
 
 def _boundaries(runs: DataFrame, shard_captures: int) -> list[bytes]:
-    """The first sort key of every shard but the first, from a few sampled keys per shard."""
+    """The first sort key of every shard but the first, at even steps through a sorted sample.
+
+    The sample is sorted on the executors, so only one key per shard is collected.
+    """
     n_captures = runs.count()
     n_shards = max(shuffle_partitions(runs), math.ceil(n_captures / shard_captures))
     one_in = max(1, n_captures // (n_shards * _SAMPLES_PER_SHARD))
-    sampled = runs.where(f"pmod(xxhash64(sort_key), {one_in}) = 0").select("sort_key").collect()
-    keys = sorted(bytes(row.sort_key) for row in sampled)
-    return [keys[len(keys) * shard // n_shards] for shard in range(1, n_shards) if keys]
+    step = max(1, n_captures // (n_shards * one_in))
+    sampled = runs.select("sort_key").where(f"pmod(xxhash64(sort_key), {one_in}) = 0")
+    cuts = sampled.sort("sort_key").where((F.monotonically_increasing_id() + 1) % step == 0)
+    return [bytes(row.sort_key) for row in cuts.collect()]
 
 
 def _slices(entries: pa.RecordBatch, boundaries: list[bytes]) -> pa.RecordBatch:
