@@ -43,7 +43,7 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, no_broadcast, slo
     texts, items = [text(40) for _ in range(30)], [text(7) for _ in range(12)] + ["a never b"]
     index = build_index(documents(spark, texts))
     matches = find_matches(index, table(spark, "benchmark", enumerate(items)), 4, slop)
-    assert rows_of(matches) == brute_force_matches(texts, items, 4, slop) != []
+    assert rows_of(matches.drop("row_no")) == brute_force_matches(texts, items, 4, slop) != []
 
 
 def test_the_report_on_odd_rows_equals_its_sql(spark, tmp_path, assert_native):
@@ -77,7 +77,20 @@ def test_filtering_with_null_ids_repeated_rows_and_extra_columns(spark):
     assert rows_of(kept) == rows_of(docs.where("doc_id > 1"))
 
 
-def test_rows_with_one_id_are_one_document_and_an_empty_benchmark_hits_nothing(spark):
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_rows_with_one_id_are_judged_each_by_its_own_text(spark, tmp_path, doc_id):
+    # Laid over each other, the two clean texts would spell the item.
+    clean = [ITEM.replace("five", "5"), ITEM.replace("six", "6")]
+    rows = [(doc_id, text) for text in (*clean, ITEM, ITEM)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(0, ITEM)])
+    report = queries.benchmark_overlap(spark, folder)
+    assert_matches_sql(report, queries_sql.BENCHMARK_OVERLAP, folder)
+    assert values_of(report, "n_hit") == [0, 0, 12, 12]
+    kept = drop_contaminated(table(spark, "documents", rows), table(spark, "benchmark", [(0, ITEM)]))
+    assert values_of(kept, "text") == sorted(clean)
+
+
+def test_repeated_rows_are_each_reported_and_an_empty_benchmark_hits_nothing(spark):
     index = build_index(table(spark, "documents", [(1, ITEM), (1, ITEM), (None, "a b")]))
     report = contamination_report(index, find_matches(index, table(spark, "benchmark", [])))
-    assert rows_of(report) == [(None, 2, 0, []), (1, 12, 0, [])]
+    assert rows_of(report) == [(None, 2, 0, []), (1, 12, 0, []), (1, 12, 0, [])]

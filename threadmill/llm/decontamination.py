@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.keys import drop_listed, join_null_safe, split_by_bitmap
+from threadmill.llm.keys import drop_listed, split_by_bitmap
 from threadmill.operators.joins import lookup_join, stack
 from threadmill.runtime import materialize, scratch_path
 
@@ -21,20 +21,27 @@ _WORD = r"[a-zA-Z0-9\x{80}-\x{10FFFF}]+"
 
 
 def build_index(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Store a posting `(term, doc_id, position)` for every word, and return the stored table.
+    """Store a posting `(term, row_no, position)` for every word, and return the stored table.
 
     The index is sharded by document, so building it takes no shuffle and a very common term is
-    spread over all shards. Within a shard the postings of a term lie together. A document without
-    words gets one posting with a null term, which keeps it in the reports. Rows that share a
-    `doc_id` are indexed as one document.
+    spread over all shards. Within a shard the postings of a term lie together.
+
+    Every row is a document of its own, even if its id is null or repeats. Its text ends in a
+    posting with a null term, whose position is the number of words. Only that one has the `doc_id`.
 
     Args:
         path: a new folder for the index; by default it is kept until the application ends.
     """
     spark = documents.sparkSession
-    words = F.posexplode_outer(_words("text")).alias("position", "word")
-    postings = documents.select("doc_id", words).select(
-        _fold_case(F.col("word")).alias("term"), "doc_id", "position"
+    rows = documents.selectExpr(
+        "doc_id", "coalesce(text, '') AS text", "monotonically_increasing_id() AS row_no"
+    )
+    words = F.posexplode(F.concat(_words("text"), F.array(F.lit(None)))).alias("position", "word")
+    postings = rows.select("doc_id", "row_no", words).select(
+        _fold_case(F.col("word")).alias("term"),
+        "row_no",
+        "position",
+        F.expr("if(word IS NULL, doc_id, NULL) AS doc_id"),
     )
     path = path or scratch_path(spark)
     # Ordering by the hash groups the terms just as well, and lets Spark use its radix sort.
@@ -57,8 +64,8 @@ def find_matches(
             stand up to that many places after its exact one, as when words were inserted.
 
     Returns:
-        `doc_id`, `item_id`, the word positions `start` and `end` (from 0, end exclusive), and
-        whether the match is `exact`.
+        `doc_id`, `item_id`, the word positions `start` and `end` (from 0, end exclusive), whether
+        the match is `exact`, and the document's `row_no` in the index.
     """
     if window < 1 or slop < 0:
         raise ValueError("window must be positive and slop must not be negative")
@@ -67,9 +74,9 @@ def find_matches(
 
     by_lead = windows.select("lead", "window_id", "item_id", "phrase", "first_offset")
     wanted = (
-        lookup_join(places, by_lead, "lead", "inner", ["doc_id", "place"])
+        lookup_join(places, by_lead, "lead", "inner", ["row_no", "place"])
         .selectExpr(
-            "doc_id",
+            "row_no",
             "window_id",
             "item_id",
             "place - first_offset AS origin",
@@ -79,15 +86,15 @@ def find_matches(
         .selectExpr("*", f"explode(sequence(0, {slop})) AS slack")
         .selectExpr("*", "origin + offset + slack AS position")
     )
-    nearby, _ = split_by_bitmap(index, places.select("doc_id"))
-    found = join_null_safe(wanted, nearby, ["doc_id", "position", "term"], "left_semi")
+    nearby, _ = split_by_bitmap(index, places.select("row_no"))
+    found = wanted.join(nearby, ["row_no", "position", "term"], "left_semi")
 
-    candidate = ["doc_id", "window_id", "item_id", "origin", "n_terms"]
+    candidate = ["row_no", "window_id", "item_id", "origin", "n_terms"]
     if slop:
         found = found.groupBy(*candidate, "offset").agg(
             F.min("slack").alias("slack"), F.min("position").alias("position")
         )
-    return (
+    matches = (
         found.groupBy(*candidate)
         .agg(
             F.expr("count(*) = n_terms AND min(slack) = 0").alias("complete"),
@@ -96,8 +103,10 @@ def find_matches(
             (F.max("slack") == 0).alias("exact"),
         )
         .where("complete")
-        .select("doc_id", "item_id", "start", "end", "exact")
     )
+    names, _ = split_by_bitmap(_documents(index), places.select("row_no"))
+    named = matches.join(names, "row_no")
+    return named.select("doc_id", "item_id", "start", "end", "exact", "row_no")
 
 
 def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
@@ -107,26 +116,33 @@ def contamination_report(index: DataFrame, matches: DataFrame) -> DataFrame:
     order; an item with a null id hits words but is not listed.
     """
     matches = materialize(matches)
-    lengths = index.groupBy("doc_id").agg((F.max("position") + 1).alias("n_words"))
-    hits = matches.selectExpr("doc_id", "explode(sequence(start, end - 1)) AS hit").distinct()
-    matched_items = matches.select("doc_id", "item_id").distinct()
+    hits = matches.selectExpr("row_no", "explode(sequence(start, end - 1)) AS hit").distinct()
+    matched_items = matches.select("row_no", "item_id").distinct()
     return (
-        stack([lengths, hits, matched_items])
-        .groupBy("doc_id")
+        stack([_documents(index), hits, matched_items])
+        .groupBy("row_no")
         .agg(
-            F.coalesce(F.max("n_words"), F.lit(0)).cast("long").alias("n_words"),
+            F.max("doc_id").alias("doc_id"),
+            F.max("n_words").alias("n_words"),
             F.count("hit").alias("n_hit"),
             F.sort_array(F.collect_list("item_id")).alias("item_ids"),
         )
+        .drop("row_no")
     )
 
 
 def drop_contaminated(
     documents: DataFrame, items: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """The documents that match no benchmark item. Rows that share a `doc_id` go together."""
-    matches = find_matches(build_index(documents), items, window, slop)
-    return drop_listed(documents, materialize(matches.select("doc_id").distinct()))
+    """The rows that match no benchmark item. Each is judged by its own text, whatever its id."""
+    identity = F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id")
+    matches = find_matches(build_index(documents.select(identity, "text")), items, window, slop)
+    keyed = documents.select(identity, F.struct("*").alias("document"))
+    return drop_listed(keyed, materialize(matches.select("doc_id").distinct())).select("document.*")
+
+
+def _documents(index: DataFrame) -> DataFrame:
+    return index.where("term IS NULL").selectExpr("row_no", "doc_id", "bigint(position) AS n_words")
 
 
 def _words(text: str) -> Column:
@@ -188,14 +204,14 @@ def _with_rarest_terms(windows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def _intersect_rarest(index: DataFrame, windows: DataFrame, slop: int) -> DataFrame:
-    """The `(lead, doc_id, place)` at which both terms of a lead stand at their distance."""
+    """The `(lead, row_no, place)` at which both terms of a lead stand at their distance."""
     sides = "stack(2, first_term, 0, 1, second_term, gap, 2) AS (term, shift, side)"
     probes = materialize(windows.selectExpr("lead", sides).distinct())
     postings, _ = split_by_bitmap(index, probes.select("term"))
     return (
-        lookup_join(postings, probes, "term", "inner", ["doc_id", "position"])
+        lookup_join(postings, probes, "term", "inner", ["row_no", "position"])
         .selectExpr("*", f"explode(sequence(0, {slop})) AS slack")
-        .groupBy("lead", "doc_id", F.expr("position - shift - slack").alias("place"))
+        .groupBy("lead", "row_no", F.expr("position - shift - slack").alias("place"))
         .agg(F.bit_or("side").alias("sides"))
         .where("sides = 3")
         .drop("sides")

@@ -4,7 +4,8 @@ _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghi
 _WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 BENCHMARK_OVERLAP = f"""
-WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, doc_id, {_WORDS} AS words FROM documents),
 items AS (SELECT item_id, {_WORDS} AS words FROM benchmark),
 windows AS (
     SELECT item_id, least(len(words), 10) AS n,
@@ -12,22 +13,22 @@ windows AS (
                    FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
     FROM items WHERE len(words) > 0),
 places AS (
-    SELECT doc_id, start,
-           list(word) OVER (PARTITION BY doc_id ORDER BY start
+    SELECT row_no, start,
+           list(word) OVER (PARTITION BY row_no ORDER BY start
                             ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ahead
-    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)),
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS start FROM docs)),
 passages AS (
-    SELECT doc_id, n, start, array_to_string(ahead[1:n], ' ') AS phrase
+    SELECT row_no, n, start, array_to_string(ahead[1:n], ' ') AS phrase
     FROM places JOIN (SELECT DISTINCT n FROM windows) ON n <= len(ahead)),
 hits AS (
-    SELECT doc_id, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
+    SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS n_items,
            string_agg(DISTINCT item, ',' ORDER BY item) AS listed
-    FROM (SELECT doc_id, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
+    FROM (SELECT row_no, item_id::VARCHAR AS item, unnest(range(start, start + n)) AS place
           FROM passages JOIN windows USING (n, phrase))
-    GROUP BY doc_id)
+    GROUP BY row_no)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_items, 0) AS n_items,
        sha256(coalesce(listed, '')) AS items_sha256, hits.n_hit IS NOT NULL AS contaminated
-FROM docs LEFT JOIN hits USING (doc_id)
+FROM docs LEFT JOIN hits USING (row_no)
 """
 
 # Five hexadecimal digits make four of Base32.
