@@ -95,3 +95,15 @@ def test_one_row_of_each_group_stays(spark):
     assert kept.dtypes == docs.dtypes
     expected = [(None, other), (3, "alone"), (5, text + " more"), (8, "")]
     assert rows_of(kept, "doc_id", "text", "fingerprint") == [(*row, "extra") for row in expected]
+
+
+def test_one_row_stays_of_near_copies_with_equal_or_null_ids(spark):
+    ids_per_group = [(None, None), (5, 5), (None, 9)]
+    rows = [
+        (doc_id, prose(group, 50) + " " * copy)
+        for group, ids in enumerate(ids_per_group)
+        for copy, doc_id in enumerate(ids)
+    ]
+    kept = drop_near_duplicates(table(spark, "documents", rows))
+    assert rows_of(kept, "doc_id") == [(None,), (5,), (9,)]
+    assert rows_of(drop_near_duplicates(table(spark, "documents", rows[::-1]))) == rows_of(kept)

@@ -67,17 +67,20 @@ def drop_near_duplicates(
     radius: int = RADIUS,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """Keep the document with the smallest `doc_id` of each group, once even if its row repeats."""
-    identity = ["doc_id", F.xxhash64("text").alias("text_hash")]
-    fingerprints = documents.select(*identity, simhash("text", shingle_words).alias("fingerprint"))
+    """Keep exactly one row of each group: that with the smallest `doc_id`, null ids last.
+
+    Among equal ids the hash of the text decides, and a row that repeats is kept once.
+    """
+    identity = F.expr("(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS text_hash) AS doc_id")
+    fingerprints = documents.select(identity, simhash("text", shingle_words).alias("fingerprint"))
     contested = materialize(
         with_components(materialize(fingerprints), radius, tile_size)
-        .groupBy("doc_id", "text_hash", F.expr("doc_id <=> component_id").alias("stays"))
+        .groupBy("doc_id", F.expr("doc_id <=> component_id").alias("stays"))
         .count()
         .where("count > 1 OR NOT stays")
     )
-    keyed = documents.select(*identity, F.struct("*").alias("document"))
-    key = ["doc_id", "text_hash"]
+    keyed = documents.select(identity, F.struct("*").alias("document"))
+    key = ["doc_id"]
     suspects, clear = split_by_bitmap(keyed, contested.select(key))
     winners = join_null_safe(suspects, contested.where("NOT stays"), key, "left_anti")
     return clear.union(winners.dropDuplicates(key)).select("document.*")
