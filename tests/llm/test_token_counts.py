@@ -1,36 +1,73 @@
 import os
 import random
+import unicodedata
+from base64 import b64decode
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
+import regex
+import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models
 
 from tests.builders import read_rows
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from threadmill.llm import queries
-from threadmill.llm.bpe_prefixes import PrefixCounter
-from threadmill.llm.token_counts import DEFAULT_TOKENIZER, n_tokens, truncated, with_prefix_counts
+from threadmill.llm.token_counts import (
+    COUNTERS,
+    DEFAULT_TOKENIZER,
+    n_tokens,
+    truncated,
+    with_prefix_counts,
+)
+from threadmill.llm.vocabularies import read_vocabulary
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
-LIBRARY = Tokenizer.from_file(str(FOLDER / DEFAULT_TOKENIZER))
+TOKENIZERS = [
+    DEFAULT_TOKENIZER,
+    "byte_bpe_50k.json",
+    "byte_bpe_50k.tiktoken",
+    "byte_bpe_multi_50k.tiktoken",
+    "piece_bpe_32k.model",
+]
+# The split pattern that goes with the rank files.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Pieces of text that normalisation, splitting or merging treat specially.
 AWKWARD = [
     *"a e r l s v aaaa the tion ing 7 ½ ! ... ' 're 'll 'VE é ß İ Σ ΑΣ ǅ 漢 🙂 \u212b \u0958".split(),
     *"\u0301\u0323\u0338\u1100\u1161\u11a8\u200d\ufeff\x00\x1c\xad= \n\t\r\x85\xa0\u2003",
-    *["<|endoftext|>", "<|startoftext|>", "<|endoftext", "</w>"],
+    *["<|endoftext|>", "<|startoftext|>", "<|endoftext", "</w>", "<s>", "<0x41>", "\u2581", " " * 7],
 ]
 
 
-def count(text):
-    return len(LIBRARY.encode(text or "", add_special_tokens=False))
+@cache
+def library_encoder(name):
+    path = FOLDER / name
+    if path.suffix == ".json":
+        return partial(Tokenizer.from_file(str(path)).encode, add_special_tokens=False)
+    if path.suffix == ".model":
+        return sentencepiece.SentencePieceProcessor(model_file=str(path)).encode
+    ranks = {b64decode(a): int(b) for a, b in map(bytes.split, path.read_bytes().splitlines())}
+    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode
+
+
+def count(text, name=DEFAULT_TOKENIZER):
+    return len(library_encoder(name)(text or ""))
+
+
+@pytest.fixture(scope="module", params=TOKENIZERS)
+def name(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def counter():
-    return PrefixCounter((FOLDER / DEFAULT_TOKENIZER).read_text())
+def counter(name):
+    vocabulary = read_vocabulary(FOLDER / name)
+    return COUNTERS[type(vocabulary)](vocabulary)
 
 
 @pytest.mark.parametrize(
@@ -42,18 +79,25 @@ def counter():
     ],
     ids=["anything", "long words", "regular words"],
 )
-def test_every_prefix_count_equals_encoding_that_prefix(counter, pieces):
+def test_every_prefix_count_equals_encoding_that_prefix(name, counter, pieces):
     rng = random.Random(0)
     texts = ["".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(1500)]
     for text, counts in zip(texts, counter.prefix_counts(texts).to_pylist(), strict=True):
-        assert counts == [count(text[:length]) for length in range(len(text) + 1)], ascii(text)
+        assert counts == [count(text[:n], name) for n in range(len(text) + 1)], ascii(text)
 
 
-@pytest.mark.parametrize("unit", ["a", "thetion", "e\u0301", "=-", "漢字", "it's 42 "])
-def test_very_long_words_and_texts(counter, unit):
+@pytest.mark.parametrize("unit", ["a", "thetion", "e\u0301", "=-", "漢字", "it's 42 ", " "])
+def test_very_long_words_and_texts(name, counter, unit):
     text = unit * (100_000 // len(unit))
     (counts,) = counter.prefix_counts([text]).to_pylist()
-    assert all(counts[length] == count(text[:length]) for length in (777, 50_001, len(text)))
+    assert all(counts[n] == count(text[:n], name) for n in (777, 50_001, len(text)))
+
+
+def test_letters_that_only_recent_versions_of_unicode_know(name, counter):
+    unassigned = "".join(c for c in map(chr, range(0x40000)) if unicodedata.category(c) == "Cn")
+    texts = [f"the{char}!! {char}'s" for char in regex.findall(r"[\pL\pN]", unassigned)]
+    totals = [counts[-1] for counts in counter.prefix_counts(texts).to_pylist()]
+    assert totals == [count(text, name) for text in texts]
 
 
 def test_the_report_equals_the_library(spark, data_dir):
@@ -80,6 +124,19 @@ def test_truncation_gives_the_longest_prefix_that_fits(spark):
         assert cuts == [next(p for p in prefixes if count(p) <= (b or 0)) for b in budgets]
 
 
-def test_another_kind_of_tokenizer_is_refused(spark):
-    with pytest.raises(ValueError, match="word ends"):
-        with_prefix_counts(documents(spark, []), str(FOLDER / "byte_bpe_50k.json"))
+@pytest.mark.parametrize("name", TOKENIZERS[1:])
+def test_other_tokenizers_on_spark(spark, data_dir, name):
+    texts = [*ODD_TEXTS, *(row["text"] for row in read_rows(data_dir, "documents"))]
+    counted = with_prefix_counts(documents(spark, texts), str(FOLDER / name))
+    expected = [(doc_id, count(text, name)) for doc_id, text in enumerate(texts)]
+    assert rows_of(counted.select("doc_id", n_tokens().alias("n_tokens"))) == expected
+
+
+@pytest.mark.parametrize(
+    "name, model",
+    [("a.json", models.WordPiece()), ("a.json", models.BPE()), ("a.txt", models.BPE())],
+)
+def test_another_kind_of_tokenizer_is_refused(spark, tmp_path, name, model):
+    Tokenizer(model).save(str(tmp_path / name))
+    with pytest.raises(ValueError, match=name):
+        with_prefix_counts(documents(spark, []), str(tmp_path / name))

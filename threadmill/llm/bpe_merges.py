@@ -15,6 +15,10 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 
+# Vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_SYMBOLS = [chr(0x100 + _INVISIBLE.index(b) if b in _INVISIBLE else b) for b in range(256)]
+
 # Tokens are numbered by age: the 256 bytes, the same at the end of a word, a mark for the start
 # of the word, and then the merges in order.
 _WORD_END, _WORD_START, _FIRST_MERGE = 256, 512, 513
@@ -27,16 +31,13 @@ EMPTY_PREFIX = (_WORD_START, 0)
 class Merges:
     """The merges of a byte-level vocabulary in which the last token of a piece has a suffix."""
 
-    def __init__(self, merges: Sequence[str | Sequence[str]], suffix: str):
-        # Vocabularies spell visible Latin-1 bytes as themselves, and the rest from U+0100 on.
-        visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-        spare = iter(range(0x100, 0x200))
-        symbols = [chr(byte if byte in visible else next(spare)) for byte in range(256)]
-        numbers = {name: n for n, name in enumerate(symbols + [s + suffix for s in symbols])}
+    def __init__(self, merges: Sequence[Sequence[str]], suffix: str):
+        names = BYTE_SYMBOLS + [symbol + suffix for symbol in BYTE_SYMBOLS]
+        numbers = {name: number for number, name in enumerate(names)}
         self._n_tokens = _FIRST_MERGE + len(merges)
         self._widths, self._right_parts, self._merged = [1] * _FIRST_MERGE, [-1] * _FIRST_MERGE, {}
         for token, merge in enumerate(merges, _FIRST_MERGE):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
+            left, right = merge
             if left not in numbers or right not in numbers or left + right in numbers:
                 raise ValueError(f"The merge {merge} does not make a new token of earlier ones")
             numbers[left + right] = self._merged[numbers[left] << 32 | numbers[right]] = token

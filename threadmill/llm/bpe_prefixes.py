@@ -8,49 +8,57 @@ side. The few other words, with contractions, combining marks or special tokens,
 
 from __future__ import annotations
 
-import json
+import re
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, batched
 
 import numpy as np
 import pyarrow as pa
 import regex
-from tokenizers import Tokenizer
 
 from threadmill.llm.bpe_merges import EMPTY_PREFIX, Merges
 from threadmill.llm.texts import code_points
+from threadmill.llm.vocabularies import WordVocabulary
 
-# The split pattern of word-level tokenizers: contractions, letter runs, single digits, other runs.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_LONGEST_CONTRACTION = 3
+LONGEST_CONTRACTION = 3
 _LONGEST_SIDE_BY_SIDE = 64
 
-# The classes of characters, as the groups of a pattern. Hangul vowels and finals act like marks.
+# The classes of characters.
 _UNSEEN, _SPACE, _IRREGULAR, _LETTER, _DIGIT, _OTHER = range(6)
+# White space and irregular characters, as groups. Hangul vowels and finals act like marks.
 _HANGUL = r"\N{HANGUL JUNGSEONG A}-\N{HANGUL JONGSEONG HIEUH}"
-_CLASSES = r"(\p{White_Space})|(['\pM" + _HANGUL + r"])|(\pL)|(\pN)|(.)"
+_SET_APART = r"(\p{White_Space})|(['\pM" + _HANGUL + r"]|..+)"
 
 
-class PrefixCounter:
-    """Counts as a `tokenizers` definition of BPE with word ends does, without added tokens.
+class SpecialTokens:
+    """Strings that are one token each, and that part a text into stretches encoded on their own."""
+
+    def __init__(self, specials: Sequence[str]):
+        longest_first = map(re.escape, sorted(specials, key=len, reverse=True))
+        self._pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
+
+    def count(self, text: str, count_plain: Callable[[str], list[int]]) -> list[int]:
+        """The counts of all prefixes of a text. A special token is plain text until it is whole."""
+        counts, (*parts, rest) = [0], self._pattern.split(text)
+        for plain, special in batched(parts, 2):
+            before, own = counts[-1], self.count(plain + special[:-1], count_plain)
+            counts += [before + count for count in (*own[1:], own[len(plain)] + 1)]
+        return counts + [counts[-1] + count for count in count_plain(rest)[1:]]
+
+
+class WordCounter:
+    """Counts as the library of a `WordVocabulary` does, without begin or end tokens.
 
     Such a tokenizer lower-cases and drops white space, so the words of a text are independent.
-    Other kinds of tokenizer are refused.
     """
 
-    def __init__(self, definition: str):
-        settings = json.loads(definition)
-        model = settings["model"]
-        splits_words = json.dumps(WORD_PATTERN) in json.dumps(settings["pre_tokenizer"])
-        if model["type"] != "BPE" or not model["end_of_word_suffix"] or not splits_words:
-            raise ValueError("Prefix counts need a byte-level BPE tokenizer with word ends")
-        self._merges = Merges(model["merges"], model["end_of_word_suffix"])
-        self._normalize = Tokenizer.from_str(definition).normalizer.normalize_str
-        self._pieces, self._classes = regex.compile(WORD_PATTERN), regex.compile(_CLASSES)
-        specials = [token["content"] for token in settings["added_tokens"]]
-        self._specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})")
+    def __init__(self, vocabulary: WordVocabulary):
+        merges, suffix, normalizer, pattern, specials = vocabulary
+        self._merges, self._normalize = Merges(merges, suffix), normalizer.normalize_str
+        self._pieces, self._specials = re.compile(pattern), SpecialTokens(specials)
+        self._set_apart = regex.compile(_SET_APART)
 
         self._class_of, self._normal_of = np.zeros(0x110000, np.uint8), np.zeros(0x110000, "<u4")
         self._class_of[[ord(special[0]) for special in specials]] = _IRREGULAR
@@ -78,16 +86,21 @@ class PrefixCounter:
         overlong = edges[:-1][(np.diff(edges) > _LONGEST_SIDE_BY_SIDE)]
         irregular = np.append(np.flatnonzero(classes == _IRREGULAR), overlong)
         spaces = np.flatnonzero(classes == _SPACE)
-        word_steps = cache(lambda word: np.diff(self._count_word(word)))
+        word_steps = cache(lambda word: np.diff(self._specials.count(word, self._count_plain)))
         for after in np.unique(spaces.searchsorted(irregular[classes[irregular] != _SPACE])):
             word = slice(spaces[after - 1] + 1, spaces[after])
             steps[word] = word_steps(text[word])
         return steps
 
     def _learn(self, point: int) -> None:
+        """Class a character by what the tokenizer's own pattern joins it to."""
         normal = self._normalize(chr(point))
-        single = self._classes.fullmatch(normal)
-        self._class_of[point] = single.lastindex if single else _IRREGULAR
+        if apart := self._set_apart.fullmatch(normal):
+            self._class_of[point] = apart.lastindex
+        elif self._pieces.fullmatch("a" + normal):
+            self._class_of[point] = _LETTER
+        else:
+            self._class_of[point] = _OTHER if self._pieces.fullmatch("!" + normal) else _DIGIT
         self._normal_of[point] = ord(normal[0])
 
     def _steps_side_by_side(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
@@ -104,22 +117,13 @@ class PrefixCounter:
         steps[starts] = counts[starts]
         return _cut(steps, edges)
 
-    def _count_word(self, word: str) -> list[int]:
-        """The counts of all prefixes of a word. A special token is plain text until it is whole."""
-        counts, parts = [0], self._specials.split(word)
-        for plain, special in zip(parts[::2], [*parts[1::2], ""]):
-            before, own = counts[-1], self._count_plain(plain + special[:-1])
-            own += [own[len(plain)] + 1] if special else []
-            counts += [before + count for count in own[1:]]
-        return counts
-
     def _count_normal(self, normal: str) -> list[int]:
         counts = [0]
         for piece in self._pieces.findall(normal):
             before, data = counts[-1], piece.encode()
             per_byte = zip(self._merges.extend([EMPTY_PREFIX], data), data[1:] + b" ")
             counts += [before + count for count, following in per_byte if following & 0xC0 != 0x80]
-            if len(piece) == _LONGEST_CONTRACTION and not self._pieces.fullmatch(piece[:-1]):
+            if len(piece) == LONGEST_CONTRACTION and not self._pieces.fullmatch(piece[:-1]):
                 counts[-2] = before + self._count_normal(piece[:-1])[-1]
         return counts
 
@@ -142,7 +146,7 @@ class PrefixCounter:
                 continue
             number = max(bisect_left(starts, end) - 1, 0)
             start = starts[number]
-            if end - start <= _LONGEST_CONTRACTION:
+            if end - start <= LONGEST_CONTRACTION:
                 start -= number > 0 and pieces[number - 1] == "'"
                 counts.append(settled[start] + self._count_normal(normal[start:end] + rest)[-1])
                 continue
@@ -150,7 +154,7 @@ class PrefixCounter:
                 table, filled = [EMPTY_PREFIX], start
             self._merges.extend(table, normal[filled:end].encode())
             filled = end
-            head = normal[start : start + _LONGEST_CONTRACTION]
+            head = normal[start : start + LONGEST_CONTRACTION]
             joined = self._pieces.match(head + rest)[0][len(head) :]
             ended = self._merges.extend(table[-self._merges.widest :], joined.encode())
             before = settled[start] + ended[-1] if joined else settled[end]

@@ -14,10 +14,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.llm.bpe_prefixes import PrefixCounter
+from threadmill.llm.bpe_prefixes import WordCounter
+from threadmill.llm.bpe_ranks import RankedCounter
 from threadmill.llm.texts import decoded, utf8
+from threadmill.llm.vocabularies import RankedVocabulary, WordVocabulary, read_vocabulary
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+COUNTERS = {WordVocabulary: WordCounter, RankedVocabulary: RankedCounter}
 _CHARS_AT_ONCE = 1 << 22
 
 
@@ -28,19 +31,20 @@ def with_prefix_counts(documents: DataFrame, tokenizer_path: str | None = None)
     of a special token in a text is one token. An empty or null text gives `[0]`.
 
     Args:
-        tokenizer_path: a `tokenizers` file of BPE with word ends, by default the one in the folder
-            `TOKENIZER_DIR`. It is read here and broadcast, so executors need no copy.
+        tokenizer_path: a BPE tokenizer as a file of `tokenizers` (.json), `tiktoken` (.tiktoken) or
+            `sentencepiece` (.model); by default `DEFAULT_TOKENIZER` in the folder `TOKENIZER_DIR`.
+            It is read here and broadcast, so executors need no copy.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    if path.suffix != ".json":
-        raise ValueError(f"Prefix counts need a tokenizers file that ends in .json, not {path}")
-    definition = path.read_text(encoding="utf-8")
-    # Refuse an unsuitable tokenizer before any task starts.
-    PrefixCounter(definition)
-    shared = documents.sparkSession.sparkContext.broadcast(definition)
+    vocabulary = read_vocabulary(path)
+    new_counter = COUNTERS[type(vocabulary)]
+    # Refuse unsuitable merges before any task starts.
+    new_counter(vocabulary)
+    # A plain tuple can be unpacked without this package.
+    shared = documents.sparkSession.sparkContext.broadcast(tuple(vocabulary))
 
     def prefix_counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(shared.value)
+        counter = new_counter(shared.value)
         for texts in batches:
             pending, n_chars = [], 0
             for n_done, text in enumerate(texts, 1):
