@@ -86,7 +86,8 @@ def test_rows_with_one_id_are_judged_each_by_its_own_text(spark, tmp_path, doc_i
     report = queries.benchmark_overlap(spark, folder)
     assert_matches_sql(report, queries_sql.BENCHMARK_OVERLAP, folder)
     assert values_of(report, "n_hit") == [0, 0, 12, 12]
-    kept = drop_contaminated(table(spark, "documents", rows), table(spark, "benchmark", [(0, ITEM)]))
+    items = table(spark, "benchmark", [(0, ITEM)])
+    kept = drop_contaminated(table(spark, "documents", rows), items)
     assert values_of(kept, "text") == sorted(clean)
 
 
