@@ -45,6 +45,9 @@ LAYOUTS = {
     "comments inside the article": f"""<article>{ARTICLE}<section><h2>Comments</h2>
         <article>{CHATTER}</article><article>{CHATTER}</article></section></article>""",
     "microdata": f'<article>{ARTICLE}<div itemprop="comment">{CHATTER}</div></article>',
+    "teaser as the only article": f"""{MENU}<div class="story">{ARTICLE}</div>
+        <div class="more"><article><p>One line.</p></article></div>""",
+    "story outside main": f'<main><p>One line.</p></main>{MENU}<div class="story">{ARTICLE}</div>',
     "nothing else": ARTICLE,
 }
 

@@ -20,6 +20,8 @@ SIGMA = 1.0
 # A region is content if it weighs this share of the heaviest. That of the headline counts more.
 _MIN_SHARE = 0.5
 _HEADLINE_BONUS = 3
+# An `<article>` or `<main>` reaches that share sooner, but pushes no other region out.
+_DECLARED_BONUS = 2
 _OPENING_LINES = 4
 # A heading for comments after fewer characters than this belongs to a box before the article.
 _SHORTEST_ARTICLE = 200
@@ -154,8 +156,6 @@ def _content_spans(
 ) -> list[tuple[int, int]]:
     """The first and last line of each region with enough text in dense lines."""
     candidates = [n for n, line in enumerate(lines) if line.text]
-    if any(lines[n].article and _prose_chars(lines[n]) for n in candidates):
-        candidates = [n for n in candidates if lines[n].article]
     weights: Counter[Hashable] = Counter()
     for n in [n for n in candidates if dense[n] and _prose_chars(lines[n])] or candidates:
         weights[regions[n]] += _prose_chars(lines[n])
@@ -164,6 +164,8 @@ def _content_spans(
 
     spans: dict[Hashable, tuple[int, int]] = {}
     enough = _MIN_SHARE * max(weights.values())
+    for region in {regions[n] for n in candidates if lines[n].article}:
+        weights[region] *= _DECLARED_BONUS
     for n in candidates:
         if weights[regions[n]] >= enough and not lines[n].opens_discussion:
             spans[regions[n]] = (spans.get(regions[n], (n, n))[0], n)
