@@ -58,6 +58,54 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<html>{head}<body>{LAYOUTS[layout]}</body></html>").split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("n_words", [[70] * 10, [300, 10, 70, 1, 10], [10, 300, 20]], ids=range(3))
+@pytest.mark.parametrize(
+    "section",
+    [
+        "<div>{heading}{body}</div>",
+        '<div class="part{n}">{heading}{body}</div>',
+        '<div><div>{heading}{body}</div></div><div class="ad">Buy now</div>',
+        '<div>{heading}<div class="text">{body}</div></div>',
+        "<div>{heading}{body}</div><div>{menu}</div>",
+    ],
+    ids=["bare", "named", "wrapped", "nested", "between links"],
+)
+def test_every_section_of_an_article_is_kept(section, n_words):
+    story, blocks = "", []
+    for n, length in enumerate(n_words):
+        title, *texts = f"Part {n}", prose(2 * n, length), prose(2 * n + 1, length)
+        heading = f"<h2>{title}</h2>" if n else f"<h1>{title}</h1>"
+        body = "".join(f"<p>{text}</p>" for text in texts)
+        story += section.format(n=n, heading=heading, body=body, menu=MENU)
+        blocks += [title, *texts]
+    page = f"""<div>We use cookies.</div><div>{MENU}</div>{story}
+        <div><b>Ann</b><p>{prose(3, 20)}</p></div><div>All rights kept.</div>"""
+    assert main_text(page).split("\n\n") == blocks
+
+
+@pytest.mark.parametrize(
+    "box, opening, n_words", [("div", "p", 15), ("div", "b", 150), ("article", "h2", 150)]
+)
+def test_the_headline_does_not_push_out_the_boxes_beside_it(box, opening, n_words):
+    later = f"<{box}><{opening}>Further</{opening}><p>{prose(4, n_words)}</p></{box}>"
+    page = f"{MENU}<{box}>{ARTICLE}</{box}>{later * 3}{MENU}"
+    assert main_text(page).split("\n\n") == BLOCKS + ["Further", prose(4, n_words)] * 3
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        f"<div><b>News</b>{ARTICLE}</div><div>",
+        f'<div>{ARTICLE}</div><div class="caption">A photo</div><div>',
+        f"<div>{ARTICLE}</div><div>{'<div>1<div>2</div></div>' * 2}</div><div><h2>B</h2>",
+    ],
+    ids=["kicker", "caption", "grid"],
+)
+def test_short_lines_do_not_cut_off_the_last_section(start):
+    blocks = main_text(f"{start}<p>{prose(4, 15)}<p>{prose(5, 15)}</div>").split("\n\n")
+    assert set(BLOCKS) < set(blocks) and blocks[-2:] == [prose(4, 15), prose(5, 15)]
+
+
 @pytest.mark.parametrize("box", ["article", "div"])
 def test_a_section_of_the_article_may_be_about_comments(box):
     page = f"<div><h3>Comments</h3>{MENU}</div><{box}>{ARTICLE}<h2>Comments</h2>{CHATTER}</{box}>"

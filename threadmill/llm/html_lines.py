@@ -15,8 +15,8 @@ from typing import NamedTuple
 
 # HTML elements, by what they do to the text in and around them.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_BOXES = frozenset("article body center div main td".split())
-_BLOCKS = HEADINGS | _BOXES | set(
+BOXES = frozenset("article body center div main td".split())
+_BLOCKS = HEADINGS | BOXES | set(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
     "form header hgroup hr li menu nav ol p pre section summary table th tr ul".split()
 )
@@ -150,7 +150,7 @@ class LineReader(HTMLParser):
         words = _name_words(attributes) if is_named else set()
         if tag == "h1" and furniture and not (hidden or header or self.around_headline):
             self.around_headline = {element.number for element in self._stack}
-        if tag in _BOXES:
+        if tag in BOXES:
             self.boxes.append((box, attributes.get("class")))
             box = len(self.boxes) - 1
         if is_main or tag == "article" and not self._n_open["article"]:

@@ -3,17 +3,20 @@
 Prose has much text per tag, and menus have little. The ratios of a page's lines are smoothed with
 a Gaussian and split into two clusters by a threshold. The lines of the upper cluster select the
 regions of the page that are content, and those regions are kept whole, short lines included.
+Dense sections that follow each other under one parent are weighed and kept together.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Hashable
+from collections.abc import Hashable, Iterator
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from threadmill.llm.html_lines import HEADINGS, Line, LineReader
+from threadmill.llm.html_lines import BOXES, HEADINGS, Line, LineReader
 from threadmill.llm.texts import decoded, per_text
 
 SIGMA = 1.0
@@ -25,6 +28,19 @@ _DECLARED_BONUS = 2
 _OPENING_LINES = 4
 # A heading for comments after fewer characters than this belongs to a box before the article.
 _SHORTEST_ARTICLE = 200
+# Bare text of up to this length at the top of a box is a label, such as the name above a comment.
+_LONGEST_LABEL = 80
+
+
+class _Section(NamedTuple):
+    """Consecutive lines of one region. `boxes` are the box that holds them all and its parent."""
+
+    region: Hashable
+    first: int
+    last: int
+    weight: int
+    boxes: set[int]
+    has_body: bool
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -88,7 +104,7 @@ def _content(page: LineReader, sigma: float) -> list[str]:
     dense = (smoothed >= cluster_threshold(smoothed)).tolist()
 
     keep = [False] * len(lines)
-    for first, last in _content_spans(lines, regions, dense):
+    for first, last in _content_spans(page, lines, regions, dense):
         first = _with_opening(page, first)
         keep[first : last + 1] = [True] * (last + 1 - first)
     return [line.text for line, kept in zip(lines, keep) if kept and _is_prose(line)]
@@ -152,21 +168,105 @@ def _without_comments(lines: list[Line], regions: list[Hashable]) -> list[Line]:
 
 
 def _content_spans(
-    lines: list[Line], regions: list[Hashable], dense: list[bool]
+    page: LineReader, lines: list[Line], regions: list[Hashable], dense: list[bool]
 ) -> list[tuple[int, int]]:
-    """The first and last line of each region with enough text in dense lines."""
+    """The first and last line of each region or run of sections with enough text in dense lines."""
     candidates = [n for n, line in enumerate(lines) if line.text]
+    chars = [_prose_chars(line) * is_dense for line, is_dense in zip(lines, dense)]
+    chars = chars if any(chars) else [_prose_chars(line) for line in lines]
+    sections = list(_sections(page, candidates, regions, chars))
     weights: Counter[Hashable] = Counter()
-    for n in [n for n in candidates if dense[n] and _prose_chars(lines[n])] or candidates:
-        weights[regions[n]] += _prose_chars(lines[n])
-    for region in {regions[b] for a, b in zip(candidates, candidates[1:]) if lines[a].tag == "h1"}:
+    for section in sections:
+        weights[section.region] += section.weight
+    enough_beside = _MIN_SHARE * max(weights.values())
+    headed = {regions[b] for a, b in zip(candidates, candidates[1:]) if lines[a].tag == "h1"}
+    for region in headed:
         weights[region] *= _HEADLINE_BONUS
-
-    spans: dict[Hashable, tuple[int, int]] = {}
     enough = _MIN_SHARE * max(weights.values())
-    for region in {regions[n] for n in candidates if lines[n].article}:
+    declared = {regions[n] for n in candidates if lines[n].article}
+    for region in declared:
         weights[region] *= _DECLARED_BONUS
+
+    # The headline's bonus does not raise the bar for the sections of its own kind beside it.
+    leads = [section for section in sections if section.region in headed]
+    beside = {(box, lead.region in declared) for lead in leads for box in lead.boxes}
+
+    def bar(section: _Section) -> float:
+        is_beside = any((box, section.region in declared) in beside for box in section.boxes)
+        return enough_beside if is_beside else enough
+
+    kept = {section.region for section in sections if weights[section.region] >= bar(section)}
+    spans: dict[Hashable, tuple[int, int]] = {}
     for n in candidates:
-        if weights[regions[n]] >= enough and not lines[n].opens_discussion:
+        if regions[n] in kept and not lines[n].opens_discussion:
             spans[regions[n]] = (spans.get(regions[n], (n, n))[0], n)
-    return list(spans.values())
+    joined = [
+        (run[0].first, run[-1].last)
+        for run in _runs(lines, sections)
+        if any(s.region in kept for s in run) or sum(s.weight for s in run) >= min(map(bar, run))
+    ]
+    return [*spans.values(), *joined]
+
+
+def _sections(
+    page: LineReader, candidates: list[int], regions: list[Hashable], chars: list[int]
+) -> Iterator[_Section]:
+    """Cut the lines with text wherever their region changes. A mere wrapper is not a parent."""
+    lines, outer = page.lines, [box[0] for box in page.boxes]
+    n_lines = Counter(lines[n].box for n in candidates)
+    for box in range(len(outer) - 1, 0, -1):
+        n_lines[outer[box]] += n_lines[box]
+    parents = [0]
+    for box, around in enumerate(outer[1:], 1):
+        parents.append(around if n_lines[around] > n_lines[box] else parents[around])
+
+    for region, group in groupby(candidates, regions.__getitem__):
+        own = list(group)
+        box, other = lines[own[0]].box, lines[own[-1]].box
+        while box != other:
+            box, other = min(box, other), outer[max(box, other)]
+        weight = sum(chars[n] for n in own)
+        has_body = any(chars[n] and _is_body(lines[n]) for n in own)
+        yield _Section(region, own[0], own[-1], weight, {box, parents[box]}, has_body)
+
+
+def _runs(lines: list[Line], sections: list[_Section]) -> list[list[_Section]]:
+    """Join the dense sections that follow each other under one parent.
+
+    A declared article stands alone, and what precedes the headline is not joined to it. Text under
+    a label or another parent ends a run, until a section with a heading takes it up again.
+    """
+    runs: list[list[_Section]] = []
+    run_of_box: dict[int, list[_Section]] = {}
+    near: set[int] = set()
+    after_headline = False
+    for section in sections:
+        own = lines[section.first : section.last + 1]
+        headings = HEADINGS & {line.tag for line in own if line.text and not line.opens_discussion}
+        if "h1" in headings and not after_headline:
+            run_of_box, near, after_headline = {}, set(), any(map(_prose_chars, own))
+        if own[0].article:
+            continue
+        if own[0].opens_discussion or _is_label(own[0]) and not headings:
+            # A label with nothing under it is a caption, which ends nothing.
+            near = near if len(own) == 1 else set()
+            continue
+        if headings and (shared := section.boxes & run_of_box.keys()):
+            run = run_of_box[min(shared)]
+        elif near.isdisjoint(section.boxes):
+            run, near = [], set()
+            runs.append(run)
+        near |= section.boxes
+        for box in section.boxes:
+            run_of_box.setdefault(box, run)
+        if section.has_body:
+            run.append(section)
+    return [run for run in runs if len(run) > 1]
+
+
+def _is_body(line: Line) -> bool:
+    return _is_prose(line) and line.tag not in HEADINGS
+
+
+def _is_label(line: Line) -> bool:
+    return _is_prose(line) and line.tag in BOXES and len(line.text) <= _LONGEST_LABEL
