@@ -86,6 +86,19 @@ def test_random_strings_are_told_from_identifiers(spark, model):
     assert sum(hits) >= 0.97 * len(keys)
 
 
+def test_short_credentials_are_masked_and_short_words_are_not(spark, model):
+    # These credentials are made up for the test.
+    cases = {
+        "Bearer x7Qp2Lm9Zt4Kw8": "Bearer [SECRET]",
+        "postgres://app:x7Qp2Lm9Zt4K@host": "postgres://app:[SECRET]@host",
+        "code x7Qp2Lm9.": "code [SECRET].",
+    }
+    clean = "password getValue MAX_RETRIES user_id_2024 /usr/local 2024-01-31 well-known W3C B2B"
+    masked = mask_secrets(documents(spark, [*cases, clean, prose(50, 2000)]), model)
+    texts = [text for _, text in rows_of(masked, "doc_id", "text")]
+    assert texts == [*cases.values(), clean, prose(50, 2000)]
+
+
 def test_the_models_follow_their_labelled_samples(spark):
     rows = "('abababab', true), ('aabbaabb', false), ('bbbb', NULL), (NULL, true), ('', false)"
     model = fit_markov(spark.sql(f"VALUES {rows} AS samples(value, is_random)"))

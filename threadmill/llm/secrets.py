@@ -1,8 +1,9 @@
 """Finding and masking credentials in texts.
 
-Fixed patterns find the well-known forms. Beyond them, every long token is weighed by two character
-Markov models, one of random strings and one of ordinary identifiers, and is reported if the first
-explains it far better. Scanning is one column expression: no shuffle and no Python on executors.
+Fixed patterns find the well-known forms. Beyond them, every token of eight or more characters is
+weighed by two character Markov models, one of random strings and one of ordinary identifiers, and
+is reported if the first explains it far better. Scanning is one column expression: no shuffle and
+no Python on executors.
 """
 
 from __future__ import annotations
@@ -37,7 +38,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", group=0, min_chars=20),
     Rule("hex", r"[0-9a-f]{24,}", group=0, min_chars=24),
 )
-RANDOM = Rule("random", r"[A-Za-z0-9+/_-]{16,}={0,2}", group=0, min_chars=16)
+# Below eight characters, abbreviations such as W3C look as random as a key does.
+RANDOM = Rule("random", r"[A-Za-z0-9+/_-]{8,}={0,2}", group=0, min_chars=8)
 MIN_LOG_RATIO = 12.0
 MASK = "[SECRET]"
 # UUIDs are random, but name things and unlock nothing.
