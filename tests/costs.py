@@ -14,6 +14,7 @@ from tests.compare import plan_of
 class StageRows(NamedTuple):
     scanned: int
     shuffled: int
+    bytes_held: int
 
 
 @contextmanager
@@ -32,7 +33,8 @@ def stage_rows(spark):
         # A long session forgets stages, the skipped ones first. Those have read nothing.
         with suppress(Py4JJavaError):
             stage = store.lastStageAttempt(stage_id)
-            stages.append(StageRows(stage.inputRecords(), stage.shuffleReadRecords()))
+            read = stage.inputRecords(), stage.shuffleReadRecords()
+            stages.append(StageRows(*read, stage.peakExecutionMemory()))
     assert any(stage.scanned for stage in stages), "No stage was observed"
 
 

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import plan_of, rows_of
+from tests.costs import stage_rows
+from threadmill.operators import joins
 from threadmill.operators.integrity import first_per_key
 from threadmill.operators.joins import is_small, lookup_join, materialize_together
 from threadmill.runtime import materialize
@@ -50,6 +52,15 @@ def test_nothing_is_broadcast_beyond_the_session_limit(no_broadcast, skewed, loo
     assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key", "inner", ["id"]))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_packed_join_equals_a_plain_join(spark, either_join, how):
+    numbers = [None, -(2**63), 1 - 2**63, 2**40, 2**63 - 2, 2**63 - 1, *range(-130, 130)]
+    pairs = [(file_no, number) for file_no in (None, 0, 1) for number in numbers]
+    rows, keys = (spark.createDataFrame(p * 2, "file_no long, n long") for p in (pairs, pairs[::3]))
+    joined = joins.packed_join(rows, joins.packed(keys), how)
+    assert rows_of(joined) == rows_of(rows.join(keys, keys.columns, how))
+
+
 def test_repeated_keys_are_thinned_before_the_shuffle(skewed):
     plan = plan_of(first_per_key(skewed, "key", ["id"]))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
@@ -63,3 +74,13 @@ def test_tables_materialized_together_come_apart_again(spark):
         "b": [("x",)],
         "c": [],
     }
+
+
+def test_tables_are_materialized_together_without_holding_their_rows(spark):
+    tables = {name: spark.range(20_000).toDF(name) for name in "abc"}
+    with stage_rows(spark) as writing:
+        stored = materialize_together(tables)
+    with stage_rows(spark) as reading:
+        assert len(stored["b"].collect()) == 20_000
+    assert not any(stage.bytes_held for stage in writing)
+    assert sum(stage.scanned for stage in reading) == 20_000

@@ -16,9 +16,10 @@ from tests.builders import (
     read_rows,
     records,
     small_forum,
+    write_exports,
 )
 from tests.compare import plan_of, rows_of, stored_keys
-from tests.costs import written_plans
+from tests.costs import stage_rows, written_plans
 from threadmill.operators import joins
 from threadmill.operators.activity import activity_matrix
 from threadmill.operators.integrity import accept_all, repair
@@ -188,6 +189,26 @@ def test_long_text_is_shuffled_once_when_parents_are_large(spark, odd_dir, no_br
     assert text_branch.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(("id_step", "most_shuffled"), [(1, 4_000), (10**12 + 1, 45_000)])
+def test_a_rerun_does_not_move_stored_records_through_its_joins(
+    spark, tmp_path, id_step, most_shuffled
+):
+    session, ids = spark.newSession(), [n * id_step for n in range(1, 10_001)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    users = records("user_id delivery_no", *((n, 1) for n in ids), (-1, 2))
+    posts = records("post_id owner_user_id", (ids[0], -1), *zip(ids, ids), (-5, -1), (-5, -1))
+    tables = {"user_info": users, "posts": posts}
+    delivered = read_exports(session, write_exports(tmp_path, tables), tables)
+    db = database_at(session, str(tmp_path / "db"))
+    list(load_deliveries(db, delivered))
+
+    with stage_rows(session) as stages:
+        added = load(db, {"posts": delivered["posts"]})
+    assert rows_of(added["posts"], "post_id", "seq_no") == [(-5, 10_002)]
+    assert db.read("posts").count() == 10_001
+    assert sum(stage.shuffled for stage in stages) < most_shuffled
+
+
 def test_a_load_with_its_account_checks_each_foreign_key_once(
     spark, odd_dir, no_broadcast, monkeypatch
 ):

@@ -7,6 +7,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 from tests.builders import database_at
 from tests.compare import rows_of, values_of
 from threadmill import runtime
+from threadmill.sources import keyed_table
 from threadmill.sources.database import Database
 from threadmill.sources.jdbc import JdbcDatabase
 from threadmill.sources.keyed_table import Layout
@@ -94,6 +95,44 @@ def test_compaction_keeps_the_rows_and_lists_the_old_folders(spark, tmp_path):
     assert all("snapshot" in file for file in table.read().inputFiles())
 
 
+def test_compaction_rewrites_a_large_snapshot_only_once_it_lost_a_row(spark, tmp_path, monkeypatch):
+    def compacted(*names):
+        unneeded = table.compact(purge=True)
+        files = set(tmp_path.rglob("*.parquet"))
+        assert values_of(spark.read.parquet(*map(str, files)), "name") == list(names)
+        assert values_of(db.read("things"), "name") == list(names)
+        assert values_of(reopened(db).read(), "name") == list(names)
+        assert not {f"file:{file.parents[1]}" for file in files} & set(unneeded)
+        return files
+
+    monkeypatch.setattr(keyed_table, "MIN_KEPT_BYTES", 1, raising=False)
+    db = database_at(spark, str(tmp_path))
+    table = open_table(db)
+    table.append(things(spark, (1, "a"), (2, "b")))
+    first = compacted("a", "b")
+
+    table.append(things(spark, (3, "c"), (4, "d")))
+    table.delete(things(spark, (3, "c")))
+    second = compacted("a", "b", "d")
+    assert first < second
+
+    table.merge(things(spark, (4, "e")).selectExpr("struct(id) AS old", "struct(*) AS new"))
+    assert compacted("a", "b", "e") & second == first
+
+    table.delete(things(spark, (1, "a")))
+    assert values_of(table.read(), "name") == ["b", "e"]
+    assert not compacted("b", "e") & first
+
+
+def test_compaction_merges_a_small_snapshot_with_later_rows(spark, db):
+    table = open_table(db)
+    for row in [(1, "a"), (2, "b")]:
+        table.append(things(spark, row))
+        table.compact()
+    assert rows_of(table.read()) == [(1, "a"), (2, "b")]
+    assert len(table.read().inputFiles()) == 1
+
+
 def test_a_product_is_replaced_with_its_schema_and_found_again(spark, db):
     db.replace_table("product", things(spark, (1, "a")))
     assert rows_of(db.replace_table("product", spark.sql("SELECT 0.5D AS share"))) == [(0.5,)]

@@ -11,7 +11,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from threadmill.functions.repairs import repaired
-from threadmill.operators.joins import Key, is_small, lookup_joins, measured, narrowed
+from threadmill.operators.joins import (
+    Key,
+    is_small,
+    lookup_joins,
+    measured,
+    membership_joins,
+    narrowed,
+    packed,
+    packed_join,
+)
 from threadmill.runtime import materialize
 from threadmill.schema import ARRIVAL, FORUM, PROVENANCE, TableSpec, parents_of, tiers
 
@@ -27,9 +36,11 @@ def repair(records: DataFrame, spec: TableSpec, *extra: str) -> DataFrame:
     return records.selectExpr(*fields, *PROVENANCE, *extra)
 
 
-def drop_orphans(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
-    """Keep the rows whose every parent is present."""
-    return lookup_joins(rows, _parent_keys(spec, parents), "left_semi", ARRIVAL)
+def drop_orphans(
+    rows: DataFrame, spec: TableSpec, parents: Tables, keys_of: DataFrame | None = None
+) -> DataFrame:
+    """Keep the rows whose every parent is present. `keys_of` is as for `lookup_join`."""
+    return membership_joins(rows, _parent_keys(spec, parents), "left_semi", ARRIVAL, keys_of)
 
 
 def flag_parents(rows: DataFrame, spec: TableSpec, parents: Tables) -> DataFrame:
@@ -84,8 +95,13 @@ def accept(
     # Each parent that is too large to broadcast costs a shuffle. Long texts stay out of those:
     # the choice is made on the ids alone, and the texts are joined back once.
     ids_only = spec.has_long_text and not all(map(is_small, _parent_keys(spec, parents).values()))
-    adopted = drop_orphans(_ids(rows, spec) if ids_only else rows, spec, parents)
-    return _winners(rows, adopted, spec, stored, displace)
+    offered = _ids(rows, spec) if ids_only else rows
+    if stored is not None and not displace:
+        # No record can win a stored key. Those go first, so a rerun moves only what is still open.
+        taken = {(spec.key,): stored.select(spec.key)}
+        offered = membership_joins(offered, taken, "left_anti", ARRIVAL)
+    adopted = drop_orphans(offered, spec, parents, keys_of=rows)
+    return _winners(rows, adopted, spec, stored if displace else None, displace)
 
 
 def accept_screened(
@@ -146,6 +162,9 @@ def _winners(
     if set(adopted.columns) == set(rows.columns):
         return winners.selectExpr(*rows.columns, *old)
     chosen = winners.select(*ARRIVAL, *old)
+    if not displace and not is_small(rows):
+        # Packed and measured, the choice can mostly be broadcast, and the texts need no shuffle.
+        return packed_join(rows, packed(chosen), "left_semi")
     if not displace:
         return rows.join(chosen, list(ARRIVAL), "left_semi").selectExpr(*rows.columns)
     # A stream may bring the same record twice in one batch.

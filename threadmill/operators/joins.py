@@ -18,6 +18,9 @@ _SALTS_PER_TASK = 64
 # A scan is limited to the ranges of keys that are at least this many times smaller than its table.
 _WORTH_PRUNING = 8
 _MAX_RANGES = 16
+# Packed keys take one bit each, in a mask for all numbers that differ only in these last bits.
+_LAST_BITS = 6
+_KEYS_PER_MASK = 1 << _LAST_BITS
 
 Key = tuple[str, ...]
 
@@ -28,9 +31,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def materialize_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialize several tables in one job, so that the stages they share run once."""
+    """Materialize several tables in one job, so that the stages they share run once.
+
+    A folder for each table would make every task sort its rows, widened to the columns of all
+    tables. The rows of a table lie together anyway, so its scan skips the others by statistics.
+    """
     parts = stack(rows.selectExpr("*", f"'{name}' AS part") for name, rows in tables.items())
-    stored = materialize(parts, partition_by="part")
+    stored = materialize(parts)
     return {name: stored.where(f"part = '{name}'").select(tables[name].columns) for name in tables}
 
 
@@ -114,6 +121,62 @@ def lookup_joins(
     return rows
 
 
+def membership_joins(
+    rows: DataFrame,
+    key_sets: Mapping[Key, DataFrame],
+    how: str,
+    spread_by: Sequence[str],
+    keys_of: DataFrame | None = None,
+) -> DataFrame:
+    """`lookup_joins` that only filter, `left_semi` or `left_anti`, by sets of whole-number keys.
+
+    A set that is too large to broadcast may fit once it is packed, which spares the rows a shuffle.
+    """
+    source, others = rows if keys_of is None else keys_of, {}
+    for key, keys in key_sets.items():
+        sought = source.select(*key)
+        both_large = not is_small(keys) and not is_small(sought)
+        if both_large and _worth_packing(keys) and is_small(masks := packed(pruned(keys, sought))):
+            rows = packed_join(rows, masks, how)
+        else:
+            others[key] = keys
+    return lookup_joins(rows, others, how, spread_by, source)
+
+
+def packed(keys: DataFrame) -> DataFrame:
+    """Materialize keys that end in a whole number as bit masks, one for up to 64 neighbours.
+
+    The set stays exact for any numbers. The closer they lie, the smaller it gets.
+    """
+    parts, bit = _place_in_masks(keys.columns)
+    groups = keys.groupBy(*(F.expr(f"{part} AS packed_{column}") for column, part in parts.items()))
+    return materialize(groups.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS packed_mask")))
+
+
+def packed_join(rows: DataFrame, masks: DataFrame, how: str) -> DataFrame:
+    """Keep (`left_semi`) or drop (`left_anti`) the rows whose key is among the `packed` ones."""
+    parts, bit = _place_in_masks([column.removeprefix("packed_") for column in masks.columns[:-1]])
+    same_mask = " AND ".join(f"{part} = packed_{column}" for column, part in parts.items())
+    is_member = F.expr(f"{same_mask} AND getbit(packed_mask, {bit}) = 1")
+    return rows.join(F.broadcast(masks) if is_small(masks) else masks, is_member, how)
+
+
+def _worth_packing(keys: DataFrame) -> bool:
+    """Whether enough keys share each mask to make the set small. A sketch counts the masks."""
+    if not is_small(keys, parts=_KEYS_PER_MASK):
+        return False
+    mask = f"xxhash64({', '.join(_place_in_masks(keys.columns)[0].values())})"
+    n_keys, n_masks = keys.selectExpr("count(*)", f"approx_count_distinct({mask})").first()
+    return is_small(keys, parts=n_keys // max(1, n_masks))
+
+
+def _place_in_masks(key: Sequence[str]) -> tuple[dict[str, str], str]:
+    """SQL for what each column of a key says about its mask, and for its bit in that mask."""
+    *leading, last = key
+    parts = {column: column for column in leading} | {last: f"shiftright({last}, {_LAST_BITS})"}
+    return parts, f"int({last} & {_KEYS_PER_MASK - 1})"
+
+
 def _join(
     rows: DataFrame,
     lookup: DataFrame,

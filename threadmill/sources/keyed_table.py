@@ -8,6 +8,7 @@ change rather than the size of the table.
     <location>/000001-change-delivery-1/sign=1/     rows added
     <location>/000002-change/sign=-1/               rows withdrawn; an update has both signs
     <location>/000003-snapshot/sign=1/              all current rows, after `compact`
+    <location>/000006-snapshot_on_3/sign=1/         all current rows that snapshot 3 lacks
 
 Every file is in key order, and the files of a snapshot hold separate ranges of keys, so a scan
 for a range reads little else. A table has one writer at a time.
@@ -18,6 +19,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +27,10 @@ from threadmill.functions.literals import string
 from threadmill.runtime import file_system, list_folder
 from threadmill.schema import ddl
 
-_FOLDER = re.compile(r"(\d+)-(change|snapshot)(?:-([\w-]+))?")
+# A smaller snapshot is always merged with what came after it, so small files do not pile up.
+MIN_KEPT_BYTES = 32 << 20
+
+_FOLDER = re.compile(r"(\d+)-(change|snapshot)(?:_on_(\d+))?(?:-([\w-]+))?")
 
 
 @dataclass(frozen=True)
@@ -38,15 +43,20 @@ class Layout:
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write to a table. The label lets a restarted job see that it has already been made."""
+    """One write to a table. The label lets a restarted job see that it has already been made.
+
+    A snapshot with a `base` holds only the rows beyond those of that earlier snapshot.
+    """
 
     number: int
     kind: str = "change"
     label: str | None = None
+    base: int = 0
 
     @property
     def folder(self) -> str:
-        return "-".join(filter(None, [f"{self.number:06d}", self.kind, self.label]))
+        kind = f"{self.kind}_on_{self.base}" if self.base else self.kind
+        return "-".join(filter(None, [f"{self.number:06d}", kind, self.label]))
 
 
 class KeyedTable:
@@ -76,7 +86,7 @@ class KeyedTable:
 
     @property
     def last_snapshot(self) -> int:
-        """The number of the latest snapshot, or 0. Earlier versions are no longer read."""
+        """The number of the latest snapshot, or 0. Earlier changes are no longer read."""
         return max((v.number for v in self._versions if v.kind == "snapshot"), default=0)
 
     def read(self) -> DataFrame:
@@ -125,26 +135,34 @@ class KeyedTable:
         return self._write(rows.selectExpr(*self._types, "1 AS sign"), "snapshot", label)
 
     def compact(self, purge: bool = False) -> list[str]:
-        """Fold the log into one snapshot, and list the folders that are no longer needed.
+        """Fold the log into a snapshot, and list the folders that are no longer needed.
 
         They are left in place for readers that are still running; removing them is up to the
         owner of the storage. With `purge`, the rows that this very object wrote to them are
         removed at once, and DataFrames from before can no longer be read.
+
+        Earlier snapshots that are large and have lost no row are built on, not written again.
         """
-        self.replace(self.read().repartitionByRange(*self.key))
-        while purge and len(self._own_writes) > 1:
-            self._purge(self._own_writes.pop(0))
-        return [self._path(version) for version in self._started() if version < self.version]
+        kept = list(takewhile(self._is_compact, self._live_snapshots()))
+        base = kept[-1].number if kept else 0
+        rows = self._spark.sql(self._current_rows(after=base)).repartitionByRange(*self.key)
+        self._write(rows.selectExpr("*", "1 AS sign"), "snapshot", None, base)
+        unneeded = [v for v in self._started() if v < self.version and v not in kept]
+        for version in unneeded:
+            if purge and version in self._own_writes:
+                self._purge(version)
+                self._own_writes.remove(version)
+        return [self._path(version) for version in unneeded]
 
     def detach(self) -> None:
         """Take the table out of the catalog. It is external, so its files stay."""
         self._spark.sql(f"DROP VIEW IF EXISTS {self.name}")
         self._spark.sql(f"DROP TABLE IF EXISTS {self._log}")
 
-    def _write(self, changes: DataFrame, kind: str, label: str | None) -> DataFrame:
+    def _write(self, changes: DataFrame, kind: str, label: str | None, base: int = 0) -> DataFrame:
         if (earlier := self.written_as(label)) is not None:
             return earlier
-        version = Version(self._last_started + 1, kind, label)
+        version = Version(self._last_started + 1, kind, label or None, base)
         if not _FOLDER.fullmatch(version.folder):
             raise ValueError(f"A label may hold only letters, digits, '_' and '-': {label!r}")
         if any(other.number >= version.number for other in self._started()):
@@ -160,6 +178,28 @@ class KeyedTable:
         self._publish([version])
         return self.changes(version.number - 1)
 
+    def _live_snapshots(self) -> list[Version]:
+        """The latest snapshot and those that it builds on, oldest first."""
+        chain, wanted = [], self.last_snapshot
+        for version in reversed(self._versions):
+            if version.number == wanted:
+                chain.insert(0, version)
+                wanted = version.base
+        if wanted:
+            raise FileNotFoundError(f"{self.name} builds on snapshot {wanted}, which is missing")
+        return chain
+
+    def _is_compact(self, snapshot: Version) -> bool:
+        """Whether a live snapshot is large, and none of its rows has been withdrawn since."""
+        files, path = file_system(self._spark, self._path(snapshot))
+        if files.getContentSummary(path).getLength() < MIN_KEPT_BYTES:
+            return False
+        if self._last_withdrawal <= self.last_snapshot:
+            return True
+        withdrawn = self.changes(self.last_snapshot).where("sign = -1")
+        held = self.changes(snapshot.number - 1, snapshot.number)
+        return held.join(withdrawn, self.key, "left_semi").isEmpty()
+
     def _purge(self, version: Version) -> None:
         """Remove the rows of a superseded write. Its folder stays, to remember the label."""
         partition = f"PARTITION (version={version.number})"
@@ -191,8 +231,12 @@ class KeyedTable:
         self._versions += versions
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name} AS {self._current_rows()}")
 
-    def _current_rows(self) -> str:
-        live = f"{self._log} WHERE version BETWEEN {self.last_snapshot} AND {self.version.number}"
+    def _current_rows(self, after: int = 0) -> str:
+        """SQL for the current rows, or for those that lie beyond the live snapshot `after`."""
+        versions = f"version BETWEEN {self.last_snapshot} AND {self.version.number}"
+        if bases := [str(snapshot.number) for snapshot in self._live_snapshots()[:-1]]:
+            versions += f" OR version IN ({', '.join(bases)})"
+        live = f"{self._log} WHERE ({versions}) AND version > {after}"
         added = f"SELECT {', '.join(self._types)} FROM (SELECT * FROM {live} AND sign = 1) added"
         if self._last_withdrawal <= self.last_snapshot:
             return added
@@ -216,7 +260,7 @@ class KeyedTable:
     def _started(self) -> list[Version]:
         """The versions in storage, complete or not."""
         matches = filter(None, map(_FOLDER.fullmatch, list_folder(self._spark, self._location)))
-        return sorted(Version(int(match[1]), match[2], match[3]) for match in matches)
+        return sorted(Version(int(m[1]), m[2], m[4], int(m[3] or 0)) for m in matches)
 
     def _path(self, version: Version) -> str:
         return f"{self._location}/{version.folder}"
