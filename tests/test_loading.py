@@ -34,6 +34,7 @@ from threadmill.plans.loading import (
 from threadmill.plans.matrix import STORED_MATRIX, define_matrix_view, refresh_stored_matrix
 from threadmill.queries.activity import activity_matrix_after_deletes, activity_matrix_extended
 from threadmill.queries.loading import create_tables_if_absent, load_forum_database
+from threadmill.runtime import materialize
 from threadmill.schema import USERS
 from threadmill.sources.exports import read_exports
 
@@ -176,6 +177,32 @@ def test_the_stored_matrix_follows_loads_deletes_and_compaction(spark, db, forum
     assert refreshed() == [(99, "update")]
 
 
+def test_a_repeated_request_does_not_shuffle_the_removal_log(spark, tmp_path, db):
+    posts = records("post_id owner_user_id", *((n, 1) for n in range(2_000)))
+    tables = {"user_info": records("user_id", (1,)), "posts": posts}
+    load(db, read_exports(spark, write_exports(tmp_path, tables), tables))
+    request = materialize(requests(spark, (1, None, 5)))
+    logged = rows_of(delete_requested(db, request))
+
+    with stage_rows(spark) as stages:
+        again = delete_requested(db, request)
+    assert len(logged) == 2_001 and rows_of(again) == logged
+    assert sum(stage.shuffled for stage in stages) < 100
+
+
+def test_a_recount_shuffles_counts_and_totals_once_each(spark, tmp_path, db, no_broadcast):
+    tables = {"user_info": records("user_id reputation", *((n, 500) for n in range(2_000)))}
+    load(db, read_exports(spark, write_exports(tmp_path, tables), tables))
+    refresh_stored_matrix(db)
+    db.table("user_info").delete(spark.sql("SELECT 7L AS user_id"))
+    db.table("user_info").compact()
+
+    with stage_rows(spark) as stages:
+        changes = refresh_stored_matrix(db)
+    assert rows_of(changes, "user_id", "change_kind") == [(7, "delete")]
+    assert sum(stage.shuffled for stage in stages) <= 4_000
+
+
 def test_counting_reads_no_text(spark, odd_dir):
     plan = plan_of(activity_matrix_extended(spark, odd_dir))
     scans = [line.split("ReadSchema")[1] for line in plan.splitlines() if "FileScan" in line]

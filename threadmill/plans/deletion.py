@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadmill.operators import cascade
-from threadmill.operators.integrity import with_stored
+from threadmill.operators.integrity import Tables, with_stored
 from threadmill.operators.joins import materialize_together, stack
 from threadmill.runtime import concurrently, materialize, scratch_scope
 from threadmill.schema import POSTS, tiers
@@ -26,16 +26,23 @@ def delete_requested(db: Database, requests: DataFrame) -> DataFrame:
     targets = cascade.request_targets(requests)
     with scratch_scope(db.spark):
         doomed = materialize_together(cascade.doomed_rows(tables, targets))
-        traced = [cascade.trace_lineage(doomed, tables[POSTS.name])]
+        traced = cascade.trace_lineage(doomed, tables[POSTS.name])
+        dated = [cascade.first_requests(traced, targets)]
         if log.version.number:
-            traced.append(cascade.within_reach(log.read().drop("first_requested_at"), targets))
-        reached = materialize(cascade.first_requests(stack(traced), targets))
-        log.merge(_new_or_earlier(reached, log))
+            dated.append(_predated(log.read(), targets))
+        log.merge(_new_or_earlier(materialize(stack(dated)), log))
         for tier in reversed(tiers(doomed)):
             concurrently(db.spark, lambda name: db.table(name).delete(doomed[name]), tier)
     return log.read()
 
 
+def _predated(log: DataFrame, targets: Tables) -> DataFrame:
+    """The log entries that get an earlier time. A repeated request leaves the others in place."""
+    logged = log.withColumnRenamed("first_requested_at", "logged_at")
+    reached = cascade.first_requests(cascade.within_reach(logged, targets), targets)
+    return reached.where("NOT least(first_requested_at, logged_at) <=> logged_at").drop("logged_at")
+
+
 def _new_or_earlier(reached: DataFrame, log: KeyedTable) -> DataFrame:
     """Log entries to write. A late request can predate the one that removed a row."""
     earliest = "min_by(struct(*), (first_requested_at IS NULL, first_requested_at)) AS new"

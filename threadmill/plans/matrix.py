@@ -50,9 +50,10 @@ def refresh_stored_matrix(db: Database) -> DataFrame:
 
     if covered and all(table.last_snapshot <= covered[name] for name, table in tables.items()):
         deltas = activity_deltas({name: t.changes(covered[name]) for name, t in tables.items()})
+        pairs = _added_up(deltas, totals.read())
     else:
-        deltas = _recounted(db.forum(), totals.read())
-    written = totals.merge(_added_up(deltas, totals.read()), label)
+        pairs = _recounted(db.forum(), totals.read())
+    written = totals.merge(pairs, label)
 
     db.define_view(STORED_MATRIX, f"SELECT * FROM {totals.name} WHERE {_IS_STUDIED}")
     return _change_log(written.where(_IS_STUDIED))
@@ -103,11 +104,15 @@ def maintain_matrix(db: Database, exports: Tables, requests: DataFrame) -> DataF
 
 
 def _recounted(tables: Tables, totals: DataFrame) -> DataFrame:
-    """The deltas by a full count, for when compaction has taken the changes away."""
+    """The totals that a full count corrects, for when compaction has taken the changes away.
+
+    The counts are compared in the tasks that summed them, and the totals are shuffled once.
+    """
     counted = activity_deltas({name: t.selectExpr("*", "1 AS sign") for name, t in tables.items()})
-    taken_back = totals.selectExpr("user_id", *(f"-{amount} AS {amount}" for amount in _AMOUNTS))
-    sums = [F.sum(amount).alias(amount) for amount in _AMOUNTS]
-    return counted.unionByName(taken_back).groupBy("user_id").agg(*sums)
+    both = counted.join(totals.selectExpr("user_id", "struct(*) AS old"), "user_id", "full")
+    differs = " OR ".join(f"coalesce({a}, 0) <> coalesce(old.{a}, 0)" for a in _AMOUNTS)
+    amounts = ", ".join(f"coalesce({amount}, 0) AS {amount}" for amount in _AMOUNTS)
+    return both.where(differs).selectExpr("old", f"struct(user_id, {amounts}) AS new")
 
 
 def _added_up(deltas: DataFrame, totals: DataFrame) -> DataFrame:
