@@ -236,6 +236,19 @@ def test_a_rerun_does_not_move_stored_records_through_its_joins(
     assert sum(stage.shuffled for stage in stages) < most_shuffled
 
 
+@pytest.mark.parametrize(("n_repeated", "most_with_text"), [(10, 20), (10_000, 20_000)])
+def test_texts_are_ranked_only_where_keys_repeat(spark, tmp_path, n_repeated, most_with_text):
+    session, first = spark.newSession(), [(n, f"first {n}") for n in range(10_000)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    users = records("user_id about_me", *first, *((n, "later") for n in range(n_repeated)))
+    raw = read_exports(session, write_exports(tmp_path, {"user_info": users}), ["user_info"])
+    accepted = accept_all(raw)["user_info"]
+
+    with stage_rows(session) as stages:
+        assert rows_of(accepted, "user_id", "about_me") == first
+    assert sum(stage.shuffled for stage in stages) <= most_with_text
+
+
 def test_a_load_with_its_account_checks_each_foreign_key_once(
     spark, odd_dir, no_broadcast, monkeypatch
 ):

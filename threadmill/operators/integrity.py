@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from threadmill.functions.repairs import repaired
 from threadmill.operators.joins import (
@@ -101,6 +102,8 @@ def accept(
         taken = {(spec.key,): stored.select(spec.key)}
         offered = membership_joins(offered, taken, "left_anti", ARRIVAL)
     adopted = drop_orphans(offered, spec, parents, keys_of=rows)
+    if spec.has_long_text and not (ids_only or displace or is_small(rows)):
+        return _first_among_repeats(adopted, spec.key).select(rows.columns)
     return _winners(rows, adopted, spec, stored if displace else None, displace)
 
 
@@ -172,6 +175,16 @@ def _winners(
     return whole.selectExpr(*rows.columns, *old)
 
 
+def _first_among_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """`first_per_key` for long, repaired rows. If few keys repeat, only their rows are shuffled."""
+    repeated = materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    if not is_small(repeated):
+        return first_per_key(rows, key)
+    alone = rows.join(F.broadcast(repeated), key, "left_anti")
+    rivals = rows.join(F.broadcast(repeated), key, "left_semi")
+    return alone.unionByName(first_per_key(rivals, key))
+
+
 def _ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*spec.id_columns, *ARRIVAL)
 
