@@ -27,7 +27,7 @@ ORDINARY = """
 
 def brute_force(text):
     found = sorted(
-        (match.start(1), rank, f"{kind}:{match.start(1)}:{match.end(1)}")
+        (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
         for rank, (kind, (pattern, least)) in enumerate(PATTERNS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -62,6 +62,15 @@ def test_patterns_equal_brute_force(spark, tmp_path, assert_native):
     assert_native(report)
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path, model):
+    # These credentials are made up for the test.
+    text = "🙂 token=short, Password: 'aaaaaa'"
+    report = queries.secret_spans(spark, write_corpus(tmp_path, documents=enumerate([text])))
+    assert rows_of(report, "n_assign", "spans") == [(1, "assign:15:32")]
+    values = with_secrets(documents(spark, [text]), model).first().secrets
+    assert list(map(tuple, values)) == [("assign", 26, 32)]
+
+
 def test_the_model_confirms_the_keys_of_a_realistic_corpus_and_flags_no_word(spark, data_dir):
     texts = {row["doc_id"]: row["text"] for row in read_rows(data_dir, "documents")}
     report = queries.secret_spans(spark, data_dir).collect()
@@ -70,7 +79,13 @@ def test_the_model_confirms_the_keys_of_a_realistic_corpus_and_flags_no_word(spa
     def places(kind):
         return {(r.doc_id, at) for r in report for at in re.findall(rf"{kind}:(\d+:\d+)", r.spans)}
 
-    assert places("random") <= places("assign")
+    assigned_values = {
+        (doc_id, f"{match.start(1)}:{match.end(1)}")
+        for doc_id, text in texts.items()
+        for match in re.finditer(ASSIGN, text or "")
+        if (doc_id, f"{match.start()}:{match.end()}") in places("assign")
+    }
+    assert places("random") <= assigned_values
     assert len(places("random")) >= 0.9 * len(places("assign")) > 0
 
 

@@ -47,7 +47,10 @@ _UUID = r"\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}"
 
 
 def find_secrets(
-    text: Column | str, model: MarkovModel, min_log_ratio: float = MIN_LOG_RATIO
+    text: Column | str,
+    model: MarkovModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> Column:
     """The secrets of a text as an array of `kind`, `start` and `end`; empty for null.
 
@@ -57,6 +60,7 @@ def find_secrets(
 
     Args:
         min_log_ratio: how much likelier a token must be as a random string, as a natural log.
+        whole_matches: whether the span of an assignment starts at its name, not at its value.
     """
     text = F.coalesce(text, F.lit(""))
     kinds = F.lit([rule.kind for rule in (*RULES, RANDOM)])
@@ -64,7 +68,8 @@ def find_secrets(
     def is_random(token: Column) -> Column:
         return log_likelihood_ratio(F.regexp_replace(token, _UUID, ""), model) >= min_log_ratio
 
-    by_kind = F.array(*(_spans(text, rule) for rule in RULES), _spans(text, RANDOM, is_random))
+    by_pattern = [_spans(text, rule, whole_matches=whole_matches) for rule in RULES]
+    by_kind = F.array(*by_pattern, _spans(text, RANDOM, is_random))
     found = F.flatten(F.transform(by_kind, _ranked))
     return F.transform(
         F.sort_array(found),
@@ -75,10 +80,13 @@ def find_secrets(
 
 
 def with_secrets(
-    documents: DataFrame, model: MarkovModel, min_log_ratio: float = MIN_LOG_RATIO
+    documents: DataFrame,
+    model: MarkovModel,
+    min_log_ratio: float = MIN_LOG_RATIO,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`, the spans that `find_secrets` gives for each row's text."""
-    return documents.withColumn("secrets", find_secrets("text", model, min_log_ratio))
+    return documents.withColumn("secrets", find_secrets("text", model, min_log_ratio, whole_matches))
 
 
 def mask_secrets(
@@ -101,8 +109,13 @@ def mask_secrets(
     return both.select(row.alias("row")).select("row.*")
 
 
-def _spans(text: Column, rule: Rule, test: Callable[[Column], Column] | None = None) -> Column:
-    """The accepted matches of a rule, each as its `start` and `end`.
+def _spans(
+    text: Column,
+    rule: Rule,
+    test: Callable[[Column], Column] | None = None,
+    whole_matches: bool = False,
+) -> Column:
+    """The accepted matches of a rule, each as the `start` and `end` of its group or of all of it.
 
     Spark's regular expressions give no positions, so those are added up from the lengths of the
     matches and the gaps between them. That is done only for the texts with something to report.
@@ -116,7 +129,10 @@ def _spans(text: Column, rule: Rule, test: Callable[[Column], Column] | None = N
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
         gaps = F.split(text, rule.pattern)
         ends = running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        spans = F.array_compact(F.zip_with(ends.cast("array<int>"), lengths, _ending_at))
+        widths = lengths
+        if whole_matches and rule.group:
+            widths = F.zip_with(lengths, matches, lambda n, m: F.when(n.isNotNull(), F.length(m)))
+        spans = F.array_compact(F.zip_with(ends.cast("array<int>"), widths, _ending_at))
         return F.when(F.exists(lengths, F.isnotnull), spans).otherwise(F.array())
 
     values = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
