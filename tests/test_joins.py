@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import plan_of, rows_of
+from tests.compare import plan_of, rows_of, values_of
 from tests.costs import stage_rows
 from threadmill.operators import joins
 from threadmill.operators.integrity import first_per_key
@@ -61,6 +61,15 @@ def test_a_packed_join_equals_a_plain_join(spark, either_join, how):
     assert rows_of(joined) == rows_of(rows.join(keys, keys.columns, how))
 
 
+@pytest.mark.parametrize("times", [2, 3, 4, 5])
+def test_packed_repeats_hold_every_key_that_repeats(spark, times):
+    repeated = [-(2**63), -65, -1, 0, 63, 64, 2**63 - 1]
+    numbers = [*repeated * times, *set(range(-1_000, 1_000)).difference(repeated)]
+    keys = materialize(spark.createDataFrame(list(zip(numbers)), "n long"))
+    found = set(values_of(joins.packed_join(keys, joins.packed_repeats(keys), "left_semi"), "n"))
+    assert found == {*repeated, *(range(-128, 128) if times > 2 else [])}
+
+
 def test_repeated_keys_are_thinned_before_the_shuffle(skewed):
     plan = plan_of(first_per_key(skewed, "key", ["id"]))
     assert plan.index("Exchange") < plan.index("row_number(), 1, Partial")
@@ -84,3 +93,17 @@ def test_tables_are_materialized_together_without_holding_their_rows(spark):
         assert len(stored["b"].collect()) == 20_000
     assert not any(stage.bytes_held for stage in writing)
     assert sum(stage.scanned for stage in reading) == 20_000
+
+
+def test_large_tables_materialized_together_are_split_by_their_own_size(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    session.conf.set("spark.sql.files.minPartitionNum", "4")
+    tables = {name: session.range(0, 20_000, numPartitions=4).toDF(name) for name in "abcd"}
+    stored = materialize_together(tables | {"empty": session.range(0)})
+
+    assert rows_of(stored["empty"]) == []
+    for name, rows in tables.items():
+        assert rows_of(stored[name]) == rows_of(rows)
+        per_task = stored[name].groupBy(F.spark_partition_id()).count()
+        assert values_of(per_task, "count") == [5_000] * 4

@@ -249,6 +249,21 @@ def test_texts_are_ranked_only_where_keys_repeat(spark, tmp_path, n_repeated, mo
     assert sum(stage.shuffled for stage in stages) <= most_with_text
 
 
+@pytest.mark.parametrize(("id_step", "most_ranked"), [(1, 200), (10**12 + 1, 10_005)])
+def test_short_rows_are_ranked_only_where_keys_may_repeat(spark, tmp_path, id_step, most_ranked):
+    session, first = spark.newSession(), [(n * id_step, 1) for n in range(10_000)]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    orphan, later = (500 * id_step, 99), [(n * id_step, 2) for n in (1_000, 2_000, 2_000)]
+    badges = records("badge_id user_id", orphan, *first, *later, (None, 2))
+    tables = {"user_info": records("user_id", (1,), (2,)), "badges": badges[::-1]}
+    raw = read_exports(session, write_exports(tmp_path, tables), tables)
+    accepted = accept_all(raw, long_text=False)["badges"]
+
+    with stage_rows(session) as stages:
+        assert rows_of(accepted, "badge_id", "user_id") == first
+    assert sum(stage.shuffled for stage in stages) <= most_ranked
+
+
 def test_a_load_with_its_account_checks_each_foreign_key_once(
     spark, odd_dir, no_broadcast, monkeypatch
 ):

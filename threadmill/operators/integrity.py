@@ -21,6 +21,7 @@ from threadmill.operators.joins import (
     narrowed,
     packed,
     packed_join,
+    packed_repeats,
 )
 from threadmill.runtime import materialize
 from threadmill.schema import ARRIVAL, FORUM, PROVENANCE, TableSpec, parents_of, tiers
@@ -86,11 +87,14 @@ def accept(
     parents: Tables,
     stored: DataFrame | None = None,
     displace: bool = False,
+    avoid_sort: bool = False,
 ) -> DataFrame:
     """The repaired rows that raw records add to a table, given its parents and its stored rows.
 
     No two records may share their `file_no` and `seq_no`. With `displace`, a record also takes
     the key of a stored row that came from a later record, and has that row in the column `old`.
+    `avoid_sort` scans a large table more often to sort less of it. That pays unless the rows are
+    sorted afterwards anyway, as they are for storing.
     """
     rows = repair(records, spec)
     # Each parent that is too large to broadcast costs a shuffle. Long texts stay out of those:
@@ -104,6 +108,8 @@ def accept(
     adopted = drop_orphans(offered, spec, parents, keys_of=rows)
     if spec.has_long_text and not (ids_only or displace or is_small(rows)):
         return _first_among_repeats(adopted, spec.key).select(rows.columns)
+    if avoid_sort and not (spec.has_long_text or displace or is_small(rows)):
+        return _first_among_packed_repeats(adopted, spec.key, rows).select(rows.columns)
     return _winners(rows, adopted, spec, stored if displace else None, displace)
 
 
@@ -126,7 +132,7 @@ def accept_all(exports: Tables, long_text: bool = True) -> dict[str, DataFrame]:
     """
     parents = loadable_keys(exports)
     specs = FORUM if long_text else {name: spec.without_long_text() for name, spec in FORUM.items()}
-    return {name: accept(records, specs[name], parents) for name, records in exports.items()}
+    return {name: accept(exports[name], specs[name], parents, avoid_sort=True) for name in exports}
 
 
 def loadable_keys(exports: Tables) -> dict[str, DataFrame]:
@@ -185,6 +191,19 @@ def _first_among_repeats(rows: DataFrame, key: str) -> DataFrame:
     return alone.unionByName(first_per_key(rivals, key))
 
 
+def _first_among_packed_repeats(rows: DataFrame, key: str, keys_of: DataFrame) -> DataFrame:
+    """`first_per_key` for many short, repaired rows. Only those whose key may repeat are sorted.
+
+    A count for each key would fill a task's memory as the sort does, so the keys are packed. They
+    come from `keys_of`, a superset of the rows that is cheaper to scan.
+    """
+    repeats = packed_repeats(keys_of.select(key))
+    if repeats is None:
+        return first_per_key(rows, key)
+    alone, rivals = (packed_join(rows, repeats, how) for how in ("left_anti", "left_semi"))
+    return alone.unionByName(first_per_key(rivals, key))
+
+
 def _ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.select(*spec.id_columns, *ARRIVAL)
 

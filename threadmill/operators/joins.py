@@ -10,7 +10,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadmill.runtime import materialize
+from threadmill.runtime import materialize, scratch_path
 
 # Keys with at least this share of the rows are salted. Adaptive execution splits lesser skew.
 HOT_SHARE = 0.001
@@ -35,10 +35,24 @@ def materialize_together(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame
 
     A folder for each table would make every task sort its rows, widened to the columns of all
     tables. The rows of a table lie together anyway, so its scan skips the others by statistics.
+    From a large result each table reads only its own files. Splits are then cut to the table's
+    size, not to that of all together, which would leave its rows to a few tasks.
     """
     parts = stack(rows.selectExpr("*", f"'{name}' AS part") for name, rows in tables.items())
-    stored = materialize(parts)
-    return {name: stored.where(f"part = '{name}'").select(tables[name].columns) for name in tables}
+    spark = parts.sparkSession
+    folder = scratch_path(spark)
+    parts.write.parquet(folder)
+    stored = spark.read.schema(parts.schema).parquet(folder)
+    contents = stored.select("part", "_metadata.file_name").distinct()
+    files = [] if is_small(stored) else sorted(contents.collect())
+
+    def read_back(name: str) -> DataFrame:
+        rows = stored.select(*tables[name].columns, "part")
+        if own := [f"{folder}/{file}" for part, file in files if part == name]:
+            rows = spark.read.schema(rows.schema).parquet(*own)
+        return rows.where(f"part = '{name}'").drop("part")
+
+    return {name: read_back(name) for name in tables}
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -148,9 +162,22 @@ def packed(keys: DataFrame) -> DataFrame:
 
     The set stays exact for any numbers. The closer they lie, the smaller it gets.
     """
-    parts, bit = _place_in_masks(keys.columns)
-    groups = keys.groupBy(*(F.expr(f"{part} AS packed_{column}") for column, part in parts.items()))
-    return materialize(groups.agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS packed_mask")))
+    return materialize(_masks(keys, "bit_or(key_bit)"))
+
+
+def packed_repeats(keys: DataFrame) -> DataFrame | None:
+    """A `packed` set that holds every key that repeats, or None if it is too large to broadcast.
+
+    A key repeats if it occurs an even number of times. Where pairs do not explain the number of
+    keys in a mask, one of them occurs three times or more, and its neighbours stay in the set too.
+    """
+    if not _worth_packing(keys):
+        return None
+    present, even = "bit_or(key_bit)", "bit_or(key_bit) ^ bit_xor(key_bit)"
+    only_pairs = f"count(*) = bit_count({present}) + bit_count({even})"
+    masks = _masks(keys, f"if({only_pairs}, {even}, {present})")
+    repeats = materialize(masks.where("packed_mask != 0"))
+    return repeats if is_small(repeats) else None
 
 
 def packed_join(rows: DataFrame, masks: DataFrame, how: str) -> DataFrame:
@@ -170,6 +197,14 @@ def _worth_packing(keys: DataFrame) -> bool:
     return is_small(keys, parts=n_keys // max(1, n_masks))
 
 
+def _masks(keys: DataFrame, mask: str) -> DataFrame:
+    """One row for neighbouring keys, with `mask`: SQL that aggregates the `key_bit` of each."""
+    parts, bit = _place_in_masks(keys.columns)
+    bits = keys.selectExpr("*", f"shiftleft(1L, {bit}) AS key_bit")
+    groups = bits.groupBy(*(F.expr(f"{part} AS packed_{column}") for column, part in parts.items()))
+    return groups.agg(F.expr(f"{mask} AS packed_mask"))
+
+
 def _place_in_masks(key: Sequence[str]) -> tuple[dict[str, str], str]:
     """SQL for what each column of a key says about its mask, and for its bit in that mask."""
     *leading, last = key
